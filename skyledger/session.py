@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and helpers for working inside any session."""
+"""Helpers for working inside a Spark session that belongs to the caller."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,11 +17,6 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and partition counts are left to the deployment."""
-    return SparkSession.builder.appName("skyledger").config(map=dict(settings or {})).getOrCreate()
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those settings for which the session has made no choice."""
