@@ -8,6 +8,8 @@ from skyledger.schema import MISSING_TOKENS
 # The spellings of non-finite numbers that load as values.
 NON_FINITE_SPELLINGS = ("NaN", "Inf", "-Inf", "Infinity", "-Infinity")
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 # A comma and the field behind it: either enclosed in quotes, or everything up to the next comma.
 _FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*))'
 
@@ -18,6 +20,18 @@ def without_carriage_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), shortened).otherwise(text)
 
 
+def is_blank(line: Column) -> Column:
+    """True for a line of only spaces and tabs. Most lines are spared the pattern test."""
+    return (line < "!") & line.rlike(r"\A[ \t]*\z")
+
+
+def split_lines(text: Column) -> Column:
+    """The lines of a whole file that are not blank, without line ends or a byte-order mark."""
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    ended = F.replace(F.concat(unmarked, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+    return F.filter(F.split(ended, "\n"), lambda line: ~is_blank(line))
+
+
 def split_fields(line: Column) -> Column:
     """All fields of a line, however many. Only lines with quotes pay for a regular expression."""
     one_per_line = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")

@@ -92,15 +92,20 @@ def find_gaps(
     )
 
 
-def history_calendar(kept: DataFrame) -> DataFrame:
-    """Every day from the archive's first to its last, with the number of ``kept_rows`` on it."""
+def rows_per_day(
+    kept: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """The number of ``kept_rows`` per day, with 0 for a silent day between two reported ones.
+
+    Only expected days can be silent, so one mistyped year does not unroll centuries of zeros.
+    """
     per_day = kept.groupBy("obs_day").agg(F.count("*").alias("kept_rows"))
-    # Asking for a count too lets both branches share one scan and shuffle.
-    span = per_day.where(F.col("kept_rows") > 0).agg(
-        days_between(F.min("obs_day"), F.max("obs_day")).alias("days")
-    )
+    # With the same rows and columns in both branches, Spark scans and shuffles them once.
+    is_reported = (F.col("kept_rows") > 0) & F.col("obs_day").between(first_day, last_day)
+    reported_day = F.when(is_reported, F.col("obs_day"))
+    span = per_day.agg(days_between(F.min(reported_day), F.max(reported_day)).alias("days"))
     calendar = span.select(F.explode("days").alias("obs_day"))
-    return calendar.join(per_day, "obs_day", "left").fillna(0, ["kept_rows"])
+    return calendar.join(per_day, "obs_day", "full").fillna(0, ["kept_rows"])
 
 
 def _openings(cities: DataFrame, first_day: date, last_day: date) -> DataFrame:

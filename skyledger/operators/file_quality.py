@@ -28,9 +28,8 @@ _MISSING = -1
 def profile_files(lines: DataFrame, file_names: DataFrame) -> DataFrame:
     """One row for each of ``file_names``, also for files without lines.
 
-    It holds ``data_rows``, ``header_fields`` and ``is_misplaced``, and for each reading column its
-    ``<column>_position`` in the header and the number of ``<column>_values`` that are not missing.
-    The last two are null if the header lacks the column.
+    It holds ``data_rows``, ``header_fields`` and ``is_misplaced``, and for each reading column the
+    number of ``<column>_values`` that are not missing, or null if the header lacks the column.
     """
 
     def mark(field: Column) -> Column:
@@ -50,11 +49,10 @@ def profile_files(lines: DataFrame, file_names: DataFrame) -> DataFrame:
     )
 
     title, position = F.col("title"), F.col("position")
-    columns = []
-    for place, column in enumerate(READING_COLUMNS, start=1):
-        found_at = F.when(title == place, position)
-        columns.append(F.min(found_at).alias(f"{column}_position"))
-        columns.append(F.min_by("values", found_at).alias(f"{column}_values"))
+    columns = [
+        F.min_by("values", F.when(title == place, position)).alias(f"{column}_values")
+        for place, column in enumerate(READING_COLUMNS, start=1)
+    ]
     return (
         positions.unionByName(file_names, allowMissingColumns=True)
         .groupBy("file_name")
@@ -136,7 +134,8 @@ def tally_damage(lines: DataFrame) -> DataFrame:
         for position, column in enumerate(READING_COLUMNS)
     }
     has_day = parse_day(fields["obs_date"]).isNotNull()
-    unreadable = [fields[name].isNotNull() & parse_number(fields[name]).isNull() for name in MEASURES]
+    numbers = [fields[name] for name in MEASURES]
+    unreadable = [text.isNotNull() & parse_number(text).isNull() for text in numbers]
     faults = {
         "short_rows": (F.size("fields") < len(READING_COLUMNS)).cast("int"),
         "long_rows": (F.size("fields") > len(READING_COLUMNS)).cast("int"),
@@ -192,7 +191,7 @@ def _tally(lines: DataFrame, *keys: str) -> DataFrame:
 def _lacking_names() -> Column:
     """The required names that a profiled file lacks, ascending."""
     names = [
-        F.when(F.col(f"{COLUMN_BY_NAME[name]}_position").isNull(), name)
+        F.when(F.col(f"{COLUMN_BY_NAME[name]}_values").isNull(), name)
         for name in sorted(REQUIRED_NAMES)
     ]
     return F.array_compact(F.array(*names))

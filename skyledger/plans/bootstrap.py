@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators.generate import generate_readings
 from skyledger.schema import DEFAULT_SEED, FIRST_DAY, LAST_DAY
-from skyledger.sinks.csv_export import export_by_city
+from skyledger.sinks.csv_export import add_city_folders
 from skyledger.sources.input_folder import InputFolder
 
 logger = logging.getLogger(__name__)
@@ -27,6 +27,5 @@ def bootstrap_input(
     if folder.count_files() > 0:
         return False
     logger.warning("Filling %s with sample readings", folder.path)
-    readings = generate_readings(cities, first_day, last_day, seed)
-    export_by_city(readings, folder.path, mode="append")
+    add_city_folders(generate_readings(cities, first_day, last_day, seed), folder.path)
     return True

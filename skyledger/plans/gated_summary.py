@@ -4,8 +4,11 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from skyledger.operators.cleaning import add_calendar_columns, parse_dates
+from skyledger.operators.lookup import Lookup
+from skyledger.operators.summary import combine_partials, monthly_partials
 from skyledger.plans.input_checks import check_quality
-from skyledger.plans.summary_job import RowCounts, publish_readings
+from skyledger.plans.summary_job import RowCounts, publish_partials
 from skyledger.sources.by_name import read_by_name
 from skyledger.sources.input_folder import InputFolder
 
@@ -19,10 +22,14 @@ def run_gated_summary(
 ) -> RowCounts:
     """Hold back every file with an issue, list those beside the snapshot, and summarise the rest.
 
-    The files that pass are read by header name, so reordered columns load rightly.
+    Files are read by header name, so reordered columns load rightly. Held files are taken out
+    once their rows are reduced to months, so no reading is ever shuffled to meet the list.
     """
     folder = InputFolder(spark, input_path)
     quality = check_quality(folder)
     quality.issues.write.parquet(held_files_path(output_path, execution_date), mode="overwrite")
-    passed = quality.profile.join(quality.issues, "file_name", "left_anti")
-    return publish_readings(read_by_name(folder, passed), output_path, execution_date)
+
+    held = Lookup(quality.issues.select("file_name").distinct(), ["file_name"])
+    readings = add_calendar_columns(parse_dates(read_by_name(folder)))
+    passed = held.attach(monthly_partials(readings, "file_name"), "left_anti")
+    return publish_partials(combine_partials(passed), output_path, execution_date)

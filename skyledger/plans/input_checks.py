@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import total
-from skyledger.operators.file_quality import file_issues
+from skyledger.operators.file_quality import file_issues, profile_files
 from skyledger.schema import MAX_MISSING_PCT
 from skyledger.session import small_frame
-from skyledger.sources.by_name import profile_folder
 from skyledger.sources.input_folder import InputFolder
+from skyledger.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +21,8 @@ LOGGED_ISSUES = 20
 
 @dataclass(frozen=True)
 class QualityReport:
+    """The outcome of the quality check: figures per file, and one row per ``issue`` of a file."""
+
     profile: DataFrame
     issues: DataFrame
     issue_count: int
@@ -41,9 +43,14 @@ def list_input(folder: InputFolder) -> DataFrame:
     return folder.manifest()
 
 
+def profile_folder(folder: InputFolder) -> DataFrame:
+    """The figures that all checks start from, one row per input file, from one scan."""
+    return profile_files(folder.lines(), folder.file_names())
+
+
 def check_quality(folder: InputFolder, max_missing_pct: float = MAX_MISSING_PCT) -> QualityReport:
     """Check every file for lacking columns and missing values. Issues warn, and never raise."""
-    profile = profile_folder(folder)
+    profile = materialize(profile_folder(folder), "profile")
     issues = file_issues(profile, max_missing_pct)
     both = issues.unionByName(profile.select("data_rows"), allowMissingColumns=True)
     report = QualityReport(profile, issues, *both.agg(F.count("issue"), total("data_rows")).first())

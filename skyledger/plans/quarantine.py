@@ -8,19 +8,23 @@ from skyledger.operators.file_quality import damage_per_file, damaged_lines, tal
 from skyledger.sources.input_folder import InputFolder
 from skyledger.storage import materialize
 
+# The folders that the quarantines get within an output folder. A rerun replaces only these.
+DAMAGED_LINES = "damaged_lines"
+DROPPED_ROWS = "dropped_rows"
 
-def quarantine_damaged_lines(folder: InputFolder, quarantine_path: str) -> DataFrame:
+
+def quarantine_damaged_lines(folder: InputFolder, output_path: str) -> DataFrame:
     """Store ragged and unreadable lines with their file name, and count the faults per file.
 
     Both outputs come from one scan of the folder.
     """
     damage = materialize(tally_damage(folder.lines()), "damage")
-    damaged_lines(damage).write.parquet(quarantine_path, mode="overwrite")
+    damaged_lines(damage).write.parquet(f"{output_path}/{DAMAGED_LINES}", mode="overwrite")
     return damage_per_file(damage, folder.file_names())
 
 
-def quarantine_dropped_rows(observations: DataFrame, quarantine_path: str) -> DataFrame:
+def quarantine_dropped_rows(observations: DataFrame, output_path: str) -> DataFrame:
     """Store the rows without a day or city with their reason, and count the outcomes per file."""
     dropped = dropped_rows(observations).hint("rebalance")
-    dropped.write.parquet(quarantine_path, mode="overwrite")
+    dropped.write.parquet(f"{output_path}/{DROPPED_ROWS}", mode="overwrite")
     return reconcile_rows(observations)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import audits, coverage, sensor_faults
 from skyledger.plans.quarantine import quarantine_dropped_rows
-from skyledger.queries.inputs import MEASURES_SQL, kept_observations, kept_sql, values_sql
+from skyledger.queries.common_sql import MEASURES_SQL, kept_sql, values_sql
+from skyledger.queries.inputs import kept_observations
 from skyledger.schema import FIRST_DAY, LAST_DAY, SYMMETRIC_MEASURES
 from skyledger.sources.tables import load_table
 from skyledger.storage import scratch_folder
@@ -28,8 +29,8 @@ calendar AS (FROM expected LEFT JOIN reported USING (city, obs_day))"""
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every row, per source file and in total. Dropped rows go to a quarantine."""
-    quarantine = f"{scratch_folder(spark, 'quarantine')}/rows"
-    return quarantine_dropped_rows(load_table(spark, data_dir, "observations"), quarantine)
+    observations = load_table(spark, data_dir, "observations")
+    return quarantine_dropped_rows(observations, scratch_folder(spark, "output"))
 
 
 ROW_RECONCILIATION_SQL = f"""
@@ -114,16 +115,16 @@ GROUP BY city, run
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of kept rows on every day that the archive spans, days without any included."""
-    return coverage.history_calendar(kept_observations(spark, data_dir))
+    """The number of kept rows per day, with the expected days on which no city reported."""
+    return coverage.rows_per_day(kept_observations(spark, data_dir))
 
 
 DATE_SPINE_SQL = f"""
 WITH {kept_sql()}
 SELECT obs_day, count(obs_id) AS kept_rows
 FROM (SELECT unnest(generate_series(min(obs_day), max(obs_day), INTERVAL 1 DAY))::DATE AS obs_day
-      FROM kept)
-LEFT JOIN kept USING (obs_day) GROUP BY obs_day
+      FROM kept WHERE obs_day BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}')
+FULL JOIN kept USING (obs_day) GROUP BY obs_day
 """
 
 

@@ -6,14 +6,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.seasons import seasonal_baseline, seasonal_rainfall
 from skyledger.operators import audits, cleaning
 from skyledger.operators.sensor_faults import city_offsets
-from skyledger.queries.inputs import (
-    CURVE_SQL,
-    MEASURES_SQL,
-    each,
-    kept_observations,
-    kept_sql,
-    summary_sql,
-)
+from skyledger.queries.common_sql import CURVE_SQL, MEASURES_SQL, each, kept_sql, summary_sql
+from skyledger.queries.inputs import kept_observations
 from skyledger.schema import MEASURES, READING_COLUMNS
 from skyledger.sources.tables import load_table
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import daily
-from skyledger.queries.inputs import kept_observations, kept_sql, values_sql
+from skyledger.queries.common_sql import kept_sql, values_sql
+from skyledger.queries.inputs import kept_observations
 
 
 def rolling_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

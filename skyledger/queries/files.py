@@ -3,19 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import file_quality
-from skyledger.plans.input_checks import check_quality, list_input
+from skyledger.plans.input_checks import check_quality, list_input, profile_folder
 from skyledger.plans.quarantine import quarantine_damaged_lines
-from skyledger.queries.inputs import (
-    FOLDER_SQL,
-    MEASURES_SQL,
-    QUALITY_SQL,
-    kept_sql,
-    number_sql,
-    restored_folder,
-)
+from skyledger.queries.common_sql import FOLDER_SQL, MEASURES_SQL, QUALITY_SQL, kept_sql, number_sql
+from skyledger.queries.inputs import restored_folder
 from skyledger.schema import CSV_HEADER
 from skyledger.sinks.csv_export import export_by_city, read_export
-from skyledger.sources.by_name import profile_folder, read_by_name
+from skyledger.sources.by_name import read_by_name
 from skyledger.sources.tables import load_table
 from skyledger.storage import scratch_folder
 
@@ -40,8 +34,7 @@ CSV_SCAN_TYPED_SQL = f"WITH {FOLDER_SQL} SELECT * EXCLUDE (fields) FROM by_posit
 
 def csv_scan_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's rows with each file's columns bound by the names in its own header."""
-    folder = restored_folder(spark, data_dir)
-    return read_by_name(folder, profile_folder(folder))
+    return read_by_name(restored_folder(spark, data_dir))
 
 
 CSV_SCAN_BY_NAME_SQL = f"WITH {FOLDER_SQL} SELECT * EXCLUDE (fields) FROM by_name"
@@ -118,8 +111,8 @@ FROM (SELECT issue FROM issues UNION ALL SELECT NULL WHERE NOT EXISTS (FROM issu
 
 def csv_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the tolerant load loses per file. The damaged lines go to a quarantine."""
-    quarantine = f"{scratch_folder(spark, 'quarantine')}/lines"
-    return quarantine_damaged_lines(restored_folder(spark, data_dir), quarantine)
+    folder = restored_folder(spark, data_dir)
+    return quarantine_damaged_lines(folder, scratch_folder(spark, "output"))
 
 
 CSV_DAMAGE_REPORT_SQL = f"""
@@ -141,9 +134,8 @@ FROM input_files LEFT JOIN faults USING (file_name) GROUP BY file_name
 
 def csv_export_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw readings, exported as CSV per city and read back."""
-    path = f"{scratch_folder(spark, 'export')}/cities"
-    export_by_city(load_table(spark, data_dir, "observations"), path)
-    return read_export(spark, path)
+    observations = load_table(spark, data_dir, "observations")
+    return read_export(spark, export_by_city(observations, scratch_folder(spark, "output")))
 
 
 CSV_EXPORT_BY_CITY_SQL = f"""

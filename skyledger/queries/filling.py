@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models import humidity, robust_means
 from skyledger.operators import gap_filling, summary
-from skyledger.queries.inputs import each, kept_observations, kept_sql, summary_sql, values_sql
+from skyledger.queries.common_sql import each, kept_sql, summary_sql, values_sql
+from skyledger.queries.inputs import kept_observations
 from skyledger.schema import MEASURES, SYMMETRIC_MEASURES
 
 

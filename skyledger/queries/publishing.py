@@ -8,15 +8,14 @@ from skyledger.plans.history import Run, list_runs, replay_runs
 from skyledger.plans.latest_readings import LatestReadings
 from skyledger.plans.stored_summary import StoredSummary
 from skyledger.plans.summary_job import publish_readings, run_summary_job
-from skyledger.queries.inputs import (
-    EXECUTION_DATE,
+from skyledger.queries.common_sql import (
     FOLDER_SQL,
     MEASURES_SQL,
     QUALITY_SQL,
     kept_sql,
-    restored_folder,
     summary_sql,
 )
+from skyledger.queries.inputs import EXECUTION_DATE, restored_folder
 from skyledger.sinks.snapshots import check_days, read_history, read_snapshot
 from skyledger.sources.tables import load_table
 from skyledger.storage import scratch_folder

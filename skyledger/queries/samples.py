@@ -9,7 +9,8 @@ from skyledger.operators import generate, sketches
 from skyledger.operators.cleaning import parse_dates
 from skyledger.operators.sensor_faults import city_offsets
 from skyledger.plans.bootstrap import bootstrap_input
-from skyledger.queries.inputs import CURVE_SQL, kept_observations, kept_sql
+from skyledger.queries.common_sql import CURVE_SQL, kept_sql
+from skyledger.queries.inputs import kept_observations
 from skyledger.schema import DEFAULT_SEED, FIRST_DAY, LAST_DAY, MEASURES
 from skyledger.sinks.csv_export import read_export
 from skyledger.sources.input_folder import InputFolder

@@ -5,9 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.queries.inputs import (
+from skyledger.queries.common_sql import (
     CURVE_SQL,
-    EXECUTION_DATE,
     FOLDER_SQL,
     MEASURES_SQL,
     TOKENS_SQL,
@@ -15,6 +14,7 @@ from skyledger.queries.inputs import (
     summary_sql,
     values_sql,
 )
+from skyledger.queries.inputs import EXECUTION_DATE
 from skyledger.sinks.snapshots import read_snapshot
 from skyledger.sources.input_folder import InputFolder
 from skyledger.sources.tables import load_table

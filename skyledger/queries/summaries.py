@@ -7,7 +7,8 @@ from skyledger.functions.dates import moment
 from skyledger.models.trend import estimate_trends
 from skyledger.operators import climatology, summary
 from skyledger.operators.ordering import with_row_position
-from skyledger.queries.inputs import CURVE_SQL, each, kept_observations, kept_sql, summary_sql
+from skyledger.queries.common_sql import CURVE_SQL, each, kept_sql, summary_sql
+from skyledger.queries.inputs import kept_observations
 from skyledger.sources.tables import load_table
 
 _FINITE_SUMMARY_SQL = f"""{summary_sql()},

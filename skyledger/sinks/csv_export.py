@@ -1,11 +1,13 @@
 """Raw readings as CSV, one folder per lower-cased city, such that every value reads back."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schema import CSV_HEADER, EXPORT_FOLDER_KEY, MEASURES, READING_COLUMNS
 from skyledger.storage import escape_glob
 
+# The folder that an export gets within an output folder, and the start of its subfolders' keys.
+EXPORT_NAME = "readings_by_city"
 FOLDER_PREFIX = "weather_"
 
 # A file with line breaks inside quotes cannot be split between readers, so none may grow large.
@@ -26,20 +28,16 @@ _DIALECT = {
 }
 
 
-def export_by_city(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the rows that have a city, with the usual header and nulls as empty fields.
+def export_by_city(readings: DataFrame, output_path: str) -> str:
+    """Export the rows that have a city and return the export's path. A rerun replaces it whole."""
+    path = f"{output_path}/{EXPORT_NAME}"
+    _city_writer(readings).option("partitionOverwriteMode", "static").csv(path, mode="overwrite")
+    return path
 
-    Rebalancing gives a small city one file, and splits a large one between tasks.
-    """
-    (
-        readings.where(F.col("city").isNotNull())
-        .select(*READING_COLUMNS, _folder_name(F.lower("city")))
-        .toDF(*CSV_HEADER, EXPORT_FOLDER_KEY)
-        .hint("rebalance", EXPORT_FOLDER_KEY)
-        .write.partitionBy(EXPORT_FOLDER_KEY)
-        .options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static", **_DIALECT)
-        .csv(path, mode=mode, emptyValue="")
-    )
+
+def add_city_folders(readings: DataFrame, folder: str) -> None:
+    """Write the subfolders of an export straight into a folder, beside what it holds already."""
+    _city_writer(readings).csv(folder, mode="append")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -57,6 +55,21 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _city_writer(readings: DataFrame) -> DataFrameWriter:
+    """A writer with the usual header and nulls as empty fields.
+
+    Rebalancing gives a small city one file, and splits a large one between tasks.
+    """
+    return (
+        readings.where(F.col("city").isNotNull())
+        .select(*READING_COLUMNS, _folder_name(F.lower("city")))
+        .toDF(*CSV_HEADER, EXPORT_FOLDER_KEY)
+        .hint("rebalance", EXPORT_FOLDER_KEY)
+        .write.partitionBy(EXPORT_FOLDER_KEY)
+        .options(maxRecordsPerFile=ROWS_PER_FILE, emptyValue="", **_DIALECT)
+    )
+
+
 def _folder_name(key: Column) -> Column:
     """A portable name that no other key has: the URL-escaped key or, if too long, its digest.
 

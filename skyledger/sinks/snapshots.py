@@ -127,9 +127,11 @@ def check_days(
     """
     checks = []
     if first and last:
-        if not snapshot_dates(spark, output_path):
+        stored = set(snapshot_dates(spark, output_path))
+        if not stored:
             raise SnapshotError(f"Output folder {output_path} is missing or holds no snapshot")
-        days = [first + timedelta(days=step) for step in range((last - first).days + 1)]
-        checks = run_concurrently(spark, partial(check_snapshot, spark, output_path), days)
+        days = {first + timedelta(days=step) for step in range((last - first).days + 1)}
+        checks = run_concurrently(spark, partial(check_snapshot, spark, output_path), days & stored)
+        checks += [SnapshotCheck(day, "missing") for day in days - stored]
     schema = "execution_date date, status string, summary_rows bigint, summary_cities bigint"
-    return small_frame(spark, checks, schema)
+    return small_frame(spark, sorted(checks), schema)

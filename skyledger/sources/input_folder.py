@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from skyledger import storage
-from skyledger.functions.csv_text import parse_number, without_carriage_return
+from skyledger.functions.csv_text import is_blank, parse_number, without_carriage_return
 from skyledger.schema import EXPORT_FOLDER_KEY, MEASURES, READING_COLUMNS
 from skyledger.session import small_frame
 from skyledger.sources.file_stream import file_stream
@@ -24,7 +24,7 @@ class InputFolder:
     files go by their path below the folder. All other subfolders are ignored.
 
     A file's header is its first line that is not blank, and every later such line is a data row.
-    Large files are split between tasks in all scans.
+    Large files are split between tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -52,8 +52,13 @@ class InputFolder:
             .agg(F.max("length").alias("size_bytes"))
         )
 
-    def lines(self) -> DataFrame:
-        """Every ``line`` that is not blank, headers included.
+    def texts(self, max_bytes: int) -> DataFrame:
+        """The whole ``text`` of each file of up to ``max_bytes``. Larger files are not opened."""
+        scan = self.spark.read.options(**_LISTING).text(self._pattern, wholetext=True)
+        return self._named(scan.where(_size_bytes() <= max_bytes), F.col("value").alias("text"))
+
+    def lines(self, min_bytes: int = 0) -> DataFrame:
+        """Every ``line`` that is not blank, headers included, of the files from ``min_bytes`` up.
 
         ``split_start`` is the byte offset of the part of the file that one task reads, and
         ``line_order`` ascends within that part.
@@ -61,16 +66,23 @@ class InputFolder:
         scan = self.spark.read.options(**_LISTING).text(self._pattern, lineSep="\n")
         line = without_carriage_return(F.col("value"))
         return self._named(
-            scan.where(~_is_blank(line)),
+            scan.where(_size_bytes() >= min_bytes).where(~is_blank(line)),
+            _size_bytes().alias("size_bytes"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("line_order"),
             line.alias("line"),
         )
 
-    def fields(self, width: int) -> DataFrame:
+    def headers(self, min_bytes: int = 0) -> DataFrame:
+        """The ``header`` and ``size_bytes`` of each file that has a header."""
+        first_splits = self.lines(min_bytes).where(F.col("split_start") == 0)
+        header = F.min_by("line", "line_order").alias("header")
+        return first_splits.groupBy("file_name", "size_bytes").agg(header)
+
+    def fields(self, width: int, min_bytes: int = 0) -> DataFrame:
         """The first ``width`` fields of every data row, as the array of texts ``fields``."""
         names = tuple(f"field_{position}" for position in range(width))
-        texts = self._read_texts(self.spark.read, names)
+        texts = self._read_fields(self.spark.read, names, min_bytes)
         return texts.select("file_name", F.array(*names).alias("fields"))
 
     def readings(self) -> DataFrame:
@@ -79,11 +91,11 @@ class InputFolder:
         Absent and empty fields are null, extra fields are ignored, and a measure that is no
         number nulls only itself.
         """
-        return _typed(self._read_texts(self.spark.read, READING_COLUMNS))
+        return _typed(self._read_fields(self.spark.read, READING_COLUMNS))
 
     def stream(self) -> DataFrame:
         """The rows of :meth:`readings` as a stream that takes each file once."""
-        return _typed(self._read_texts(file_stream(self.spark), READING_COLUMNS))
+        return _typed(self._read_fields(file_stream(self.spark), READING_COLUMNS))
 
     def _listing(self) -> list[str]:
         """The names in Spark's own file listing. Its scans leave zero-byte files out."""
@@ -92,16 +104,17 @@ class InputFolder:
         names = (unquote(urlsplit(uri).path[start:]) for uri in uris)
         return [name for name in names if "/" not in name or name.startswith(_EXPORT_PREFIX)]
 
-    def _read_texts(
-        self, reader: DataFrameReader | DataStreamReader, names: tuple[str, ...]
+    def _read_fields(
+        self, reader: DataFrameReader | DataStreamReader, names: tuple[str, ...], min_bytes: int = 0
     ) -> DataFrame:
+        """Read fields as text, so that a bad number costs a null and not an exception per row."""
         scan = (
             reader.schema(", ".join(f"{name} string" for name in names))
             .options(header=True, escape='"', lineSep="\n", **_LISTING)
             .csv(self._pattern)
         )
         texts = [without_carriage_return(F.col(name)).alias(name) for name in names]
-        return self._named(scan, *texts)
+        return self._named(scan.where(_size_bytes() >= min_bytes), *texts)
 
     def _named(self, scan: DataFrame, *columns: Column | str) -> DataFrame:
         """Select columns from the input files of a scan, behind their plain ``file_name``."""
@@ -112,9 +125,9 @@ class InputFolder:
         return scan.where(is_input).select(name.alias("file_name"), *columns)
 
 
-def _is_blank(line: Column) -> Column:
-    """Only a line that sorts before the first visible character needs the pattern test."""
-    return (line < "!") & line.rlike(r"\A[ \t]*\z")
+def _size_bytes() -> Column:
+    """A filter on this is applied to the file listing, before any file is opened."""
+    return F.col("_metadata.file_size")
 
 
 def _typed(texts: DataFrame) -> DataFrame:
