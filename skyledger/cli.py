@@ -1,137 +1,86 @@
-"""The jobs as commands, for a scheduler to call. Any error ends in a non-zero exit code."""
+"""Check, clean, summarise and publish daily weather readings. Errors give a non-zero exit code."""
 
+import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from skyledger.operators.generate import sample_cities
-from skyledger.plans.bootstrap import bootstrap_input
-from skyledger.plans.daily_run import run_daily
-from skyledger.plans.gated_summary import run_gated_summary
-from skyledger.plans.input_checks import check_quality
-from skyledger.plans.summary_job import run_summary_job
+from skyledger import commands
 from skyledger.queries.catalog import all_queries
-from skyledger.schema import DEFAULT_SEED, FIRST_DAY, LAST_DAY
-from skyledger.sinks.snapshots import require_snapshot
-from skyledger.sources.input_folder import InputFolder
-from skyledger.sources.tables import TABLE_SCHEMAS
-from skyledger.storage import read_parquet
-from skyledger.streaming.csv_jobs import IncrementalSummary
-
-Command = Callable[[SparkSession, Namespace], dict]
-
-_OPTIONS = {
-    "input_path": {"required": True, "help": "folder of CSV files"},
-    "output_path": {"required": True, "help": "folder to write to"},
-    "execution_date": {"required": True, "type": date.fromisoformat, "help": "names the snapshot"},
-    "state_path": {"required": True, "help": "folder that keeps the progress between runs"},
-    "data_dir": {"required": True, "help": "folder of the archive's Parquet tables"},
-    "report_path": {"help": "new Parquet folder for the full list of issues"},
-    "files": {"type": int, "help": "data files of the snapshot (default: one, unless it is huge)"},
+from skyledger.session import session_builder
+
+COMMANDS = (
+    commands.daily_run,
+    commands.summary,
+    commands.gated_summary,
+    commands.refresh,
+    commands.quality,
+    commands.damage,
+    commands.validate,
+    commands.sample_input,
+    commands.ingest,
+    commands.maintain,
+    commands.baseline_alerts,
+    commands.backfill,
+    commands.reconcile,
+    commands.export,
+    commands.upsert,
+    commands.apply_changes,
+    commands.query,
+)
+
+OPTIONS = {
+    "input_path": {"help": "folder of CSV files"},
+    "inbox_path": {"help": "folder in which Parquet files of observations land"},
+    "data_dir": {"help": "folder of the archive's Parquet tables"},
+    "cities_path": {"help": "Parquet list of cities (for samples, ten built-in ones by default)"},
+    "output_path": {"help": "folder in which the job keeps its outputs"},
+    "report_path": {"help": "new Parquet folder for the full report"},
+    "state_path": {"help": "folder that keeps the job's tables and progress between runs"},
+    "execution_date": {"type": date.fromisoformat, "help": "YYYY-MM-DD, names the snapshot"},
+    "files": {"type": int, "help": "data files of the snapshot (one by default, unless it is huge)"},
+    "max_missing_pct": {"type": float, "help": "share that may be missing (default: %(default)s)"},
     "bootstrap": {"action": "store_true", "help": "fill an empty input folder with sample data"},
-    "cities_path": {"help": "Parquet list of the cities to sample (default: ten built-in ones)"},
-    "first_day": {"type": date.fromisoformat, "default": FIRST_DAY, "help": "start of the sample"},
-    "last_day": {"type": date.fromisoformat, "default": LAST_DAY, "help": "end of the sample"},
-    "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the sample"},
+    "first_day": {"type": date.fromisoformat, "help": "start of the sample (default: %(default)s)"},
+    "last_day": {"type": date.fromisoformat, "help": "end of the sample (default: %(default)s)"},
+    "seed": {"type": int, "help": "seed of the sample (default: %(default)s)"},
+    "every": {"help": "keep running, and look for new files at an interval such as '5 minutes'"},
+    "view": {"choices": list(commands.STREAM_VIEWS), "help": "the table to maintain"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
-_RUN_OPTIONS = ("input_path", "output_path", "execution_date")
-
-
-def summary(spark: SparkSession, args: Namespace) -> dict:
-    """Summarise a folder of CSV files into a dated snapshot."""
-    paths = (args.input_path, args.output_path)
-    return run_summary_job(spark, *paths, args.execution_date, args.files)._asdict()
-
-
-def daily_run(spark: SparkSession, args: Namespace) -> dict:
-    """Check the input, summarise it and check the snapshot."""
-    cities = _cities(spark, args) if args.bootstrap else None
-    paths = (args.input_path, args.output_path)
-    return run_daily(spark, *paths, args.execution_date, cities)._asdict()
-
-
-def gated_summary(spark: SparkSession, args: Namespace) -> dict:
-    """Summarise only the files that pass the quality check."""
-    paths = (args.input_path, args.output_path)
-    return run_gated_summary(spark, *paths, args.execution_date)._asdict()
-
-
-def refresh(spark: SparkSession, args: Namespace) -> dict:
-    """Publish a full snapshot, reading only the files that are new since the last refresh."""
-    job = IncrementalSummary(InputFolder(spark, args.input_path), args.state_path)
-    return job.publish(args.output_path, args.execution_date)._asdict()
-
-
-def quality(spark: SparkSession, args: Namespace) -> dict:
-    """Check the input files for lacking columns and missing values."""
-    report = check_quality(InputFolder(spark, args.input_path))
-    if args.report_path:
-        report.to_frame().write.parquet(args.report_path)
-    return {"total_rows": report.total_rows, "issue_count": report.issue_count}
-
-
-def validate(spark: SparkSession, args: Namespace) -> dict:
-    """Fail unless the snapshot of a date is readable and has rows."""
-    return require_snapshot(spark, args.output_path, args.execution_date)._asdict()
-
-
-def bootstrap(spark: SparkSession, args: Namespace) -> dict:
-    """Fill an input folder that has no CSV file with sample readings."""
-    folder, cities = InputFolder(spark, args.input_path), _cities(spark, args)
-    return {"filled": bootstrap_input(folder, cities, args.first_day, args.last_day, args.seed)}
-
-
-def query(spark: SparkSession, args: Namespace) -> dict:
-    """Run a query over the archive and write its rows to a new Parquet folder."""
-    all_queries()[args.name](spark, args.data_dir).write.parquet(args.output_path)
-    return {"query": args.name, "output_path": args.output_path}
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="skyledger", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(command: Command, *options: str) -> ArgumentParser:
-        name = command.__name__.replace("_", "-")
-        arguments = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        arguments.set_defaults(command=command)
-        for option in options:
-            arguments.add_argument(f"--{option}", **_OPTIONS[option])
-        return arguments
-
-    add(summary, *_RUN_OPTIONS, "files")
-    add(daily_run, *_RUN_OPTIONS, "bootstrap", "cities_path")
-    add(gated_summary, *_RUN_OPTIONS)
-    add(refresh, *_RUN_OPTIONS, "state_path")
-    add(quality, "input_path", "report_path")
-    add(validate, "output_path", "execution_date")
-    add(bootstrap, "input_path", "cities_path", "first_day", "last_day", "seed")
-    add(query, "data_dir", "output_path").add_argument(
-        "name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"
-    )
+    parser.add_argument("--spark_ui", action="store_true", help="serve Spark's web page")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for command in COMMANDS:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(command=command)
+        _, *parameters = inspect.signature(command).parameters.values()
+        for parameter in parameters:
+            is_required = parameter.default is parameter.empty
+            presence = {"required": True} if is_required else {"default": parameter.default}
+            subparser.add_argument(f"--{parameter.name}", **presence, **OPTIONS[parameter.name])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its outcome as JSON. A session that was running is left running."""
-    args = build_parser().parse_args(argv)
+    options = vars(build_parser().parse_args(argv))
+    command, spark_ui = options.pop("command"), options.pop("spark_ui")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
 
     running = SparkSession.getActiveSession()
-    spark = running or SparkSession.builder.appName("skyledger").getOrCreate()
+    spark = running or session_builder().config("spark.ui.enabled", spark_ui).getOrCreate()
     try:
-        print(json.dumps(args.command(spark, args), default=str))
+        print(json.dumps(command(spark, **options), default=str))
     finally:
         if running is None:
             spark.stop()
-
-
-def _cities(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.cities_path:
-        return read_parquet(spark, TABLE_SCHEMAS["cities"], args.cities_path)
-    return sample_cities(spark)

@@ -26,6 +26,10 @@ class StoredSummary:
         self._partials = MergeTable(spark, f"{path}/partials", partials.schema, year)
         self._summary = MergeTable(spark, f"{path}/summary", _summarize(partials).schema, year)
 
+    @property
+    def is_built(self) -> bool:
+        return self._summary.version > 0
+
     def build(self, observations: DataFrame) -> None:
         """Store the summary of a whole archive."""
         self._partials.replace(_partials_by_file(observations))
@@ -52,7 +56,8 @@ class StoredSummary:
             return latest.attach(current, "left_anti").unionByName(additions)
 
         with staged(self.spark, swaps, "swaps") as changes:
-            self._restate(Lookup(changes.select("city").distinct(), ["city"]), swap(stored, changes))
+            cities = Lookup(changes.select("city").distinct(), ["city"])
+            self._restate(cities, swap(stored, changes))
             self._partials.merge(changes, swap)
 
     def read(self) -> DataFrame:

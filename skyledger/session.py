@@ -1,4 +1,4 @@
-"""Helpers for working inside a Spark session that belongs to the caller."""
+"""Starting a Spark session, and working inside one that belongs to the caller."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +16,20 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# No result depends on these. They save time between jobs: Python does not record a call site for
+# every column expression, and code generated for one step is still there for the next.
+SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder for a session of the library's own. The cluster decides master and sizes."""
+    return SparkSession.builder.appName("skyledger").config(map=SESSION_SETTINGS)
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

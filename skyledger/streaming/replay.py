@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import storage
+from skyledger.functions import draws
 from skyledger.functions.dates import moment
-from skyledger.operators.ordering import with_row_position
+from skyledger.schema import DEFAULT_SEED
 from skyledger.sources.file_archive import unpack_files
 from skyledger.sources.file_stream import observation_stream
 from skyledger.streaming.job import StreamJob
@@ -48,15 +49,8 @@ def land_observations(
 
 
 def land_files(files: DataFrame, inbox: str, deliveries: int = DEFAULT_DELIVERIES) -> Iterator[int]:
-    """Unpack archived files into ``inbox`` in equal deliveries, and yield each one's number."""
-    order = ("modified_at", "file_name")
-    ranked = with_row_position(files.select(*order), order)
-    count = files.count()
-    firsts = [count * delivery // deliveries + 1 for delivery in range(1, deliveries)]
-    number = F.lit(0)
-    for first in ranked.where(F.col("row_position").isin(firsts)).collect():
-        cut = F.struct(moment(first.modified_at), F.lit(first.file_name))
-        number += (F.struct(*order) >= cut).cast("int")
+    """Unpack archived files into ``inbox``, earliest first, and yield each delivery's number."""
+    number = _delivery_by_landing(files, deliveries)
     for delivery in range(deliveries):
         unpack_files(files.where(number == delivery), inbox)
         yield delivery
@@ -75,7 +69,19 @@ def replay_observations(observations: DataFrame, folder: str, make_job: JobFacto
     return job.read()
 
 
+def _delivery_by_landing(files: DataFrame, deliveries: int) -> Column:
+    """Names break ties, so files that landed at the same moment still fill every delivery."""
+    order = ("modified_at", "file_name")
+    ranges = files.select(*order).repartitionByRange(deliveries, *order)
+    firsts = ranges.groupBy(F.spark_partition_id()).agg(F.min(F.struct(*order)).alias("first"))
+    cuts = [F.struct(moment(at), F.lit(name)) for at, name in firsts.select("first.*").collect()]
+    return sum(((F.struct(*order) >= cut).cast("int") for cut in cuts), F.lit(-1))
+
+
 def _delivery_by_arrival(observations: DataFrame, deliveries: int) -> Column:
+    """Within a day, rows go by a hash. So a day that brought most of the archive is cut too."""
+    within_day = draws.uniform(draws.row_seed(DEFAULT_SEED, "obs_id"), "delivery")
+    arrival = F.unix_date(F.to_date("arrived_at")) + within_day
     shares = [delivery / deliveries for delivery in range(1, deliveries + 1)]
-    ends = observations.agg(F.percentile_approx("arrived_at", shares, 100)).first()[0] or []
-    return sum(((F.col("arrived_at") > moment(end)).cast("int") for end in ends[:-1]), F.lit(0))
+    ends = observations.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    return sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.cleaning import keep_valid
 from skyledger.schema import CSV_HEADER, MEASURES, MISSING_TOKENS, READING_COLUMNS
+from skyledger.session import small_frame
 from skyledger.sources.tables import TABLE_SCHEMAS
 
 NAN, INF = math.nan, math.inf
@@ -39,7 +40,8 @@ ODD_DATES = (
     *("2020-", "2020-03T", "2020-13", "202-03-05", "2020-003-05", "２０２０-03-05", "2020-03-05x"),
     *("2020", "2020-3", "2020-3-5", " 2020-03-05 ", "\t2020-03-05\n", "+2020-03-05", "02020-03-05"),
     *("2020-02-29", "2020-03-05 junk", "2020-12-31T23:30:00-04:00", '2020-03-05 "a",\nb'),
-    *("1500-02-28", "1582-10-10", "1970-01-01", "1998-12-31", "1999-01-01", "2025-01-01", "2044-1-1"),
+    *("1500-02-28", "1582-10-10", "1970-01-01", "1998-12-31", "1999-01-01", "2025-01-01"),
+    "2044-1-1",
 )
 ODD_VALUES = (None, NAN, INF, -INF, 0.0, -0.0, -999.0, 1 / 3, 1e-300, 30.0, 95.0, 4321.0)
 
@@ -69,8 +71,8 @@ def csv(*lines: str, header: str = HEADER, end: str = "\n") -> str:
     return end.join([header, *lines]) + end
 
 
-def reading(obs_date: date | str | None, city: str | None, *measures: float | None, **other) -> dict:
-    text = obs_date.isoformat() if isinstance(obs_date, date) else obs_date
+def reading(day: date | str | None, city: str | None, *measures: float | None, **other) -> dict:
+    text = day.isoformat() if isinstance(day, date) else day
     return {**dict(zip(READING_COLUMNS, (text, city, *measures))), **other}
 
 
@@ -80,14 +82,18 @@ def numbered(rows: Iterable[Mapping]) -> list[dict]:
 
 
 def observations(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
-    table = to_table("observations", numbered(rows))
-    return spark.createDataFrame(table, TABLE_SCHEMAS["observations"])
+    rows = to_table("observations", numbered(rows))
+    return spark.createDataFrame(rows, TABLE_SCHEMAS["observations"])
 
 
 def kept(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return keep_valid(observations(spark, rows))
 
 
+def table(spark: SparkSession, name: str, *rows: Sequence) -> DataFrame:
+    return small_frame(spark, rows, TABLE_SCHEMAS[name])
+
+
 def days(first: date, count: int) -> list[date]:
     return [first + timedelta(days=step) for step in range(count)]
 
@@ -109,7 +115,11 @@ def awkward_tables() -> dict[str, Sequence[Mapping]]:
     return {
         "observations": numbered(rows),
         "raw_files": [
-            {"file_name": name, "modified_at": ARRIVAL + timedelta(len(name) % 2), "file_text": text}
+            {
+                "file_name": name,
+                "modified_at": ARRIVAL + timedelta(days=len(name) % 2),
+                "file_text": text,
+            }
             for name, text in awkward_files().items()
         ],
         "cities": [
@@ -132,13 +142,15 @@ def awkward_files() -> dict[str, str]:
     return {
         "sound.csv": csv(*sound, "2020-03-01,Alder,,,,,"),
         "copy (1) [a]+%41 é北#.csv": csv(*sound),
-        "windows.csv": "﻿\r\n \t\r\n" + csv(*ragged, "", *quoted, HEADER, end="\r\n"),
+        "windows.csv": "\ufeff\r\n \t\r\n" + csv(*ragged, "", *quoted, HEADER, end="\r\n"),
         "ragged.csv": csv(*ragged, " ", *ragged, *quoted, HEADER, "#2020,Birch").rstrip("\n"),
         "numbers.csv": csv(*(f"2020-02-01,Cedar,{text},1,{text},4,{text}" for text in numbers)),
         "tokens.csv": csv(*sound, "NA,Alder,1,1,1,1,1", "2020-01-01,NA,1,1,1,1,1", "2020, ,Inf,1,1"),
         "reversed.csv": csv("1,2,3,4,5,Birch,2020-05-05", header=",".join(reversed(CSV_HEADER))),
         "wide.csv": csv("x," * 9 + "2020-06-01,Birch,1,2,3", header="Note," * 9 + HEADER),
-        "twice.csv": csv("2020-01-01,Birch,1,2,3,,5", header=HEADER.replace("WindSpeed", "Rainfall")),
+        "twice.csv": csv(
+            "2020-01-01,Birch,1,2,3,,5", header=HEADER.replace("WindSpeed", "Rainfall")
+        ),
         "narrow.csv": csv("2020-01-01,1", "2020-01-02,", header='"Date","Temperature"'),
         "lower.csv": csv(*sound, header=HEADER.lower()),
         "spaced.csv": csv(*sound, header=", ".join(CSV_HEADER)),
@@ -147,7 +159,7 @@ def awkward_files() -> dict[str, str]:
         "commas.csv": csv("a,b", header=",,"),
         "header only.csv": HEADER,
         "blank.csv": " \n\t\r\n",
-        "mark only.csv": "﻿",
+        "mark only.csv": "\ufeff",
         "zero.csv": "",
         **{name: csv(*sound) for name in ("a.CSV", "a.csv.tmp", "_a.csv", "_a=b.csv", ".a.csv")},
     }

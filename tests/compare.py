@@ -1,10 +1,13 @@
-"""Compare a query's rows with those of a DuckDB statement."""
+"""Compare a frame's rows with those of a DuckDB statement, or with rows written by hand."""
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+from skyledger.queries.common_sql import kept_sql
 from skyledger.sources.tables import TABLE_SCHEMAS
 
 
@@ -15,8 +18,23 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def kept_rows(data_dir: str) -> pd.DataFrame:
+    """An archive's rows with a city and a valid day, found without Spark. Nulls become NaN."""
+    return run_sql(f"WITH {kept_sql()} FROM kept", data_dir).to_pandas()
+
+
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    actual = frame.toArrow()
+    records = [dict(zip(frame.columns, row, strict=True)) for row in expected]
+    assert_same_rows(actual, pa.Table.from_pylist(records, actual.schema))
+
+
+def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
+    assert_same_rows(actual.toArrow(), expected.toArrow())
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Same columns, types and rows in any order. Null is not NaN, and doubles may differ by 1e-9."""
+    """Same columns, types and rows in any order. Null is not NaN. Doubles may differ by 1e-9."""
     assert list(zip(actual.schema.names, actual.schema.types)) == list(
         zip(expected.schema.names, expected.schema.types)
     )
