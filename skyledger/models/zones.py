@@ -3,9 +3,14 @@
 MLlib's k-means starts from random centres, which depend on how the input is partitioned, and may
 return fewer clusters than asked for. Here Lloyd's algorithm starts from equal bands of mean
 temperature, so reruns agree and the result can only be better than those bands.
+
+A division of the cities is a column expression that gives each its cluster, from 0. A step of the
+search is one aggregate, of which one row per cluster is collected.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.models.temperatures import MONTHS
@@ -21,30 +26,42 @@ def assign_zones(profiles: DataFrame, zones: int = 5) -> DataFrame:
     """Each city's ``zone`` and its ``distance`` to the zone's mean profile.
 
     Zones are numbered from 1 by their first city. There are fewer than ``zones`` only if there are
-    fewer distinct profiles. Each step is one aggregate, of which one row per zone is collected.
+    fewer distinct profiles.
     """
     warmth = F.aggregate("profile", F.lit(0.0), lambda total, mean: total + mean)
     ranked = with_row_position(profiles.withColumn("warmth", warmth), ["warmth", "city"])
     distinct = [row.profile for row in ranked.select("profile").distinct().take(zones + 1)]
     if not distinct:
         return ranked.select("city", F.lit(1).alias("zone"), F.lit(0.0).alias("distance"))
+    division = _nearest(distinct) if len(distinct) <= zones else _settle(ranked, zones)
+
+    clusters = _clusters(ranked, division, F.min("city").alias("first_city"))
+    clusters.sort(key=lambda row: row.first_city)
+    zone = F.array_position(F.lit([row.cluster for row in clusters]), division).cast("int")
+    squares = F.element_at(_squared_distances([row.centre for row in clusters]), F.col("zone"))
+    return ranked.withColumn("zone", zone).select("city", "zone", F.sqrt(squares).alias("distance"))
 
-    cluster = _nearest(distinct) if len(distinct) <= zones else _bands(ranked.count(), zones)
-    clusters = _describe(ranked, cluster, cluster)
-    while len(distinct) > zones:
-        centres = _refill(ranked, [row.centre for row in clusters], zones)
-        proposal = _nearest(centres)
-        proposed = _describe(ranked, proposal, cluster)
-        moved = sum(row.moved for row in proposed) / sum(row.cities for row in proposed)
-        if len(clusters) == len(proposed) == zones and moved <= SETTLED_SHARE:
-            break
-        cluster, clusters = proposal, proposed
 
-    by_first_city = sorted(clusters, key=lambda row: row.first_city)
-    zone = F.array_position(F.lit([row.cluster for row in by_first_city]), cluster).cast("int")
-    squares = F.element_at(_squared_distances([row.centre for row in by_first_city]), F.col("zone"))
-    zoned = ranked.withColumn("zone", zone)
-    return zoned.select("city", "zone", F.sqrt(squares).alias("distance"))
+def _settle(ranked: DataFrame, zones: int) -> Column:
+    """Move cities to their nearest centre until hardly any is left that wants to move."""
+    cities = ranked.count()
+    division = _bands(cities, zones)
+    clusters = _clusters(ranked, division)
+    while True:
+        proposal = _nearest(_refill(ranked, [row.centre for row in clusters], zones))
+        moves = F.count_if(F.col("cluster") != F.col("before")).alias("moves")
+        proposed = _clusters(ranked.withColumn("before", division), proposal, moves)
+        is_settled = sum(row.moves for row in proposed) <= SETTLED_SHARE * cities
+        if is_settled and len(clusters) == zones:
+            return division
+        division, clusters = proposal, proposed
+
+
+def _clusters(ranked: DataFrame, division: Column, *figures: Column) -> list[Row]:
+    """The ``centre`` and the given figures of each ``cluster`` that has a city, in order."""
+    centre = F.array(*(F.avg(F.element_at("profile", month)) for month in MONTHS)).alias("centre")
+    clusters = ranked.withColumn("cluster", division).groupBy("cluster")
+    return sorted(clusters.agg(centre, *figures).collect())
 
 
 def _bands(cities: int, zones: int) -> Column:
@@ -54,36 +71,19 @@ def _bands(cities: int, zones: int) -> Column:
     return sum(((F.col("row_position") > end).cast("int") for end in ends), F.lit(0))
 
 
+def _nearest(centres: Centres) -> Column:
+    numbers = F.lit(list(range(len(centres)))).alias("number")
+    return F.array_min(F.arrays_zip(_squared_distances(centres), numbers))["number"]
+
+
 def _squared_distances(centres: Centres) -> Column:
     """An array with the squared distance from a row's profile to each centre."""
-    literal = F.from_json(F.lit(repr(centres)), "array<array<double>>")
 
     def to_centre(centre: Column) -> Column:
         gaps = F.zip_with("profile", centre, lambda own, other: own - other)
         return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-    return F.transform(literal, to_centre)
-
-
-def _nearest(centres: Centres) -> Column:
-    numbered = F.arrays_zip(_squared_distances(centres), F.lit(list(range(len(centres)))))
-    return F.array_min(numbered)["1"]
-
-
-def _describe(ranked: DataFrame, cluster: Column, previous: Column) -> list:
-    """Per cluster: its centre, size and first city, and how many cities are new to it."""
-    centre = F.array(*(F.avg(F.element_at("profile", month)) for month in MONTHS))
-    described = (
-        ranked.withColumns({"cluster": cluster, "previous": previous})
-        .groupBy("cluster")
-        .agg(
-            centre.alias("centre"),
-            F.count("*").alias("cities"),
-            F.min("city").alias("first_city"),
-            F.count_if(F.col("cluster") != F.col("previous")).alias("moved"),
-        )
-    )
-    return sorted(described.collect())
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), to_centre)
 
 
 def _refill(ranked: DataFrame, centres: Centres, zones: int) -> Centres:

@@ -1,67 +1,51 @@
-"""Checks of CSV files under their own headers.
+"""Checks of CSV files under their own headers: lacking columns and missing values.
 
-A task that reads the middle of a large file cannot see its header. So lines are first tallied by
-what they look like, position by position, and the header is applied to those tallies. That takes
-one scan and no join, and little more than the tallies is shuffled.
+A task that reads the middle of a large file cannot see its header. So each line is first reduced
+to its *pattern*, one mark per field, and the header is applied to the counts of those patterns.
+That takes one scan and no join, and a file of any length shrinks to its few patterns before the
+shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.csv_text import is_missing, parse_number, split_fields
-from skyledger.functions.dates import parse_day
+from skyledger.functions.csv_text import is_missing, split_fields
 from skyledger.functions.numbers import total
-from skyledger.schema import (
-    COLUMN_BY_NAME,
-    CSV_HEADER,
-    MAX_MISSING_PCT,
-    MEASURES,
-    READING_COLUMNS,
-    REQUIRED_NAMES,
-)
+from skyledger.schema import CSV_HEADER, MAX_MISSING_PCT, REQUIRED_NAMES
 
-# A field's mark is its place in CSV_HEADER, from 1, if it spells a column name. Otherwise it is 0
-# for a value and this for a missing one.
-_MISSING = -1
+# A field that spells a column name is marked with that name's place in CSV_HEADER, from 1. Any
+# other value is marked 0.
+_NAME_MARKS = {name: place for place, name in enumerate(CSV_HEADER, start=1)}
+_MISSING_MARK = -1
 
 
 def profile_files(lines: DataFrame, file_names: DataFrame) -> DataFrame:
     """One row for each of ``file_names``, also for files without lines.
 
-    It holds ``data_rows``, ``header_fields`` and ``is_misplaced``, and for each reading column the
-    number of ``<column>_values`` that are not missing, or null if the header lacks the column.
+    It holds ``data_rows``, ``header_fields`` and ``is_misplaced``. Under each required name it
+    holds the number of rows in which that column is missing, or null if the header lacks it.
     """
-
-    def mark(field: Column) -> Column:
-        place = F.array_position(F.lit(list(CSV_HEADER)), field).cast("tinyint")
-        return F.when(is_missing(field), F.lit(_MISSING).cast("tinyint")).otherwise(place)
-
-    marked = lines.withColumn("marks", F.transform(split_fields(F.col("line")), mark))
-    positions = (
-        _tally(marked, "marks")
-        .select("*", F.posexplode("marks").alias("position", "mark"))
-        .groupBy("file_name", "position")
-        .agg(
-            F.sum("data_rows").alias("rows"),
-            total(F.when(F.col("mark") != _MISSING, F.col("data_rows"))).alias("values"),
-            F.max(F.when(F.col("has_header"), F.col("mark"))).alias("title"),
-        )
+    patterns = lines.groupBy("file_name", _pattern(F.col("line")).alias("pattern")).agg(
+        F.count("*").alias("lines"),
+        F.min(F.when(F.col("split_start") == 0, F.col("line_order"))).alias("first_line"),
+    )
+    first_pattern = F.min_by("pattern", "first_line").over(Window.partitionBy("file_name"))
+    headed = patterns.unionByName(file_names, allowMissingColumns=True).withColumn(
+        "header", F.coalesce(first_pattern, F.array())
     )
 
-    title, position = F.col("title"), F.col("position")
-    columns = [
-        F.min_by("values", F.when(title == place, position)).alias(f"{column}_values")
-        for place, column in enumerate(READING_COLUMNS, start=1)
-    ]
-    return (
-        positions.unionByName(file_names, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            total(F.when(position == 0, F.col("rows"))).alias("data_rows"),
-            F.count(title).cast("int").alias("header_fields"),
-            (F.count_if((title > 0) & (title != position + 1)) > 0).alias("is_misplaced"),
-            *columns,
-        )
+    missing_rows = []
+    for name in REQUIRED_NAMES:
+        position = (F.array_position("header", _NAME_MARKS[name]) - 1).cast("int")
+        mark = F.coalesce(F.get("pattern", position), F.lit(_MISSING_MARK))
+        count = total(F.when(mark == _MISSING_MARK, F.col("lines")))
+        missing_rows.append(F.when(position >= 0, count).alias(name))
+    misplaced = F.filter("header", lambda mark, position: (mark > 0) & (mark != position + 1))
+    return headed.groupBy("file_name", "header").agg(
+        F.coalesce(F.sum("lines") - 1, F.lit(0)).alias("data_rows"),
+        F.size("header").alias("header_fields"),
+        (F.size(misplaced) > 0).alias("is_misplaced"),
+        *missing_rows,
     )
 
 
@@ -82,116 +66,69 @@ def file_row_counts(profile: DataFrame) -> DataFrame:
     return profile.select("file_name", "data_rows").unionByName(overall, allowMissingColumns=True)
 
 
-def with_missing_rate(counts: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
-    """Add ``missing_pct`` and ``is_issue`` to counts of ``missing_rows`` and ``data_rows``."""
-    missing, rows = F.col("missing_rows") * 100, F.col("data_rows")
-    return counts.withColumns(
-        {"missing_pct": F.try_divide(missing, rows), "is_issue": missing > rows * max_missing_pct}
-    )
-
-
 def missing_rates(profile: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
     """The share of missing values per file and required column that the file has."""
-    gaps = {
-        name: F.col("data_rows") - F.col(f"{COLUMN_BY_NAME[name]}_values")
-        for name in REQUIRED_NAMES
-    }
     counts = (
-        profile.withColumns(gaps)
-        .unpivot(["file_name", "data_rows"], list(gaps), "column_name", "missing_rows")
+        profile.unpivot(["file_name", "data_rows"], REQUIRED_NAMES, "column_name", "missing_rows")
         .where(F.col("missing_rows").isNotNull())
         .select("file_name", "column_name", "data_rows", "missing_rows")
     )
     return with_missing_rate(counts, max_missing_pct)
 
 
+def with_missing_rate(counts: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
+    """Add ``missing_pct`` and ``is_issue`` to counts of ``missing_rows`` and ``data_rows``."""
+    missing = F.col("missing_rows")
+    return counts.withColumns(
+        {
+            "missing_pct": F.try_divide(missing * 100, "data_rows"),
+            "is_issue": _is_too_many(missing, max_missing_pct),
+        }
+    )
+
+
 def missing_rate_issues(profile: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
     """One ``issue`` message per file and required column with too many missing values."""
-    # format_number sends exact ties to the even digit, where format_string would raise them.
-    figure = F.format_number(F.col("missing_rows") / F.col("data_rows") * 100, 1)
-    message = F.format_string("%s: %s has %s%% missing values", "file_name", "column_name", figure)
-    flagged = missing_rates(profile, max_missing_pct).where("is_issue")
-    return flagged.select("file_name", message.alias("issue"))
+    messages = F.array_compact(F.array(*_rate_messages(max_missing_pct)))
+    return profile.select("file_name", F.explode(messages).alias("issue"))
 
 
-def file_issues(profile: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
-    """All ``issue`` messages by ``file_name``: empty files, lacking columns and missing values."""
-    names = F.array_join(_lacking_names(), "', '")
-    message = F.when(
-        F.col("header_fields") == 0, F.format_string("%s: Empty file", "file_name")
-    ).otherwise(F.format_string("%s: Missing columns {'%s'}", "file_name", names))
-    header_issues = profile.where(names != "").select("file_name", message.alias("issue"))
-    return header_issues.unionByName(missing_rate_issues(profile, max_missing_pct))
-
+def judge_files(profile: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
+    """Each file's ``data_rows`` and its array of ``issues``, which is empty if it passes."""
+    messages = F.array_compact(F.array(_header_message(), *_rate_messages(max_missing_pct)))
+    return profile.select("file_name", "data_rows", messages.alias("issues"))
 
-def tally_damage(lines: DataFrame) -> DataFrame:
-    """Tally each file's lines by the faults that a load by position would pass over in silence.
 
-    ``damaged_line`` keeps the text of lines with a fault. Sound lines shrink to a count.
-    """
-    fields = {
-        column: F.nullif(F.get("fields", position), F.lit(""))
-        for position, column in enumerate(READING_COLUMNS)
-    }
-    has_day = parse_day(fields["obs_date"]).isNotNull()
-    numbers = [fields[name] for name in MEASURES]
-    unreadable = [text.isNotNull() & parse_number(text).isNull() for text in numbers]
-    faults = {
-        "short_rows": (F.size("fields") < len(READING_COLUMNS)).cast("int"),
-        "long_rows": (F.size("fields") > len(READING_COLUMNS)).cast("int"),
-        "bad_numbers": sum(flag.cast("int") for flag in unreadable),
-        "bad_dates": (fields["obs_date"].isNotNull() & ~has_day).cast("int"),
-    }
-    judged = (
-        lines.withColumn("fields", split_fields(F.col("line")))
-        .withColumns({**faults, "is_kept": has_day & fields["city"].isNotNull()})
-        .withColumn("damaged_line", F.when(F.greatest(*faults) > 0, F.col("line")))
-    )
-    return _tally(judged, *faults, "is_kept", "damaged_line")
-
-
-def damaged_lines(damage: DataFrame) -> DataFrame:
-    """Every damaged ``line`` of a :func:`tally_damage` result, as often as its file holds it."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("data_rows").cast("int")))
-    damaged = damage.where(F.col("damaged_line").isNotNull()).withColumn("copy", copies)
-    return damaged.select("file_name", F.col("damaged_line").alias("line"))
-
-
-def damage_per_file(damage: DataFrame, file_names: DataFrame) -> DataFrame:
-    """Sum a :func:`tally_damage` result up to one row for each of ``file_names``."""
-    rows = F.col("data_rows")
-    faults = ("short_rows", "long_rows", "bad_numbers", "bad_dates")
-    return (
-        damage.unionByName(file_names, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            total(rows).alias("data_rows"),
-            *(total(rows * F.col(fault)).alias(fault) for fault in faults),
-            total(F.when(F.greatest(*faults) > 0, rows)).alias("damaged_rows"),
-            total(F.when(F.col("is_kept"), rows)).alias("kept_rows"),
-        )
-    )
+def _pattern(line: Column) -> Column:
+    def mark(field: Column) -> Column:
+        place = F.array_position(F.lit(list(CSV_HEADER)), field).cast("int")
+        return F.when(is_missing(field), _MISSING_MARK).otherwise(place)
 
+    return F.transform(split_fields(line), mark)
 
-def _tally(lines: DataFrame, *keys: str) -> DataFrame:
-    """Count ``data_rows`` by file and keys. ``has_header`` marks the tally the header fell into.
 
-    Each split of a file is tallied apart, so no group outgrows one task's input.
-    """
-    split = ("file_name", "split_start")
-    tallies = lines.groupBy(*split, *keys).agg(
-        F.count("*").alias("lines"), F.min("line_order").alias("first_line")
-    )
-    opens_split = F.col("first_line") == F.min("first_line").over(Window.partitionBy(*split))
-    flagged = tallies.withColumn("has_header", opens_split & (F.col("split_start") == 0))
-    data_rows = F.col("lines") - F.col("has_header").cast("int")
-    return flagged.select("file_name", *keys, "has_header", data_rows.alias("data_rows"))
+def _is_too_many(missing_rows: Column, max_missing_pct: float) -> Column:
+    return missing_rows * 100 > F.col("data_rows") * max_missing_pct
 
 
 def _lacking_names() -> Column:
     """The required names that a profiled file lacks, ascending."""
-    names = [
-        F.when(F.col(f"{COLUMN_BY_NAME[name]}_values").isNull(), name)
-        for name in sorted(REQUIRED_NAMES)
-    ]
+    names = [F.when(F.col(name).isNull(), name) for name in sorted(REQUIRED_NAMES)]
     return F.array_compact(F.array(*names))
+
+
+def _header_message() -> Column:
+    names = F.array_join(_lacking_names(), "', '")
+    empty = F.format_string("%s: Empty file", "file_name")
+    lacking = F.format_string("%s: Missing columns {'%s'}", "file_name", names)
+    return F.when(F.col("header_fields") == 0, empty).when(names != "", lacking)
+
+
+def _rate_messages(max_missing_pct: float) -> list[Column]:
+    messages = []
+    for name in REQUIRED_NAMES:
+        # format_number sends exact ties to the even digit, where format_string would raise them.
+        figure = F.format_number(F.try_divide(name, "data_rows") * 100, 1)
+        message = F.format_string(f"%s: {name} has %s%% missing values", "file_name", figure)
+        messages.append(F.when(_is_too_many(F.col(name), max_missing_pct), message))
+    return messages

@@ -11,7 +11,7 @@ from skyledger.functions.dates import days_between, first_expected_day
 from skyledger.functions.seasons import seasonal_baseline, seasonal_rainfall
 from skyledger.operators.cleaning import clamp_measures
 from skyledger.schema import DEFAULT_SEED, FIRST_DAY, LAST_DAY, READING_COLUMNS
-from skyledger.session import small_frame
+from skyledger.session import shuffle_partitions, small_frame
 
 # The cities of the default sample, with the degrees that each adds to the seasonal curve.
 SAMPLE_CITY_OFFSETS = {
@@ -37,6 +37,7 @@ NULL_RATE = 0.02
 
 
 def sample_cities(spark: SparkSession) -> DataFrame:
+    """The cities of the default sample, as a city list."""
     rows = [(city, offset, None) for city, offset in SAMPLE_CITY_OFFSETS.items()]
     return small_frame(spark, rows, "city string, temp_offset int, opened_on date")
 
@@ -49,7 +50,7 @@ def city_calendar(
     The list is small beside what it grows into, so it is spread over the cluster first. Every city
     then unrolls its own days, which needs no join with a calendar.
     """
-    partitions = int(cities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(cities.sparkSession)
     days = days_between(first_expected_day(first_day), F.lit(last_day))
     return cities.repartition(partitions, "city").withColumn("obs_day", F.explode(days))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from skyledger.functions.numbers import total
+from skyledger.session import shuffle_partitions
 from skyledger.storage import materialize
 
 _WORD_BYTES = 8
@@ -64,7 +65,7 @@ class Lookup:
             counts = self.table.select(*self.keys, F.col(self.weight).alias("count"))
         else:
             counts = materialize(rows.groupBy(*self.keys).count(), "key-counts")
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         share = max(counts.agg(total("count")).first()[0] / partitions, 1.0)
         ways = F.ceil(F.col("count") / share).cast("int")
         return counts.where(F.col("count") > share).select(*self.keys, ways.alias("_ways"))

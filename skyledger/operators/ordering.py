@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import small_frame
 from skyledger.storage import checkpoint
 
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
@@ -19,16 +18,16 @@ def with_row_position(
     """Sort a frame by a unique key and number its rows from 1.
 
     Each sorted range numbers its own rows and adds the sizes of the ranges before it. Only those
-    sizes, one per shuffle partition, are collected and broadcast. The checkpoint makes sure that
-    counting and numbering see the same ranges.
+    sizes, one per shuffle partition, are collected. The checkpoint makes sure that counting and
+    numbering see the same ranges.
     """
     stamps = {
         "_range": F.spark_partition_id(),
         "_row": F.monotonically_increasing_id() % (1 << _ROW_BITS),
     }
     ranges = checkpoint(frame.orderBy(*order).withColumns(stamps))
-    sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
-    firsts = zip(sizes, accumulate(sizes.values(), initial=1))
-    offsets = small_frame(frame.sparkSession, firsts, "_range int, _first bigint")
-    position = (F.col("_first") + F.col("_row")).alias(name)
-    return ranges.join(F.broadcast(offsets), "_range").select(*frame.columns, position)
+    counts = dict(ranges.groupBy("_range").count().collect())
+    sizes = [counts.get(number, 0) for number in range(max(counts, default=0))]
+    firsts = F.lit(list(accumulate(sizes, initial=1)))
+    position = firsts[F.col("_range")] + F.col("_row")
+    return ranges.select(*frame.columns, position.alias(name))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import total
-from skyledger.operators.file_quality import file_issues, profile_files
+from skyledger.operators.file_quality import judge_files, profile_files
 from skyledger.schema import MAX_MISSING_PCT
 from skyledger.session import small_frame
 from skyledger.sources.input_folder import InputFolder
@@ -21,9 +21,8 @@ LOGGED_ISSUES = 20
 
 @dataclass(frozen=True)
 class QualityReport:
-    """The outcome of the quality check: figures per file, and one row per ``issue`` of a file."""
+    """The outcome of the quality check. ``issues`` has a ``file_name`` and an ``issue`` per row."""
 
-    profile: DataFrame
     issues: DataFrame
     issue_count: int
     total_rows: int
@@ -50,13 +49,12 @@ def profile_folder(folder: InputFolder) -> DataFrame:
 
 def check_quality(folder: InputFolder, max_missing_pct: float = MAX_MISSING_PCT) -> QualityReport:
     """Check every file for lacking columns and missing values. Issues warn, and never raise."""
-    profile = materialize(profile_folder(folder), "profile")
-    issues = file_issues(profile, max_missing_pct)
-    both = issues.unionByName(profile.select("data_rows"), allowMissingColumns=True)
-    report = QualityReport(profile, issues, *both.agg(F.count("issue"), total("data_rows")).first())
+    files = materialize(judge_files(profile_folder(folder), max_missing_pct), "verdicts")
+    issue_count, total_rows = files.agg(total(F.size("issues")), total("data_rows")).first()
+    issues = files.select("file_name", F.explode("issues").alias("issue"))
 
-    logger.info("Checked %d rows in %s", report.total_rows, folder.path)
-    if report.issue_count:
+    logger.info("Checked %d rows in %s", total_rows, folder.path)
+    if issue_count:
         shown = [row.issue for row in issues.orderBy("issue").take(LOGGED_ISSUES)]
-        logger.warning("%d quality issues, among them: %s", report.issue_count, "; ".join(shown))
-    return report
+        logger.warning("%d quality issues, among them: %s", issue_count, "; ".join(shown))
+    return QualityReport(issues, issue_count, total_rows)

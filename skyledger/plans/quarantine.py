@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators.audits import reconcile_rows
 from skyledger.operators.cleaning import dropped_rows
-from skyledger.operators.file_quality import damage_per_file, damaged_lines, tally_damage
+from skyledger.operators.file_damage import damage_per_file, damaged_lines, tally_damage
 from skyledger.sources.input_folder import InputFolder
 from skyledger.storage import materialize
 
@@ -18,9 +18,9 @@ def quarantine_damaged_lines(folder: InputFolder, output_path: str) -> DataFrame
 
     Both outputs come from one scan of the folder.
     """
-    damage = materialize(tally_damage(folder.lines()), "damage")
-    damaged_lines(damage).write.parquet(f"{output_path}/{DAMAGED_LINES}", mode="overwrite")
-    return damage_per_file(damage, folder.file_names())
+    tallies = materialize(tally_damage(folder.lines()), "damage")
+    damaged_lines(tallies).write.parquet(f"{output_path}/{DAMAGED_LINES}", mode="overwrite")
+    return damage_per_file(tallies, folder.file_names())
 
 
 def quarantine_dropped_rows(observations: DataFrame, output_path: str) -> DataFrame:

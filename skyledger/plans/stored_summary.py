@@ -9,7 +9,7 @@ from skyledger.operators.summary import combine_partials, finish_summary, monthl
 from skyledger.session import small_frame
 from skyledger.sinks.merge_table import MergeTable
 from skyledger.sources.tables import TABLE_SCHEMAS
-from skyledger.storage import staged
+from skyledger.storage import cached
 
 
 class StoredSummary:
@@ -21,10 +21,9 @@ class StoredSummary:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         partials = _partials_by_file(small_frame(spark, [], TABLE_SCHEMAS["observations"]))
-        year = F.col("year")
         self.spark = spark
-        self._partials = MergeTable(spark, f"{path}/partials", partials.schema, year)
-        self._summary = MergeTable(spark, f"{path}/summary", _summarize(partials).schema, year)
+        self._partials = MergeTable(spark, f"{path}/partials", partials.schema, F.col("year"))
+        self._summary = MergeTable(spark, f"{path}/summary", _summarize(partials).schema)
 
     @property
     def is_built(self) -> bool:
@@ -55,10 +54,10 @@ class StoredSummary:
             additions = changes.where("is_added").drop("is_added")
             return latest.attach(current, "left_anti").unionByName(additions)
 
-        with staged(self.spark, swaps, "swaps") as changes:
-            cities = Lookup(changes.select("city").distinct(), ["city"])
-            self._restate(cities, swap(stored, changes))
-            self._partials.merge(changes, swap)
+        with cached(swaps):
+            cities = Lookup(swaps.select("city").distinct(), ["city"])
+            self._restate(cities, swap(stored, swaps))
+            self._partials.merge(swaps, swap)
 
     def read(self) -> DataFrame:
         return self._summary.read()

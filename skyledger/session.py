@@ -31,6 +31,17 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("skyledger").config(map=SESSION_SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a step."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark would list many paths with one task each. These settings let them share tasks."""
+    tasks = str(shuffle_partitions(spark))
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those settings for which the session has made no choice."""

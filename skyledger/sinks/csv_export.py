@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schema import CSV_HEADER, EXPORT_FOLDER_KEY, MEASURES, READING_COLUMNS
+from skyledger.session import default_settings, listing_settings
 from skyledger.storage import escape_glob
 
 # The folder that an export gets within an output folder, and the start of its subfolders' keys.
@@ -29,15 +30,22 @@ _DIALECT = {
 
 
 def export_by_city(readings: DataFrame, output_path: str) -> str:
-    """Export the rows that have a city and return the export's path. A rerun replaces it whole."""
+    """Export the rows that have a city and return the export's path. A rerun replaces it whole.
+
+    Rebalancing gives a small city one file, and splits a large one between tasks.
+    """
     path = f"{output_path}/{EXPORT_NAME}"
-    _city_writer(readings).option("partitionOverwriteMode", "static").csv(path, mode="overwrite")
+    balanced = _export_rows(readings).hint("rebalance", EXPORT_FOLDER_KEY)
+    _writer(balanced).option("partitionOverwriteMode", "static").csv(path, mode="overwrite")
     return path
 
 
 def add_city_folders(readings: DataFrame, folder: str) -> None:
-    """Write the subfolders of an export straight into a folder, beside what it holds already."""
-    _city_writer(readings).csv(folder, mode="append")
+    """Write the subfolders of an export straight into a folder, beside what it holds already.
+
+    There is no shuffle, so the readings should come partitioned by city.
+    """
+    _writer(_export_rows(readings)).csv(folder, mode="append")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -46,30 +54,26 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         f"{name} {'double' if column in MEASURES else 'string'}"
         for name, column in zip(CSV_HEADER, READING_COLUMNS)
     ]
-    return (
-        spark.read.schema(", ".join([*columns, f"{EXPORT_FOLDER_KEY} string"]))
-        .options(multiLine=True, **_DIALECT)
-        .csv(escape_glob(path))
-        .select(_file_key(F.col(EXPORT_FOLDER_KEY), F.col("City")), *CSV_HEADER)
-        .toDF("file_key", *READING_COLUMNS)
-    )
-
+    reader = spark.read.schema(", ".join([*columns, f"{EXPORT_FOLDER_KEY} string"]))
+    with default_settings(spark, listing_settings(spark)):
+        rows = reader.options(multiLine=True, **_DIALECT).csv(escape_glob(path))
+    file_key = _file_key(F.col(EXPORT_FOLDER_KEY), F.col("City"))
+    return rows.select(file_key, *CSV_HEADER).toDF("file_key", *READING_COLUMNS)
 
-def _city_writer(readings: DataFrame) -> DataFrameWriter:
-    """A writer with the usual header and nulls as empty fields.
 
-    Rebalancing gives a small city one file, and splits a large one between tasks.
-    """
+def _export_rows(readings: DataFrame) -> DataFrame:
     return (
         readings.where(F.col("city").isNotNull())
         .select(*READING_COLUMNS, _folder_name(F.lower("city")))
         .toDF(*CSV_HEADER, EXPORT_FOLDER_KEY)
-        .hint("rebalance", EXPORT_FOLDER_KEY)
-        .write.partitionBy(EXPORT_FOLDER_KEY)
-        .options(maxRecordsPerFile=ROWS_PER_FILE, emptyValue="", **_DIALECT)
     )
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    by_city = rows.write.partitionBy(EXPORT_FOLDER_KEY)
+    return by_city.options(maxRecordsPerFile=ROWS_PER_FILE, emptyValue="", **_DIALECT)
+
+
 def _folder_name(key: Column) -> Column:
     """A portable name that no other key has: the URL-escaped key or, if too long, its digest.
 

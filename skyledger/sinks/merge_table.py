@@ -9,7 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,14 +25,18 @@ class MergeTable:
     """A table at ``path`` whose rows are grouped into parts by the integer expression ``part``.
 
     Choose an expression that keeps the rows of one delivery close together, such as the year of
-    a reading. Rows with the same key must fall into the same part. One job may write at a time.
+    a reading. Rows with the same key must fall into the same part. Without an expression, every
+    merge rewrites the whole table. A part may be of any size: it is written by as many tasks as it
+    needs. One job may write at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._part = F.pmod(part, F.lit(MAX_PARTS))
+        self._part = F.lit(0) if part is None else F.pmod(part, F.lit(MAX_PARTS))
         self._index_folder = f"{path}/_index"
 
     @property
@@ -43,34 +47,37 @@ class MergeTable:
         return max(numbers, default=0)
 
     def read(self) -> DataFrame:
+        """The rows as of the last completed merge. Later merges do not change this frame."""
         return self._read(self._index(self.version).values())
 
     def merge(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that ``changes`` touch by ``apply(their current rows, changes)``.
 
-        ``changes`` is computed once, so it may be the batch of a stateful stream.
+        ``changes`` is read twice, the first time only to find those parts.
         """
+        numbers = changes.agg(F.collect_set(self._part)).first()[0]
+        if not numbers:
+            return
         version = self.version
         index = self._index(version)
-        seen = Observation()
-        watched = changes.observe(seen, F.collect_set(self._part).alias("parts"))
-        with storage.staged(self.spark, watched, "changes") as stored_changes:
-            touched = [f"{_PART}={number}" for number in seen.get["parts"]]
-            if not touched:
-                return
-            current = self._read([index.pop(part) for part in touched if part in index])
-            index.update(self._write(apply(current, stored_changes), version + 1))
+        touched = {f"{_PART}={number}" for number in numbers}
+        current = self._read([index.pop(part) for part in touched & index.keys()])
+        index.update(self._write(apply(current, changes), version + 1))
         self._publish(index, version + 1)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-        """Insert or replace rows by key. A change for which ``keep`` is false deletes its key."""
+        """Insert or replace rows by key. A change for which ``keep`` is false deletes its key.
+
+        ``changes`` has one row per key. It is cached, so it may be the batch of a stateful stream.
+        """
 
         def apply(current: DataFrame, new: DataFrame) -> DataFrame:
             kept = new if keep is None else new.where(keep)
             others = current.join(new, list(keys), "left_anti")
             return others.unionByName(kept.select(*self.schema.names))
 
-        self.merge(changes, apply)
+        with storage.cached(changes):
+            self.merge(changes, apply)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""

@@ -116,19 +116,6 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return read_parquet(frame.sparkSession, frame.schema, table)
 
 
-@contextmanager
-def staged(spark: SparkSession, frame: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but read through ``spark`` and removed at the end of the block."""
-    folder = scratch_folder(spark, label)
-    try:
-        frame.write.parquet(f"{folder}/rows")
-        yield read_parquet(spark, frame.schema, f"{folder}/rows")
-    finally:
-        filesystem, location = _resolve(spark, folder)
-        filesystem.delete(location, True)
-        filesystem.cancelDeleteOnExit(location)
-
-
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but keep the frame's partitions and the order of its rows."""
     context = frame.sparkSession.sparkContext

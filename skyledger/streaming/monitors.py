@@ -36,7 +36,7 @@ class QualityAlerts(StreamJob):
         )
         super().__init__(rates, folder)
         schema = rates.drop("is_issue").schema
-        self._alerts = MergeTable(self.spark, f"{folder}/alerts", schema, F.lit(0))
+        self._alerts = MergeTable(self.spark, f"{folder}/alerts", schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._alerts.upsert(batch, ["source_file", "column_name"], keep=F.col("is_issue"))

@@ -4,9 +4,6 @@ None of them sets a watermark: rows come months late, and one far-future date wo
 window at once.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +69,7 @@ class LatestConditions(StreamJob):
         )
         values = by_measure(cities, ["city"], {name: F.col(name) for name in MEASURES}, "newest")
         super().__init__(values.select("city", "measure", "newest.*").drop("arrived_at"), folder)
-        self._values = MergeTable(self.spark, f"{folder}/values", self.stream.schema, F.lit(0))
+        self._values = MergeTable(self.spark, f"{folder}/values", self.stream.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._values.upsert(batch, ["city", "measure"])
@@ -98,7 +95,7 @@ class DistinctReadings(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         years = [row.year for row in batch.select("year").distinct().collect()]
         seen = self._stored().where(F.col("year").isin(years))
-        is_same = reduce(operator.and_, (batch[name].eqNullSafe(seen[name]) for name in seen.columns))
+        is_same = [batch[name].eqNullSafe(seen[name]) for name in seen.columns]
         new = batch.distinct().join(seen, is_same, "left_anti")
         new.hint("rebalance", "year").write.partitionBy("year").parquet(self._path, mode="append")
 
