@@ -159,7 +159,8 @@ def reconcile(spark: SparkSession, data_dir: str, output_path: str, report_path:
 
 def export(spark: SparkSession, data_dir: str, output_path: str) -> dict:
     """Export the raw observations as CSV, one folder per city."""
-    return {"path": export_by_city(load_table(spark, data_dir, "observations"), output_path)}
+    path = export_by_city(load_table(spark, data_dir, "observations"), output_path)
+    return {"path": path, "files": InputFolder(spark, path).count_files()}
 
 
 def upsert(spark: SparkSession, data_dir: str, state_path: str) -> dict:

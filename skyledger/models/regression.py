@@ -11,6 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.storage import cached
+
 # Just enough to make the fit unique when features are constant or repeat each other.
 RIDGE = 0.001
 
@@ -18,11 +20,14 @@ LOGISTIC_TOLERANCE = 0.0001
 
 
 def fit_linear(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The least-squares prediction of ``label``, learnt in one pass. Without training rows, 0."""
-    if training.isEmpty():
-        return F.lit(0.0)
-    estimator = LinearRegression(solver="normal", regParam=RIDGE)
-    model = estimator.fit(_examples(training, features, label))
+    """The least-squares prediction of ``label``. Without training rows, 0.
+
+    MLlib reads its input once to fit and once more to rate the fit, so that input is cached.
+    """
+    with cached(_examples(training, features, label)) as examples:
+        if examples.isEmpty():
+            return F.lit(0.0)
+        model = LinearRegression(solver="normal", regParam=RIDGE).fit(_as_vectors(examples))
     return _score(features, model.coefficients, model.intercept)
 
 
@@ -35,13 +40,18 @@ def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column)
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     estimator = LogisticRegression(regParam=RIDGE, tol=LOGISTIC_TOLERANCE)
-    model = estimator.fit(_examples(training, features, label))
+    model = estimator.fit(_as_vectors(_examples(training, features, label)))
     return 1 / (1 + F.exp(-_score(features, model.coefficients, model.intercept)))
 
 
 def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    vector = array_to_vector(F.array(*map(_or_zero, features)))
-    return training.select(vector.alias("features"), label.cast("double").alias("label"))
+    inputs = [_or_zero(feature).alias(f"feature_{index}") for index, feature in enumerate(features)]
+    return training.select(label.cast("double").alias("label"), *inputs)
+
+
+def _as_vectors(examples: DataFrame) -> DataFrame:
+    label, *inputs = examples.columns
+    return examples.select(label, array_to_vector(F.array(*inputs)).alias("features"))
 
 
 def _score(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:

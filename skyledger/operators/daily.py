@@ -136,11 +136,12 @@ def find_dry_spells(kept: DataFrame) -> DataFrame:
             sum(map(F.bit_count, measured)).alias("measured_days"),
             sum(map(F.bit_count, dry)).alias("dry_days"),
             F.concat(*map(mask_text, dry)).alias("dry_pattern"),
+            F.min("obs_day").alias("first_day"),
         )
+        # The spells are the runs of ones in the pattern, and the longest of them sorts last.
         .withColumn("longest", F.array_max(F.split("dry_pattern", "0")))
     )
-    new_year = F.make_date("year", F.lit(1), F.lit(1))
-    start = F.date_add(new_year, F.position("longest", "dry_pattern") - 1)
+    start = F.date_add("first_day", F.position("longest", "dry_pattern") - F.dayofyear("first_day"))
     return years.select(
         "city",
         "year",

@@ -1,11 +1,11 @@
-"""Readings that are present but wrong: spikes, stuck sensors and departures from the curve."""
+"""Readings that are present but wrong: spikes, stuck sensors, and feeds that are off."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import finite, is_finite
+from skyledger.functions.numbers import finite, is_finite, plausible
 from skyledger.functions.seasons import seasonal_baseline
 from skyledger.operators.daily import (
     DAY_KEYS,
@@ -17,6 +17,7 @@ from skyledger.operators.daily import (
 from skyledger.operators.lookup import Lookup
 from skyledger.operators.reshape import by_measure
 from skyledger.schema import SYMMETRIC_MEASURES
+from skyledger.storage import materialize
 
 # Rainfall and wind may well be zero for days on end. These measures should never stand still.
 RESTLESS_MEASURES = ("temperature", "humidity", "pressure")
@@ -54,7 +55,10 @@ def find_outliers(
 def find_stuck_runs(
     kept: DataFrame, measures: Sequence[str] = RESTLESS_MEASURES, min_days: int = 5
 ) -> DataFrame:
-    """Runs of two or more consecutive days whose latest rows hold the same finite value."""
+    """Runs of consecutive days whose latest rows hold the same finite value.
+
+    ``min_days`` is the shortest run to report. A single day is never a run.
+    """
     days = with_day_number(latest_per_day(kept))
     follows_on = F.lag("day_number").over(by_day()) == F.col("day_number") - 1
     repeats = {
@@ -75,6 +79,34 @@ def find_stuck_runs(
     ).where(F.col("run_days") >= min_days)
 
 
+def compare_feeds(kept: DataFrame) -> DataFrame:
+    """Per source file and city, how far its daily temperatures are from those of the other files.
+
+    Only days that several files report count. The mean of the others follows from the day's sum,
+    so files are never paired with each other.
+    """
+    own = F.col("temperature")
+    file_days = materialize(
+        kept.where(plausible("temperature").isNotNull())
+        .groupBy(*DAY_KEYS, "source_file")
+        .agg(F.avg(own).alias("temperature")),
+        "file-days",
+    )
+    days = file_days.groupBy(*DAY_KEYS).agg(F.count("*").alias("files"), F.sum(own).alias("sum"))
+    shared_days = Lookup(days.where(F.col("files") > 1), DAY_KEYS, weight="files")
+
+    difference = own - (F.col("sum") - own) / (F.col("files") - 1)
+    return (
+        shared_days.attach(file_days, "inner")
+        .groupBy("source_file", "city")
+        .agg(
+            F.count("*").alias("shared_days"),
+            F.avg(difference).alias("mean_difference"),
+            F.avg(F.abs(difference)).alias("mean_absolute_difference"),
+        )
+    )
+
+
 def city_offsets(cities: DataFrame) -> Lookup:
     """The degrees that each listed city adds to the seasonal curve, as ``temp_offset``."""
     return Lookup(cities.select("city", "temp_offset"), ["city"])

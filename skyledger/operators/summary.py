@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import is_finite
+from skyledger.operators.cleaning import add_calendar_columns, parse_dates
 
 MONTH_KEYS = ("year", "month", "city")
 SUMMARY_MEASURES = ("temperature", "rainfall", "humidity")
@@ -33,6 +34,15 @@ def monthly_partials(kept: DataFrame, *extra_keys: str) -> DataFrame:
     )
 
 
+def raw_partials(readings: DataFrame, *extra_keys: str) -> DataFrame:
+    """The partials of raw readings. Rows without a day or city stay, under null keys.
+
+    So one scan also tells how many rows were dropped. An accumulator could not, as it counts a
+    task twice that is run again after its executor was lost.
+    """
+    return monthly_partials(add_calendar_columns(parse_dates(readings)), *extra_keys)
+
+
 def combine_partials(partials: DataFrame, *extra_keys: str) -> DataFrame:
     """Add up the partials that belong to the same month and city."""
     parts = [f"{name}_{part}" for part in ("count", "sum") for name in SUMMARY_MEASURES]
@@ -89,7 +99,8 @@ def audit_imputation(kept: DataFrame) -> DataFrame:
         ).otherwise(0)
         for name in SUMMARY_MEASURES
     }
-    imputed = F.when(F.col("filled_rainfall") > 0, F.col("filled_rainfall") * F.col("rainfall_mean"))
+    rainfall_fills = F.col("filled_rainfall")
+    imputed = F.when(rainfall_fills > 0, rainfall_fills * F.col("rainfall_mean"))
     return (
         fill_partials(monthly_partials(kept))
         .withColumns(fills)
@@ -131,7 +142,8 @@ def restatements(kept: DataFrame, old_cutoff: Column, new_cutoff: Column) -> Dat
     partials = monthly_partials(seen.withColumn("is_old", seen.arrived_at <= old_cutoff), "is_old")
     sides = F.when(F.col("is_old"), F.lit(["old", "new"])).otherwise(F.lit(["new"]))
     per_side = combine_partials(partials.withColumn("side", F.explode(sides)), "side")
-    summaries = fill_partials(per_side, keys=("side", "city")).select("side", *MONTH_KEYS, *figures())
+    filled = fill_partials(per_side, keys=("side", "city"))
+    summaries = filled.select("side", *MONTH_KEYS, *figures())
 
     paired = {
         f"{side}_{name}": F.max(F.when(F.col("side") == side, F.col(figure)))

@@ -4,9 +4,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from skyledger.operators.cleaning import add_calendar_columns, parse_dates
 from skyledger.operators.lookup import Lookup
-from skyledger.operators.summary import combine_partials, monthly_partials
+from skyledger.operators.summary import combine_partials, raw_partials
 from skyledger.plans.input_checks import check_quality
 from skyledger.plans.summary_job import RowCounts, publish_partials
 from skyledger.sources.by_name import read_by_name
@@ -30,6 +29,5 @@ def run_gated_summary(
     quality.issues.write.parquet(held_files_path(output_path, execution_date), mode="overwrite")
 
     held = Lookup(quality.issues.select("file_name").distinct(), ["file_name"])
-    readings = add_calendar_columns(parse_dates(read_by_name(folder)))
-    passed = held.attach(monthly_partials(readings, "file_name"), "left_anti")
+    passed = held.attach(raw_partials(read_by_name(folder), "file_name"), "left_anti")
     return publish_partials(combine_partials(passed), output_path, execution_date)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import total
-from skyledger.operators.cleaning import add_calendar_columns, parse_dates
-from skyledger.operators.summary import finish_summary, monthly_partials
+from skyledger.operators.summary import finish_summary, raw_partials
 from skyledger.sinks.snapshots import files_for, snapshot_path, write_snapshot
 from skyledger.sources.input_folder import InputFolder
 from skyledger.storage import cached
@@ -18,6 +17,8 @@ logger = logging.getLogger(__name__)
 
 
 class RowCounts(NamedTuple):
+    """How many rows went into a run, survived cleaning, and came out as the summary."""
+
     rows_read: int
     rows_kept: int
     summary_rows: int
@@ -42,13 +43,8 @@ def run_summary_job(
 def publish_readings(
     readings: DataFrame, output_path: str, execution_date: date, files: int | None = None
 ) -> RowCounts:
-    """Publish the summary of raw readings, which are scanned once.
-
-    Rows without a day or city are carried into the partials under null keys, to be counted there.
-    Accumulators would count a task twice if its executor were lost.
-    """
-    partials = monthly_partials(add_calendar_columns(parse_dates(readings)))
-    return publish_partials(partials, output_path, execution_date, files)
+    """Publish the summary of raw readings, which are scanned once."""
+    return publish_partials(raw_partials(readings), output_path, execution_date, files)
 
 
 def publish_partials(
@@ -65,7 +61,8 @@ def publish_partials(
         sums = partials.agg(total(rows), total(F.when(is_kept, rows)), F.count_if(is_kept))
         counts = RowCounts(*sums.first())
         logger.info("Read %d rows and kept %d", counts.rows_read, counts.rows_kept)
-        summary = finish_summary(partials.where(is_kept))
-        write_snapshot(summary, output_path, execution_date, files or files_for(counts.summary_rows))
-    logger.info("Wrote %d rows to %s", counts.summary_rows, snapshot_path(output_path, execution_date))
+        files = files or files_for(counts.summary_rows)
+        write_snapshot(finish_summary(partials.where(is_kept)), output_path, execution_date, files)
+    path = snapshot_path(output_path, execution_date)
+    logger.info("Wrote %d rows to %s", counts.summary_rows, path)
     return counts

@@ -179,3 +179,25 @@ FROM (SELECT *, obs_day - row_number() OVER same_value::INT AS run FROM finite_v
       WINDOW same_value AS (PARTITION BY city, measure, reading ORDER BY obs_day))
 GROUP BY city, measure, reading, run HAVING count(*) >= 5
 """
+
+
+def feed_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each file's temperatures are from what other files say of the same city and day."""
+    return sensor_faults.compare_feeds(kept_observations(spark, data_dir))
+
+
+FEED_DISAGREEMENT_SQL = f"""
+WITH {kept_sql()},
+days AS (
+    SELECT source_file, city, obs_day, avg(temperature) AS value
+    FROM kept WHERE temperature BETWEEN -90 AND 60 GROUP BY ALL
+),
+differences AS (
+    SELECT own.source_file, city, obs_day, avg(own.value - other.value) AS difference
+    FROM days AS own JOIN days AS other USING (city, obs_day)
+    WHERE own.source_file <> other.source_file GROUP BY ALL
+)
+SELECT source_file, city, count(*) AS shared_days, avg(difference) AS mean_difference,
+       avg(abs(difference)) AS mean_absolute_difference
+FROM differences GROUP BY ALL
+"""

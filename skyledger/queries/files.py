@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import file_quality
+from skyledger.operators import file_inventory, file_quality
 from skyledger.plans.input_checks import check_quality, list_input, profile_folder
 from skyledger.plans.quarantine import quarantine_damaged_lines
 from skyledger.queries.common_sql import FOLDER_SQL, MEASURES_SQL, QUALITY_SQL, kept_sql, number_sql
@@ -145,5 +145,51 @@ FROM observations AS o WHERE o.city IS NOT NULL
 """
 
 
+def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input files that repeat an earlier one, with the number of rows that count again."""
+    return file_inventory.find_copies(_inventory(spark, data_dir))
+
+
+_INVENTORY_SQL = rf"""{FOLDER_SQL},
+inventory AS (
+    SELECT *, file_name IN (SELECT file_name FROM input_files) AS is_input,
+           (SELECT first(i.file_name ORDER BY i.modified_at, i.file_name)
+            FROM input_files AS i WHERE i.file_text = f.file_text) AS original_name,
+           greatest(len([
+               line FOR line IN split(regexp_replace(file_text, '^\x{{FEFF}}', ''), chr(10))
+               IF NOT regexp_full_match(line, '[ \t]*\r?')
+           ]) - 1, 0) AS data_rows
+    FROM raw_files AS f
+)"""
+
+COPIED_FILES_SQL = f"""
+WITH {_INVENTORY_SQL}
+SELECT file_name, original_name, data_rows FROM inventory
+WHERE is_input AND file_name <> original_name AND data_rows > 0
+"""
+
+
+def unread_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files in the input folder that no job reads, and whether a delivery is lost with them."""
+    return file_inventory.find_unread(_inventory(spark, data_dir))
+
+
+UNREAD_FILES_SQL = f"""
+WITH {_INVENTORY_SQL}
+SELECT file_name,
+       CASE WHEN file_name[1] IN ('_', '.') THEN 'hidden'
+            WHEN file_name ILIKE '%.csv' THEN 'wrong_case'
+            WHEN file_name LIKE '%.tmp' THEN 'unfinished' ELSE 'other_type' END AS reason,
+       data_rows,
+       modified_at + INTERVAL 7 DAYS <= (SELECT max(modified_at) FROM raw_files) AS is_stale,
+       original_name IS NULL AND data_rows > 0 AS is_lost
+FROM inventory WHERE NOT is_input
+"""
+
+
+def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return file_inventory.take_inventory(load_table(spark, data_dir, "raw_files"))
+
+
 def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_folder(restored_folder(spark, data_dir))

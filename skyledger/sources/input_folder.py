@@ -16,6 +16,16 @@ from skyledger.sources.file_stream import file_stream
 _LISTING = {"pathGlobFilter": "[!_.]*.csv", "recursiveFileLookup": True}
 _EXPORT_PREFIX = f"{EXPORT_FOLDER_KEY}="
 
+# A file that has lost its line ends is one line of very many fields, which would fail a scan with
+# Spark's default limit. Each file gets a parser of its own, and a smaller buffer keeps that cheap.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "maxColumns": 500_000,
+    "inputBufferSize": 1 << 16,
+}
+
 
 class InputFolder:
     """The input files in a folder: names that end in ``.csv`` and start with neither _ nor a dot.
@@ -110,7 +120,7 @@ class InputFolder:
         """Read fields as text, so that a bad number costs a null and not an exception per row."""
         scan = (
             reader.schema(", ".join(f"{name} string" for name in names))
-            .options(header=True, escape='"', lineSep="\n", **_LISTING)
+            .options(**_DIALECT, **_LISTING)
             .csv(self._pattern)
         )
         texts = [without_carriage_return(F.col(name)).alias(name) for name in names]

@@ -3,16 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.operators.cleaning import dropped_rows, keep_valid
-from skyledger.operators.summary import MONTH_KEYS, finish_summary, monthly_partials
+from skyledger.operators.cleaning import drop_missing_keys, dropped_rows, keep_valid
+from skyledger.operators.summary import MONTH_KEYS, finish_summary, raw_partials
 from skyledger.plans.summary_job import RowCounts, publish_partials
 from skyledger.schema import MEASURES
 from skyledger.sinks.batch_log import BatchLog
-from skyledger.sinks.merge_table import MergeTable
 from skyledger.sources.input_folder import InputFolder
-from skyledger.storage import cached
+from skyledger.storage import cached, make_folder, read_parquet
 from skyledger.streaming.job import StreamJob
 
 
@@ -21,26 +19,29 @@ class IncrementalSummary(StreamJob):
 
     The state is the summary's partials, which grow with cities and months but not with rows. A new
     row moves its city's means and with them old months, so fills are applied only on publishing.
+    A full snapshot needs all partials, so each batch writes them out whole.
     """
 
-    output_mode = "update"
+    output_mode = "complete"
 
     def __init__(self, source: InputFolder, folder: str) -> None:
-        super().__init__(monthly_partials(keep_valid(source.stream())), folder)
-        self._partials = MergeTable(
-            self.spark, f"{folder}/partials", self.stream.schema, F.col("year")
-        )
+        super().__init__(raw_partials(source.stream()), folder)
+        self._path = f"{folder}/partials"
+        make_folder(self.spark, self._path)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._partials.upsert(batch, MONTH_KEYS)
+        batch.write.parquet(self._path, mode="overwrite")
 
     def read(self) -> DataFrame:
-        return finish_summary(self._partials.read())
+        return finish_summary(drop_missing_keys(self._partials(), MONTH_KEYS))
 
     def publish(self, output_path: str, execution_date: date) -> RowCounts:
         """Take in the new files, if there are any, and publish a full snapshot under this date."""
         self.catch_up()
-        return publish_partials(self._partials.read(), output_path, execution_date)
+        return publish_partials(self._partials(), output_path, execution_date)
+
+    def _partials(self) -> DataFrame:
+        return read_parquet(self.spark, self.stream.schema, self._path)
 
 
 class CleanIngest(StreamJob):

@@ -157,6 +157,7 @@ def awkward_files() -> dict[str, str]:
         "semicolons.csv": csv(*sound).replace(",", ";"),
         "headless.csv": "\n".join([sound[0], *sound]),
         "commas.csv": csv("a,b", header=",,"),
+        "lost line ends.csv": csv(" ".join(sound * 120), sound[0]),
         "header only.csv": HEADER,
         "blank.csv": " \n\t\r\n",
         "mark only.csv": "\ufeff",

@@ -1,5 +1,8 @@
 """Compare a frame's rows with those of a DuckDB statement, or with rows written by hand."""
 
+import io
+from contextlib import redirect_stdout
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -23,6 +26,12 @@ def kept_rows(data_dir: str) -> pd.DataFrame:
     return run_sql(f"WITH {kept_sql()} FROM kept", data_dir).to_pandas()
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_rows(frame: DataFrame, *expected: tuple) -> None:
     actual = frame.toArrow()
     records = [dict(zip(frame.columns, row, strict=True)) for row in expected]

@@ -1,11 +1,12 @@
 """Each query that has a DuckDB statement beside it must return that statement's rows."""
 
 import inspect
+import re
 
 import pytest
 
 from skyledger.queries.catalog import all_queries
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -16,19 +17,23 @@ STATEMENTS = {
 
 JOINS_TO_LOOKUPS = (
     "clean_observations",
-    "csv_scan_by_name",
+    "copied_files",
+    "feed_disagreement",
     "fill_nulls",
     "imputation_backtest",
     "impute_seasonal_mean",
     "lookup_key_offset",
     "outlier_readings",
+    "quality_gated_summary",
     "stream_baseline_alerts",
     "summary_after_file_changes",
 )
 
 
 def check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir))
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("archive", ["small_archive", "awkward_archive"])
@@ -43,7 +48,7 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, configure, awk
     check(spark, name, awkward_archive)
 
 
-@pytest.mark.parametrize("name", ["csv_scan_typed", "csv_scan_by_name", "csv_damage_report"])
+@pytest.mark.parametrize("name", ["csv_scan_typed", "missing_rate_profile", "csv_damage_report"])
 def test_files_split_between_tasks_give_the_same_rows(spark, configure, awkward_archive, name):
     configure("spark.sql.files.maxPartitionBytes", "300")
     check(spark, name, awkward_archive)
