@@ -42,7 +42,7 @@ OPTIONS = {
     "report_path": {"help": "new Parquet folder for the full report"},
     "state_path": {"help": "folder that keeps the job's tables and progress between runs"},
     "execution_date": {"type": date.fromisoformat, "help": "YYYY-MM-DD, names the snapshot"},
-    "files": {"type": int, "help": "data files of the snapshot (one by default, unless it is huge)"},
+    "files": {"type": int, "help": "data files of the snapshot (default: one, unless it is huge)"},
     "max_missing_pct": {"type": float, "help": "share that may be missing (default: %(default)s)"},
     "bootstrap": {"action": "store_true", "help": "fill an empty input folder with sample data"},
     "first_day": {"type": date.fromisoformat, "help": "start of the sample (default: %(default)s)"},
@@ -55,6 +55,7 @@ OPTIONS = {
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand for each of ``COMMANDS``, with an option for each of its parameters."""
     parser = ArgumentParser(prog="skyledger", description=__doc__)
     parser.add_argument("--spark_ui", action="store_true", help="serve Spark's web page")
     subparsers = parser.add_subparsers(required=True, metavar="command")

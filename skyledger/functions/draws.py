@@ -24,6 +24,7 @@ def uniform(seed: Column, tag: str) -> Column:
 
 
 def exponential(seed: Column, tag: str, mean: Column | float = 1.0) -> Column:
+    """An exponential draw, by inverting the distribution function."""
     return -F.log(uniform(seed, tag)) * mean
 
 

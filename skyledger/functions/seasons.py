@@ -27,6 +27,7 @@ def seasonal_baseline(day: Column | str) -> Column:
 
 
 def is_wet_season(month: Column) -> Column:
+    """Whether a calendar month, 1 to 12, is one of ``WET_MONTHS``."""
     return month.between(WET_MONTHS[0], WET_MONTHS[-1])
 
 

@@ -16,7 +16,7 @@ from skyledger.models.temperatures import with_year_and_month
 from skyledger.operators.lookup import Lookup
 from skyledger.storage import materialize
 
-# A shift needs this many months on either side, this size in degrees, and this many standard errors.
+# A shift needs this many months on either side, and this size in degrees and in standard errors.
 MIN_SEGMENT_MONTHS = 6
 MIN_SHIFT = 0.8
 MIN_T_VALUE = 4.5
@@ -125,10 +125,7 @@ def _shared_anomalies(cells: DataFrame) -> DataFrame:
     """Per month, the median departure of the cities from their own calendar-month normals."""
     same_month = Window.partitionBy("city", F.pmod("month_number", F.lit(12)))
     anomaly = F.col("temperature") - F.avg("temperature").over(same_month)
-    return (
-        cells.withColumn("anomaly", F.when(F.count("*").over(same_month) >= MIN_NORMAL_YEARS, anomaly))
-        .groupBy("month_number")
-        .agg(F.percentile_approx("anomaly", 0.5).alias("shared_anomaly"), F.count("anomaly").alias("n"))
-        .where(F.col("n") >= MIN_NETWORK_CITIES)
-        .drop("n")
-    )
+    has_normal = F.count("*").over(same_month) >= MIN_NORMAL_YEARS
+    median = F.when(F.count("anomaly") >= MIN_NETWORK_CITIES, F.percentile_approx("anomaly", 0.5))
+    anomalies = cells.withColumn("anomaly", F.when(has_normal, anomaly))
+    return anomalies.groupBy("month_number").agg(median.alias("shared_anomaly"))

@@ -1,23 +1,25 @@
 """Each city's nearest neighbours by yearly temperature profile, exactly, without a cross join.
 
 Profile space is cut into cells that hold about equally many cities. A city first searches its own
-cell, which bounds how far away its true neighbours can be. It is then sent only to those other
-cells that come within that distance.
+cell, which bounds how far away its true neighbours can be. It then *visits* only those cells that
+come within that radius, and each visit returns the few residents that lie inside it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.models.temperatures import MONTHS
 from skyledger.operators.lookup import Lookup
 from skyledger.storage import materialize
 
-CELL_CITIES = 512
+CELL_CITIES = 2048
 
 # The cuts are placed by a sample of this many profiles per cell. With at most 2**MAX_DEPTH cells,
 # that is about a million profiles collected and one megabyte of cuts sent to the tasks.
@@ -25,14 +27,46 @@ SAMPLES_PER_CELL = 16
 MAX_DEPTH = 16
 
 # The most distances that a task holds at a time.
-_BLOCK_DISTANCES = 250_000
+_BLOCK_DISTANCES = 500_000
 
-# Allowance for the rounding error that rotating a profile brings.
+# Allowance for rounding errors. It only ever adds candidates.
 _SLACK = 1e-9
 
+_VISITS = "cell int, query string, profile array<double>, radius double"
 _MATCHES = "query string, neighbour string, distance double"
 
 
+def nearest_cities(
+    profiles: DataFrame, count: int = 5, cell_cities: int = CELL_CITIES
+) -> DataFrame:
+    """Per city, ``count`` others by ascending Euclidean ``distance`` and then by name.
+
+    Of cities with identical profiles only the first few by name can be anyone's neighbour, and one
+    search serves them all. So a crowd of copies never overfills a cell.
+    """
+    wanted = count + 1
+    cities = materialize(profiles, "profiles")
+    copy = F.row_number().over(Window.partitionBy("profile").orderBy("city"))
+    candidates = cities.withColumn("copy", copy).where(F.col("copy") <= wanted)
+
+    matches = _search(candidates, wanted, cell_cities)
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "neighbour"))
+    per_query = (
+        matches.withColumn("rank", rank)
+        .where(F.col("rank") <= wanted)
+        .groupBy(F.col("query").alias("city"))
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("closest"))
+    )
+    per_profile = Lookup(per_query.join(cities, "city").drop("city"), ["profile"])
+
+    others = F.slice(F.filter("closest", lambda match: match.neighbour != F.col("city")), 1, count)
+    return (
+        per_profile.attach(cities, "inner")
+        .select("city", F.posexplode(others).alias("index", "match"))
+        .select("city", (F.col("index") + 1).alias("place"), "match.neighbour", "match.distance")
+    )
+
+
 @dataclass(frozen=True)
 class Cells:
     """A k-d tree over the principal axes of the profiles. Node n has children 2n and 2n + 1."""
@@ -42,7 +76,8 @@ class Cells:
     cuts: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> "Cells":
+    def fit(cls, sample: np.ndarray, depth: int) -> Self:
+        """Halve the sample ``depth`` times, each part along its widest axis."""
         centred = sample - sample.mean(axis=0)
         rotation = np.linalg.eigh(centred.T @ centred).eigenvectors
         axes, cuts = np.zeros(2**depth, int), np.full(2**depth, np.inf)
@@ -60,7 +95,8 @@ class Cells:
         """The cell that holds each profile."""
         points, nodes = profiles @ self.rotation, np.ones(len(profiles), int)
         while nodes[0] < len(self.cuts):
-            nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] > self.cuts[nodes])
+            is_high = points[np.arange(len(points)), self.axes[nodes]] > self.cuts[nodes]
+            nodes = 2 * nodes + is_high
         return nodes
 
     def reach(self, profiles: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -68,6 +104,7 @@ class Cells:
         points = profiles @ self.rotation
         pending = [(1, np.arange(len(points)), np.zeros_like(points))]
         while pending:
+            # The gaps tell how far each point lies outside the node's box, axis by axis.
             node, rows, gaps = pending.pop()
             if node >= len(self.cuts):
                 yield node, rows
@@ -82,33 +119,8 @@ class Cells:
                     pending.append((child, rows[is_near], child_gaps[is_near]))
 
 
-def nearest_cities(profiles: DataFrame, count: int = 5, cell_cities: int = CELL_CITIES) -> DataFrame:
-    """Per city, ``count`` others by ascending Euclidean ``distance`` and then by name.
-
-    Of cities with identical profiles only the first few by name can be anyone's neighbour, and one
-    search serves them all. So a crowd of copies never overfills a cell.
-    """
-    wanted = count + 1
-    copy = F.row_number().over(Window.partitionBy("profile").orderBy("city"))
-    numbered = materialize(profiles, "profiles").withColumn("copy", copy)
-    candidates = numbered.where(F.col("copy") <= wanted)
-
-    matches = _search(candidates, wanted, cell_cities)
-    closest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))), 1, wanted)
-    per_query = matches.groupBy(F.col("query").alias("city")).agg(closest.alias("closest"))
-    cities = numbered.drop("copy")
-    per_profile = Lookup(per_query.join(cities, "city").drop("city"), ["profile"])
-
-    others = F.slice(F.filter("closest", lambda match: match.neighbour != F.col("city")), 1, count)
-    return (
-        per_profile.attach(cities, "inner")
-        .select("city", F.posexplode(others).alias("index", "match"))
-        .select("city", (F.col("index") + 1).alias("place"), "match.neighbour", "match.distance")
-    )
-
-
 def _search(candidates: DataFrame, wanted: int, cell_cities: int) -> DataFrame:
-    """For the first copy of each profile, the ``wanted`` nearest of every cell that matters."""
+    """For the first copy of each profile, matches among which are its ``wanted`` nearest."""
     cells = _fit_cells(candidates, cell_cities)
 
     @F.pandas_udf("int")
@@ -116,13 +128,11 @@ def _search(candidates: DataFrame, wanted: int, cell_cities: int) -> DataFrame:
         return pd.Series(cells.locate(np.stack(profiles)))
 
     residents = materialize(candidates.withColumn("cell", home("profile")), "cells").groupBy("cell")
-    visits = residents.applyInPandas(
-        lambda cell: _plan_visits(cells, wanted, cell), "cell int, query string, profile array<double>"
-    )
+    visits = residents.applyInPandas(lambda cell: _plan_visits(cell, cells, wanted), _VISITS)
     return (
         visits.groupBy("cell")
         .cogroup(residents)
-        .applyInPandas(lambda visitors, cell: _match(wanted, visitors, cell), _MATCHES)
+        .applyInPandas(lambda visitors, cell: _match(visitors, cell, wanted), _MATCHES)
     )
 
 
@@ -131,43 +141,50 @@ def _fit_cells(candidates: DataFrame, cell_cities: int) -> Cells:
     total = candidates.count()
     depth = min(math.ceil(math.log2(max(total / cell_cities, 1))), MAX_DEPTH)
     share = min(SAMPLES_PER_CELL * 2**depth / max(total, 1), 1.0)
-    sample = candidates.select("profile").sample(share, seed=0).toArrow()["profile"].to_pylist()
-    return Cells.fit(np.array(sample or [[0.0] * 12]), depth)
+    sample = candidates.select("profile").sample(share, seed=0).toArrow()["profile"].to_numpy()
+    return Cells.fit(np.stack(sample) if len(sample) else np.zeros((1, len(MONTHS))), depth)
 
 
-def _plan_visits(cells: Cells, wanted: int, residents: pd.DataFrame) -> pd.DataFrame:
+def _plan_visits(residents: pd.DataFrame, cells: Cells, wanted: int) -> pd.DataFrame:
     queries = residents[residents["copy"] == 1].rename(columns={"city": "query"})
+    queries = queries[["cell", "query", "profile"]].assign(radius=np.inf)
     if queries.empty:
-        return queries[["cell", "query", "profile"]]
-    points = np.stack(queries["profile"])
-    radii = np.full(len(points), np.inf)
+        return queries
     if len(residents) >= wanted:
-        radii = _closest(points, np.stack(residents["profile"]), wanted)[1][:, -1]
-    nodes, rows = zip(*cells.reach(points, radii))
-    visits = queries[["query", "profile"]].iloc[np.concatenate(rows)]
+        radii = _match(queries, residents, wanted).groupby("query")["distance"].max()
+        queries["radius"] = queries["query"].map(radii)
+    nodes, rows = zip(*cells.reach(np.stack(queries["profile"]), queries["radius"].to_numpy()))
+    visits = queries.iloc[np.concatenate(rows)]
     return visits.assign(cell=np.repeat(nodes, [len(visitors) for visitors in rows]))
 
 
-def _match(wanted: int, visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+def _match(visitors: pd.DataFrame, residents: pd.DataFrame, wanted: int) -> pd.DataFrame:
+    """Each visitor's ``wanted`` nearest residents, as far as they are within its radius."""
     if visitors.empty or residents.empty:
         return pd.DataFrame(columns=["query", "neighbour", "distance"])
-    by_name = residents.sort_values("city")
-    found, distances = _closest(np.stack(visitors["profile"]), np.stack(by_name["profile"]), wanted)
-    return pd.DataFrame(
-        {
-            "query": np.repeat(visitors["query"].to_numpy(), found.shape[1]),
-            "neighbour": by_name["city"].to_numpy()[found.ravel()],
-            "distance": distances.ravel(),
-        }
-    )
-
-
-def _closest(points: np.ndarray, others: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """Indices and distances of each point's nearest others. Ties go to the lower index."""
-    indices, distances = [], []
+    names, others = residents["city"].to_numpy(), np.stack(residents["profile"])
     step = max(1, _BLOCK_DISTANCES // len(others))
-    for start in range(0, len(points), step):
-        block = np.linalg.norm(points[start : start + step, None] - others, axis=2)
-        indices.append(np.argsort(block, axis=1, kind="stable")[:, :wanted].copy())
-        distances.append(np.take_along_axis(block, indices[-1], axis=1))
-    return np.concatenate(indices), np.concatenate(distances)
+    matches = []
+    for start in range(0, len(visitors), step):
+        block = visitors.iloc[start : start + step]
+        points = np.stack(block["profile"])
+        rows, found = _shortlist(points, others, block["radius"].to_numpy(), wanted)
+        pairs = pd.DataFrame(
+            {
+                "query": block["query"].to_numpy()[rows],
+                "neighbour": names[found],
+                "distance": np.linalg.norm(points[rows] - others[found], axis=1),
+            }
+        )
+        matches.append(pairs.sort_values(["distance", "neighbour"]).groupby("query").head(wanted))
+    return pd.concat(matches)
+
+
+def _shortlist(
+    points: np.ndarray, others: np.ndarray, radii: np.ndarray, wanted: int
+) -> tuple[np.ndarray, ...]:
+    """The pairs worth measuring exactly, by a matrix product that is fast but slightly inexact."""
+    squares = (points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1)
+    last = min(wanted, len(others)) - 1
+    limits = np.minimum(np.partition(squares, last, axis=1)[:, last], radii**2)
+    return np.nonzero(squares <= limits[:, None] + _SLACK)

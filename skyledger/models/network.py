@@ -1,14 +1,20 @@
 """One monthly temperature series for all cities that does not jump when cities join or leave.
 
 Each city's monthly mean is modelled as a level of the city plus an effect of the month, fitted by
-least squares. Eliminating the levels leaves one equation per month, so what is solved outside the
-cluster depends on the calendar and not on the number of cities.
+least squares. A city's best level is its mean less the mean effect of its months. Putting that in
+leaves one equation per month:
+
+    city_count * effect - overlap(effects) = sum of (temperature - the city's mean)
+
+where ``overlap`` sums, over the month's cities, the mean effect of each city's months. So what is
+solved outside the cluster depends on the calendar and not on the number of cities.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,20 +56,24 @@ def network_series(cells: DataFrame, gathered_months: int = GATHERED_MONTHS) ->
     series = []
     if len(table):
         overlap = _overlap_operator(centred, table["month_number"].to_numpy(), gathered_months)
-        effects = _solve(overlap, table["city_count"].to_numpy(), table["departure"].to_numpy())
-        for linked in _linked_months(overlap, len(table)):
-            effects[linked] -= effects[linked].mean()
-        level = (table["shared_temperature"].sum() - effects @ table["share"]) / table["share"].sum()
-        series = zip(table["month_number"].tolist(), (effects + level).tolist())
-
+        series = zip(table["month_number"], _network_temperatures(table, overlap))
     fitted = small_frame(cells.sparkSession, series, "month_number int, network_temperature double")
     return with_year_and_month(months.join(fitted, "month_number")).select(
         "year", "month", "city_count", "plain_temperature", "network_temperature"
     )
 
 
+def _network_temperatures(months: pd.DataFrame, overlap: Operator) -> np.ndarray:
+    effects = _solve(overlap, months["city_count"].to_numpy(), months["departure"].to_numpy())
+    for linked in _linked_months(overlap, len(months)):
+        effects[linked] -= effects[linked].mean()
+    # The shares of a city's cells add up to 1, so these are sums over the cities.
+    levels = months["shared_temperature"].sum() - effects @ months["share"]
+    return effects + levels / months["share"].sum()
+
+
 def _overlap_operator(cells: DataFrame, numbers: np.ndarray, gathered_months: int) -> Operator:
-    """The map that gives each month the sum, over its cities, of a vector's mean in their months."""
+    """The equations' ``overlap``, as a function of one value for each month in ``numbers``."""
     histories = cells.groupBy("city").agg(F.collect_list("month_number").alias("months"))
 
     def multiply(vector: np.ndarray | None) -> np.ndarray:
@@ -93,7 +103,8 @@ def _overlap_part(
             reports = np.zeros((len(lengths), len(numbers)))
             columns = np.searchsorted(numbers, histories.flatten().to_numpy())
             reports[np.repeat(np.arange(len(lengths)), lengths), columns] = 1
-            total = total + (reports.T / lengths) @ (reports if vector is None else reports @ vector)
+            per_city = reports if vector is None else reports @ vector
+            total = total + (reports.T / lengths) @ per_city
     entries = np.flatnonzero(total)
     yield pa.record_batch({"entry": entries, "value": total.ravel()[entries]})
 

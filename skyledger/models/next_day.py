@@ -49,11 +49,12 @@ def forecast_rain(kept: DataFrame, first_forecast: date) -> DataFrame:
         wet_days = F.count_if(today).over(span) + _PRIOR_DAYS * _PRIOR_WET_SHARE
         return wet_days / (F.count(today).over(span) + _PRIOR_DAYS)
 
+    pressure_range = (-_MAX_PRESSURE_ANOMALY, _MAX_PRESSURE_ANOMALY)
     features = {
         "was_wet": today,
         "had_rain": F.col("rain") > 0,
         "log_rain": F.log1p("rain"),
-        "pressure_anomaly": clamp(anomaly("pressure"), -_MAX_PRESSURE_ANOMALY, _MAX_PRESSURE_ANOMALY),
+        "pressure_anomaly": clamp(anomaly("pressure"), *pressure_range),
         "humidity_anomaly": anomaly("humidity"),
         "recent_wet_share": wet_share(by_day().rangeBetween(-29, 0)),
         "usual_wet_share": wet_share(so_far),
@@ -108,7 +109,7 @@ def _examples(days: DataFrame, features: dict[str, Column]) -> DataFrame:
         "today",
         *(value.alias(name) for name, value in features.items()),
     )
-    return materialize(paired.where(paired.today.isNotNull() & paired.target.isNotNull()), "examples")
+    return materialize(paired.dropna(subset=["today", "target"]), "examples")
 
 
 def _season() -> list[Column]:

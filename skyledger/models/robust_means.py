@@ -41,8 +41,9 @@ def clipped_means(
     crowded = Lookup(sizes.where(F.col("count") > gathered_values), _KEYS, weight="count")
     if crowded.is_empty:
         return _clip_gathered(counts)
-    small = _clip_gathered(crowded.attach(counts, "left_anti"))
-    return small.unionByName(_clip_spread(materialize(crowded.attach(counts, "left_semi"), "crowded")))
+    small = crowded.attach(counts, "left_anti")
+    large = materialize(crowded.attach(counts, "left_semi"), "crowded")
+    return _clip_gathered(small).unionByName(_clip_spread(large))
 
 
 def clip_counts(values: np.ndarray, counts: np.ndarray) -> tuple[int, int, float, int]:

@@ -15,8 +15,9 @@ def fit_seasonal_curves(kept: DataFrame) -> DataFrame:
     Cities without values in all twelve calendar months are left out.
     """
     angle = season_angle("obs_day")
-    terms = plausible_temperatures(kept).select(
-        "city", "month", F.sin(angle).alias("s"), F.cos(angle).alias("c"), kept.temperature.alias("t")
+    # s, c and t stand for the sine, the cosine and the temperature, and pairs for covariances.
+    terms = plausible_temperatures(kept).withColumns(
+        {"s": F.sin(angle), "c": F.cos(angle), "t": F.col("temperature")}
     )
     pairs = ("ss", "cc", "sc", "st", "ct", "tt")
     moments = (

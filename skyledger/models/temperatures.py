@@ -11,15 +11,20 @@ MONTHS = range(1, 13)
 # A month's mean needs this many values.
 MIN_CELL_VALUES = 10
 
+# Rounding this far makes equal readings give equal profiles, in whatever order they were summed.
+PROFILE_DECIMALS = 12
+
 
 def plausible_temperatures(kept: DataFrame) -> DataFrame:
+    """The rows whose temperature a working sensor could have reported."""
     return kept.where(F.col("temperature").between(*PLAUSIBLE_RANGES["temperature"]))
 
 
 def yearly_profiles(kept: DataFrame) -> DataFrame:
     """Each city's ``profile`` of twelve calendar-month means, if it has all twelve."""
     means = [F.avg(F.when(F.col("month") == month, F.col("temperature"))) for month in MONTHS]
-    profiles = plausible_temperatures(kept).groupBy("city").agg(F.array(*means).alias("profile"))
+    profile = F.array(*(F.round(mean, PROFILE_DECIMALS) for mean in means))
+    profiles = plausible_temperatures(kept).groupBy("city").agg(profile.alias("profile"))
     return profiles.where(F.forall("profile", lambda mean: mean.isNotNull()))
 
 
@@ -35,6 +40,7 @@ def monthly_cells(kept: DataFrame) -> DataFrame:
 
 
 def with_year_and_month(cells: DataFrame) -> DataFrame:
+    """Add the ``year`` and ``month`` that ``month_number`` stands for."""
     number = F.col("month_number")
     return cells.withColumns(
         {"year": F.floor(number / 12).cast("int"), "month": F.pmod(number, F.lit(12)) + 1}

@@ -63,9 +63,10 @@ def audit_spellings(readings: DataFrame, cities: DataFrame) -> DataFrame:
     A variant differs from a listed name only in case or in spaces around it.
     """
     folded = F.lower(F.trim("city")).alias("folded")
-    reported = readings.where(F.col("city").isNotNull()).select("city", F.lit(False).alias("listed"))
     names = (
-        reported.unionByName(cities.select("city", F.lit(True).alias("listed")))
+        readings.where(F.col("city").isNotNull())
+        .select("city", F.lit(False).alias("listed"))
+        .unionByName(cities.select("city", F.lit(True).alias("listed")))
         .groupBy("city")
         .agg(F.count_if(~F.col("listed")).alias("row_count"), F.bool_or("listed").alias("listed"))
     )

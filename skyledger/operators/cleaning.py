@@ -30,6 +30,7 @@ def drop_missing_keys(readings: DataFrame, keys: Sequence[str] = ("city", "obs_d
 
 
 def add_calendar_columns(readings: DataFrame, day: str = "obs_day") -> DataFrame:
+    """Add the ``year`` and the ``month``, 1 to 12, of a day."""
     return readings.withColumns({"year": F.year(day), "month": F.month(day)})
 
 
@@ -53,6 +54,7 @@ def dropped_rows(readings: DataFrame) -> DataFrame:
 
 
 def filter_by_key(readings: DataFrame, value: str, key: str = "city") -> DataFrame:
+    """The rows whose key equals a value exactly. The test reaches the scan."""
     return readings.where(F.col(key) == value)
 
 

@@ -32,7 +32,8 @@ def coverage_by_month(
         F.bit_or(bit).alias("reported"), F.bit_or(F.when(is_complete, bit)).alias("complete")
     )
 
-    month_starts = F.sequence(F.trunc("opens", "month"), F.lit(last_day), F.expr("interval 1 month"))
+    one_month = F.expr("interval 1 month")
+    month_starts = F.sequence(F.trunc("opens", "month"), F.lit(last_day), one_month)
     first = F.dayofmonth(F.greatest("month_start", "opens"))
     last = F.dayofmonth(F.least(F.last_day("month_start"), F.lit(last_day)))
     expected = (

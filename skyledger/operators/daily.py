@@ -34,6 +34,7 @@ def latest_per_day(kept: DataFrame) -> DataFrame:
 
 
 def with_day_number(days: DataFrame) -> DataFrame:
+    """Add ``day_number``, the day as a count that window ranges can measure."""
     return days.withColumn("day_number", F.unix_date("obs_day").cast("bigint"))
 
 

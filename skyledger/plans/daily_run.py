@@ -14,6 +14,8 @@ from skyledger.sources.input_folder import InputFolder
 
 
 class RunAudit(NamedTuple):
+    """What one run found in its input, and what it read back from its snapshot."""
+
     execution_date: date
     input_files: int
     total_rows: int

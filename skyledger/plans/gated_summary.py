@@ -13,6 +13,7 @@ from skyledger.sources.input_folder import InputFolder
 
 
 def held_files_path(output_path: str, execution_date: date) -> str:
+    """Where the files that a run held back are listed with their issues."""
     return f"{output_path}/held_files_{execution_date.isoformat()}"
 
 

@@ -17,6 +17,8 @@ from skyledger.storage import cached
 
 
 class Run(NamedTuple):
+    """A daily run: the date that names its snapshot, and when it looked at its input."""
+
     execution_date: date
     started_at: datetime
 

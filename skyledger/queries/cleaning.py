@@ -109,7 +109,7 @@ FROM kept LEFT JOIN cities USING (city)
 
 
 def impute_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls filled with the city's mean within the same source file, which later files never move."""
+    """Nulls filled with the city's mean within the source file, which later files never move."""
     kept = kept_observations(spark, data_dir).select("obs_id", "source_file", "city", *MEASURES)
     return cleaning.impute_group_mean(kept, keys=["source_file", "city"])
 

@@ -60,6 +60,7 @@ def values_sql(source: str = "kept", measures: Iterable[str] = MEASURES) -> str:
 
 
 def number_sql(text: str) -> str:
+    """The number that a text spells, else null."""
     pattern = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|NaN|-?Inf(inity)?"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN trim({text})::DOUBLE END"
 
@@ -85,7 +86,7 @@ FOLDER_SQL = rf"""
     all_lines AS (
         SELECT file_name, regexp_replace(unnest(lines), '\r$', '') AS line,
                generate_subscripts(lines, 1) AS line_number
-        FROM (SELECT file_name, split(regexp_replace(file_text, '^\x{{FEFF}}', ''), chr(10)) AS lines
+        FROM (SELECT *, split(regexp_replace(file_text, '^\x{{FEFF}}', ''), chr(10)) AS lines
               FROM input_files)
     ),
     split_lines AS (

@@ -126,7 +126,9 @@ survivors AS (
     QUALIFY min(reading) OVER peers = max(reading) OVER peers
         OR abs(reading - avg(reading) OVER peers) <= 3 * stddev_samp(reading) OVER peers
 ),
-passes AS (SELECT city, measure, pass, count(*) AS n, avg(reading) AS mean FROM survivors GROUP BY ALL)
+passes AS (
+    SELECT city, measure, pass, count(*) AS n, avg(reading) AS mean FROM survivors GROUP BY ALL
+)
 SELECT city, measure, max(n) AS value_count, min(n) AS remaining_count,
        max_by(mean, pass) AS robust_mean, (count(DISTINCT n) - 1)::INT AS rounds
 FROM passes GROUP BY ALL

@@ -147,8 +147,7 @@ def summary_after_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUMMARY_AFTER_FILE_CHANGES_SQL = f"""
 WITH latest AS (
-    FROM file_changes
-    QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY changed_at DESC, change_id DESC) = 1
+    SELECT DISTINCT ON (source_file) * FROM file_changes ORDER BY changed_at DESC, change_id DESC
 ),
 current_rows AS (
     SELECT obs_date, city, {MEASURES_SQL} FROM observations ANTI JOIN latest USING (source_file)

@@ -43,6 +43,8 @@ class SnapshotError(RuntimeError):
 
 
 class SnapshotCheck(NamedTuple):
+    """The state of one date's snapshot. A missing snapshot has no counts."""
+
     execution_date: date
     status: str
     summary_rows: int | None = None
@@ -50,6 +52,7 @@ class SnapshotCheck(NamedTuple):
 
 
 def snapshot_path(output_path: str, execution_date: date) -> str:
+    """The folder of one date's snapshot."""
     return f"{output_path}/{SNAPSHOT_PREFIX}{execution_date.isoformat()}"
 
 
@@ -70,11 +73,13 @@ def write_snapshot(summary: DataFrame, output_path: str, execution_date: date, f
 
 
 def read_snapshot(spark: SparkSession, output_path: str, execution_date: date) -> DataFrame:
+    """One date's snapshot, under the summary's own column names."""
     stored = storage.read_parquet(spark, _STORED_SCHEMA, snapshot_path(output_path, execution_date))
     return stored.toDF(*MONTH_KEYS, *FIGURES)
 
 
 def snapshot_dates(spark: SparkSession, output_path: str) -> list[date]:
+    """The dates that have a snapshot folder, ascending."""
     matches = (re.fullmatch(_DATED_NAME, name) for name in storage.list_names(spark, output_path))
     return [date.fromisoformat(match[1]) for match in matches if match]
 

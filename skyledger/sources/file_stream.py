@@ -14,6 +14,7 @@ MAX_BATCH_BYTES = 1 << 40
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file once, however old its timestamp is."""
     return spark.readStream.options(maxFileAge=MAX_FILE_AGE, maxBytesPerTrigger=MAX_BATCH_BYTES)
 
 

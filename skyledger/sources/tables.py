@@ -26,4 +26,5 @@ TABLE_SCHEMAS = {
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in ``TABLE_SCHEMAS``, stored as a single file or as a folder."""
     return read_parquet(spark, TABLE_SCHEMAS[name], f"{data_dir}/{name}.parquet")

@@ -22,16 +22,19 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at a path."""
     filesystem, location = _resolve(spark, path)
     return filesystem.isDirectory(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     filesystem, location = _resolve(spark, path)
     filesystem.mkdirs(location)
 
@@ -55,6 +58,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     filesystem, location = _resolve(spark, path)
     with closing(filesystem.open(location)) as stream:
         return stream.readAllBytes().decode()

@@ -145,7 +145,7 @@ def awkward_files() -> dict[str, str]:
         "windows.csv": "\ufeff\r\n \t\r\n" + csv(*ragged, "", *quoted, HEADER, end="\r\n"),
         "ragged.csv": csv(*ragged, " ", *ragged, *quoted, HEADER, "#2020,Birch").rstrip("\n"),
         "numbers.csv": csv(*(f"2020-02-01,Cedar,{text},1,{text},4,{text}" for text in numbers)),
-        "tokens.csv": csv(*sound, "NA,Alder,1,1,1,1,1", "2020-01-01,NA,1,1,1,1,1", "2020, ,Inf,1,1"),
+        "tokens.csv": csv(*sound, "NA,Alder,1,1,1,1,1", "2020-1-1,NA,1,1,1,1,1", "2020, ,Inf,1,1"),
         "reversed.csv": csv("1,2,3,4,5,Birch,2020-05-05", header=",".join(reversed(CSV_HEADER))),
         "wide.csv": csv("x," * 9 + "2020-06-01,Birch,1,2,3", header="Note," * 9 + HEADER),
         "twice.csv": csv(

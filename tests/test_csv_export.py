@@ -8,7 +8,7 @@ from tests.compare import assert_rows
 
 
 def test_spellings_of_a_city_share_one_file_with_the_usual_header(spark, tmp_path):
-    rows = [reading("2020-01-01", "Alder", 1.5, None, 3), reading(None, "ALDER"), reading("x", None)]
+    rows = [reading("2020-01-01", "Alder", 1.5, None, 3), reading(None, "ALDER"), reading("", None)]
     export = Path(export_by_city(observations(spark, rows).coalesce(1), str(tmp_path)))
 
     (file,) = export.rglob("*.csv")

@@ -114,7 +114,7 @@ def test_blanking_takes_one_in_fifty_and_changes_nothing_else(spark, awkward_arc
     blanked = {}
     for name in MEASURES:
         was_known, is_known = (np.array(side[name].is_valid()) for side in (original, result))
-        np.testing.assert_array_equal(result[name].filter(is_known), original[name].filter(is_known))
+        np.testing.assert_array_equal(*(side[name].filter(is_known) for side in (original, result)))
         blanked[name] = was_known & ~is_known
         if name in BLANKED_MEASURES:
             known = was_known.sum()
@@ -127,4 +127,5 @@ def test_blanking_takes_one_in_fifty_and_changes_nothing_else(spark, awkward_arc
 
 def test_blanking_does_not_depend_on_the_order_of_rows(spark, awkward_archive):
     rows = load_table(spark, awkward_archive, "observations")
-    assert_same_frames(inject_nulls(rows.repartition(5), ["obs_id"]), inject_nulls(rows, ["obs_id"]))
+    reordered = rows.repartition(5)
+    assert_same_frames(inject_nulls(reordered, ["obs_id"]), inject_nulls(rows, ["obs_id"]))

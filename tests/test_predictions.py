@@ -17,7 +17,7 @@ from skyledger.schema import MEASURES
 from tests.archives import INF, NAN, kept, reading
 from tests.compare import assert_rows, assert_same_frames, kept_rows
 
-# The awkward archive is noise, so it can show that predictions are sane, but not that they are good.
+# The awkward archive is noise. It can show that predictions are sane, but not that they are good.
 ARCHIVES = pytest.mark.parametrize(
     ("archive", "is_learnable"), [("medium_archive", True), ("awkward_archive", False)]
 )
@@ -48,8 +48,9 @@ def test_learnt_humidity_beats_the_city_mean(spark, request, archive, is_learnab
     result = result.set_index("obs_id").sort_index()
     assert result.actual_humidity.equals(asked.humidity)
     assert result.predicted_humidity.between(0, 100).all()
-    means = asked.city.map(training.groupby("city").humidity.mean()).fillna(training.humidity.mean())
-    error, baseline = ((p - asked.humidity).abs().mean() for p in (result.predicted_humidity, means))
+    city_means = asked.city.map(training.groupby("city").humidity.mean())
+    guesses = (result.predicted_humidity, city_means.fillna(training.humidity.mean()))
+    error, baseline = ((guess - asked.humidity).abs().mean() for guess in guesses)
     assert error <= (0.8 if is_learnable else 1.05) * baseline
 
 
@@ -111,6 +112,7 @@ def test_predictions_need_no_training_rows_and_no_sane_inputs(spark):
             reading("2024-05-05", "New", 14, 0, 70, None, None),
         ],
     )
-    assert_rows(predict_humidity(rows, every_fifth_day()).select("predicted_humidity"), (50,), (50,))
+    fills = predict_humidity(rows, every_fifth_day())
+    assert_rows(fills.select("predicted_humidity"), (50,), (50,))
     assert_rows(forecast_rain(rows, FIRST_FORECAST), ("New", date(2024, 5, 5), False, 0.5))
     assert_rows(forecast_temperature(rows, FIRST_FORECAST), ("New", date(2024, 5, 5), 14, 12, 12))

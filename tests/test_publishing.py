@@ -126,8 +126,9 @@ def test_checking_an_output_folder_without_snapshots_is_an_error(spark, output):
 
 
 def test_held_files_are_listed_and_affect_no_mean(spark, tmp_path, output):
+    reordered = "City,Date,Temperature,Rainfall,Humidity"
     files = {
-        "passes.csv": csv(*["A,2020,10,1,1"] * 9, "A,2020,NaN,1,1").replace("Date,City", "City,Date"),
+        "passes.csv": csv(*["A,2020,10,1,1"] * 9, "A,2020,NaN,1,1", header=reordered),
         "held.csv": csv("2020,A,999,,1"),
     }
     counts = run_gated_summary(spark, write_files(tmp_path / "in", files), output, DAY)

@@ -88,7 +88,8 @@ def assert_good_zones(result: DataFrame, profiles: pd.DataFrame) -> None:
 def assert_least_squares_series(result: DataFrame, cells: pd.DataFrame) -> None:
     """Of all best fits, the pseudo-inverse picks the one with the smallest effects."""
     months = pd.get_dummies(cells.year * 12 + cells.month, dtype=float)
-    within = [part - part.groupby(cells.city).transform("mean") for part in (months, cells.temperature)]
+    sides = (months, cells.temperature)
+    within = [side - side.groupby(cells.city).transform("mean") for side in sides]
     effects = np.linalg.lstsq(*within, rcond=1e-9)[0]
     levels = (cells.temperature - months @ effects).groupby(cells.city).mean()
 
