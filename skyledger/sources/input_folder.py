@@ -1,7 +1,5 @@
 """A folder of delivered CSV files."""
 
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -9,22 +7,13 @@ from pyspark.sql.streaming import DataStreamReader
 from skyledger import storage
 from skyledger.functions.csv_text import is_blank, parse_number, without_carriage_return
 from skyledger.schema import EXPORT_FOLDER_KEY, MEASURES, READING_COLUMNS
-from skyledger.session import small_frame
 from skyledger.sources.file_stream import file_stream
 
 # Recursive lookup also keeps Spark from taking a stray subfolder for a partition of the input.
 _LISTING = {"pathGlobFilter": "[!_.]*.csv", "recursiveFileLookup": True}
-_EXPORT_PREFIX = f"{EXPORT_FOLDER_KEY}="
 
-# A file that has lost its line ends is one line of very many fields, which would fail a scan with
-# Spark's default limit. Each file gets a parser of its own, and a smaller buffer keeps that cheap.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "maxColumns": 500_000,
-    "inputBufferSize": 1 << 16,
-}
+# A file that has lost its line ends is one line of more fields than Spark allows by default.
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "maxColumns": 100_000}
 
 
 class InputFolder:
@@ -34,7 +23,7 @@ class InputFolder:
     files go by their path below the folder. All other subfolders are ignored.
 
     A file's header is its first line that is not blank, and every later such line is a data row.
-    Large files are split between tasks.
+    Large files are split between tasks. Every frame starts with the column ``file_name``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -45,18 +34,30 @@ class InputFolder:
         self._uri = storage.qualified_uri(spark, path)
         self._pattern = storage.escape_glob(path)
 
-    def count_files(self) -> int:
-        return len(self._listing())
+    def readings(self) -> DataFrame:
+        """Every data row in the fixed seven-column schema, by position, whatever the header says.
+
+        Absent and empty fields are null, extra fields are ignored, and a measure that is no
+        number nulls only itself.
+        """
+        return _typed(self._read_fields(self.spark.read, READING_COLUMNS))
+
+    def stream(self) -> DataFrame:
+        """The rows of :meth:`readings` as a stream that takes each file once."""
+        return _typed(self._read_fields(file_stream(self.spark), READING_COLUMNS))
 
     def file_names(self) -> DataFrame:
-        """One row per input file, zero-byte files included."""
-        return small_frame(self.spark, [(name,) for name in self._listing()], "file_name string")
+        """One row per input file, also for the zero-byte files that every scan leaves out."""
+        return self._named(storage.listed_files(self._scan("text")), uri="file_path")
+
+    def count_files(self) -> int:
+        """The number of input files."""
+        return self.file_names().count()
 
     def manifest(self) -> DataFrame:
-        """``file_name`` and ``size_bytes`` of every input file. No file is opened."""
-        scan = self.spark.read.options(**_LISTING).format("binaryFile").load(self._pattern)
+        """The ``size_bytes`` of every input file. No file is opened."""
         return (
-            self._named(scan, "length")
+            self._named(self._scan("binaryFile"), "length")
             .unionByName(self.file_names().withColumn("length", F.lit(0)))
             .groupBy("file_name")
             .agg(F.max("length").alias("size_bytes"))
@@ -64,8 +65,8 @@ class InputFolder:
 
     def texts(self, max_bytes: int) -> DataFrame:
         """The whole ``text`` of each file of up to ``max_bytes``. Larger files are not opened."""
-        scan = self.spark.read.options(**_LISTING).text(self._pattern, wholetext=True)
-        return self._named(scan.where(_size_bytes() <= max_bytes), F.col("value").alias("text"))
+        scan = self._scan("text", wholetext=True).where(_size_bytes() <= max_bytes)
+        return self._named(scan, F.col("value").alias("text"))
 
     def lines(self, min_bytes: int = 0) -> DataFrame:
         """Every ``line`` that is not blank, headers included, of the files from ``min_bytes`` up.
@@ -73,10 +74,10 @@ class InputFolder:
         ``split_start`` is the byte offset of the part of the file that one task reads, and
         ``line_order`` ascends within that part.
         """
-        scan = self.spark.read.options(**_LISTING).text(self._pattern, lineSep="\n")
+        scan = self._scan("text", lineSep="\n").where(_size_bytes() >= min_bytes)
         line = without_carriage_return(F.col("value"))
         return self._named(
-            scan.where(_size_bytes() >= min_bytes).where(~is_blank(line)),
+            scan.where(~is_blank(line)),
             _size_bytes().alias("size_bytes"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("line_order"),
@@ -95,29 +96,13 @@ class InputFolder:
         texts = self._read_fields(self.spark.read, names, min_bytes)
         return texts.select("file_name", F.array(*names).alias("fields"))
 
-    def readings(self) -> DataFrame:
-        """Every data row in the fixed seven-column schema, by position, whatever the header says.
-
-        Absent and empty fields are null, extra fields are ignored, and a measure that is no
-        number nulls only itself.
-        """
-        return _typed(self._read_fields(self.spark.read, READING_COLUMNS))
-
-    def stream(self) -> DataFrame:
-        """The rows of :meth:`readings` as a stream that takes each file once."""
-        return _typed(self._read_fields(file_stream(self.spark), READING_COLUMNS))
-
-    def _listing(self) -> list[str]:
-        """The names in Spark's own file listing. Its scans leave zero-byte files out."""
-        uris = self.spark.read.options(**_LISTING).text(self._pattern).inputFiles()
-        start = len(urlsplit(self._uri).path) + 1
-        names = (unquote(urlsplit(uri).path[start:]) for uri in uris)
-        return [name for name in names if "/" not in name or name.startswith(_EXPORT_PREFIX)]
+    def _scan(self, source: str, **options: str | bool) -> DataFrame:
+        return self.spark.read.format(source).options(**_LISTING, **options).load(self._pattern)
 
     def _read_fields(
         self, reader: DataFrameReader | DataStreamReader, names: tuple[str, ...], min_bytes: int = 0
     ) -> DataFrame:
-        """Read fields as text, so that a bad number costs a null and not an exception per row."""
+        """Fields stay text here, so that loads and checks share one rule for what a number is."""
         scan = (
             reader.schema(", ".join(f"{name} string" for name in names))
             .options(**_DIALECT, **_LISTING)
@@ -126,13 +111,15 @@ class InputFolder:
         texts = [without_carriage_return(F.col(name)).alias(name) for name in names]
         return self._named(scan.where(_size_bytes() >= min_bytes), *texts)
 
-    def _named(self, scan: DataFrame, *columns: Column | str) -> DataFrame:
-        """Select columns from the input files of a scan, behind their plain ``file_name``."""
-        encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(self._uri) + 2))
+    def _named(
+        self, rows: DataFrame, *columns: Column | str, uri: str = "_metadata.file_path"
+    ) -> DataFrame:
+        """Select columns from the rows of input files, behind their plain ``file_name``."""
+        encoded = F.substr(uri, F.lit(len(self._uri) + 2))
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-        is_input = ~encoded.contains("/") | encoded.startswith(_EXPORT_PREFIX)
-        return scan.where(is_input).select(name.alias("file_name"), *columns)
+        is_input = ~encoded.contains("/") | encoded.startswith(f"{EXPORT_FOLDER_KEY}=")
+        return rows.where(is_input).select(name.alias("file_name"), *columns)
 
 
 def _size_bytes() -> Column:

@@ -11,6 +11,7 @@ from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -80,6 +81,19 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return qualified.toUri().toString().rstrip("/")
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file behind a scan, from the listing that Spark holds already.
+
+    ``DataFrame.inputFiles`` has the same paths, but fetches them into Python one by one.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    # Unlike ``_metadata.file_path``, the listing spells out an empty host.
+    file_path = F.regexp_replace("value", "^([^/]*)///", "$1/").alias("file_path")
+    return DataFrame(listing.toDF(), spark).select(file_path)
+
+
 def escape_glob(path: str) -> str:
     """Keep Spark's readers from taking brackets or stars in a path for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -27,7 +27,7 @@ def test_a_folder_without_input_files_warns(spark, tmp_path, caplog):
 
 def test_manifest_lists_only_the_folder_itself(spark, tmp_path):
     files = {"é.csv": "é", "zero.csv": "", "old/a.csv": "x", "year=2020/a.csv": "x", "a.CSV": "x"}
-    folder = InputFolder(spark, write_files(tmp_path / "in [1] 100% *", files))
+    folder = InputFolder(spark, write_files(tmp_path / "in [1] 100% * é\U0001f327", files))
     assert_rows(folder.manifest(), ("é.csv", 2), ("zero.csv", 0))
     assert folder.count_files() == 2
 
