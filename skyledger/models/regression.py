@@ -1,17 +1,18 @@
-"""Linear models, trained by MLlib and applied as plain column expressions.
+"""Linear models that are trained on all rows and applied as plain column expressions.
 
 Features must be built so that 0 means "nothing unusual": a null feature is read as 0.
 """
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.storage import cached
+from skyledger.functions.numbers import total
 
 # Just enough to make the fit unique when features are constant or repeat each other.
 RIDGE = 0.001
@@ -22,41 +23,39 @@ LOGISTIC_TOLERANCE = 0.0001
 def fit_linear(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The least-squares prediction of ``label``. Without training rows, 0.
 
-    MLlib reads its input once to fit and once more to rate the fit, so that input is cached.
+    One aggregate gives all that the normal equations need. MLlib would read the training rows a
+    second time to rate its fit, and repeat any join behind them.
     """
-    with cached(_examples(training, features, label)) as examples:
-        if examples.isEmpty():
-            return F.lit(0.0)
-        model = LinearRegression(solver="normal", regParam=RIDGE).fit(_as_vectors(examples))
-    return _score(features, model.coefficients, model.intercept)
+    terms = [F.lit(1.0), *map(_or_zero, features), label]
+    named = training.select(*(term.alias(f"term_{index}") for index, term in enumerate(terms)))
+    pairs = combinations_with_replacement(named.columns, 2)
+    sums = named.agg(*(total(F.col(one) * F.col(other)) for one, other in pairs)).first()
+
+    products = np.zeros((len(terms), len(terms)))
+    upper = np.triu_indices(len(terms))
+    products[upper] = products.T[upper] = sums
+    ridge = RIDGE * max(products[0, 0], 1) * np.eye(len(terms) - 1)
+    intercept, *weights = np.linalg.solve(products[:-1, :-1] + ridge, products[:-1, -1])
+    return _score(features, weights, intercept)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The chance that the boolean ``label`` is true.
+    """The chance that the boolean ``label`` is true, by MLlib's logistic regression.
 
     Unless both outcomes occur in training, it is Laplace's rule of succession.
     """
     rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    estimator = LogisticRegression(regParam=RIDGE, tol=LOGISTIC_TOLERANCE)
-    model = estimator.fit(_as_vectors(_examples(training, features, label)))
+    vector = array_to_vector(F.array(*map(_or_zero, features)))
+    examples = training.select(vector.alias("features"), label.cast("double").alias("label"))
+    model = LogisticRegression(regParam=RIDGE, tol=LOGISTIC_TOLERANCE).fit(examples)
     return 1 / (1 + F.exp(-_score(features, model.coefficients, model.intercept)))
 
 
-def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    inputs = [_or_zero(feature).alias(f"feature_{index}") for index, feature in enumerate(features)]
-    return training.select(label.cast("double").alias("label"), *inputs)
-
-
-def _as_vectors(examples: DataFrame) -> DataFrame:
-    label, *inputs = examples.columns
-    return examples.select(label, array_to_vector(F.array(*inputs)).alias("features"))
-
-
 def _score(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:
     terms = (_or_zero(feature) * float(weight) for feature, weight in zip(features, weights))
-    return sum(terms, F.lit(intercept))
+    return sum(terms, F.lit(float(intercept)))
 
 
 def _or_zero(feature: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from skyledger.functions.numbers import total
 from skyledger.session import shuffle_partitions
@@ -75,7 +75,7 @@ def _row_bytes(table: DataFrame) -> Column:
     """A row's size in memory: one word per column and one for the nulls, plus variable parts."""
     size = F.lit(_WORD_BYTES * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
-        if isinstance(field.dataType, (StringType, ArrayType)):
+        if not isinstance(field.dataType, (BooleanType, DateType, NumericType)):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return size
 

@@ -62,8 +62,10 @@ class MergeTable:
         index = self._index(version)
         touched = {f"{_PART}={number}" for number in numbers}
         current = self._read([index.pop(part) for part in touched & index.keys()])
-        index.update(self._write(apply(current, changes), version + 1))
-        self._publish(index, version + 1)
+        written = self._write(apply(current, changes), version + 1)
+        if not written.keys() <= touched:
+            raise ValueError("A merge gave rows for parts that its changes do not touch")
+        self._publish(index | written, version + 1)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Insert or replace rows by key. A change for which ``keep`` is false deletes its key.

@@ -17,11 +17,6 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     filesystem, location = _resolve(spark, path)
@@ -114,17 +109,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    spark.sparkContext.setCheckpointDir(_new_folder(spark, tempfile.gettempdir(), "session"))
     return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in the shared folder. It is removed when the application exits."""
-    folder = f"{shared_folder(spark).rstrip('/')}/skyledger-{label}-{uuid.uuid4().hex}"
-    filesystem, location = _resolve(spark, folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return folder
+    return _new_folder(spark, shared_folder(spark), label)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -151,3 +142,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = f"{parent.rstrip('/')}/skyledger-{label}-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return folder
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

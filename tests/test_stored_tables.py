@@ -53,6 +53,13 @@ def test_a_merge_that_stops_changes_nothing(merge_table):
     assert_rows(merge_table.read(), (2020, "a", 2), (2020, "b", 1), (2021, "a", 1))
 
 
+def test_a_merge_cannot_replace_a_part_that_it_has_not_read(spark, merge_table):
+    changes = small_frame(spark, [(2020, "a", 2)], SCHEMA)
+    with pytest.raises(ValueError, match="do not touch"):
+        merge_table.merge(changes, lambda current, new: new.withColumn("year", F.lit(2021)))
+    assert merge_table.version == 1
+
+
 def test_of_two_simultaneous_merges_the_later_one_fails(spark, merge_table):
     def overtaken(current, changes):
         upsert(merge_table, (2021, "a", 3))
