@@ -1,6 +1,9 @@
-"""City means that markers and spikes cannot distort, by sigma clipping."""
+"""City means that markers and spikes cannot distort, by sigma clipping.
+
+A pass discards, for good, all values more than ``MAX_DEVIATIONS`` sample deviations from the mean
+of those that remain. Clipping ends with a pass that discards nothing, or after ``MAX_PASSES``.
+"""
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,7 +20,7 @@ from skyledger.storage import materialize
 MAX_DEVIATIONS = 3.0
 MAX_PASSES = 10
 
-# The most distinct values of one city and measure that are gathered in one row, about 3 MB.
+# The most values of one city and measure that are gathered in one row, which makes 1.6 MB.
 GATHERED_VALUES = 200_000
 
 _KEYS = ["city", "measure"]
@@ -29,52 +32,50 @@ def clipped_means(
     measures: Sequence[str] = SYMMETRIC_MEASURES,
     gathered_values: int = GATHERED_VALUES,
 ) -> DataFrame:
-    """Per city and measure, the mean after repeatedly discarding values far from the mean.
+    """Per city and measure, the mean of the finite values that survive clipping.
 
-    Readings are first reduced to a count per distinct value. A group with few enough values is
-    then clipped in memory, in one go. Any larger group stays spread over the cluster and takes one
-    aggregate per pass. Both ways are exact.
+    A city with few enough rows is gathered and clipped in memory, which takes one shuffle. A larger
+    one stays spread over the cluster and takes one aggregate per pass. Both ways are exact.
     """
-    values = by_measure(kept, ["city"], {name: finite(name) for name in measures}, "value")
-    counts = materialize(values.groupBy(*_KEYS, "value").count(), "value-counts")
-    sizes = counts.groupBy(*_KEYS).count()
-    crowded = Lookup(sizes.where(F.col("count") > gathered_values), _KEYS, weight="count")
+    sizes = kept.groupBy("city").count()
+    crowded = Lookup(sizes.where(F.col("count") > gathered_values), ["city"], weight="count")
     if crowded.is_empty:
-        return _clip_gathered(counts)
-    small = crowded.attach(counts, "left_anti")
-    large = materialize(crowded.attach(counts, "left_semi"), "crowded")
-    return _clip_gathered(small).unionByName(_clip_spread(large))
-
-
-def clip_counts(values: np.ndarray, counts: np.ndarray) -> tuple[int, int, float, int]:
-    """Clip one group, given as distinct values and how often each occurs."""
-    value_count, passes = int(counts.sum()), 0
-    while passes < MAX_PASSES and len(values) > 1:
-        offsets = values - values @ counts / counts.sum()
-        deviation = math.sqrt(offsets**2 @ counts / (counts.sum() - 1))
-        is_far = np.abs(offsets) > MAX_DEVIATIONS * deviation
-        if deviation == 0 or not is_far.any():
+        return _clip_gathered(kept, measures)
+    small, large = crowded.attach(kept, "left_anti"), crowded.attach(kept, "left_semi")
+    return _clip_gathered(small, measures).unionByName(_clip_spread(large, measures))
+
+
+def clip_values(values: np.ndarray) -> tuple[int, int, float, int]:
+    """The number of values before and after clipping, their mean, and the passes that it took."""
+    remaining, passes = values, 0
+    while passes < MAX_PASSES and remaining.min() < remaining.max():
+        reach = MAX_DEVIATIONS * remaining.std(ddof=1)
+        is_far = np.abs(remaining - remaining.mean()) > reach
+        if reach == 0 or not is_far.any():
             break
-        values, counts, passes = values[~is_far], counts[~is_far], passes + 1
-    return value_count, int(counts.sum()), values @ counts / counts.sum(), passes
+        remaining, passes = remaining[~is_far], passes + 1
+    return len(values), len(remaining), remaining.mean(), passes
 
 
-def _clip_gathered(counts: DataFrame) -> DataFrame:
+def _clip_gathered(kept: DataFrame, measures: Sequence[str]) -> DataFrame:
     @F.pandas_udf(_RESULT)
-    def clip(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip_counts, values, weights))
+    def clip(groups: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip_values, groups))
 
-    groups = counts.groupBy(*_KEYS).agg(F.collect_list(F.struct("value", "count")).alias("bars"))
-    clipped = groups.select(*_KEYS, clip("bars.value", "bars.count").alias("result"))
-    return clipped.select(*_KEYS, "result.*")
+    lists = [F.collect_list(finite(name)).alias(name) for name in measures]
+    unless_empty = {name: F.when(F.size(name) > 0, F.col(name)) for name in measures}
+    groups = by_measure(kept.groupBy("city").agg(*lists), ["city"], unless_empty, "values")
+    return groups.select(*_KEYS, clip("values").alias("result")).select(*_KEYS, "result.*")
 
 
-def _clip_spread(counts: DataFrame) -> DataFrame:
+def _clip_spread(kept: DataFrame, measures: Sequence[str]) -> DataFrame:
     """What remains of a group is always a range of values, so a pass only has to narrow that.
 
-    Squares are summed around the previous mean, which keeps their difference accurate.
+    The passes run over a count per distinct value, of which rounded readings have few.
     """
-    value, count, mean = F.col("value"), F.col("count"), F.col("robust_mean")
+    values = by_measure(kept, ["city"], {name: finite(name) for name in measures}, "value")
+    counts = materialize(values.groupBy(*_KEYS, "value").count(), "value-counts")
+    value, count = F.col("value"), F.col("count")
     start = counts.groupBy(*_KEYS).agg(
         F.sum(count).alias("value_count"),
         F.sum(count).alias("remaining_count"),
@@ -83,25 +84,34 @@ def _clip_spread(counts: DataFrame) -> DataFrame:
         F.min(value).alias("low"),
         F.max(value).alias("high"),
     )
-    state = Lookup(start, _KEYS, weight="value_count")
-
-    size, shift = F.sum(count), F.sum((value - mean) * count) / F.sum(count)
-    squares = F.sum((value - mean) ** 2 * count) - shift**2 * size
-    is_varied = (F.min(value) < F.max(value)) & (squares > 0)
-    reach = F.when(is_varied, F.nanvl(F.sqrt(squares / (size - 1)), F.lit(None)) * MAX_DEVIATIONS)
-    centre = F.first(mean) + shift
+    ranges = Lookup(start, _KEYS, weight="value_count")
+    # Each step counts what the one before has left, so the last pass needs a step of its own.
     for _ in range(MAX_PASSES + 1):
-        remaining = state.attach(counts, "inner").where(value.between(F.col("low"), F.col("high")))
-        narrowed = remaining.groupBy(*_KEYS).agg(
-            F.first("value_count").alias("value_count"),
-            size.alias("remaining_count"),
-            centre.alias("robust_mean"),
-            (F.first("rounds") + (size < F.first("remaining_count")).cast("int")).alias("rounds"),
-            F.greatest(F.min(value), centre - reach).alias("low"),
-            F.least(F.max(value), centre + reach).alias("high"),
-            (F.greatest(centre - F.min(value), F.max(value) - centre) > reach).alias("discards"),
-        )
-        state = Lookup(narrowed, _KEYS, weight="value_count")
-        if state.table.where("discards").isEmpty():
+        remaining = ranges.attach(counts, "inner").where(value.between(F.col("low"), F.col("high")))
+        ranges = Lookup(_narrow(remaining), _KEYS, weight="value_count")
+        if ranges.table.where("discards").isEmpty():
             break
-    return state.table.drop("low", "high", "discards")
+    return ranges.table.drop("low", "high", "discards")
+
+
+def _narrow(remaining: DataFrame) -> DataFrame:
+    """Each group's figures so far, and the range from ``low`` to ``high`` that the next pass keeps.
+
+    Squares are summed around the previous mean, which keeps their difference accurate.
+    """
+    value, count, mean = F.col("value"), F.col("count"), F.col("robust_mean")
+    size = F.sum(count)
+    shift = F.sum((value - mean) * count) / size
+    centre = F.first(mean) + shift
+    squares = F.sum((value - mean) ** 2 * count) - shift**2 * size
+    is_varied = (F.min(value) < F.max(value)) & (squares > 0) & ~F.isnan(squares)
+    reach = F.when(is_varied, F.sqrt(squares / (size - 1)) * MAX_DEVIATIONS)
+    return remaining.groupBy(*_KEYS).agg(
+        F.first("value_count").alias("value_count"),
+        size.alias("remaining_count"),
+        centre.alias("robust_mean"),
+        (F.first("rounds") + (size < F.first("remaining_count")).cast("int")).alias("rounds"),
+        F.greatest(F.min(value), centre - reach).alias("low"),
+        F.least(F.max(value), centre + reach).alias("high"),
+        (F.greatest(centre - F.min(value), F.max(value) - centre) > reach).alias("discards"),
+    )

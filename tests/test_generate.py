@@ -99,8 +99,8 @@ def test_sample_input_for_odd_cities_reads_back_exactly(spark, tmp_path):
     assert_same_rows(read_back.select("city", "obs_day").toArrow(), grid)
 
 
-def test_seeded_noise_follows_its_distributions(spark, small_archive):
-    draws = samples.seeded_noise(spark, small_archive).toArrow().to_pandas()
+def test_seeded_noise_follows_its_distributions(spark, awkward_archive):
+    draws = samples.seeded_noise(spark, awkward_archive).toArrow().to_pandas()
     assert_distributed_like(draws.uniform, LEVELS)
     assert_distributed_like(draws.exponential, STANDARD_EXPONENTIAL)
     assert_distributed_like(draws.normal, STANDARD_NORMAL)

@@ -198,8 +198,10 @@ def test_the_median_slope_is_exact_in_any_amount_of_memory(block_slopes):
     assert median_slope(years, values, block_slopes) == pytest.approx(np.median(slopes))
 
 
-def test_groups_too_large_to_gather_are_clipped_alike(spark, awkward_archive):
-    means = clipped_means(kept_observations(spark, awkward_archive), gathered_values=100)
+@pytest.mark.parametrize("gathered_values", [0, 100])
+def test_groups_too_large_to_gather_are_clipped_alike(spark, awkward_archive, gathered_values):
+    rows = kept_observations(spark, awkward_archive)
+    means = clipped_means(rows, gathered_values=gathered_values)
     assert_same_rows(means.toArrow(), run_sql(filling.ROBUST_CITY_MEANS_SQL, awkward_archive))
 
 
