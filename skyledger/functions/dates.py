@@ -1,12 +1,10 @@
-"""Days, months and sets of days."""
+"""Days, weeks, months and moments."""
 
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MASK_DAYS = 64
-
 
 def parse_day(text: Column) -> Column:
     """The day that a text spells as ``Y``, ``Y-M`` or ``Y-M-D``, else null, in any ANSI mode.
@@ -39,30 +37,3 @@ def first_expected_day(first_day: date) -> Column:
 def moment(value: datetime | None) -> Column:
     """A ``timestamp_ntz`` literal, which no time zone setting can shift."""
     return F.lit(value.isoformat() if value else None).cast("timestamp_ntz")
-
-
-def day_bit(offset: Column) -> Column:
-    """A ``bigint`` with bit ``offset`` modulo 64 set.
-
-    ``bit_or`` over these gathers up to 64 distinct days in one number before the shuffle, where
-    a distinct count would have to send every day.
-    """
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
-
-
-def mask_text(mask: Column | str) -> Column:
-    """A mask of days as 64 characters ``0`` and ``1``, earliest day first."""
-    return F.reverse(F.lpad(F.bin(mask), MASK_DAYS, "0"))
-
-
-def mask_runs(mask: Column) -> Column:
-    """The runs of consecutive days in a mask, as an array of ``(first, last)`` offsets."""
-
-    def offsets(bits: Column) -> Column:
-        return F.filter(
-            F.sequence(F.lit(0), F.lit(MASK_DAYS - 1)), lambda offset: F.getbit(bits, offset) == 1
-        )
-
-    firsts = offsets(mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1))))
-    lasts = offsets(mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1))))
-    return F.arrays_zip(firsts.alias("first"), lasts.alias("last"))

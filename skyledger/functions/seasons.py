@@ -21,11 +21,16 @@ def season_angle(day: Column | str) -> Column:
     return F.dayofyear(day) * math.tau / PERIOD_DAYS
 
 
-def seasonal_baseline(day: Column | str) -> Column:
+def seasonal_temperature(day: Column | str) -> Column:
     """The expected temperature on a day, before a city's own offset."""
     return F.sin(season_angle(day)) * SEASONAL_AMPLITUDE + MEAN_TEMPERATURE
 
 
+def city_baseline() -> Column:
+    """The temperature expected on a row's ``obs_day`` of a city with the row's ``temp_offset``."""
+    return seasonal_temperature("obs_day") + F.col("temp_offset")
+
+
 def is_wet_season(month: Column) -> Column:
     """Whether a calendar month, 1 to 12, is one of ``WET_MONTHS``."""
     return month.between(WET_MONTHS[0], WET_MONTHS[-1])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import day_bit
+from skyledger.functions.masks import mask_bit
 from skyledger.functions.seasons import season_angle
 from skyledger.models.temperatures import MONTHS, plausible_temperatures
 
@@ -24,7 +24,7 @@ def fit_seasonal_curves(kept: DataFrame) -> DataFrame:
         terms.groupBy("city")
         .agg(
             F.count("*").alias("readings"),
-            F.bit_count(F.bit_or(day_bit(F.col("month")))).alias("months"),
+            F.bit_count(F.bit_or(mask_bit(F.col("month")))).alias("months"),
             *(F.avg(term).alias(term) for term in "sct"),
             *(F.covar_pop(*pair).alias(pair) for pair in pairs),
         )

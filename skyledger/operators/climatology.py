@@ -1,14 +1,14 @@
 """What is usual for a city, and how its months and seasons depart from that.
 
-Most of these start from the monthly summary, where NaN and infinite figures count as unknown. The
-summary arrives partitioned by city, so they add no shuffle.
+These start from the monthly summary, where NaN and infinite figures count as unknown. The summary
+arrives partitioned by city, so they add no shuffle.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import finite, is_finite
-from skyledger.functions.seasons import WET_MONTHS, is_wet_season, seasonal_baseline
+from skyledger.functions.seasons import WET_MONTHS, is_wet_season
 from skyledger.operators.summary import FIGURES, MONTH_KEYS
 
 
@@ -61,34 +61,5 @@ def wet_seasons(summary: DataFrame) -> DataFrame:
     return years.withColumn("wet_departure", complete - usual)
 
 
-def residuals_from_baseline(kept: DataFrame, cities: DataFrame) -> DataFrame:
-    """Per listed city and year, how far its temperatures are from the curve plus its offset.
-
-    An offset moves the mean residual and leaves the variance alone. So it is joined to one row
-    per city and year instead of to every reading.
-    """
-    off_curve = F.col("temperature") - F.col("curve")
-    years = (
-        kept.where(is_finite("temperature"))
-        .withColumn("curve", seasonal_baseline("obs_day"))
-        .groupBy("city", "year")
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("curve").alias("mean_curve"),
-            F.avg(off_curve).alias("mean_off_curve"),
-            F.stddev_pop(off_curve).alias("deviation"),
-        )
-    )
-    residual = F.col("mean_off_curve") - F.col("temp_offset")
-    return years.join(cities, "city").select(
-        "city",
-        "year",
-        "readings",
-        (F.col("mean_curve") + F.col("temp_offset")).alias("mean_baseline"),
-        residual.alias("mean_residual"),
-        F.hypot(residual, "deviation").alias("rms_residual"),
-    )
-
-
 def _finite_figures(summary: DataFrame) -> DataFrame:
     return summary.withColumns({name: finite(name) for name in FIGURES})

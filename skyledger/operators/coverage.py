@@ -8,13 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import (
-    MASK_DAYS,
-    day_bit,
-    days_between,
-    first_expected_day,
-    mask_runs,
-)
+from skyledger.functions.dates import days_between, first_expected_day
+from skyledger.functions.masks import MASK_BITS, mask_bit, mask_runs
 from skyledger.functions.numbers import is_finite
 from skyledger.schema import FIRST_DAY, LAST_DAY
 
@@ -26,7 +21,7 @@ def coverage_by_month(
 
     A day is complete if one of its rows has a finite temperature, rainfall and humidity.
     """
-    bit = day_bit(F.dayofmonth("obs_day"))
+    bit = mask_bit(F.dayofmonth("obs_day"))
     is_complete = is_finite("temperature") & is_finite("rainfall") & is_finite("humidity")
     reported = kept.groupBy("city", "year", "month").agg(
         F.bit_or(bit).alias("reported"), F.bit_or(F.when(is_complete, bit)).alias("complete")
@@ -43,13 +38,11 @@ def coverage_by_month(
             "city",
             F.year("month_start").alias("year"),
             F.month("month_start").alias("month"),
-            (day_bit(last + 1) - day_bit(first)).alias("expected"),
+            (mask_bit(last + 1) - mask_bit(first)).alias("expected"),
         )
     )
     days = [
-        F.coalesce(F.bit_count(F.col(kind).bitwiseAND(F.col("expected"))), F.lit(0)).alias(
-            f"{kind}_days"
-        )
+        F.zeroifnull(F.bit_count(F.col(kind).bitwiseAND(F.col("expected")))).alias(f"{kind}_days")
         for kind in ("expected", "reported", "complete")
     ]
     keys = ["city", "year", "month"]
@@ -59,12 +52,15 @@ def coverage_by_month(
 def find_gaps(
     kept: DataFrame, cities: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """Every longest stretch of expected days on which a listed city sent nothing."""
+    """Every longest stretch of expected days on which a listed city sent nothing.
+
+    The gaps are what lies between one stretch of reported days and the next.
+    """
     offset = F.datediff("obs_day", F.lit(first_day))
     blocks = (
         kept.where(F.col("obs_day").between(first_day, last_day))
-        .groupBy("city", F.date_sub("obs_day", offset % MASK_DAYS).alias("block_start"))
-        .agg(F.bit_or(day_bit(offset)).alias("mask"))
+        .groupBy("city", F.date_sub("obs_day", offset % MASK_BITS).alias("block_start"))
+        .agg(F.bit_or(mask_bit(offset)).alias("mask"))
     )
     stretches = blocks.select("*", F.inline(mask_runs(F.col("mask")))).select(
         "city",

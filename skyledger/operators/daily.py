@@ -7,7 +7,7 @@ holds no more rows than the calendar has days, however many feeds a city has.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import MASK_DAYS, day_bit, mask_text
+from skyledger.functions.masks import MASK_BITS, mask_bit, mask_text
 from skyledger.functions.numbers import finite, is_finite
 
 DAY_KEYS = ("city", "obs_day")
@@ -124,8 +124,8 @@ def find_dry_spells(kept: DataFrame) -> DataFrame:
     is_wet = F.col("rainfall") >= WET_DAY_RAINFALL
 
     def mask(index: int, condition: Column) -> Column:
-        is_inside = offset.between(index * MASK_DAYS, (index + 1) * MASK_DAYS - 1)
-        return F.bit_or(F.when(is_inside & condition, day_bit(offset)).otherwise(0))
+        is_inside = offset.between(index * MASK_BITS, (index + 1) * MASK_BITS - 1)
+        return F.bit_or(F.when(is_inside & condition, mask_bit(offset)).otherwise(0))
 
     measured = [mask(index, F.lit(True)) for index in range(_MASKS_PER_YEAR)]
     dry = [days.bitwiseXOR(mask(index, is_wet)) for index, days in enumerate(measured)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import draws
 from skyledger.functions.dates import days_between, first_expected_day
-from skyledger.functions.seasons import seasonal_baseline, seasonal_rainfall
+from skyledger.functions.seasons import city_baseline, seasonal_rainfall
 from skyledger.operators.cleaning import clamp_measures
 from skyledger.schema import DEFAULT_SEED, FIRST_DAY, LAST_DAY, READING_COLUMNS
 from skyledger.session import shuffle_partitions, small_frame
@@ -76,13 +76,12 @@ def generate_readings(
 ) -> DataFrame:
     """One raw reading per city and day. A row depends only on the seed, its city and its day."""
     row_seed = draws.row_seed(seed, "city", "obs_day")
-    curve = seasonal_baseline("obs_day") + F.col("temp_offset")
     columns = {
         "obs_date": F.col("obs_day").cast("string"),
-        "temperature": draws.normal(row_seed, "temperature", curve, TEMPERATURE_DEVIATION),
         "rainfall": draws.exponential(row_seed, "rainfall", seasonal_rainfall("obs_day")),
     }
-    for name, (mean, deviation) in NORMAL_MEASURES.items():
+    normal_measures = {"temperature": (city_baseline(), TEMPERATURE_DEVIATION), **NORMAL_MEASURES}
+    for name, (mean, deviation) in normal_measures.items():
         columns[name] = draws.normal(row_seed, name, mean, deviation)
     drawn = city_calendar(cities, first_day, last_day).withColumns(columns)
     blanked = inject_nulls(clamp_measures(drawn), ("city", "obs_day"), seed=seed)

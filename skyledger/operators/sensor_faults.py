@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import finite, is_finite, plausible
-from skyledger.functions.seasons import seasonal_baseline
+from skyledger.functions.numbers import finite, plausible
 from skyledger.operators.daily import (
     DAY_KEYS,
     by_day,
@@ -22,9 +21,6 @@ from skyledger.storage import materialize
 # Rainfall and wind may well be zero for days on end. These measures should never stand still.
 RESTLESS_MEASURES = ("temperature", "humidity", "pressure")
 
-# A temperature raises an alert when it is more than this many degrees off its city's curve.
-MAX_RESIDUAL = 9.0
-
 
 def find_outliers(
     kept: DataFrame,
@@ -105,22 +101,3 @@ def compare_feeds(kept: DataFrame) -> DataFrame:
             F.avg(F.abs(difference)).alias("mean_absolute_difference"),
         )
     )
-
-
-def city_offsets(cities: DataFrame) -> Lookup:
-    """The degrees that each listed city adds to the seasonal curve, as ``temp_offset``."""
-    return Lookup(cities.select("city", "temp_offset"), ["city"])
-
-
-def find_baseline_alerts(
-    kept: DataFrame, offsets: Lookup, max_residual: float = MAX_RESIDUAL
-) -> DataFrame:
-    """Finite temperatures of listed cities that are far from the city's seasonal curve."""
-    distance = F.abs("residual")
-    return (
-        offsets.attach(kept.where(is_finite("temperature")), "inner")
-        .withColumn("baseline", seasonal_baseline("obs_day") + F.col("temp_offset"))
-        .withColumn("residual", F.col("temperature") - F.col("baseline"))
-        .where((distance > max_residual) & (F.round(distance, 6) > max_residual))
-        .select("obs_id", *DAY_KEYS, "temperature", "baseline", "residual")
-    )

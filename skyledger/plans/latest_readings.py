@@ -26,8 +26,10 @@ class LatestReadings:
         self._table = MergeTable(spark, path, StructType.fromDDL(_SCHEMA), F.year("obs_day"))
 
     def merge(self, observations: DataFrame) -> None:
+        """Insert the new city days of a delivery, and replace the rows that it outdates."""
         delivered = keep_valid(observations).select(*self._table.schema.names)
         self._table.merge(delivered, lambda current, new: latest_per_day(current.unionByName(new)))
 
     def read(self) -> DataFrame:
+        """The current readings as of the last completed merge."""
         return self._table.read()

@@ -21,12 +21,12 @@ class StoredSummary:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         partials = _partials_by_file(small_frame(spark, [], TABLE_SCHEMAS["observations"]))
-        self.spark = spark
         self._partials = MergeTable(spark, f"{path}/partials", partials.schema, F.col("year"))
         self._summary = MergeTable(spark, f"{path}/summary", _summarize(partials).schema)
 
     @property
     def is_built(self) -> bool:
+        """Whether :meth:`build` has run to its end."""
         return self._summary.version > 0
 
     def build(self, observations: DataFrame) -> None:
@@ -40,26 +40,20 @@ class StoredSummary:
         The summary is stored before the partials. A rerun after a stop between the two therefore
         still finds the cities that the changed files used to hold.
         """
-        latest = Lookup(_latest_changes(file_changes), ["source_file"])
-        reissued = monthly_partials(keep_valid(reissued_rows), "change_id")
+        changed_files = Lookup(_latest_changes(file_changes), ["source_file"])
         stored = self._partials.read()
-        added = Lookup(latest.table.where(~F.col("is_deleted")), ["change_id"]).attach(
-            reissued, "inner"
-        )
-        swaps = added.select(*stored.columns, F.lit(True).alias("is_added")).unionByName(
-            latest.attach(stored, "left_semi").withColumn("is_added", F.lit(False))
-        )
-
-        def swap(current: DataFrame, changes: DataFrame) -> DataFrame:
-            additions = changes.where("is_added").drop("is_added")
-            return latest.attach(current, "left_anti").unionByName(additions)
-
-        with cached(swaps):
-            cities = Lookup(swaps.select("city").distinct(), ["city"])
-            self._restate(cities, swap(stored, swaps))
-            self._partials.merge(swaps, swap)
+        removed = changed_files.attach(stored, "left_semi")
+        added = _reissued_partials(reissued_rows, changed_files.table)
+
+        def swapped(partials: DataFrame) -> DataFrame:
+            return changed_files.attach(partials, "left_anti").unionByName(added)
+
+        with cached(added), cached(removed.unionByName(added).select("city", "year")) as touched:
+            self._restate(Lookup(touched.select("city").distinct(), ["city"]), swapped(stored))
+            self._partials.merge(touched, lambda current, _: swapped(current))
 
     def read(self) -> DataFrame:
+        """The summary as of the last completed build or refresh."""
         return self._summary.read()
 
     def _restate(self, cities: Lookup, partials: DataFrame) -> None:
@@ -81,3 +75,10 @@ def _latest_changes(file_changes: DataFrame) -> DataFrame:
     latest = F.max(F.struct("changed_at", "change_id", "is_deleted")).alias("latest")
     per_file = file_changes.groupBy("source_file").agg(latest)
     return per_file.select("source_file", "latest.change_id", "latest.is_deleted")
+
+
+def _reissued_partials(reissued_rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The partials of the new content of those changes that are overwrites, by source file."""
+    overwrites = Lookup(changes.where(~F.col("is_deleted")).drop("is_deleted"), ["change_id"])
+    partials = monthly_partials(keep_valid(reissued_rows), "change_id")
+    return overwrites.attach(partials, "inner").drop("change_id")

@@ -28,7 +28,10 @@ calendar AS (FROM expected LEFT JOIN reported USING (city, obs_day))"""
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every row, per source file and in total. Dropped rows go to a quarantine."""
+    """What became of every row, per source file and in total. Dropped rows go to a quarantine.
+
+    In each row of the result, the rows read equal those dropped for each reason plus those kept.
+    """
     observations = load_table(spark, data_dir, "observations")
     return quarantine_dropped_rows(observations, scratch_folder(spark, "output"))
 
@@ -44,7 +47,11 @@ FROM dated GROUP BY ROLLUP (source_file)
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City days that the summary counts more than once, as plain repeats or as conflicts."""
+    """City days that the summary counts more than once, as plain repeats or as conflicts.
+
+    ``versions`` is 1 if all the day's rows agree in every measure. Either way, the day's rainfall
+    goes into the monthly total once per row.
+    """
     return audits.find_duplicates(kept_observations(spark, data_dir))
 
 
@@ -59,7 +66,11 @@ FROM kept GROUP BY ALL HAVING count(*) > 1
 
 
 def city_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city names of the readings against the city list: split, unknown and silent cities."""
+    """The city names of the readings against the city list: split, unknown and silent cities.
+
+    Names are compared exactly everywhere else, so a variant in case or padding becomes a city of
+    its own, with its own means.
+    """
     observations = load_table(spark, data_dir, "observations")
     return audits.audit_spellings(observations, load_table(spark, data_dir, "cities"))
 
@@ -84,7 +95,11 @@ FROM matched
 
 
 def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of its expected days each listed city reported per month."""
+    """How many of its expected days each listed city reported per month.
+
+    A month with nothing is absent from the summary, but has a row here. A day is complete if one of
+    its rows has a finite temperature, rainfall and humidity.
+    """
     cities = load_table(spark, data_dir, "cities")
     return coverage.coverage_by_month(kept_observations(spark, data_dir), cities)
 
@@ -99,7 +114,10 @@ FROM calendar GROUP BY ALL
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stretch of days on which a listed city sent nothing, to be requested again."""
+    """Every stretch of days on which a listed city sent nothing, to be requested again.
+
+    A gap ``is_open`` if it lasts to the final expected day, so that the city may have stopped.
+    """
     cities = load_table(spark, data_dir, "cities")
     return coverage.find_gaps(kept_observations(spark, data_dir), cities)
 
@@ -129,7 +147,11 @@ FULL JOIN kept USING (obs_day) GROUP BY obs_day
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each delivery day's readings were, and how many past months they reopen."""
+    """How late each delivery day's readings were, and how many past months they reopen.
+
+    A row is late if it arrived in the second month after its own, or later. A negative lag means a
+    date in the future.
+    """
     return audits.report_lateness(kept_observations(spark, data_dir))
 
 
@@ -147,7 +169,11 @@ GROUP BY arrival_day
 
 
 def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings far from their city's usual values for the time of year."""
+    """Readings far from their city's usual values for the time of year.
+
+    These distort means and fills. A value is flagged beyond four deviations from the mean of its
+    city and calendar month, if that has at least 30 values.
+    """
     return sensor_faults.find_outliers(kept_observations(spark, data_dir))
 
 
@@ -163,7 +189,10 @@ FROM finite_values JOIN seasons USING (city, month, measure) WHERE abs(z_score)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five or more days in a row with an identical reading, which no missing-value check sees."""
+    """Five or more days in a row with an identical reading, which no missing-value check sees.
+
+    Each day is represented by its latest row. A day without a finite value ends a run.
+    """
     return sensor_faults.find_stuck_runs(kept_observations(spark, data_dir))
 
 

@@ -1,11 +1,8 @@
 """Cleaning the archive, as a whole and step by step."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.functions.seasons import seasonal_baseline, seasonal_rainfall
-from skyledger.operators import audits, cleaning
-from skyledger.operators.sensor_faults import city_offsets
+from skyledger.operators import audits, baseline, cleaning
 from skyledger.queries.common_sql import CURVE_SQL, MEASURES_SQL, each, kept_sql, summary_sql
 from skyledger.queries.inputs import kept_observations
 from skyledger.schema import MEASURES, READING_COLUMNS
@@ -60,7 +57,10 @@ SELECT obs_id, obs_date, city, {MEASURES_SQL} FROM observations WHERE city = 'Qu
 
 
 def city_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's all-history means, the values with which its gaps are filled."""
+    """Each city's all-history means, the values with which its gaps are filled.
+
+    Only kept rows count. Nulls are skipped, but one NaN makes a mean NaN.
+    """
     return cleaning.group_means(kept_observations(spark, data_dir))
 
 
@@ -84,20 +84,10 @@ FROM kept
 
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null temperature and rainfall filled from the seasonal curves, which need no history.
-
-    The temperature of a city that is not listed stays null, as its offset is unknown.
-    """
-    offsets = city_offsets(load_table(spark, data_dir, "cities"))
-    rows = offsets.attach(kept_observations(spark, data_dir), needed=F.isnull("temperature"))
-    expected = rows.withColumns(
-        {
-            "usual_temperature": seasonal_baseline("obs_day") + F.col("temp_offset"),
-            "usual_rainfall": seasonal_rainfall("obs_day"),
-        }
-    )
-    fallbacks = {"temperature": "usual_temperature", "rainfall": "usual_rainfall"}
-    return cleaning.fill_nulls(expected, fallbacks).select("obs_id", *fallbacks)
+    """Null temperature and rainfall filled from the seasonal curves, which need no history."""
+    offsets = baseline.city_offsets(load_table(spark, data_dir, "cities"))
+    filled = baseline.fill_from_curves(kept_observations(spark, data_dir), offsets)
+    return filled.select("obs_id", "temperature", "rainfall")
 
 
 FILL_NULLS_SQL = f"""
@@ -121,7 +111,11 @@ SELECT obs_id, source_file, city, {MEASURES_SQL} FROM cleaned
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned daily table: rows with a day and a city, their nulls filled with city means."""
+    """The cleaned daily table: rows with a day and a city, their nulls filled with city means.
+
+    Values that are present never change, however implausible. A measure that a city has never
+    reported stays null.
+    """
     cleaned = cleaning.clean_readings(load_table(spark, data_dir, "observations"))
     return cleaned.select("obs_id", "city", "obs_day", *MEASURES, "year", "month")
 
@@ -132,7 +126,10 @@ WITH {summary_sql()} SELECT obs_id, city, obs_day, {MEASURES_SQL}, year, month F
 
 
 def clamp_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rainfall, humidity and wind speed forced into their ranges, with the number of changes."""
+    """Rainfall, humidity and wind speed forced into their ranges, with the number of changes.
+
+    Null and NaN stay as they are, so that no value is invented for a missing reading.
+    """
     clamped = cleaning.clamp_measures(load_table(spark, data_dir, "observations"))
     return clamped.select("obs_id", "rainfall", "humidity", "wind_speed", "clamped_values")
 

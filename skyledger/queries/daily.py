@@ -8,7 +8,11 @@ from skyledger.queries.inputs import kept_observations
 
 
 def rolling_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing 7-day mean temperature and 30-day rainfall on every reported day."""
+    """The trailing 7-day mean temperature and 30-day rainfall on every reported day.
+
+    The spans are calendar days. An absent day lowers the count beside a figure, and never stretches
+    the span.
+    """
     return daily.trailing_conditions(kept_observations(spark, data_dir))
 
 
@@ -26,7 +30,10 @@ WINDOW last_7 AS (PARTITION BY city ORDER BY obs_day RANGE INTERVAL 6 DAYS PRECE
 
 
 def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's five hottest, coldest, wettest and windiest days."""
+    """Each city's five hottest, coldest, wettest and windiest days.
+
+    All finite values count, so this also brings markers and slipped decimal points to light.
+    """
     return daily.record_days(kept_observations(spark, data_dir))
 
 
@@ -46,7 +53,10 @@ QUALIFY place <= 5
 
 
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's number of dry days and longest dry spell per year."""
+    """Each city's number of dry days and longest dry spell per year.
+
+    A day is dry if its highest rainfall is below 1 mm. A day without a measurement ends a spell.
+    """
     return daily.find_dry_spells(kept_observations(spark, data_dir))
 
 

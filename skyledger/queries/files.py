@@ -15,7 +15,10 @@ from skyledger.storage import scratch_folder
 
 
 def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files waiting in the input folder, with their sizes."""
+    """The CSV files waiting in the input folder, with their sizes.
+
+    Zero-byte files are listed too, since they stand for a delivery that went wrong.
+    """
     return list_input(restored_folder(spark, data_dir))
 
 
@@ -25,7 +28,11 @@ WITH {FOLDER_SQL} SELECT file_name, strlen(file_text) AS size_bytes FROM input_f
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's rows in the fixed schema, by position, despite bad values and ragged lines."""
+    """The folder's rows in the fixed schema, by position, despite bad values and ragged lines.
+
+    This is what the summary job reads. Headers are skipped unread, and text such as ``NA`` stays a
+    date or a city.
+    """
     return restored_folder(spark, data_dir).readings()
 
 
@@ -33,7 +40,10 @@ CSV_SCAN_TYPED_SQL = f"WITH {FOLDER_SQL} SELECT * EXCLUDE (fields) FROM by_posit
 
 
 def csv_scan_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's rows with each file's columns bound by the names in its own header."""
+    """The folder's rows with each file's columns bound by the names in its own header.
+
+    Reordered, narrow and wide files load rightly, and tokens such as ``NA`` become null.
+    """
     return read_by_name(restored_folder(spark, data_dir))
 
 
@@ -52,7 +62,10 @@ SELECT file_name, data_rows FROM headers UNION ALL SELECT NULL, count(*) FROM da
 
 
 def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files lack required columns, or would load wrongly when read by position."""
+    """Which files lack required columns, or would load wrongly when read by position.
+
+    A reordered file passes the quality check, so this is the only place where it shows.
+    """
     return file_quality.audit_headers(_profile(spark, data_dir))
 
 
@@ -77,7 +90,10 @@ WITH {QUALITY_SQL} SELECT file_name, unnest(names) AS column_name FROM lacking
 
 
 def missing_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of missing values in each required column of each file."""
+    """The share of missing values in each required column of each file.
+
+    A field is missing if it is absent, empty or a token such as ``NA``. Over 10% is an issue.
+    """
     return file_quality.missing_rates(_profile(spark, data_dir))
 
 
@@ -98,7 +114,11 @@ MISSING_RATE_ISSUES_SQL = f"WITH {QUALITY_SQL} FROM rate_issues"
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All quality issues of the folder, each with the total number of data rows."""
+    """All quality issues of the folder, each with the total number of data rows.
+
+    An issue is an empty file, a header without a required name, or a required column that is
+    missing in over 10% of a file. Without issues there is one row whose issue is null.
+    """
     return check_quality(restored_folder(spark, data_dir)).to_frame()
 
 
@@ -110,7 +130,10 @@ FROM (SELECT issue FROM issues UNION ALL SELECT NULL WHERE NOT EXISTS (FROM issu
 
 
 def csv_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the tolerant load loses per file. The damaged lines go to a quarantine."""
+    """What the tolerant load loses per file. The damaged lines go to a quarantine.
+
+    A row is damaged if it has too few or too many fields, or text that is no number or no date.
+    """
     folder = restored_folder(spark, data_dir)
     return quarantine_damaged_lines(folder, scratch_folder(spark, "output"))
 
@@ -133,7 +156,11 @@ FROM input_files LEFT JOIN faults USING (file_name) GROUP BY file_name
 
 
 def csv_export_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw readings, exported as CSV per city and read back."""
+    """The raw readings, exported as CSV per city and read back.
+
+    Spellings that differ only in case share a ``file_key``. Every value survives the round trip,
+    except that empty text comes back as null.
+    """
     observations = load_table(spark, data_dir, "observations")
     return read_export(spark, export_by_city(observations, scratch_folder(spark, "output")))
 

@@ -10,7 +10,10 @@ from skyledger.schema import MEASURES, SYMMETRIC_MEASURES
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each monthly figure was measured, and how much was filled in."""
+    """How much of each monthly figure was measured, and how much was filled in.
+
+    Observed and imputed rainfall add up to the total that the summary publishes.
+    """
     return summary.audit_imputation(kept_observations(spark, data_dir))
 
 
@@ -25,7 +28,10 @@ FROM kept AS k JOIN cleaned AS c USING (obs_id) GROUP BY ALL
 
 
 def impute_seasonal_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept rows with gaps filled by the city's mean for that calendar month."""
+    """The kept rows with gaps filled by the city's mean for that calendar month.
+
+    A winter gap then gets a winter value. NaN and the infinities count as gaps too.
+    """
     filled = gap_filling.fill_by_season(kept_observations(spark, data_dir))
     return filled.select("obs_id", "city", "obs_day", *MEASURES)
 
@@ -62,7 +68,10 @@ FROM estimates WHERE by_season IS NOT NULL GROUP BY ALL
 
 
 def interpolate_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One daily temperature series per city, with gaps of up to a week bridged."""
+    """One daily temperature series per city, with gaps of up to a week bridged.
+
+    A bridged day lies on the straight line between the known days around it. Longer gaps stay.
+    """
     return gap_filling.interpolate_temperature(kept_observations(spark, data_dir))
 
 
@@ -84,7 +93,10 @@ FROM (SELECT *, unnest(range(1, span)) AS step FROM spans WHERE span <= 8)
 
 
 def gap_filled_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly summary with each calendar day counted once, however many rows it has."""
+    """The monthly summary with each calendar day counted once, however many rows it has.
+
+    In the plain summary, absent days lower a month's rainfall and repeated rows raise it.
+    """
     return gap_filling.summarize_calendar_days(kept_observations(spark, data_dir))
 
 
@@ -112,7 +124,10 @@ FROM filled GROUP BY ALL
 
 
 def robust_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill values that markers and spikes cannot distort."""
+    """Fill values that markers and spikes cannot distort.
+
+    Values beyond three deviations from the mean are discarded, again and again, up to ten times.
+    """
     return robust_means.clipped_means(kept_observations(spark, data_dir))
 
 
@@ -136,5 +151,8 @@ FROM passes GROUP BY ALL
 
 
 def learned_humidity_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learnt humidity for rows without one, and for every fifth day to show the error."""
+    """Learnt humidity for rows without one, and for every fifth day to show the error.
+
+    The model uses the other measures of the row, the season and the city, and trains on the rest.
+    """
     return humidity.predict_humidity(kept_observations(spark, data_dir), humidity.every_fifth_day())

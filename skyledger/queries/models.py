@@ -18,17 +18,27 @@ FIRST_FORECAST = date(2024, 1, 1)
 
 
 def seasonal_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's own seasonal temperature curve and noise level."""
+    """Each city's own seasonal temperature curve and noise level.
+
+    The curve is a sine wave over the year, fitted to the plausible temperatures of a city that has
+    some in all twelve months.
+    """
     return fit_seasonal_curves(kept_observations(spark, data_dir))
 
 
 def similar_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each city, the five with the most similar yearly temperature cycle."""
+    """For each city, the five with the most similar yearly temperature cycle.
+
+    Its readings can be checked against theirs. A cycle is the twelve calendar-month means.
+    """
     return nearest_cities(yearly_profiles(kept_observations(spark, data_dir)))
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities in five zones of similar yearly temperature cycles."""
+    """The cities in five zones of similar yearly temperature cycles.
+
+    A city's ``distance`` to the centre of its zone tells how typical of that zone it is.
+    """
     return assign_zones(yearly_profiles(kept_observations(spark, data_dir)))
 
 
@@ -38,15 +48,25 @@ def network_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def homogenize_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's monthly temperatures with lasting level shifts marked and adjusted for."""
+    """Each city's monthly temperatures with lasting level shifts marked and adjusted for.
+
+    A moved sensor would otherwise pass for a trend. Earlier months are moved to the latest level.
+    """
     return homogenize(monthly_cells(kept_observations(spark, data_dir)))
 
 
 def rain_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of rain one day ahead, beside what came."""
+    """The chance of rain one day ahead, beside what came.
+
+    The model trains on the days before ``FIRST_FORECAST``. A day is wet from 1 mm.
+    """
     return forecast_rain(kept_observations(spark, data_dir), FIRST_FORECAST)
 
 
 def temperature_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean temperature forecast one day ahead, beside what came."""
+    """The mean temperature forecast one day ahead, beside what came.
+
+    The model trains on the days before ``FIRST_FORECAST``. The day before is given as the forecast
+    to beat.
+    """
     return forecast_temperature(kept_observations(spark, data_dir), FIRST_FORECAST)

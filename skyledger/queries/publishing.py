@@ -23,7 +23,11 @@ from skyledger.streaming.replay import split_by_arrival
 
 
 def summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated snapshot that the summary job makes of the input folder."""
+    """The dated snapshot that the summary job makes of the input folder.
+
+    Files are read by position. Rows without a day or city are dropped, nulls take the city's mean,
+    and each month gets its mean temperature, total rainfall and mean humidity.
+    """
     output = scratch_folder(spark, "output")
     run_summary_job(spark, restored_folder(spark, data_dir).path, output, EXECUTION_DATE)
     return read_snapshot(spark, output, EXECUTION_DATE)
@@ -43,7 +47,10 @@ PARQUET_SNAPSHOT_SQL = f"WITH {summary_sql()} FROM summary"
 
 
 def validated_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit record of the daily chain: input gate, quality check, summary, output check."""
+    """The audit record of the daily chain: input gate, quality check, summary, output check.
+
+    Quality issues only warn. A folder without input files, or a snapshot without rows, is an error.
+    """
     output = f"{scratch_folder(spark, 'output')}/snapshots"
     audit = run_daily(spark, restored_folder(spark, data_dir).path, output, EXECUTION_DATE)
     return audit.to_frame(spark)
@@ -62,7 +69,10 @@ FROM summary
 
 
 def quality_gated_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot of only those files that pass the quality check."""
+    """The snapshot of only those files that pass the quality check.
+
+    A held file affects no row and no mean. It is listed with its issues beside the snapshot.
+    """
     output = scratch_folder(spark, "output")
     run_gated_summary(spark, restored_folder(spark, data_dir).path, output, EXECUTION_DATE)
     return read_snapshot(spark, output, EXECUTION_DATE)
@@ -76,7 +86,10 @@ FROM summary
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots that the daily runs leave behind, each from what had arrived by its start."""
+    """The snapshots that the daily runs leave behind, each from what had arrived by its start.
+
+    This shows what consumers saw on each date. A date that was run twice keeps its later run.
+    """
     output, _ = _replay_daily_runs(spark, data_dir)
     return read_history(spark, output)
 
@@ -94,7 +107,11 @@ WITH {_HISTORY_SQL} SELECT execution_date, * EXCLUDE (execution_date) FROM summa
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day from the first run's to the last run's, whether its snapshot is in order."""
+    """For each day from the first run's to the last run's, whether its snapshot is in order.
+
+    The status is ``ok``, ``empty`` or ``missing``, and comes from the stored files of that day
+    alone. So a skipped run shows even though the output folder is full.
+    """
     output, runs = _replay_daily_runs(spark, data_dir)
     dates = [run.execution_date for run in runs]
     return check_days(spark, output, min(dates, default=None), max(dates, default=None))
@@ -121,7 +138,10 @@ FROM days LEFT JOIN published USING (execution_date)
 
 
 def latest_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of current readings, after merging the archive into it delivery by delivery."""
+    """The table of current readings, after merging the archive into it delivery by delivery.
+
+    For each city and day, the row that arrived last wins whole, its nulls included.
+    """
     table = LatestReadings(spark, scratch_folder(spark, "latest"))
     for delivery in split_by_arrival(load_table(spark, data_dir, "observations")):
         table.merge(delivery)
@@ -136,7 +156,10 @@ QUALIFY row_number() OVER (PARTITION BY city, obs_day ORDER BY arrived_at DESC,
 
 
 def summary_after_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summary of the archive, brought up to date with overwritten and deleted files."""
+    """The stored summary of the archive, brought up to date with overwritten and deleted files.
+
+    Only a file's latest change counts. Its old rows leave no trace, not even in a city's means.
+    """
     summary = StoredSummary(spark, scratch_folder(spark, "summary"))
     summary.build(load_table(spark, data_dir, "observations"))
     summary.apply_changes(

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions import draws, seasons
-from skyledger.functions.numbers import finite
-from skyledger.operators import generate, sketches
+from skyledger.functions import draws
+from skyledger.functions.seasons import city_baseline
+from skyledger.operators import baseline, generate, sketches
 from skyledger.operators.cleaning import parse_dates
-from skyledger.operators.sensor_faults import city_offsets
 from skyledger.plans.bootstrap import bootstrap_input
 from skyledger.queries.common_sql import CURVE_SQL, kept_sql
 from skyledger.queries.inputs import kept_observations
@@ -36,9 +35,8 @@ KEY_DATE_GRID_SQL = f"WITH {_GRID_SQL} SELECT city, obs_day FROM grid"
 
 def seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature expected of every listed city on each of its days."""
-    baseline = seasons.seasonal_baseline("obs_day") + F.col("temp_offset")
     calendar = generate.city_calendar(load_table(spark, data_dir, "cities"))
-    return calendar.select("city", "obs_day", baseline.alias("baseline"))
+    return calendar.select("city", "obs_day", city_baseline().alias("baseline"))
 
 
 SEASONAL_BASELINE_SQL = f"""
@@ -48,10 +46,9 @@ WITH {_GRID_SQL} SELECT city, obs_day, {CURVE_SQL} + temp_offset AS baseline FRO
 
 def lookup_key_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperatures of listed cities less their offsets, which makes the cities comparable."""
-    offsets = city_offsets(load_table(spark, data_dir, "cities"))
-    levelled = (F.col("temperature") - F.col("temp_offset")).alias("levelled_temperature")
-    listed = offsets.attach(load_table(spark, data_dir, "observations"), "inner")
-    return listed.select("obs_id", "city", "temp_offset", levelled)
+    offsets = baseline.city_offsets(load_table(spark, data_dir, "cities"))
+    levelled = baseline.level_temperatures(load_table(spark, data_dir, "observations"), offsets)
+    return levelled.select("obs_id", "city", "temp_offset", "levelled_temperature")
 
 
 LOOKUP_KEY_OFFSET_SQL = """
@@ -62,12 +59,7 @@ FROM observations JOIN cities USING (city)
 
 def seasonal_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's mean finite rainfall in and outside the wet season, beside the expected one."""
-    kept = kept_observations(spark, data_dir)
-    return kept.groupBy(
-        "city",
-        seasons.is_wet_season(F.col("month")).alias("is_wet_season"),
-        seasons.seasonal_rainfall("obs_day").alias("expected_rainfall"),
-    ).agg(F.avg(finite("rainfall")).alias("mean_rainfall"))
+    return baseline.rainfall_by_season(kept_observations(spark, data_dir))
 
 
 SEASONAL_REGIME_SQL = f"""
@@ -102,7 +94,11 @@ def generate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_sample_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sample readings with which an empty input folder is filled, as read back from it."""
+    """The sample readings with which an empty input folder is filled, as read back from it.
+
+    They let a new installation run before its first delivery. A row depends only on the seed, its
+    city and its day.
+    """
     folder = InputFolder(spark, scratch_folder(spark, "input"))
     bootstrap_input(folder, load_table(spark, data_dir, "cities"))
     # CSV cannot tell an empty name from a missing one, but the folder it was found in can.
@@ -111,14 +107,21 @@ def bootstrap_sample_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
-    """A reproducible random sample of equal size from each city and year, to be checked by hand."""
+    """A reproducible random sample of equal size from each city and year, to be checked by hand.
+
+    A row's ``weight`` is the number of rows that it stands for, to scale findings up to the
+    archive.
+    """
     keys = ("city", "year")
     drawn = sketches.sample_per_group(kept_observations(spark, data_dir), keys, size, "obs_id")
     return drawn.select(*keys, "draw_number", "weight", "obs_id", "obs_day", *MEASURES)
 
 
 def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the 5th, 50th and 95th percentile of every measure in each city."""
+    """Estimates of the 5th, 50th and 95th percentile of every measure in each city.
+
+    Each is one of the city's own finite values, within 1% of the exact rank.
+    """
     return sketches.estimate_percentiles(kept_observations(spark, data_dir))
 
 

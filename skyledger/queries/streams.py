@@ -26,7 +26,11 @@ from skyledger.streaming.views import DistinctReadings, LatestConditions, Weekly
 
 
 def incremental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last of the daily snapshots that are published as the CSV files arrive."""
+    """The last of the daily snapshots that are published as the CSV files arrive.
+
+    Each run reads only the new files, yet its snapshot equals that of the summary job over all
+    files so far.
+    """
     inbox = InputFolder(spark, scratch_folder(spark, "input"))
     job = IncrementalSummary(inbox, scratch_folder(spark, "job"))
     output = scratch_folder(spark, "output")
@@ -55,7 +59,10 @@ SELECT file_name, city, obs_day, year, month, {MEASURES_SQL} FROM kept
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current list of source files with over 10% of a required column missing."""
+    """The current list of source files with over 10% of a required column missing.
+
+    An alert goes away again when later rows of its file bring the rate down.
+    """
     return _replay(spark, data_dir, QualityAlerts)
 
 
@@ -73,7 +80,10 @@ GROUP BY source_file, column_name HAVING missing_rows * 10 > data_rows
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct reading once, however often it was delivered."""
+    """Each distinct reading once, however often it was delivered.
+
+    Rows are the same reading if city, day and all five measures agree. Conflicting rows all stay.
+    """
     return _replay(spark, data_dir, DistinctReadings)
 
 
@@ -99,7 +109,10 @@ FROM kept GROUP BY ALL
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's most recent known value of every measure."""
+    """Each city's most recent known value of every measure.
+
+    A gap never replaces a value, and neither does a late row for an earlier day.
+    """
     return _replay(spark, data_dir, LatestConditions)
 
 

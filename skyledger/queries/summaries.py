@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import moment
 from skyledger.models.trend import estimate_trends
-from skyledger.operators import climatology, summary
+from skyledger.operators import baseline, climatology, summary
 from skyledger.operators.ordering import with_row_position
 from skyledger.queries.common_sql import CURVE_SQL, each, kept_sql, summary_sql
 from skyledger.queries.inputs import kept_observations
@@ -18,7 +18,11 @@ figures AS (
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's months after filling missing readings, numbered by year, month and city."""
+    """Each city's months after filling missing readings, numbered by year, month and city.
+
+    Filled rainfall counts in the total. A figure is null if the city has never reported its
+    measure.
+    """
     return with_row_position(_summary(spark, data_dir), summary.MONTH_KEYS)
 
 
@@ -29,7 +33,10 @@ SELECT *, row_number() OVER (ORDER BY year, month, city) AS row_position FROM su
 
 
 def annual_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's cleaned readings by quarter, by year and for all history."""
+    """Each city's cleaned readings by quarter, by year and for all history.
+
+    Every reading weighs the same, so rows and rainfall add up from one ``grain`` to the next.
+    """
     return summary.roll_up(kept_observations(spark, data_dir))
 
 
@@ -45,7 +52,11 @@ GROUP BY city, ROLLUP (year, quarter)
 
 
 def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly figures that are new or have changed between the first and the last run."""
+    """The monthly figures that are new or have changed between the first and the last run.
+
+    New rows move a city's means and with them its old fills. This tells consumers which of the
+    figures that they have already loaded are out of date.
+    """
     runs = load_table(spark, data_dir, "daily_runs")
     first, last = runs.agg(F.min("started_at"), F.max("started_at")).first()
     return summary.restatements(kept_observations(spark, data_dir), moment(first), moment(last))
@@ -73,7 +84,10 @@ WHERE old.side IS NULL OR {each(_DIFFERS_SQL, summary.FIGURES, " OR ")}
 
 
 def monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's usual temperature, rainfall and humidity in every calendar month."""
+    """Each city's usual temperature, rainfall and humidity in every calendar month.
+
+    These are means of the summary's finite figures, so every year weighs the same.
+    """
     return climatology.normals_by_month(_summary(spark, data_dir))
 
 
@@ -104,7 +118,10 @@ WINDOW all_years AS (PARTITION BY f.city, f.month)
 
 
 def wet_season_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """June to September rainfall per city and year, against the rest and the usual season."""
+    """June to September rainfall per city and year, against the rest and the usual season.
+
+    Only a season with all four months is compared with the city's other such seasons.
+    """
     return climatology.wet_seasons(_summary(spark, data_dir))
 
 
@@ -125,7 +142,11 @@ FROM years LEFT JOIN usual USING (city)
 
 
 def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's warming per decade, free of the seasonal cycle."""
+    """Each city's warming per decade, free of the seasonal cycle.
+
+    This is the median slope between the same month of any two years, which a few wild months cannot
+    move.
+    """
     return estimate_trends(_summary(spark, data_dir))
 
 
@@ -145,7 +166,7 @@ GROUP BY ALL
 def baseline_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the seasonal curve plus each city's listed offset matches its temperatures."""
     cities = load_table(spark, data_dir, "cities")
-    return climatology.residuals_from_baseline(kept_observations(spark, data_dir), cities)
+    return baseline.residuals_from_baseline(kept_observations(spark, data_dir), cities)
 
 
 BASELINE_RESIDUALS_SQL = f"""

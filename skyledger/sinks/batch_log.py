@@ -16,8 +16,10 @@ class BatchLog:
         storage.make_folder(spark, path)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
         folder = f"{self.path}/batch={batch_id}"
         rows.select(*self.schema.names).write.parquet(folder, mode="overwrite")
 
     def read(self) -> DataFrame:
+        """The rows of all batches."""
         return storage.read_parquet(self.spark, self.schema, self.path).select(*self.schema.names)

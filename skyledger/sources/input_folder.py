@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from skyledger import storage
 from skyledger.functions.csv_text import is_blank, parse_number, without_carriage_return
-from skyledger.schema import EXPORT_FOLDER_KEY, MEASURES, READING_COLUMNS
+from skyledger.schema import CSV_HEADER, EXPORT_FOLDER_KEY, MEASURES, READING_COLUMNS
 from skyledger.sources.file_stream import file_stream
 
 # Recursive lookup also keeps Spark from taking a stray subfolder for a partition of the input.
@@ -38,13 +38,13 @@ class InputFolder:
         """Every data row in the fixed seven-column schema, by position, whatever the header says.
 
         Absent and empty fields are null, extra fields are ignored, and a measure that is no
-        number nulls only itself.
+        number nulls only itself. Spark logs a warning for each file with another header.
         """
-        return _typed(self._read_fields(self.spark.read, READING_COLUMNS))
+        return _typed(self._read_fields(self.spark.read, CSV_HEADER))
 
     def stream(self) -> DataFrame:
         """The rows of :meth:`readings` as a stream that takes each file once."""
-        return _typed(self._read_fields(file_stream(self.spark), READING_COLUMNS))
+        return _typed(self._read_fields(file_stream(self.spark), CSV_HEADER))
 
     def file_names(self) -> DataFrame:
         """One row per input file, also for the zero-byte files that every scan leaves out."""
@@ -128,4 +128,5 @@ def _size_bytes() -> Column:
 
 
 def _typed(texts: DataFrame) -> DataFrame:
-    return texts.withColumns({name: parse_number(F.col(name)) for name in MEASURES})
+    numbers = {name: parse_number(F.col(name)) for name in MEASURES}
+    return texts.toDF("file_name", *READING_COLUMNS).withColumns(numbers)

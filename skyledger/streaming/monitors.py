@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_text import is_missing
+from skyledger.operators.baseline import city_offsets, find_baseline_alerts
 from skyledger.operators.cleaning import keep_valid
 from skyledger.operators.file_quality import with_missing_rate
-from skyledger.operators.sensor_faults import city_offsets, find_baseline_alerts
 from skyledger.schema import COLUMN_BY_NAME, MEASURES, REQUIRED_NAMES
 from skyledger.sinks.batch_log import BatchLog
 from skyledger.sinks.merge_table import MergeTable

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.models.humidity import every_fifth_day, predict_humidity
 from skyledger.models.next_day import forecast_rain, forecast_temperature
+from skyledger.models.regression import fit_linear, fit_logistic
 from skyledger.queries import filling, models
 from skyledger.queries.inputs import kept_observations
 from skyledger.queries.models import FIRST_FORECAST
@@ -35,6 +36,22 @@ def by_day(forecasts: DataFrame) -> pd.DataFrame:
     return forecasts.toArrow().to_pandas().set_index(["city", "target_day"]).sort_index()
 
 
+def test_a_linear_fit_recovers_a_known_rule(spark):
+    rows = spark.range(1000).select(
+        (F.col("id") % 7 - 3).alias("x"), F.nullifzero(F.col("id") % 11 - 5).alias("y")
+    )
+    label = 3 + 2 * rows.x - F.zeroifnull(rows.y)
+    predicted = fit_linear(rows, [rows.x, rows.y, rows.x, F.lit(None)], label)
+    assert rows.agg(F.max(F.abs(predicted - label))).first()[0] < 0.01
+
+
+def test_a_logistic_fit_recovers_known_chances(spark):
+    rows = spark.range(1000).withColumn("is_rainy_half", F.col("id") >= 500)
+    chance = F.when(rows.is_rainy_half, 0.8).otherwise(0.1)
+    predicted = fit_logistic(rows, [rows.is_rainy_half], rows.id % 10 < chance * 10)
+    assert rows.agg(F.max(F.abs(predicted - chance))).first()[0] < 0.01
+
+
 @ARCHIVES
 def test_learnt_humidity_beats_the_city_mean(spark, request, archive, is_learnable):
     data_dir = request.getfixturevalue(archive)

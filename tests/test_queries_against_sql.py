@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -36,10 +37,32 @@ def check(spark, name, data_dir):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
-@pytest.mark.parametrize("archive", ["small_archive", "awkward_archive"])
+@pytest.fixture(scope="module", params=["small_archive", "awkward_archive", "empty_archive"])
+def archive(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request, archive) -> dict[str, Future]:
+    """Check the selected queries side by side, since one alone leaves most cores idle."""
+    selected = (test for test in request.session.items if "checks" in test.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in selected})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, archive) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, archive):
-    check(spark, name, request.getfixturevalue(archive))
+def test_query_matches_its_sql(checks, name, archive, empty_archive):
+    if (name, archive) == ("validated_daily_run", empty_archive):
+        assert isinstance(checks[name].exception(), FileNotFoundError)
+    else:
+        checks[name].result()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_query_without_sql_copes_with_empty_tables(spark, empty_archive, name):
+    overall_rows = [(None, None, 0, 0, 0)] if name == "approx_network_coverage" else []
+    assert QUERIES[name](spark, empty_archive).collect() == overall_rows
 
 
 @pytest.mark.parametrize("name", JOINS_TO_LOOKUPS)
@@ -59,12 +82,3 @@ def test_ansi_mode_and_time_zone_do_not_matter(spark, configure, awkward_archive
     configure("spark.sql.ansi.enabled", "false")
     configure("spark.sql.session.timeZone", "Pacific/Kiritimati")
     check(spark, name, awkward_archive)
-
-
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {"validated_daily_run"}))
-def test_query_copes_with_empty_tables(spark, empty_archive, name):
-    if name in STATEMENTS:
-        check(spark, name, empty_archive)
-    else:
-        overall_rows = [(None, None, 0, 0, 0)] if name == "approx_network_coverage" else []
-        assert QUERIES[name](spark, empty_archive).collect() == overall_rows
