@@ -12,6 +12,7 @@ from skyledger.functions.dates import days_between, first_expected_day
 from skyledger.functions.masks import MASK_BITS, mask_bit, mask_runs
 from skyledger.functions.numbers import is_finite
 from skyledger.schema import FIRST_DAY, LAST_DAY
+from skyledger.session import shuffle_partitions
 
 
 def coverage_by_month(
@@ -31,8 +32,10 @@ def coverage_by_month(
     month_starts = F.sequence(F.trunc("opens", "month"), F.lit(last_day), one_month)
     first = F.dayofmonth(F.greatest("month_start", "opens"))
     last = F.dayofmonth(F.least(F.last_day("month_start"), F.lit(last_day)))
+    # The list is small beside the months that it grows into, so it is spread out first.
     expected = (
         _openings(cities, first_day, last_day)
+        .repartition(shuffle_partitions(cities.sparkSession), "city")
         .withColumn("month_start", F.explode(month_starts))
         .select(
             "city",

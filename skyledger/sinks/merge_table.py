@@ -37,6 +37,7 @@ class MergeTable:
         self.path = path
         self.schema = schema
         self._part = F.lit(0) if part is None else F.pmod(part, F.lit(MAX_PARTS))
+        self._balance_by = () if part is None else (_PART,)
         self._index_folder = f"{path}/_index"
 
     @property
@@ -112,7 +113,7 @@ class MergeTable:
         name = f"v{version}-{uuid.uuid4().hex}"
         (
             rows.select(*self.schema.names, self._part.alias(_PART))
-            .hint("rebalance", _PART)
+            .hint("rebalance", *self._balance_by)
             .write.partitionBy(_PART)
             .parquet(f"{self.path}/{name}")
         )

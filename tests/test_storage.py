@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,13 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in files)
 
 
+def test_checkpoints_go_there_too(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.glob("*/rdd-*"))
+    storage.checkpoint(spark.range(3))
+    assert set(shared.glob("*/rdd-*")) > before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A stand-in for a session on a cluster, made up for the test.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -66,7 +66,9 @@ def test_new_files_restate_old_months_and_leave_earlier_snapshots(spark, tmp_pat
 
     publish(first, {"a.csv": csv("2020-01-01,A,10", "2020-01-02,A,")})
     publish(second, {"b.csv": csv("2020-02-01,A,30"), "a.csv": csv("2020-01-01,Read again,1")})
-    publish(third, {"c.csv": csv("2019-12-01,A,50")})
+    with stopped_at(IncrementalSummary, "store"):
+        publish(third, {"c.csv": csv("2019-12-01,A,50")})
+    publish(third, {})
     publish(fourth, {})
 
     assert_rows(
