@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.schema import MISSING_TOKENS
 
-# The spellings of non-finite numbers that load as values.
-NON_FINITE_SPELLINGS = ("NaN", "Inf", "-Inf", "Infinity", "-Infinity")
+# The spellings of non-finite numbers that load as values, also at the end of a CRLF line.
+_NON_FINITE = r"\A(NaN|-?Inf(inity)?)\r?\z"
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -51,4 +51,4 @@ def parse_number(field: Column) -> Column:
     an n that it takes, so that letter is all that has to be looked for.
     """
     is_word = field.contains("n") | field.contains("N")
-    return F.when(~is_word | field.isin(*NON_FINITE_SPELLINGS), field).try_cast("double")
+    return F.when(~is_word | field.rlike(_NON_FINITE), field).try_cast("double")

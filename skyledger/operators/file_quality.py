@@ -9,9 +9,9 @@ shuffle.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.csv_text import is_missing, split_fields
+from skyledger.functions.csv_text import split_fields
 from skyledger.functions.numbers import total
-from skyledger.schema import CSV_HEADER, MAX_MISSING_PCT, REQUIRED_NAMES
+from skyledger.schema import CSV_HEADER, MAX_MISSING_PCT, MISSING_TOKENS, REQUIRED_NAMES
 
 # A field that spells a column name is marked with that name's place in CSV_HEADER, from 1. Any
 # other value is marked 0.
@@ -100,9 +100,12 @@ def judge_files(profile: DataFrame, max_missing_pct: float = MAX_MISSING_PCT) ->
 
 
 def _pattern(line: Column) -> Column:
+    """One mark per field. A single set lookup settles the plain values, which are nearly all."""
+
     def mark(field: Column) -> Column:
         place = F.array_position(F.lit(list(CSV_HEADER)), field).cast("int")
-        return F.when(is_missing(field), _MISSING_MARK).otherwise(place)
+        is_plain = ~field.isin("", *MISSING_TOKENS, *CSV_HEADER)
+        return F.when(is_plain, 0).when(place > 0, place).otherwise(_MISSING_MARK)
 
     return F.transform(split_fields(line), mark)
 

@@ -1,12 +1,14 @@
 """A folder of delivered CSV files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from skyledger import storage
 from skyledger.functions.csv_text import is_blank, parse_number, without_carriage_return
-from skyledger.schema import CSV_HEADER, EXPORT_FOLDER_KEY, MEASURES, READING_COLUMNS
+from skyledger.schema import COLUMN_BY_NAME, CSV_HEADER, EXPORT_FOLDER_KEY, MEASURES
 from skyledger.sources.file_stream import file_stream
 
 # Recursive lookup also keeps Spark from taking a stray subfolder for a partition of the input.
@@ -15,6 +17,8 @@ _LISTING = {"pathGlobFilter": "[!_.]*.csv", "recursiveFileLookup": True}
 # A file that has lost its line ends is one line of more fields than Spark allows by default.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "maxColumns": 100_000}
 
+Reader = DataFrameReader | DataStreamReader
+
 
 class InputFolder:
     """The input files in a folder: names that end in ``.csv`` and start with neither _ nor a dot.
@@ -40,11 +44,11 @@ class InputFolder:
         Absent and empty fields are null, extra fields are ignored, and a measure that is no
         number nulls only itself. Spark logs a warning for each file with another header.
         """
-        return _typed(self._read_fields(self.spark.read, CSV_HEADER))
+        return self._readings(self.spark.read)
 
     def stream(self) -> DataFrame:
         """The rows of :meth:`readings` as a stream that takes each file once."""
-        return _typed(self._read_fields(file_stream(self.spark), CSV_HEADER))
+        return self._readings(file_stream(self.spark))
 
     def file_names(self) -> DataFrame:
         """One row per input file, also for the zero-byte files that every scan leaves out."""
@@ -92,41 +96,45 @@ class InputFolder:
 
     def fields(self, width: int, min_bytes: int = 0) -> DataFrame:
         """The first ``width`` fields of every data row, as the array of texts ``fields``."""
-        names = tuple(f"field_{position}" for position in range(width))
-        texts = self._read_fields(self.spark.read, names, min_bytes)
-        return texts.select("file_name", F.array(*names).alias("fields"))
+        names = [f"field_{position}" for position in range(width)]
+        scan = self._scan_fields(self.spark.read, names).where(_size_bytes() >= min_bytes)
+        texts = [without_carriage_return(F.col(name)) for name in names]
+        return self._named(scan, F.array(*texts).alias("fields"))
+
+    def _readings(self, reader: Reader) -> DataFrame:
+        columns = []
+        for name, column in COLUMN_BY_NAME.items():
+            parse = parse_number if column in MEASURES else without_carriage_return
+            columns.append(parse(F.col(name)).alias(column))
+        return self._named(self._scan_fields(reader, CSV_HEADER), *columns)
 
     def _scan(self, source: str, **options: str | bool) -> DataFrame:
         return self.spark.read.format(source).options(**_LISTING, **options).load(self._pattern)
 
-    def _read_fields(
-        self, reader: DataFrameReader | DataStreamReader, names: tuple[str, ...], min_bytes: int = 0
-    ) -> DataFrame:
+    def _scan_fields(self, reader: Reader, names: Sequence[str]) -> DataFrame:
         """Fields stay text here, so that loads and checks share one rule for what a number is."""
-        scan = (
-            reader.schema(", ".join(f"{name} string" for name in names))
-            .options(**_DIALECT, **_LISTING)
-            .csv(self._pattern)
-        )
-        texts = [without_carriage_return(F.col(name)).alias(name) for name in names]
-        return self._named(scan.where(_size_bytes() >= min_bytes), *texts)
+        schema = ", ".join(f"{name} string" for name in names)
+        return reader.schema(schema).options(**_DIALECT, **_LISTING).csv(self._pattern)
 
     def _named(
         self, rows: DataFrame, *columns: Column | str, uri: str = "_metadata.file_path"
     ) -> DataFrame:
-        """Select columns from the rows of input files, behind their plain ``file_name``."""
-        encoded = F.substr(uri, F.lit(len(self._uri) + 2))
+        """Select columns from the rows of input files, behind their plain ``file_name``.
+
+        Spark applies the filter to its listing but repeats it for each row, so it compares lengths
+        instead of cutting the path.
+        """
+        prefix = f"{self._uri}/"
+        last_part = F.substring_index(uri, "/", -1)
+        is_direct = F.octet_length(uri) - F.octet_length(last_part) == len(prefix.encode())
+        is_exported = F.col(uri).startswith(f"{prefix}{EXPORT_FOLDER_KEY}=")
+
+        encoded = F.when(is_direct, last_part).otherwise(F.substr(uri, F.lit(len(prefix) + 1)))
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-        is_input = ~encoded.contains("/") | encoded.startswith(f"{EXPORT_FOLDER_KEY}=")
-        return rows.where(is_input).select(name.alias("file_name"), *columns)
+        return rows.where(is_direct | is_exported).select(name.alias("file_name"), *columns)
 
 
 def _size_bytes() -> Column:
     """A filter on this is applied to the file listing, before any file is opened."""
     return F.col("_metadata.file_size")
-
-
-def _typed(texts: DataFrame) -> DataFrame:
-    numbers = {name: parse_number(F.col(name)) for name in MEASURES}
-    return texts.toDF("file_name", *READING_COLUMNS).withColumns(numbers)
