@@ -11,6 +11,10 @@ from skyledger.functions.numbers import total
 from skyledger.session import shuffle_partitions
 from skyledger.storage import materialize
 
+# The limit where the session sets none. Spark's own default is lower because it is applied to
+# estimates from compressed files, while this one is applied to measured rows.
+DEFAULT_BROADCAST_LIMIT = "64m"
+
 _WORD_BYTES = 8
 
 
@@ -81,6 +85,6 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

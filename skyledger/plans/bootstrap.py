@@ -22,7 +22,8 @@ def bootstrap_input(
 ) -> bool:
     """Fill a folder that has no input file with sample readings, and tell whether it was filled.
 
-    Sample data is never mixed with deliveries, and nothing else in the folder is touched.
+    Nothing else in the folder is touched. The sample is input like any other, so its subfolders
+    have to go before real deliveries start.
     """
     if folder.count_files() > 0:
         return False

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.lookup import Lookup
 from skyledger.operators.summary import combine_partials, raw_partials
@@ -23,12 +24,14 @@ def run_gated_summary(
     """Hold back every file with an issue, list those beside the snapshot, and summarise the rest.
 
     Files are read by header name, so reordered columns load rightly. Held files are taken out
-    once their rows are reduced to months, so no reading is ever shuffled to meet the list.
+    once their rows are reduced to months, so no reading is ever shuffled to meet the list. A file
+    that lands after the check is left for the next run.
     """
     folder = InputFolder(spark, input_path)
     quality = check_quality(folder)
     quality.issues.write.parquet(held_files_path(output_path, execution_date), mode="overwrite")
 
-    held = Lookup(quality.issues.select("file_name").distinct(), ["file_name"])
-    passed = held.attach(raw_partials(read_by_name(folder), "file_name"), "left_anti")
+    verdicts = quality.files.withColumn("passes", F.size("issues") == 0).drop("issues")
+    partials = raw_partials(read_by_name(folder), "file_name")
+    passed = Lookup(verdicts, ["file_name"], "data_rows").attach(partials, "inner").where("passes")
     return publish_partials(combine_partials(passed), output_path, execution_date)

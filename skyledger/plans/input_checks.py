@@ -21,12 +21,17 @@ LOGGED_ISSUES = 20
 
 @dataclass(frozen=True)
 class QualityReport:
-    """The outcome of the quality check. ``issues`` has a ``file_name`` and an ``issue`` per row."""
+    """The outcome of the quality check. ``files`` has each file's ``data_rows`` and ``issues``."""
 
-    issues: DataFrame
+    files: DataFrame
     issue_count: int
     total_rows: int
 
+    @property
+    def issues(self) -> DataFrame:
+        """One row per ``issue``, behind its ``file_name``."""
+        return self.files.select("file_name", F.explode("issues").alias("issue"))
+
     def to_frame(self) -> DataFrame:
         """Each ``issue`` with ``total_rows``. Without issues, one row whose issue is null."""
         messages = self.issues.select("issue")
@@ -44,17 +49,18 @@ def list_input(folder: InputFolder) -> DataFrame:
 
 def profile_folder(folder: InputFolder) -> DataFrame:
     """The figures that all checks start from, one row per input file, from one scan."""
-    return profile_files(folder.lines(), folder.file_names())
+    # Names come first, or a file that lands between the two listings would pass for empty.
+    file_names = folder.file_names()
+    return profile_files(folder.lines(), file_names)
 
 
 def check_quality(folder: InputFolder, max_missing_pct: float = MAX_MISSING_PCT) -> QualityReport:
     """Check every file for lacking columns and missing values. Issues warn, and never raise."""
     files = materialize(judge_files(profile_folder(folder), max_missing_pct), "verdicts")
-    issue_count, total_rows = files.agg(total(F.size("issues")), total("data_rows")).first()
-    issues = files.select("file_name", F.explode("issues").alias("issue"))
-
-    logger.info("Checked %d rows in %s", total_rows, folder.path)
-    if issue_count:
-        shown = [row.issue for row in issues.orderBy("issue").take(LOGGED_ISSUES)]
-        logger.warning("%d quality issues, among them: %s", issue_count, "; ".join(shown))
-    return QualityReport(issues, issue_count, total_rows)
+    report = QualityReport(files, *files.agg(total(F.size("issues")), total("data_rows")).first())
+
+    logger.info("Checked %d rows in %s", report.total_rows, folder.path)
+    if report.issue_count:
+        shown = [row.issue for row in report.issues.orderBy("issue").take(LOGGED_ISSUES)]
+        logger.warning("%d quality issues, among them: %s", report.issue_count, "; ".join(shown))
+    return report

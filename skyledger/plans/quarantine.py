@@ -18,9 +18,10 @@ def quarantine_damaged_lines(folder: InputFolder, output_path: str) -> DataFrame
 
     Both outputs come from one scan of the folder.
     """
+    file_names = folder.file_names()
     tallies = materialize(tally_damage(folder.lines()), "damage")
     damaged_lines(tallies).write.parquet(f"{output_path}/{DAMAGED_LINES}", mode="overwrite")
-    return damage_per_file(tallies, folder.file_names())
+    return damage_per_file(tallies, file_names)
 
 
 def quarantine_dropped_rows(observations: DataFrame, output_path: str) -> DataFrame:

@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.plans import gated_summary
 from skyledger.plans.daily_run import RunAudit, run_daily
 from skyledger.plans.gated_summary import held_files_path, run_gated_summary
 from skyledger.plans.history import Run, replay_runs
+from skyledger.plans.input_checks import check_quality
 from skyledger.plans.summary_job import RowCounts, publish_readings, run_summary_job
 from skyledger.sinks import snapshots
 from skyledger.sinks.snapshots import SnapshotError, read_history, read_snapshot
@@ -140,6 +142,18 @@ def test_held_files_are_listed_and_affect_no_mean(spark, tmp_path, output):
     ]
 
 
+def test_a_file_that_lands_after_the_check_is_not_loaded(spark, tmp_path, output, monkeypatch):
+    def check_and_deliver(folder):
+        report = check_quality(folder)
+        write_files(tmp_path / "in", {"unchecked.csv": csv("2020,B,,,")})
+        return report
+
+    monkeypatch.setattr(gated_summary, "check_quality", check_and_deliver)
+    folder = write_files(tmp_path / "in", {"a.csv": csv("2020,A,1,2,3")})
+    run_gated_summary(spark, folder, output, DAY)
+    assert_rows(read_snapshot(spark, output, DAY), (2020, 1, "A", 1, 2, 3))
+
+
 def test_each_replayed_run_fills_with_the_means_that_it_saw(spark, output):
     early, middle, late = (datetime(2025, 1, day) for day in (1, 2, 3))
     rows = [
