@@ -16,8 +16,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# No result depends on these. They save time between jobs: Python does not record a call site for
-# every column expression, and code generated for one step is still there for the next.
+# No result depends on these. The first two save time between jobs: Python does not record a call
+# site for every column expression, and code generated for one step is still there for the next.
 SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -25,9 +25,9 @@ class MergeTable:
     """A table at ``path`` whose rows are grouped into parts by the integer expression ``part``.
 
     Choose an expression that keeps the rows of one delivery close together, such as the year of
-    a reading. Rows with the same key must fall into the same part. Without an expression, every
-    merge rewrites the whole table. A part may be of any size: it is written by as many tasks as it
-    needs. One job may write at a time.
+    a reading. It must never be null, and must give rows with the same key the same part. Without
+    one, every merge rewrites the whole table. A part may be of any size: it is written by as many
+    tasks as it needs. One job may write at a time.
     """
 
     def __init__(
@@ -38,14 +38,14 @@ class MergeTable:
         self.schema = schema
         self._part = F.lit(0) if part is None else F.pmod(part, F.lit(MAX_PARTS))
         self._balance_by = () if part is None else (_PART,)
-        self._index_folder = f"{path}/_index"
+        self._known_version = 0
 
     @property
     def version(self) -> int:
-        """The number of merges that were completed."""
-        names = storage.list_names(self.spark, self._index_folder)
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return max(numbers, default=0)
+        """The number of merges that were completed, by this job or any other."""
+        while storage.exists(self.spark, self._index_file(self._known_version + 1)):
+            self._known_version += 1
+        return self._known_version
 
     def read(self) -> DataFrame:
         """The rows as of the last completed merge. Later merges do not change this frame."""
@@ -97,13 +97,16 @@ class MergeTable:
         ]
         return [f"{self.path}/{folder}" for folder in folders if folder not in live]
 
+    def _index_file(self, version: int) -> str:
+        return f"{self.path}/_index/{version}.json"
+
     def _index(self, version: int) -> dict[str, str]:
         if version == 0:
             return {}
-        return json.loads(storage.read_text(self.spark, f"{self._index_folder}/{version}.json"))
+        return json.loads(storage.read_text(self.spark, self._index_file(version)))
 
     def _publish(self, index: dict[str, str], version: int) -> None:
-        storage.publish_text(self.spark, self._index_folder, f"{version}.json", json.dumps(index))
+        storage.publish_text(self.spark, self._index_file(version), json.dumps(index))
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]

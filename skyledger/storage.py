@@ -60,13 +60,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    draft = f"{path}.{uuid.uuid4().hex}.tmp"
     filesystem, location = _resolve(spark, draft)
     with closing(filesystem.create(location)) as stream:
         stream.write(text.encode())
-    rename(spark, draft, f"{folder}/{name}")
+    rename(spark, draft, path)
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:

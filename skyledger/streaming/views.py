@@ -93,10 +93,16 @@ class DistinctReadings(StreamJob):
         storage.make_folder(self.spark, self._path)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        years = [row.year for row in batch.select("year").distinct().collect()]
-        seen = self._stored().where(F.col("year").isin(years))
-        is_same = [batch[name].eqNullSafe(seen[name]) for name in seen.columns]
-        new = batch.distinct().join(seen, is_same, "left_anti")
+        years = batch.agg(F.collect_set("year")).first()[0]
+        seen = self._stored().where(F.col("year").isin(years)).withColumn("is_new", F.lit(False))
+        # One grouping drops the repeats within the batch too, and takes null and NaN as values.
+        new = (
+            seen.unionByName(batch.withColumn("is_new", F.lit(True)))
+            .groupBy(*batch.columns)
+            .agg(F.every("is_new").alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
         new.hint("rebalance", "year").write.partitionBy("year").parquet(self._path, mode="append")
 
     def read(self) -> DataFrame:

@@ -9,9 +9,6 @@ from skyledger.session import session_builder
 from skyledger.storage import CHECKPOINT_DIR
 from tests.archives import awkward_tables, write_archive
 
-# The tests run many tiny jobs, which are over before Java's optimising compiler would pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,7 +17,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )

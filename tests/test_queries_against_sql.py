@@ -2,11 +2,16 @@
 
 import inspect
 import re
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import SparkSession
 
 from skyledger.queries.catalog import all_queries
+from skyledger.session import default_settings
 from tests.compare import assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
@@ -16,47 +21,74 @@ STATEMENTS = {
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
-JOINS_TO_LOOKUPS = (
-    "clean_observations",
-    "copied_files",
-    "feed_disagreement",
-    "fill_nulls",
-    "imputation_backtest",
-    "impute_seasonal_mean",
-    "lookup_key_offset",
-    "outlier_readings",
-    "quality_gated_summary",
-    "stream_baseline_alerts",
-    "summary_after_file_changes",
-)
-
-
-def check(spark, name, data_dir):
+
+class Scenario(NamedTuple):
+    archive: str
+    queries: Collection[str]
+    settings: Mapping[str, str]
+
+
+SCENARIOS = {
+    "sample": Scenario("small_archive", STATEMENTS, {}),
+    "awkward": Scenario("awkward_archive", STATEMENTS, {}),
+    "empty": Scenario("empty_archive", STATEMENTS.keys() - {"validated_daily_run"}, {}),
+    "no_broadcast": Scenario(
+        "awkward_archive",
+        (
+            "clean_observations",
+            "copied_files",
+            "feed_disagreement",
+            "fill_nulls",
+            "imputation_backtest",
+            "impute_seasonal_mean",
+            "lookup_key_offset",
+            "outlier_readings",
+            "quality_gated_summary",
+            "stream_baseline_alerts",
+            "summary_after_file_changes",
+        ),
+        {"spark.sql.autoBroadcastJoinThreshold": "-1"},
+    ),
+    "split_files": Scenario(
+        "awkward_archive",
+        ("csv_damage_report", "csv_scan_typed", "missing_rate_profile"),
+        {"spark.sql.files.maxPartitionBytes": "300"},
+    ),
+    "other_dialect": Scenario(
+        "awkward_archive",
+        ("late_arrival_report", "monthly_coverage", "parse_dates", "snapshot_history"),
+        {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Kiritimati"},
+    ),
+}
+CASES = [(label, name) for label in SCENARIOS for name in sorted(SCENARIOS[label].queries)]
+
+
+def check(spark: SparkSession, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
     assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], data_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
-@pytest.fixture(scope="module", params=["small_archive", "awkward_archive", "empty_archive"])
-def archive(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def checks(spark, request) -> Callable[[str, str], dict[str, Future]]:
+    """Run a scenario's selected checks side by side, since one alone leaves most cores idle."""
+    selected = [test for test in request.session.items if "checks" in test.fixturenames]
+    cases = [test.callspec.params for test in selected]
 
+    @cache
+    def run(label: str, data_dir: str) -> dict[str, Future]:
+        names = [case["name"] for case in cases if case["label"] == label]
+        settings = SCENARIOS[label].settings
+        with default_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+            assert {key: spark.conf.get(key) for key in settings} == settings
+            return {name: pool.submit(check, spark, name, data_dir) for name in names}
 
-@pytest.fixture(scope="module")
-def checks(spark, request, archive) -> dict[str, Future]:
-    """Check the selected queries side by side, since one alone leaves most cores idle."""
-    selected = (test for test in request.session.items if "checks" in test.fixturenames)
-    names = sorted({test.callspec.params["name"] for test in selected})
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(check, spark, name, archive) for name in names}
+    return run
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(checks, name, archive, empty_archive):
-    if (name, archive) == ("validated_daily_run", empty_archive):
-        assert isinstance(checks[name].exception(), FileNotFoundError)
-    else:
-        checks[name].result()
+@pytest.mark.parametrize(("label", "name"), CASES)
+def test_query_matches_its_sql(checks, request, label, name):
+    checks(label, request.getfixturevalue(SCENARIOS[label].archive))[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
@@ -65,20 +97,6 @@ def test_query_without_sql_copes_with_empty_tables(spark, empty_archive, name):
     assert QUERIES[name](spark, empty_archive).collect() == overall_rows
 
 
-@pytest.mark.parametrize("name", JOINS_TO_LOOKUPS)
-def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, configure, awkward_archive, name):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    check(spark, name, awkward_archive)
-
-
-@pytest.mark.parametrize("name", ["csv_scan_typed", "missing_rate_profile", "csv_damage_report"])
-def test_files_split_between_tasks_give_the_same_rows(spark, configure, awkward_archive, name):
-    configure("spark.sql.files.maxPartitionBytes", "300")
-    check(spark, name, awkward_archive)
-
-
-@pytest.mark.parametrize("name", ["parse_dates", "snapshot_history", "late_arrival_report"])
-def test_ansi_mode_and_time_zone_do_not_matter(spark, configure, awkward_archive, name):
-    configure("spark.sql.ansi.enabled", "false")
-    configure("spark.sql.session.timeZone", "Pacific/Kiritimati")
-    check(spark, name, awkward_archive)
+def test_the_daily_run_refuses_an_empty_archive(spark, empty_archive):
+    with pytest.raises(FileNotFoundError):
+        QUERIES["validated_daily_run"](spark, empty_archive)
