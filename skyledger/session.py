@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder for a session of the library's own. The cluster decides master and sizes."""
@@ -36,12 +38,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Spark would list many paths with one task each. These settings let them share tasks."""
-    tasks = str(shuffle_partitions(spark))
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those settings for which the session has made no choice."""
@@ -55,6 +51,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, paths share the tasks that list them. Spark would start one for each."""
+    tasks = str(shuffle_partitions(spark))
+    return default_settings(spark, {_LISTING_TASKS: tasks})
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn a few rows into a frame whose size the planner knows and that needs no Python task."""
     schema = StructType.fromDDL(ddl)

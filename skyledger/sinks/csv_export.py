@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schema import CSV_HEADER, EXPORT_FOLDER_KEY, MEASURES, READING_COLUMNS
-from skyledger.session import default_settings, listing_settings
+from skyledger.session import batched_listing
 from skyledger.storage import escape_glob
 
 # The folder that an export gets within an output folder, and the start of its subfolders' keys.
@@ -55,7 +55,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         for name, column in zip(CSV_HEADER, READING_COLUMNS)
     ]
     reader = spark.read.schema(", ".join([*columns, f"{EXPORT_FOLDER_KEY} string"]))
-    with default_settings(spark, listing_settings(spark)):
+    with batched_listing(spark):
         rows = reader.options(multiLine=True, **_DIALECT).csv(escape_glob(path))
     file_key = _file_key(F.col(EXPORT_FOLDER_KEY), F.col("City"))
     return rows.select(file_key, *CSV_HEADER).toDF("file_key", *READING_COLUMNS)

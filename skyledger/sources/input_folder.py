@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from skyledger import storage
 from skyledger.functions.csv_text import is_blank, parse_number, without_carriage_return
 from skyledger.schema import COLUMN_BY_NAME, CSV_HEADER, EXPORT_FOLDER_KEY, MEASURES
+from skyledger.session import batched_listing
 from skyledger.sources.file_stream import file_stream
 
 # Recursive lookup also keeps Spark from taking a stray subfolder for a partition of the input.
@@ -108,13 +109,14 @@ class InputFolder:
             columns.append(parse(F.col(name)).alias(column))
         return self._named(self._scan_fields(reader, CSV_HEADER), *columns)
 
-    def _scan(self, source: str, **options: str | bool) -> DataFrame:
-        return self.spark.read.format(source).options(**_LISTING, **options).load(self._pattern)
+    def _scan(self, source: str, reader: Reader | None = None, **options: str | int) -> DataFrame:
+        with batched_listing(self.spark):
+            return (reader or self.spark.read).load(self._pattern, source, **_LISTING, **options)
 
     def _scan_fields(self, reader: Reader, names: Sequence[str]) -> DataFrame:
         """Fields stay text here, so that loads and checks share one rule for what a number is."""
         schema = ", ".join(f"{name} string" for name in names)
-        return reader.schema(schema).options(**_DIALECT, **_LISTING).csv(self._pattern)
+        return self._scan("csv", reader.schema(schema), **_DIALECT)
 
     def _named(
         self, rows: DataFrame, *columns: Column | str, uri: str = "_metadata.file_path"

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.session import default_settings, listing_settings
+from skyledger.session import batched_listing, default_settings
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk instead of the heap,
 # and with a changelog a batch uploads only what it changed.
@@ -41,7 +41,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background under a trigger such as ``processingTime="1 minute"``."""
-        with default_settings(self.spark, STATE_SETTINGS | listing_settings(self.spark)):
+        with default_settings(self.spark, STATE_SETTINGS):
             return (
                 self.stream.writeStream.outputMode(self.output_mode)
                 .foreachBatch(self.store)
@@ -52,4 +52,5 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        with batched_listing(self.spark):
+            self.start(availableNow=True).awaitTermination()
