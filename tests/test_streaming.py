@@ -98,6 +98,22 @@ def test_ingest_stores_each_row_once_despite_a_stop_between_its_two_tables(spark
     assert_rows(quarantined, ("a.csv", "invalid_date"), ("b.csv", "null_city"))
 
 
+def test_a_job_that_keeps_running_picks_up_finished_uploads(spark, tmp_path):
+    inbox = tmp_path / "in"
+    write_files(inbox, {"a.tmp": csv("2020,A"), "b.tmp": csv("2020,B")})
+    job = CleanIngest(InputFolder(spark, str(inbox)), str(tmp_path / "state"))
+    query = job.start(processingTime="1 second")
+    try:
+        for rows, name in enumerate("ab", start=1):
+            (inbox / f"{name}.tmp").rename(inbox / f"{name}.csv")
+            # The first wait may end with a look at the folder that began before the rename.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert job.read().count() == rows
+    finally:
+        query.stop()
+
+
 def test_an_alert_goes_when_later_rows_bring_the_rate_down(spark, tmp_path):
     feed = Feed(spark, tmp_path, QualityAlerts)
     sound = reading("2020", "A", 1, 1, 1)
