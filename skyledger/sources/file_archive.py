@@ -1,10 +1,8 @@
 """Restore an input folder from a table that holds one file per row."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -20,18 +18,13 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     file gets its name only once it is complete, which makes a repeated task harmless.
     """
     storage.make_folder(files.sparkSession, folder)
-    uri = _arrow_uri(storage.qualified_uri(files.sparkSession, folder))
+    uri = storage.arrow_uri(storage.qualified_uri(files.sparkSession, folder))
     written = files.select("file_name", "file_text").mapInArrow(
         partial(_write_files, uri), "file_name string"
     )
     written.write.format("noop").mode("append").save()
 
 
-def _arrow_uri(hadoop_uri: str) -> str:
-    """Arrow wants ASCII only, and knows Hadoop's S3 schemes by one name."""
-    return re.sub(r"^s3[an]:", "s3:", quote(hadoop_uri, safe="%/:@="))
-
-
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, folder = FileSystem.from_uri(uri)
     for batch in batches:

@@ -8,6 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,24 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
+class OwnFolder:
+    """A folder under a name that this application has made up. It removes no other."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.spark = spark
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def remove(self, entry: str = "") -> None:
+        """Delete one entry of the folder, or all of it."""
+        filesystem, location = _resolve(self.spark, f"{self.path}/{entry}")
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+
+
+_scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     filesystem, location = _resolve(spark, path)
@@ -43,6 +63,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    filesystem, location = _resolve(spark, folder)
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     filesystem, old = _resolve(spark, source)
@@ -76,8 +103,13 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return qualified.toUri().toString().rstrip("/")
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """Spell a URI for Arrow, which wants ASCII only and knows Hadoop's S3 schemes by one name."""
+    return re.sub(r"^s3[an]:", "s3:", quote(hadoop_uri, safe="%/:@="))
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``file_path`` of every file behind a scan, from the listing that Spark holds already.
+    """The ``uri`` of every file behind a scan, from the listing that Spark holds already.
 
     ``DataFrame.inputFiles`` has the same paths, but fetches them into Python one by one.
     """
@@ -85,8 +117,8 @@ def listed_files(scan: DataFrame) -> DataFrame:
     uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
     # Unlike ``_metadata.file_path``, the listing spells out an empty host.
-    file_path = F.regexp_replace("value", "^([^/]*)///", "$1/").alias("file_path")
-    return DataFrame(listing.toDF(), spark).select(file_path)
+    uri = F.regexp_replace("value", "^([^/]*)///", "$1/").alias("uri")
+    return DataFrame(listing.toDF(), spark).select(uri)
 
 
 def escape_glob(path: str) -> str:
@@ -109,13 +141,31 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(_new_folder(spark, tempfile.gettempdir(), "session"))
+    spark.sparkContext.setCheckpointDir(_new_folder(spark, tempfile.gettempdir(), "session").path)
     return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder in the shared folder. It is removed when the application exits."""
-    return _new_folder(spark, shared_folder(spark), label)
+    """Make a new, empty folder in the shared folder.
+
+    It is removed at the end of the enclosing :func:`scratch_scope`, or when the application exits.
+    """
+    folder = _new_folder(spark, shared_folder(spark), label)
+    _scoped_folders.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that the block makes. No frame that reads them may outlive it."""
+    made = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -144,9 +194,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
-    folder = f"{parent.rstrip('/')}/skyledger-{label}-{uuid.uuid4().hex}"
-    filesystem, location = _resolve(spark, folder)
+def _new_folder(spark: SparkSession, parent: str, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, parent, f"skyledger-{label}")
+    filesystem, location = _resolve(spark, folder.path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.session import batched_listing, default_settings
+from skyledger.storage import scratch_scope
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk instead of the heap,
 # and with a changelog a batch uploads only what it changed.
@@ -44,7 +45,7 @@ class StreamJob(ABC):
         with default_settings(self.spark, STATE_SETTINGS):
             return (
                 self.stream.writeStream.outputMode(self.output_mode)
-                .foreachBatch(self.store)
+                .foreachBatch(self._store_and_tidy)
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
                 .trigger(**trigger)
                 .start()
@@ -54,3 +55,7 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         with batched_listing(self.spark):
             self.start(availableNow=True).awaitTermination()
+
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.store(batch, batch_id)

@@ -14,6 +14,14 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outer = Path(storage.scratch_folder(spark, "test"))
+    with pytest.raises(KeyError), storage.scratch_scope():
+        inner = Path(storage.scratch_folder(spark, "test"))
+        raise KeyError
+    assert outer.exists() and not inner.exists()
+
+
 def test_checkpoints_go_there_too(spark):
     shared = Path(spark.conf.get(CHECKPOINT_DIR))
     before = set(shared.glob("*/rdd-*"))
