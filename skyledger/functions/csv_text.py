@@ -1,17 +1,19 @@
 """The text of CSV lines and fields."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.schema import MISSING_TOKENS
 
-# The spellings of non-finite numbers that load as values, also at the end of a CRLF line.
-_NON_FINITE = r"\A(NaN|-?Inf(inity)?)\r?\z"
+# The spellings of non-finite numbers that load as values.
+_NON_FINITE = r"\A(NaN|-?Inf(inity)?)\z"
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A comma and the field behind it: either enclosed in quotes, or everything up to the next comma.
-_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*))'
+_FIELD = r',(?:"((?:[^"]++|"")*+)"(?![^,])|([^,]*))'
 
 
 def without_carriage_return(text: Column) -> Column:
@@ -27,7 +29,7 @@ def is_blank(line: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """The lines of a whole file that are not blank, without line ends or a byte-order mark."""
-    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     ended = F.replace(F.concat(unmarked, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
     return F.filter(F.split(ended, "\n"), lambda line: ~is_blank(line))
 
@@ -39,6 +41,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, r"\n")).otherwise(F.split(line, ","))
 
 
+def fields_of(line: str) -> list[str]:
+    """:func:`split_fields` for a single line in Python."""
+    return [(quoted or plain).replace('""', '"') for quoted, plain in re.findall(_FIELD, f",{line}")]
+
+
 def is_missing(field: Column) -> Column:
     """True for an absent or empty field and for tokens such as ``NA``."""
     return field.isNull() | field.isin("", *MISSING_TOKENS)

@@ -55,9 +55,11 @@ def audit_headers(profile: DataFrame) -> DataFrame:
     return profile.select("file_name", "data_rows", "header_fields", lacking, "is_misplaced")
 
 
-def missing_columns(profile: DataFrame) -> DataFrame:
-    """One row per file and required ``column_name`` that its header lacks."""
-    return profile.select("file_name", F.explode(_lacking_names()).alias("column_name"))
+def missing_columns(headers: DataFrame) -> DataFrame:
+    """One row per file and required ``column_name`` that its ``header`` lacks."""
+    names = split_fields(F.coalesce("header", F.lit("")))
+    lacking = F.array_except(F.lit(sorted(REQUIRED_NAMES)), names)
+    return headers.select("file_name", F.explode(lacking).alias("column_name"))
 
 
 def file_row_counts(profile: DataFrame) -> DataFrame:

@@ -73,8 +73,12 @@ def generate_readings(
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
     seed: int = DEFAULT_SEED,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One raw reading per city and day. A row depends only on the seed, its city and its day."""
+    """One raw reading per city and day, with those further columns of the list that ``keep`` names.
+
+    A row depends only on the seed, its city and its day.
+    """
     row_seed = draws.row_seed(seed, "city", "obs_day")
     columns = {
         "obs_date": F.col("obs_day").cast("string"),
@@ -85,4 +89,4 @@ def generate_readings(
         columns[name] = draws.normal(row_seed, name, mean, deviation)
     drawn = city_calendar(cities, first_day, last_day).withColumns(columns)
     blanked = inject_nulls(clamp_measures(drawn), ("city", "obs_day"), seed=seed)
-    return blanked.select(*READING_COLUMNS)
+    return blanked.select(*READING_COLUMNS, *keep)

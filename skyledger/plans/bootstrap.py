@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from skyledger.operators.generate import generate_readings
-from skyledger.schema import DEFAULT_SEED, FIRST_DAY, LAST_DAY
-from skyledger.sinks.csv_export import add_city_folders
+from skyledger.schema import DEFAULT_SEED, EXPORT_FOLDER_KEY, FIRST_DAY, LAST_DAY
+from skyledger.sinks.csv_export import add_city_folders, with_city_folder
 from skyledger.sources.input_folder import InputFolder
 
 logger = logging.getLogger(__name__)
@@ -28,5 +28,9 @@ def bootstrap_input(
     if folder.count_files() > 0:
         return False
     logger.warning("Filling %s with sample readings", folder.path)
-    add_city_folders(generate_readings(cities, first_day, last_day, seed), folder.path)
+    # A city's folder is named once, before its days are unrolled.
+    named = with_city_folder(cities)
+    readings = generate_readings(named, first_day, last_day, seed, keep=[EXPORT_FOLDER_KEY])
+    add_city_folders(readings, folder.path)
+    folder.list_again()
     return True

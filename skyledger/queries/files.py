@@ -80,8 +80,8 @@ FROM lacking
 
 
 def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each required column that a file lacks, one per row."""
-    return file_quality.missing_columns(_profile(spark, data_dir))
+    """Each required column that a file lacks, one per row. Only the headers are read."""
+    return file_quality.missing_columns(restored_folder(spark, data_dir).headers())
 
 
 MISSING_COLUMNS_SQL = f"""

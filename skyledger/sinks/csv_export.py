@@ -35,15 +35,20 @@ def export_by_city(readings: DataFrame, output_path: str) -> str:
     Rebalancing gives a small city one file, and splits a large one between tasks.
     """
     path = f"{output_path}/{EXPORT_NAME}"
-    balanced = _export_rows(readings).hint("rebalance", EXPORT_FOLDER_KEY)
+    balanced = _export_rows(with_city_folder(readings)).hint("rebalance", EXPORT_FOLDER_KEY)
     _writer(balanced).option("partitionOverwriteMode", "static").csv(path, mode="overwrite")
     return path
 
 
+def with_city_folder(rows: DataFrame) -> DataFrame:
+    """Add the name of the subfolder that each row's ``city`` is exported to."""
+    return rows.withColumn(EXPORT_FOLDER_KEY, _folder_name(F.lower("city")))
+
+
 def add_city_folders(readings: DataFrame, folder: str) -> None:
     """Write the subfolders of an export straight into a folder, beside what it holds already.
 
-    There is no shuffle, so the readings should come partitioned by city.
+    The readings come :func:`with_city_folder`, and partitioned by city since there is no shuffle.
     """
     _writer(_export_rows(readings)).csv(folder, mode="append")
 
@@ -64,7 +69,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def _export_rows(readings: DataFrame) -> DataFrame:
     return (
         readings.where(F.col("city").isNotNull())
-        .select(*READING_COLUMNS, _folder_name(F.lower("city")))
+        .select(*READING_COLUMNS, EXPORT_FOLDER_KEY)
         .toDF(*CSV_HEADER, EXPORT_FOLDER_KEY)
     )
 

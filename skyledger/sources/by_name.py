@@ -4,61 +4,22 @@ Spark's CSV reader applies one layout to all files of a scan. Here every row get
 its own file's header instead, however many different headers there are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.csv_text import is_missing, parse_number, split_fields, split_lines
-from skyledger.operators.lookup import Lookup
-from skyledger.schema import CSV_HEADER, MEASURES, READING_COLUMNS
+from skyledger.functions.csv_text import is_missing, parse_number
+from skyledger.schema import MEASURES, READING_COLUMNS
+from skyledger.sources.headers import header_positions
 from skyledger.sources.input_folder import InputFolder
 
-# A file of up to this size is read in one piece.
-WHOLE_FILE_BYTES = 16 << 20
 
-
-def read_by_name(folder: InputFolder, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_by_name(folder: InputFolder) -> DataFrame:
     """The data rows of all input files, with fields bound by each file's own header.
 
     Of a repeated name the first counts. A column that a file lacks is null, and so are tokens
-    such as ``NA``.
-
-    A small file is read whole, so its rows meet their header in one pass and without a join. A
-    large file is split between tasks, and its rows look their header up.
+    such as ``NA``. Each task reads the headers of its own files, so there is no join.
     """
-    rows = _bind(_rows_of_texts(folder.texts(max_bytes=whole_file_bytes)))
-
-    headers = folder.headers(min_bytes=whole_file_bytes + 1)
-    layouts = Lookup(
-        headers.select("file_name", "size_bytes", _positions(F.col("header"))),
-        keys=["file_name"],
-        weight="size_bytes",
-    )
-    if layouts.is_empty:
-        return rows
-    last_position = layouts.table.agg(F.max(F.array_max("positions"))).first()[0]
-    fields = folder.fields(width=max(last_position, 0) + 1, min_bytes=whole_file_bytes + 1)
-    return rows.unionByName(_bind(layouts.attach(fields, "inner")))
-
-
-def _rows_of_texts(texts: DataFrame) -> DataFrame:
-    return (
-        texts.select("file_name", split_lines(F.col("text")).alias("lines"))
-        .select("file_name", "lines", _positions(F.get("lines", 0)))
-        .select("file_name", "positions", F.posexplode("lines").alias("number", "line"))
-        .where(F.col("number") > 0)
-        .select("file_name", "positions", split_fields(F.col("line")).alias("fields"))
-    )
-
-
-def _positions(header: Column) -> Column:
-    """Where a header line has each name of ``CSV_HEADER``, from 0. A name it lacks gives -1."""
-    names = split_fields(header)
-    found = F.transform(F.lit(list(CSV_HEADER)), lambda name: F.array_position(names, name) - 1)
-    return found.cast("array<int>").alias("positions")
-
-
-def _bind(rows: DataFrame) -> DataFrame:
-    """Turn each row's ``fields`` into the reading columns that its ``positions`` point to."""
+    rows = folder.data_rows().withColumn("positions", header_positions(F.col("uri")))
     texts = []
     for index, column in enumerate(READING_COLUMNS):
         field = F.get("fields", F.col("positions")[index])

@@ -1,24 +1,33 @@
 """A folder of delivered CSV files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from skyledger import storage
-from skyledger.functions.csv_text import is_blank, parse_number, without_carriage_return
-from skyledger.schema import COLUMN_BY_NAME, CSV_HEADER, EXPORT_FOLDER_KEY, MEASURES
+from skyledger.functions.csv_text import (
+    is_blank,
+    parse_number,
+    split_fields,
+    without_carriage_return,
+)
+from skyledger.schema import EXPORT_FOLDER_KEY, MEASURES, READING_COLUMNS
 from skyledger.session import batched_listing
 from skyledger.sources.file_stream import file_stream
+from skyledger.sources.headers import header_of, is_header
 
-# Recursive lookup also keeps Spark from taking a stray subfolder for a partition of the input.
-_LISTING = {"pathGlobFilter": "[!_.]*.csv", "recursiveFileLookup": True}
-
-# A file that has lost its line ends is one line of more fields than Spark allows by default.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "maxColumns": 100_000}
+_OPTIONS = {
+    "pathGlobFilter": "[!_.]*.csv",
+    # This also keeps Spark from taking a stray subfolder for a partition of the input.
+    "recursiveFileLookup": True,
+    # A carriage return alone ends no line.
+    "lineSep": "\n",
+    # On a local disk, Hadoop's search for a checksum file fails on a name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
-Reader = DataFrameReader | DataStreamReader
+_SCANNED_URI = "_metadata.file_path"
 
 
 class InputFolder:
@@ -28,7 +37,10 @@ class InputFolder:
     files go by their path below the folder. All other subfolders are ignored.
 
     A file's header is its first line that is not blank, and every later such line is a data row.
-    Large files are split between tasks. Every frame starts with the column ``file_name``.
+    Loads, checks and streams all start from the same lines, and large files are split between
+    tasks. Every frame starts with the column ``file_name``.
+
+    The folder is listed when it is first read, and all steps of a run then see those same files.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -38,105 +50,109 @@ class InputFolder:
         self.path = path
         self._uri = storage.qualified_uri(spark, path)
         self._pattern = storage.escape_glob(path)
+        self._listed: DataFrame | None = None
+
+    def list_again(self) -> None:
+        """Let later frames see the files that have landed since the folder was listed."""
+        self._listed = None
 
     def readings(self) -> DataFrame:
         """Every data row in the fixed seven-column schema, by position, whatever the header says.
 
         Absent and empty fields are null, extra fields are ignored, and a measure that is no
-        number nulls only itself. Spark logs a warning for each file with another header.
+        number nulls only itself.
         """
-        return self._readings(self.spark.read)
+        return _by_position(self.data_rows())
 
     def stream(self) -> DataFrame:
         """The rows of :meth:`readings` as a stream that takes each file once."""
-        return self._readings(file_stream(self.spark))
+        return _by_position(self._data_rows(self._scan("text", file_stream(self.spark))))
+
+    def data_rows(self) -> DataFrame:
+        """The ``uri`` of each data row's file, and all its ``fields`` as texts."""
+        return self._data_rows(self._texts())
+
+    def lines(self) -> DataFrame:
+        """Every ``line`` that is not blank, headers included.
+
+        ``split_start`` is the byte offset of the part of the file that one task reads, and
+        ``line_order`` ascends within that part.
+        """
+        return self._filled_lines(self._texts()).select(
+            self._name(_SCANNED_URI),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_order"),
+            _line().alias("line"),
+        )
+
+    def headers(self) -> DataFrame:
+        """The ``header`` of every input file, or null if it has none. No data row is read."""
+        return self._files().select(self._name("uri"), header_of(F.col("uri")).alias("header"))
 
     def file_names(self) -> DataFrame:
         """One row per input file, also for the zero-byte files that every scan leaves out."""
-        return self._named(storage.listed_files(self._scan("text")), uri="file_path")
+        return self._files().select(self._name("uri"))
 
     def count_files(self) -> int:
         """The number of input files."""
-        return self.file_names().count()
+        return self._files().count()
 
     def manifest(self) -> DataFrame:
-        """The ``size_bytes`` of every input file. No file is opened."""
+        """The ``size_bytes`` of every input file that is there now. No file is opened."""
+        scan = self._scan("binaryFile", self.spark.read)
         return (
-            self._named(self._scan("binaryFile"), "length")
-            .unionByName(self.file_names().withColumn("length", F.lit(0)))
-            .groupBy("file_name")
+            scan.select(F.col(_SCANNED_URI).alias("uri"), "length")
+            .unionByName(storage.listed_files(scan).withColumn("length", F.lit(0)))
+            .where(self._is_input("uri"))
+            .groupBy(self._name("uri"))
             .agg(F.max("length").alias("size_bytes"))
         )
 
-    def texts(self, max_bytes: int) -> DataFrame:
-        """The whole ``text`` of each file of up to ``max_bytes``. Larger files are not opened."""
-        scan = self._scan("text", wholetext=True).where(_size_bytes() <= max_bytes)
-        return self._named(scan, F.col("value").alias("text"))
+    def _scan(self, source: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        with batched_listing(self.spark):
+            return reader.load(self._pattern, source, **_OPTIONS)
 
-    def lines(self, min_bytes: int = 0) -> DataFrame:
-        """Every ``line`` that is not blank, headers included, of the files from ``min_bytes`` up.
+    def _texts(self) -> DataFrame:
+        if self._listed is None:
+            self._listed = self._scan("text", self.spark.read)
+        return self._listed
 
-        ``split_start`` is the byte offset of the part of the file that one task reads, and
-        ``line_order`` ascends within that part.
-        """
-        scan = self._scan("text", lineSep="\n").where(_size_bytes() >= min_bytes)
-        line = without_carriage_return(F.col("value"))
-        return self._named(
-            scan.where(~is_blank(line)),
-            _size_bytes().alias("size_bytes"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_order"),
-            line.alias("line"),
-        )
+    def _files(self) -> DataFrame:
+        return storage.listed_files(self._texts()).where(self._is_input("uri"))
 
-    def headers(self, min_bytes: int = 0) -> DataFrame:
-        """The ``header`` and ``size_bytes`` of each file that has a header."""
-        first_splits = self.lines(min_bytes).where(F.col("split_start") == 0)
-        header = F.min_by("line", "line_order").alias("header")
-        return first_splits.groupBy("file_name", "size_bytes").agg(header)
-
-    def fields(self, width: int, min_bytes: int = 0) -> DataFrame:
-        """The first ``width`` fields of every data row, as the array of texts ``fields``."""
-        names = [f"field_{position}" for position in range(width)]
-        scan = self._scan_fields(self.spark.read, names).where(_size_bytes() >= min_bytes)
-        texts = [without_carriage_return(F.col(name)) for name in names]
-        return self._named(scan, F.array(*texts).alias("fields"))
-
-    def _readings(self, reader: Reader) -> DataFrame:
-        columns = []
-        for name, column in COLUMN_BY_NAME.items():
-            parse = parse_number if column in MEASURES else without_carriage_return
-            columns.append(parse(F.col(name)).alias(column))
-        return self._named(self._scan_fields(reader, CSV_HEADER), *columns)
-
-    def _scan(self, source: str, reader: Reader | None = None, **options: str | int) -> DataFrame:
-        with batched_listing(self.spark):
-            return (reader or self.spark.read).load(self._pattern, source, **_LISTING, **options)
+    def _filled_lines(self, texts: DataFrame) -> DataFrame:
+        return texts.where(self._is_input(_SCANNED_URI) & ~is_blank(_line()))
 
-    def _scan_fields(self, reader: Reader, names: Sequence[str]) -> DataFrame:
-        """Fields stay text here, so that loads and checks share one rule for what a number is."""
-        schema = ", ".join(f"{name} string" for name in names)
-        return self._scan("csv", reader.schema(schema), **_DIALECT)
+    def _data_rows(self, texts: DataFrame) -> DataFrame:
+        marked = self._filled_lines(texts).select(
+            F.col(_SCANNED_URI).alias("uri"), _line().alias("line"), is_header().alias("is_header")
+        )
+        fields = split_fields(F.col("line")).alias("fields")
+        return marked.where(~F.col("is_header")).select(self._name("uri"), "uri", fields)
 
-    def _named(
-        self, rows: DataFrame, *columns: Column | str, uri: str = "_metadata.file_path"
-    ) -> DataFrame:
-        """Select columns from the rows of input files, behind their plain ``file_name``.
+    def _is_input(self, uri: str) -> Column:
+        return self._is_direct(uri) | F.col(uri).startswith(f"{self._uri}/{EXPORT_FOLDER_KEY}=")
 
-        Spark applies the filter to its listing but repeats it for each row, so it compares lengths
-        instead of cutting the path.
-        """
-        prefix = f"{self._uri}/"
-        last_part = F.substring_index(uri, "/", -1)
-        is_direct = F.octet_length(uri) - F.octet_length(last_part) == len(prefix.encode())
-        is_exported = F.col(uri).startswith(f"{prefix}{EXPORT_FOLDER_KEY}=")
+    def _is_direct(self, uri: str) -> Column:
+        """Spark applies this to its listing but repeats it for each row, so it only measures."""
+        folder_bytes = F.octet_length(uri) - F.octet_length(F.substring_index(uri, "/", -1))
+        return folder_bytes == len(self._uri.encode()) + 1
 
-        encoded = F.when(is_direct, last_part).otherwise(F.substr(uri, F.lit(len(prefix) + 1)))
+    def _name(self, uri: str) -> Column:
+        below = F.substr(uri, F.lit(len(self._uri) + 2))
+        encoded = F.when(self._is_direct(uri), F.substring_index(uri, "/", -1)).otherwise(below)
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-        return rows.where(is_direct | is_exported).select(name.alias("file_name"), *columns)
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
+
+
+def _line() -> Column:
+    return without_carriage_return(F.col("value"))
 
 
-def _size_bytes() -> Column:
-    """A filter on this is applied to the file listing, before any file is opened."""
-    return F.col("_metadata.file_size")
+def _by_position(data_rows: DataFrame) -> DataFrame:
+    columns = []
+    for position, name in enumerate(READING_COLUMNS):
+        field = F.get("fields", position)
+        value = parse_number(field) if name in MEASURES else F.when(field != "", field)
+        columns.append(value.alias(name))
+    return data_rows.select("file_name", *columns)

@@ -1,16 +1,39 @@
+import io
 import logging
+from types import SimpleNamespace
 
 import pytest
 
-from skyledger.plans.input_checks import list_input
+from skyledger.operators.file_quality import missing_columns
+from skyledger.plans.input_checks import list_input, profile_folder
 from skyledger.schema import CSV_HEADER
+from skyledger.sources import headers
 from skyledger.sources.by_name import read_by_name
 from skyledger.sources.file_archive import unpack_files
 from skyledger.sources.input_folder import InputFolder
 from tests.archives import ARRIVAL, HEADER, INF, NAN, awkward_files, csv, table, write_files
-from tests.compare import assert_rows, assert_same_frames
+from tests.compare import assert_rows, assert_same_rows, plan_of
 
 NO_MEASURES = (None,) * 5
+SOUND = "2020,A,1,2,3,4,5"
+SOUND_ROW = ("2020", "A", 1, 2, 3, 4, 5)
+
+# Damage that is made up for the tests, with the rows that it must give by position.
+DAMAGED_FILES = {
+    "end mark.csv": (csv(*[SOUND] * 40, "\x1a"), [*[SOUND_ROW] * 40, ("\x1a", None, *NO_MEASURES)]),
+    "form feed.csv": ("\f\n" + csv(SOUND), [("Date", "City", *NO_MEASURES), SOUND_ROW]),
+    "inner return.csv": (csv("2020,B\r,1,2,3,4,5", end="\r\n"), [("2020", "B\r", 1, 2, 3, 4, 5)]),
+    "wide.csv": (csv(SOUND + "," * 120_000), [SOUND_ROW]),
+    "feed 12:00.csv": (csv(SOUND), [SOUND_ROW]),
+}
+BY_POSITION = [(name, *row) for name, (_, rows) in DAMAGED_FILES.items() for row in rows]
+
+
+@pytest.fixture(params=["128m", "500"], ids=["whole", "split"])
+def damaged_folder(spark, tmp_path, configure, request) -> InputFolder:
+    configure("spark.sql.files.maxPartitionBytes", request.param)
+    files = {name: text for name, (text, _) in DAMAGED_FILES.items()}
+    return InputFolder(spark, write_files(tmp_path / "in", files))
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
@@ -66,11 +89,51 @@ def test_fields_bind_by_each_files_own_header(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 400])
-def test_files_too_large_to_read_whole_bind_alike(spark, tmp_path, configure, whole_file_bytes):
+def test_split_files_bind_like_whole_ones(spark, tmp_path, configure):
     folder = InputFolder(spark, write_files(tmp_path, awkward_files()))
+    whole = read_by_name(folder).toArrow()
     configure("spark.sql.files.maxPartitionBytes", "300")
-    assert_same_frames(read_by_name(folder, whole_file_bytes), read_by_name(folder))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    assert_same_rows(read_by_name(folder).toArrow(), whole)
+
+
+def test_damaged_lines_load_by_position_as_the_check_counts_them(damaged_folder):
+    assert_rows(damaged_folder.readings(), *BY_POSITION)
+    counts = [(name, len(rows)) for name, (_, rows) in DAMAGED_FILES.items()]
+    assert_rows(profile_folder(damaged_folder).select("file_name", "data_rows"), *counts)
+
+
+def test_damaged_lines_load_by_name(damaged_folder):
+    named = [row for row in BY_POSITION if row[0] != "form feed.csv"]
+    unnamed = [("form feed.csv", None, None, *NO_MEASURES)] * 2
+    assert_rows(read_by_name(damaged_folder), *named, *unnamed)
+
+
+def test_damaged_lines_load_as_a_stream(spark, damaged_folder, tmp_path):
+    writer = damaged_folder.stream().writeStream.trigger(availableNow=True)
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    writer.start(output, checkpointLocation=checkpoint).awaitTermination()
+    assert_rows(spark.read.parquet(output), *BY_POSITION)
+
+
+def test_missing_columns_scan_no_file(spark, tmp_path):
+    late_and_long = "\ufeff" + " \r\n" * 50_000 + "x" * 200_000 + ",Date,City,Rainfall,Humidity"
+    files = {"a.csv": csv(SOUND, header=late_and_long), "b.csv": csv(SOUND)}
+    lacking = missing_columns(InputFolder(spark, write_files(tmp_path, files)).headers())
+    assert_rows(lacking, ("a.csv", "Temperature"))
+    assert "Scan text" not in plan_of(lacking)
+
+
+def test_reading_a_header_leaves_the_body_unread(monkeypatch):
+    class Watched(io.BytesIO):
+        def close(self) -> None:
+            """Stay open, so that the test can ask how far the file was read."""
+
+    file = Watched(csv(*[SOUND] * 200_000).encode())
+    store = SimpleNamespace(open_input_stream=lambda path, compression: file)
+    monkeypatch.setattr(headers, "FileSystem", SimpleNamespace(from_uri=lambda uri: (store, uri)))
+    assert headers.read_header("file:/a.csv") == HEADER
+    assert file.tell() <= io.DEFAULT_BUFFER_SIZE
 
 
 def test_unpacked_files_keep_every_byte(spark, tmp_path):
