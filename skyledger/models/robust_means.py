@@ -5,9 +5,8 @@ of those that remain. Clipping ends with a pass that discards nothing, or after
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,98 +19,58 @@ from skyledger.storage import materialize
 MAX_DEVIATIONS = 3.0
 MAX_PASSES = 10
 
-# The most values of one city and measure that are gathered in one row, which makes 1.6 MB.
-GATHERED_VALUES = 200_000
-
 _KEYS = ["city", "measure"]
-_RESULT = "value_count bigint, remaining_count bigint, robust_mean double, rounds int"
+_FIGURES = ["value_count", "remaining_count", "robust_mean"]
 
 
-def clipped_means(
-    kept: DataFrame,
-    measures: Sequence[str] = SYMMETRIC_MEASURES,
-    gathered_values: int = GATHERED_VALUES,
-) -> DataFrame:
+def clipped_means(kept: DataFrame, measures: Sequence[str] = SYMMETRIC_MEASURES) -> DataFrame:
     """Per city and measure, the mean of the finite values that survive clipping.
 
-    A city with few enough rows is gathered and clipped in memory, which takes one shuffle. A larger
-    one stays spread over the cluster and takes one aggregate per pass. Both ways are exact.
+    The passes run over a count per distinct value, of which rounded readings have few, and gather
+    no city. Each takes the mean of what remains and only then the squares around it, so a spike of
+    any size leaves no trace once it is gone. A group drops out as soon as it is settled.
     """
-    sizes = kept.groupBy("city").count()
-    crowded = Lookup(sizes.where(F.col("count") > gathered_values), ["city"], weight="count")
-    if crowded.is_empty:
-        return _clip_gathered(kept, measures)
-    small, large = crowded.attach(kept, "left_anti"), crowded.attach(kept, "left_semi")
-    return _clip_gathered(small, measures).unionByName(_clip_spread(large, measures))
-
-
-def clip_values(values: np.ndarray) -> tuple[int, int, float, int]:
-    """The number of values before and after clipping, their mean, and the passes that it took."""
-    remaining, passes = values, 0
-    while passes < MAX_PASSES and remaining.min() < remaining.max():
-        reach = MAX_DEVIATIONS * remaining.std(ddof=1)
-        is_far = np.abs(remaining - remaining.mean()) > reach
-        if reach == 0 or not is_far.any():
+    values = by_measure(kept, ["city"], {name: finite(name) for name in measures}, "value")
+    counts = materialize(values.groupBy(*_KEYS, "value").count(), "value-counts")
+    remaining = counts.withColumn("value_count", F.lit(None).cast("bigint"))
+    settled = []
+    for passes in range(MAX_PASSES + 1):
+        means = Lookup(_means(remaining), _KEYS, weight="distinct_values")
+        figures = means.table.select(*_KEYS, *_FIGURES, F.lit(passes).alias("rounds"))
+        unsettled = Lookup(_with_outliers(counts, means), _KEYS, weight="distinct_values")
+        if unsettled.is_empty or passes == MAX_PASSES:
             break
-        remaining, passes = remaining[~is_far], passes + 1
-    return len(values), len(remaining), remaining.mean(), passes
-
+        settled.append(figures.join(unsettled.table, _KEYS, "left_anti"))
+        is_near = F.abs(F.col("value") - F.col("robust_mean")) <= F.col("reach")
+        remaining = _within_range(counts, unsettled).where(is_near)
+    return reduce(DataFrame.union, settled, figures)
 
-def _clip_gathered(kept: DataFrame, measures: Sequence[str]) -> DataFrame:
-    @F.pandas_udf(_RESULT)
-    def clip(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip_values, groups))
 
-    lists = [F.collect_list(finite(name)).alias(name) for name in measures]
-    unless_empty = {name: F.when(F.size(name) > 0, F.col(name)) for name in measures}
-    groups = by_measure(kept.groupBy("city").agg(*lists), ["city"], unless_empty, "values")
-    return groups.select(*_KEYS, clip("values").alias("result")).select(*_KEYS, "result.*")
-
-
-def _clip_spread(kept: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """What remains of a group is always a range of values, so a pass only has to narrow that.
-
-    The passes run over a count per distinct value, of which rounded readings have few.
-    """
-    values = by_measure(kept, ["city"], {name: finite(name) for name in measures}, "value")
-    counts = materialize(values.groupBy(*_KEYS, "value").count(), "value-counts")
-    value, count = F.col("value"), F.col("count")
-    start = counts.groupBy(*_KEYS).agg(
-        F.sum(count).alias("value_count"),
-        F.sum(count).alias("remaining_count"),
-        (F.sum(value * count) / F.sum(count)).alias("robust_mean"),
-        F.lit(0).alias("rounds"),
+def _means(remaining: DataFrame) -> DataFrame:
+    """Each group's figures. What remains of it is always a range of values, ``low`` to ``high``."""
+    value, size = F.col("value"), F.sum("count")
+    return remaining.groupBy(*_KEYS).agg(
+        F.coalesce(F.first("value_count"), size).alias("value_count"),
+        size.alias("remaining_count"),
+        (F.sum(value * F.col("count")) / size).alias("robust_mean"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
+        F.count("*").alias("distinct_values"),
     )
-    ranges = Lookup(start, _KEYS, weight="value_count")
-    # Each step counts what the one before has left, so the last pass needs a step of its own.
-    for _ in range(MAX_PASSES + 1):
-        remaining = ranges.attach(counts, "inner").where(value.between(F.col("low"), F.col("high")))
-        ranges = Lookup(_narrow(remaining), _KEYS, weight="value_count")
-        if ranges.table.where("discards").isEmpty():
-            break
-    return ranges.table.drop("low", "high", "discards")
-
 
-def _narrow(remaining: DataFrame) -> DataFrame:
-    """Each group's figures so far, and the range from ``low`` to ``high`` that the next pass keeps.
 
-    Squares are summed around the previous mean, which keeps their difference accurate.
-    """
-    value, count, mean = F.col("value"), F.col("count"), F.col("robust_mean")
-    size = F.sum(count)
-    shift = F.sum((value - mean) * count) / size
-    centre = F.first(mean) + shift
-    squares = F.sum((value - mean) ** 2 * count) - shift**2 * size
-    is_varied = (F.min(value) < F.max(value)) & (squares > 0) & ~F.isnan(squares)
-    reach = F.when(is_varied, F.sqrt(squares / (size - 1)) * MAX_DEVIATIONS)
-    return remaining.groupBy(*_KEYS).agg(
-        F.first("value_count").alias("value_count"),
-        size.alias("remaining_count"),
-        centre.alias("robust_mean"),
-        (F.first("rounds") + (size < F.first("remaining_count")).cast("int")).alias("rounds"),
-        F.greatest(F.min(value), centre - reach).alias("low"),
-        F.least(F.max(value), centre + reach).alias("high"),
-        (F.greatest(centre - F.min(value), F.max(value) - centre) > reach).alias("discards"),
+def _with_outliers(counts: DataFrame, means: Lookup) -> DataFrame:
+    """The groups that have a value beyond their ``reach`` from the mean."""
+    distance = F.abs(F.col("value") - F.col("robust_mean"))
+    variance = F.try_divide(F.sum(distance**2 * F.col("count")), F.col("remaining_count") - 1)
+    return (
+        _within_range(counts, means)
+        .where(F.col("low") < F.col("high"))
+        .groupBy(*means.table.columns)
+        .agg((F.sqrt(variance) * MAX_DEVIATIONS).alias("reach"), F.max(distance).alias("furthest"))
+        .where((F.col("reach") > 0) & (F.col("furthest") > F.col("reach")))
     )
+
+
+def _within_range(counts: DataFrame, groups: Lookup) -> DataFrame:
+    return groups.attach(counts, "inner").where(F.col("value").between(F.col("low"), F.col("high")))
