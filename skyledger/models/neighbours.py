@@ -3,8 +3,12 @@
 Profile space is cut into cells that hold about equally many cities. A city first searches its own
 cell, which bounds how far away its true neighbours can be. It then *visits* only those cells that
 come within that radius, and each visit returns the few residents that lie inside it.
+
+No group outgrows a task. A crowded cell is divided into parts, and the visitors of a popular cell
+into shifts, each of which meets every part.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,14 +16,19 @@ from typing import Self
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.models.temperatures import MONTHS
 from skyledger.operators.lookup import Lookup
+from skyledger.session import shuffle_partitions
 from skyledger.storage import materialize
 
 CELL_CITIES = 2048
+SHIFT_VISITORS = 20_000
+
+# Fewer cities are still spread over the tasks, in cells of at least this many.
+_LEAST_CELL_CITIES = 64
 
 # The cuts are placed by a sample of this many profiles per cell. With at most 2**MAX_DEPTH cells,
 # that is about a million profiles collected and one megabyte of cuts sent to the tasks.
@@ -32,12 +41,20 @@ _BLOCK_DISTANCES = 500_000
 # Allowance for rounding errors. It only ever adds candidates.
 _SLACK = 1e-9
 
-_VISITS = "cell int, query string, profile array<double>, radius double"
+GROUP_KEYS = ("cell", "part", "shift")
+
+_PLANS = (
+    "home_cell int, home_part int, query string, profile array<double>, radius double, "
+    "cells array<int>, neighbour array<string>, distance array<double>"
+)
 _MATCHES = "query string, neighbour string, distance double"
 
 
 def nearest_cities(
-    profiles: DataFrame, count: int = 5, cell_cities: int = CELL_CITIES
+    profiles: DataFrame,
+    count: int = 5,
+    cell_cities: int = CELL_CITIES,
+    shift_visitors: int = SHIFT_VISITORS,
 ) -> DataFrame:
     """Per city, ``count`` others by ascending Euclidean ``distance`` and then by name.
 
@@ -49,7 +66,7 @@ def nearest_cities(
     copy = F.row_number().over(Window.partitionBy("profile").orderBy("city"))
     candidates = cities.withColumn("copy", copy).where(F.col("copy") <= wanted)
 
-    matches = _search(candidates, wanted, cell_cities)
+    matches = plan_search(candidates, wanted, cell_cities, shift_visitors).matches(wanted)
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "neighbour"))
     per_query = (
         matches.withColumn("rank", rank)
@@ -119,43 +136,85 @@ class Cells:
                     pending.append((child, rows[is_near], child_gaps[is_near]))
 
 
-def _search(candidates: DataFrame, wanted: int, cell_cities: int) -> DataFrame:
-    """For the first copy of each profile, matches among which are its ``wanted`` nearest."""
+@dataclass(frozen=True)
+class Search:
+    """What the cities found at home, and the ``visitors`` and ``hosts`` of each further group."""
+
+    home_matches: DataFrame
+    visitors: DataFrame
+    hosts: DataFrame
+
+    def matches(self, wanted: int) -> DataFrame:
+        """For the first copy of each profile, matches among which are its ``wanted`` nearest."""
+        groups = self.visitors.groupBy(*GROUP_KEYS).cogroup(self.hosts.groupBy(*GROUP_KEYS))
+        abroad = groups.applyInPandas(lambda guests, hosts: _match(guests, hosts, wanted), _MATCHES)
+        return self.home_matches.unionByName(abroad)
+
+
+def plan_search(candidates: DataFrame, wanted: int, cell_cities: int, shift_visitors: int) -> Search:
+    """Match each city within its own part of a cell, and arrange its visits to the others."""
     cells = _fit_cells(candidates, cell_cities)
 
     @F.pandas_udf("int")
     def home(profiles: pd.Series) -> pd.Series:
         return pd.Series(cells.locate(np.stack(profiles)))
 
-    residents = materialize(candidates.withColumn("cell", home("profile")), "cells").groupBy("cell")
-    visits = residents.applyInPandas(lambda cell: _plan_visits(cell, cells, wanted), _VISITS)
-    return (
-        visits.groupBy("cell")
-        .cogroup(residents)
-        .applyInPandas(lambda visitors, cell: _match(visitors, cell, wanted), _MATCHES)
+    located = materialize(candidates.withColumn("cell", home("profile")), "cells")
+    parts = _shares_per_cell(located, 2 * cell_cities)
+    residents = located.withColumn("part", F.pmod(F.hash("city"), parts))
+    plans = residents.groupBy("cell", "part").applyInPandas(
+        lambda part: _plan_visits(part, cells, wanted), _PLANS
+    )
+    plans = materialize(plans, "visits")
+
+    visits = plans.withColumn("cell", F.explode("cells"))
+    shifts = _shares_per_cell(visits, shift_visitors)
+    visitors = (
+        visits.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .where((F.col("cell") != F.col("home_cell")) | (F.col("part") != F.col("home_part")))
+        .withColumn("shift", F.pmod(F.hash("query"), shifts))
     )
+    return Search(
+        home_matches=plans.select("query", F.inline(F.arrays_zip("neighbour", "distance"))),
+        visitors=visitors.select(*GROUP_KEYS, "query", "profile", "radius"),
+        hosts=residents.withColumn("shift", F.explode(F.sequence(F.lit(0), shifts - 1))),
+    )
+
+
+def _shares_per_cell(rows: DataFrame, limit: int) -> Column:
+    """Into how many groups of ``limit`` rows a row's cell is divided. The cells are few."""
+    counts = dict(rows.groupBy("cell").count().collect())
+    shares = [math.ceil(counts.get(cell, 1) / limit) for cell in range(max(counts, default=0) + 1)]
+    by_cell = F.from_json(F.lit(json.dumps(shares)), "array<int>")
+    return F.coalesce(F.get(by_cell, "cell"), F.lit(1))
 
 
 def _fit_cells(candidates: DataFrame, cell_cities: int) -> Cells:
     """The sample only balances the cells. Any set of cuts gives the same neighbours."""
     total = candidates.count()
-    depth = min(math.ceil(math.log2(max(total / cell_cities, 1))), MAX_DEPTH)
+    tasks = min(shuffle_partitions(candidates.sparkSession), total // _LEAST_CELL_CITIES)
+    depth = min(math.ceil(math.log2(max(total / cell_cities, tasks, 1))), MAX_DEPTH)
     share = min(SAMPLES_PER_CELL * 2**depth / max(total, 1), 1.0)
     sample = candidates.select("profile").sample(share, seed=0).toArrow()["profile"].to_numpy()
     return Cells.fit(np.stack(sample) if len(sample) else np.zeros((1, len(MONTHS))), depth)
 
 
 def _plan_visits(residents: pd.DataFrame, cells: Cells, wanted: int) -> pd.DataFrame:
-    queries = residents[residents["copy"] == 1].rename(columns={"city": "query"})
-    queries = queries[["cell", "query", "profile"]].assign(radius=np.inf)
+    """One row per query: its matches among these residents, its radius, and the cells within it."""
+    names = {"cell": "home_cell", "part": "home_part", "city": "query", "profile": "profile"}
+    queries = residents.loc[residents["copy"] == 1, list(names)].rename(columns=names)
     if queries.empty:
-        return queries
+        return pd.DataFrame()
+    queries["radius"] = np.inf
+    found = _match(queries, residents, wanted).groupby("query").agg(list)
+    queries = queries.join(found, on="query")
     if len(residents) >= wanted:
-        radii = _match(queries, residents, wanted).groupby("query")["distance"].max()
-        queries["radius"] = queries["query"].map(radii)
-    nodes, rows = zip(*cells.reach(np.stack(queries["profile"]), queries["radius"].to_numpy()))
-    visits = queries.iloc[np.concatenate(rows)]
-    return visits.assign(cell=np.repeat(nodes, [len(visitors) for visitors in rows]))
+        queries["radius"] = queries["distance"].map(max)
+    reached = [[] for _ in range(len(queries))]
+    for node, rows in cells.reach(np.stack(queries["profile"]), queries["radius"].to_numpy()):
+        for row in rows:
+            reached[row].append(node)
+    return queries.assign(cells=reached)
 
 
 def _match(visitors: pd.DataFrame, residents: pd.DataFrame, wanted: int) -> pd.DataFrame:

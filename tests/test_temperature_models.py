@@ -6,20 +6,23 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.models import neighbours
 from skyledger.models.level_shifts import find_shifts, homogenize
-from skyledger.models.neighbours import nearest_cities
+from skyledger.models.neighbours import GROUP_KEYS, nearest_cities, plan_search
 from skyledger.models.network import network_series
 from skyledger.models.robust_means import clipped_means
 from skyledger.models.trend import median_slope
 from skyledger.models.zones import assign_zones
-from skyledger.queries import filling, models
+from skyledger.queries import models
 from skyledger.queries.inputs import kept_observations
 from skyledger.session import small_frame
 from tests.archives import kept, reading
-from tests.compare import assert_rows, assert_same_rows, kept_rows, run_sql
+from tests.compare import assert_rows, kept_rows
 
 CELLS = "city string, month_number int, temperature double"
 
@@ -121,6 +124,26 @@ def test_neighbours_stay_exact_across_many_cells(spark, cities, copies):
     assert_rows(found, *true_neighbours(profiles))
 
 
+@pytest.mark.parametrize("max_depth", [2, 16], ids=["crowded cells", "many cells"])
+def test_no_group_of_the_search_outgrows_its_limit(spark, monkeypatch, max_depth):
+    def largest(rows: DataFrame, *keys: str) -> int:
+        return rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
+
+    # Noise in all twelve months sends most cities to most cells.
+    noise = np.random.default_rng(0).normal(size=(300, 12))
+    profiles = pd.DataFrame(noise, [f"city {number:03}" for number in range(300)])
+    cities = to_frame(spark, profiles)
+    monkeypatch.setattr(neighbours, "MAX_DEPTH", max_depth)
+
+    search = plan_search(cities.withColumn("copy", F.lit(1)), 6, cell_cities=12, shift_visitors=40)
+
+    assert largest(search.visitors, "cell") > 250
+    assert largest(search.visitors, *GROUP_KEYS) <= 60
+    assert largest(search.hosts, *GROUP_KEYS) <= 36
+    found = nearest_cities(cities, cell_cities=12, shift_visitors=40)
+    assert_rows(found, *true_neighbours(profiles))
+
+
 def test_climate_zones_beat_bands_of_mean_temperature(spark, archive):
     assert_good_zones(models.climate_zones(spark, archive), profiles_of(archive))
 
@@ -198,16 +221,22 @@ def test_the_median_slope_is_exact_in_any_amount_of_memory(block_slopes):
     assert median_slope(years, values, block_slopes) == pytest.approx(np.median(slopes))
 
 
-@pytest.mark.parametrize("gathered_values", [0, 100])
-def test_groups_too_large_to_gather_are_clipped_alike(spark, awkward_archive, gathered_values):
-    rows = kept_observations(spark, awkward_archive)
-    means = clipped_means(rows, gathered_values=gathered_values)
-    assert_same_rows(means.toArrow(), run_sql(filling.ROBUST_CITY_MEANS_SQL, awkward_archive))
+@pytest.mark.parametrize(
+    ("rows", "marker"), [(200_000, 9.96921e36), (200_001, 9.96921e36), (200_001, 1e20)]
+)
+def test_a_huge_marker_leaves_no_trace_in_the_robust_mean(spark, rows, marker):
+    values = np.r_[np.random.default_rng(0).normal(20, 3, rows - 51), [-999.0] * 50, marker]
+    remaining, rounds = values, 0
+    while (is_far := abs(remaining - remaining.mean()) > 3 * remaining.std(ddof=1)).any():
+        remaining, rounds = remaining[~is_far], rounds + 1
+
+    readings = spark.createDataFrame(pa.table({"city": ["A"] * rows, "temperature": values}))
+    means = clipped_means(readings, ["temperature"])
+    assert_rows(means, ("A", "temperature", rows, len(remaining), remaining.mean(), rounds))
 
 
-@pytest.mark.parametrize("gathered_values", [0, 1000])
-def test_clipping_stops_after_ten_passes(spark, gathered_values):
+def test_clipping_stops_after_ten_passes(spark):
     spikes = [10.0**power for power in range(1, 13)]
     rows = [reading(date(2020, 1, 1), "A", value) for value in [0.0] * 98 + spikes]
-    means = clipped_means(kept(spark, rows), gathered_values=gathered_values)
+    means = clipped_means(kept(spark, rows))
     assert_rows(means, ("A", "temperature", 110, 100, 1.1, 10))
