@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import days_between, first_expected_day
+from skyledger.functions.dates import first_expected_day
 from skyledger.functions.masks import MASK_BITS, mask_bit, mask_runs
 from skyledger.functions.numbers import is_finite
 from skyledger.schema import FIRST_DAY, LAST_DAY
@@ -95,16 +95,13 @@ def find_gaps(
 def rows_per_day(
     kept: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """The number of ``kept_rows`` per day, with 0 for a silent day between two reported ones.
+    """The number of ``kept_rows`` per day, with 0 for each expected day on which none came.
 
-    Only expected days can be silent, so one mistyped year does not unroll centuries of zeros.
+    A day outside the expected ones appears only if it has rows.
     """
     per_day = kept.groupBy("obs_day").agg(F.count("*").alias("kept_rows"))
-    # With the same rows and columns in both branches, Spark scans and shuffles them once.
-    is_reported = (F.col("kept_rows") > 0) & F.col("obs_day").between(first_day, last_day)
-    reported_day = F.when(is_reported, F.col("obs_day"))
-    span = per_day.agg(days_between(F.min(reported_day), F.max(reported_day)).alias("days"))
-    calendar = span.select(F.explode("days").alias("obs_day"))
+    days = kept.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
+    calendar = days.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("obs_day"))
     return calendar.join(per_day, "obs_day", "full").fillna(0, ["kept_rows"])
 
 

@@ -133,15 +133,15 @@ GROUP BY city, run
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of kept rows per day, with the expected days on which no city reported."""
+    """The number of kept rows per day, with every expected day on which no city reported."""
     return coverage.rows_per_day(kept_observations(spark, data_dir))
 
 
 DATE_SPINE_SQL = f"""
 WITH {kept_sql()}
 SELECT obs_day, count(obs_id) AS kept_rows
-FROM (SELECT unnest(generate_series(min(obs_day), max(obs_day), INTERVAL 1 DAY))::DATE AS obs_day
-      FROM kept WHERE obs_day BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}')
+FROM (SELECT unnest(generate_series(DATE '{FIRST_DAY}', DATE '{LAST_DAY}', INTERVAL 1 DAY))::DATE
+          AS obs_day)
 FULL JOIN kept USING (obs_day) GROUP BY obs_day
 """
 
