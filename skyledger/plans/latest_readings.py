@@ -1,13 +1,13 @@
 """A stored table with one current reading per city and day."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.dates import month_number
 from skyledger.operators.cleaning import keep_valid
 from skyledger.operators.daily import latest_per_day
 from skyledger.schema import MEASURES
-from skyledger.sinks.merge_table import MergeTable
+from skyledger.sinks.merge_table import LayeredTable
 
 _SCHEMA = (
     "city string, obs_day date, obs_id bigint, source_file string, arrived_at timestamp_ntz, "
@@ -19,16 +19,16 @@ class LatestReadings:
     """Deliveries merged so that a correction replaces the earlier row whole.
 
     The row that arrived last wins, so neither the order of merges nor merging a delivery twice
-    matters. A merge rewrites only the years that its delivery has readings for.
+    matters. A merge writes its own rows, and now and then folds in older ones of their months.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergeTable(spark, path, StructType.fromDDL(_SCHEMA), F.year("obs_day"))
+        schema = StructType.fromDDL(_SCHEMA)
+        self._table = LayeredTable(spark, path, schema, month_number("obs_day"), latest_per_day)
 
     def merge(self, observations: DataFrame) -> None:
         """Insert the new city days of a delivery, and replace the rows that it outdates."""
-        delivered = keep_valid(observations).select(*self._table.schema.names)
-        self._table.merge(delivered, lambda current, new: latest_per_day(current.unionByName(new)))
+        self._table.upsert(keep_valid(observations))
 
     def read(self) -> DataFrame:
         """The current readings as of the last completed merge."""

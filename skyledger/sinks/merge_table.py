@@ -1,55 +1,30 @@
-"""A Parquet table that takes upserts and deletions, and rewrites only the parts they touch.
+"""Parquet tables that take changes: by rewriting the parts they touch, or as layers on top."""
 
-Overwriting partitions in place would lose their rows if the job stopped between deleting and
-writing. So a merge writes its parts to a new folder, and then publishes a small numbered index of
-the folder that holds each part. Until then readers, and a rerun, see the table as it was.
-"""
-
-import json
-import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import storage
-
-# Bounds the index, whatever values the data holds.
-MAX_PARTS = 4096
-
-_PART = "part"
+from skyledger.sinks.indexed_table import PART, IndexedTable, bounded_part, folders_by_part, part_of
 
 
-class MergeTable:
-    """A table at ``path`` whose rows are grouped into parts by the integer expression ``part``.
+class MergeTable(IndexedTable):
+    """A table whose rows are grouped into parts by the integer expression ``part``.
 
     Choose an expression that keeps the rows of one delivery close together, such as the year of
     a reading. It must never be null, and must give rows with the same key the same part. Without
     one, every merge rewrites the whole table. A part may be of any size: it is written by as many
-    tasks as it needs. One job may write at a time.
+    tasks as it needs.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self._part = F.lit(0) if part is None else F.pmod(part, F.lit(MAX_PARTS))
-        self._balance_by = () if part is None else (_PART,)
-        self._known_version = 0
-
-    @property
-    def version(self) -> int:
-        """The number of merges that were completed, by this job or any other."""
-        while storage.exists(self.spark, self._index_file(self._known_version + 1)):
-            self._known_version += 1
-        return self._known_version
-
-    def read(self) -> DataFrame:
-        """The rows as of the last completed merge. Later merges do not change this frame."""
-        return self._read(self._index(self.version).values())
+        super().__init__(spark, path, schema)
+        self._part = F.lit(0) if part is None else bounded_part(part)
+        self._balance_by = () if part is None else (PART,)
 
     def merge(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that ``changes`` touch by ``apply(their current rows, changes)``.
@@ -61,12 +36,12 @@ class MergeTable:
             return
         version = self.version
         index = self._index(version)
-        touched = {f"{_PART}={number}" for number in numbers}
-        current = self._read([index.pop(part) for part in touched & index.keys()])
-        written = self._write(apply(current, changes), version + 1)
-        if not written.keys() <= touched:
+        touched = {f"{PART}={number}" for number in numbers}
+        others = [folder for folder in index if part_of(folder) not in touched]
+        written = self._write_parts(apply(self._read(index.keys() - others), changes), version + 1)
+        if not touched.issuperset(map(part_of, written)):
             raise ValueError("A merge gave rows for parts that its changes do not touch")
-        self._publish(index | written, version + 1)
+        self._publish(dict.fromkeys(others + written, 0), version + 1)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Insert or replace rows by key. A change for which ``keep`` is false deletes its key.
@@ -85,43 +60,56 @@ class MergeTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         version = self.version + 1
-        self._publish(self._write(rows, version), version)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention job to expire between merges."""
-        live = set(self._index(self.version).values())
-        folders = [
-            f"{name}/{part}"
-            for name in storage.list_names(self.spark, self.path)
-            for part in self._parts_in(name)
-        ]
-        return [f"{self.path}/{folder}" for folder in folders if folder not in live]
-
-    def _index_file(self, version: int) -> str:
-        return f"{self.path}/_index/{version}.json"
-
-    def _index(self, version: int) -> dict[str, str]:
-        if version == 0:
-            return {}
-        return json.loads(storage.read_text(self.spark, self._index_file(version)))
-
-    def _publish(self, index: dict[str, str], version: int) -> None:
-        storage.publish_text(self.spark, self._index_file(version), json.dumps(index))
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return storage.read_parquet(self.spark, self.schema, *paths)
-
-    def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
-        name = f"v{version}-{uuid.uuid4().hex}"
-        (
-            rows.select(*self.schema.names, self._part.alias(_PART))
-            .hint("rebalance", *self._balance_by)
-            .write.partitionBy(_PART)
-            .parquet(f"{self.path}/{name}")
-        )
-        return {part: f"{name}/{part}" for part in self._parts_in(name)}
-
-    def _parts_in(self, name: str) -> list[str]:
-        entries = storage.list_names(self.spark, f"{self.path}/{name}")
-        return [entry for entry in entries if entry.startswith(f"{_PART}=")]
+        self._publish(dict.fromkeys(self._write_parts(rows, version), 0), version)
+
+    def _write_parts(self, rows: DataFrame, version: int) -> list[str]:
+        parted = rows.select(*self.schema.names, self._part.alias(PART))
+        return self._write(parted.hint("rebalance", *self._balance_by), version)
+
+
+class LayeredTable(IndexedTable):
+    """A table in which the cost of an upsert follows the delivery, and not what is stored.
+
+    A delivery becomes a new layer of each ``part`` that it has rows for. It takes in the layers
+    below only while they are at most twice its size (Bentley and Saxe, 1980). So a part has a
+    logarithmic number of layers, and a row is rewritten as often.
+
+    ``winners`` reduces rows to one per key, by their values alone. Thus neither the order of
+    deliveries nor a repeated one matters.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        part: Column,
+        winners: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._part = bounded_part(part)
+        self._winners = winners
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add a delivery. It is read twice, the first time only to count its rows per part."""
+        counts = rows.groupBy(self._part).count().collect()
+        sizes = {f"{PART}={number}": count for number, count in counts}
+        if not sizes:
+            return
+        version = self.version
+        index = self._index(version)
+        taken_in = []
+        for part, layers in folders_by_part(index).items():
+            while layers and index[layers[-1]] <= 2 * sizes.get(part, 0):
+                taken_in.append(layers.pop())
+                sizes[part] += index.pop(taken_in[-1])
+        merged = self._winners(self._read(taken_in).unionByName(rows.select(*self.schema.names)))
+        parted = merged.withColumn(PART, self._part).hint("rebalance", PART)
+        written = {folder: sizes[part_of(folder)] for folder in self._write(parted, version + 1)}
+        self._publish(index | written, version + 1)
+
+    def read(self) -> DataFrame:
+        """The winners as of the last completed upsert. Parts of one layer need no shuffle."""
+        index = self._index(self.version)
+        settled = [layers[0] for layers in folders_by_part(index).values() if len(layers) == 1]
+        return self._read(settled).unionByName(self._winners(self._read(index.keys() - settled)))

@@ -4,16 +4,20 @@ None of them sets a watermark: rows come months late, and one far-future date wo
 window at once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import storage
-from skyledger.functions.dates import week_start
+from skyledger.functions.dates import month_number, week_start
 from skyledger.functions.numbers import finite, is_finite
 from skyledger.operators.cleaning import keep_valid
+from skyledger.operators.daily import DAY_KEYS
+from skyledger.operators.lookup import Lookup
 from skyledger.operators.reshape import by_measure
 from skyledger.schema import MEASURES
-from skyledger.sinks.merge_table import MergeTable
+from skyledger.session import batched_listing
+from skyledger.sinks.indexed_table import PART, bounded_part
+from skyledger.sinks.merge_table import LayeredTable, MergeTable
 from skyledger.streaming.job import StreamJob
 
 
@@ -36,14 +40,23 @@ class WeeklySummary(StreamJob):
             )
         )
         super().__init__(weeks, folder)
-        self._weeks = MergeTable(self.spark, f"{folder}/weeks", weeks.schema, F.year("week_start"))
+        month = month_number("week_start")
+        self._weeks = LayeredTable(self.spark, f"{folder}/weeks", weeks.schema, month, self._fullest)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._weeks.upsert(batch, ["city", "week_start"])
+        with storage.cached(batch):
+            self._weeks.upsert(batch)
 
     def read(self) -> DataFrame:
         return self._weeks.read()
 
+    @staticmethod
+    def _fullest(weeks: DataFrame) -> DataFrame:
+        """A week only ever gains rows, so its version with the most is the latest."""
+        fullest_first = Window.partitionBy("city", "week_start").orderBy(F.desc("kept_rows"))
+        ranked = weeks.withColumn("place", F.row_number().over(fullest_first))
+        return ranked.where(F.col("place") == 1).drop("place")
+
 
 class LatestConditions(StreamJob):
     """Each city's most recent finite value of every measure. The state is one row per city.
@@ -82,31 +95,41 @@ class DistinctReadings(StreamJob):
     """Each distinct reading appended once, however late it is delivered again.
 
     Stream state for that would be a second copy of the whole table. So the table itself is the
-    memory: a batch is checked against the stored years that it has readings for. A batch that is
-    run again finds its own earlier rows there, and adds only the rest.
+    memory. It is stored by month, and a batch is checked against the stored readings of its own
+    city days. A batch that is run again finds its earlier rows there, and adds only the rest.
     """
 
     def __init__(self, observations: DataFrame, folder: str) -> None:
-        readings = keep_valid(observations).select("city", "obs_day", *MEASURES, "year")
-        super().__init__(readings, folder)
+        super().__init__(keep_valid(observations).select(*DAY_KEYS, *MEASURES), folder)
+        self._month = bounded_part(month_number("obs_day"))
         self._path = f"{folder}/readings"
         storage.make_folder(self.spark, self._path)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        years = batch.agg(F.collect_set("year")).first()[0]
-        seen = self._stored().where(F.col("year").isin(years)).withColumn("is_new", F.lit(False))
         # One grouping drops the repeats within the batch too, and takes null and NaN as values.
         new = (
-            seen.unionByName(batch.withColumn("is_new", F.lit(True)))
+            self.stored_for(batch)
+            .withColumn("is_new", F.lit(False))
+            .unionByName(batch.withColumn("is_new", F.lit(True)))
             .groupBy(*batch.columns)
             .agg(F.every("is_new").alias("is_new"))
             .where("is_new")
-            .drop("is_new")
+            .select(*batch.columns, self._month.alias(PART))
         )
-        new.hint("rebalance", "year").write.partitionBy("year").parquet(self._path, mode="append")
+        new.hint("rebalance", PART).write.partitionBy(PART).parquet(self._path, mode="append")
+
+    def stored_for(self, batch: DataFrame) -> DataFrame:
+        """The stored readings of a batch's city days. No other month is listed or read."""
+        days = Lookup(batch.groupBy(*DAY_KEYS).count(), DAY_KEYS, weight="count")
+        numbers = days.table.agg(F.collect_set(self._month)).first()[0]
+        wanted = {f"{PART}={number}" for number in numbers}
+        months = wanted.intersection(storage.list_names(self.spark, self._path))
+        return days.attach(self._read(*(f"{self._path}/{name}" for name in months)), "left_semi")
 
     def read(self) -> DataFrame:
-        return self._stored().drop("year")
+        return self._read(self._path)
 
-    def _stored(self) -> DataFrame:
-        return storage.read_parquet(self.spark, self.stream.schema, self._path)
+    def _read(self, *folders: str) -> DataFrame:
+        with batched_listing(self.spark):
+            stored = storage.read_parquet(self.spark, self.stream.schema, *folders)
+        return stored.select(*self.stream.columns)

@@ -44,14 +44,16 @@ SCENARIOS = {
             "lookup_key_offset",
             "outlier_readings",
             "quality_gated_summary",
+            "robust_city_means",
             "stream_baseline_alerts",
+            "stream_drop_repeats",
             "summary_after_file_changes",
         ),
         {"spark.sql.autoBroadcastJoinThreshold": "-1"},
     ),
     "split_files": Scenario(
         "awkward_archive",
-        ("csv_damage_report", "csv_scan_typed", "missing_rate_profile"),
+        ("csv_damage_report", "csv_scan_by_name", "csv_scan_typed", "missing_rate_profile"),
         {"spark.sql.files.maxPartitionBytes": "300"},
     ),
     "other_dialect": Scenario(

@@ -1,7 +1,8 @@
 """Tables that take upserts and deletions, also when a job stops halfway."""
 
-from datetime import datetime
+from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,7 +12,7 @@ from skyledger.plans.latest_readings import LatestReadings
 from skyledger.plans.stored_summary import StoredSummary
 from skyledger.session import small_frame
 from skyledger.sinks.merge_table import MergeTable
-from tests.archives import ARRIVAL, NAN, observations, reading, table
+from tests.archives import ARRIVAL, NAN, days, observations, reading, table
 from tests.compare import assert_rows
 from tests.faults import stopped_at
 
@@ -85,6 +86,31 @@ def test_the_latest_row_wins_whole_in_any_order_of_deliveries(spark, tmp_path, o
     assert_rows(current.select("obs_id", "temperature", "rainfall"), (2, None, NAN), (4, 1, 1))
 
 
+def test_a_delivery_of_one_row_writes_at_most_its_own_month(spark, tmp_path):
+    latest = LatestReadings(spark, str(tmp_path))
+    latest.merge(observations(spark, [reading(day, "A", 0) for day in days(date(2020, 1, 1), 366)]))
+
+    written = []
+    for number, day in enumerate(days(date(2020, 2, 1), 8), start=1000):
+        before = set(tmp_path.rglob("*.parquet"))
+        latest.merge(observations(spark, [reading(day, "A", 1, obs_id=number)]))
+        (file,) = set(tmp_path.rglob("*.parquet")) - before
+        written.append(pq.read_metadata(file).num_rows)
+
+    assert written == [1, 2, 3, 1, 5, 1, 2, 8]
+    assert_rows(latest.read().groupBy("temperature").count(), (0, 358), (1, 8))
+
+
+def test_a_job_removes_only_the_superseded_folders_that_it_wrote(spark, merge_table, tmp_path):
+    (inherited,) = tmp_path.glob("v1-*/part=2021")
+    later = MergeTable(spark, str(tmp_path), merge_table.schema, F.col("year"))
+    for value in range(6):
+        upsert(later, (2021, "a", value))
+    versions = sorted(folder.parent.name[:2] for folder in tmp_path.glob("*/part=2021"))
+    assert versions == ["v1", "v5", "v6", "v7"]
+    assert str(inherited) in later.superseded_folders()
+
+
 @pytest.mark.parametrize("failing_commit", [1, 2])
 def test_a_refresh_that_stops_can_be_rerun(spark, tmp_path, failing_commit):
     archive = [

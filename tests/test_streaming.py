@@ -13,6 +13,8 @@ from skyledger.sinks.batch_log import BatchLog
 from skyledger.sinks.snapshots import read_history
 from skyledger.sources.file_stream import observation_stream
 from skyledger.sources.input_folder import InputFolder
+from skyledger.sources.tables import TABLE_SCHEMAS
+from skyledger.storage import CHECKPOINT_DIR
 from skyledger.streaming.csv_jobs import CleanIngest, IncrementalSummary
 from skyledger.streaming.monitors import BaselineAlerts, QualityAlerts
 from skyledger.streaming.replay import JobFactory, land_files, split_by_arrival
@@ -29,7 +31,7 @@ class Feed:
     def __init__(self, spark: SparkSession, folder: Path, make_job: JobFactory) -> None:
         self._inbox, self._state = folder / "inbox", folder / "state"
         self._inbox.mkdir()
-        self._new_job = partial(
+        self.new_job = partial(
             make_job, observation_stream(spark, str(self._inbox)), str(self._state)
         )
 
@@ -47,7 +49,7 @@ class Feed:
         return self._run()
 
     def _run(self) -> DataFrame:
-        job = self._new_job()
+        job = self.new_job()
         job.catch_up()
         return job.read()
 
@@ -131,6 +133,39 @@ def test_a_repeat_is_dropped_after_any_delay(spark, tmp_path):
     assert_rows(stored, (0, NAN), (0, None), (1, 1))
 
 
+def test_a_batch_meets_no_more_stored_rows_when_the_table_has_grown_tenfold(spark, tmp_path):
+    def months_of(cities: str) -> list[dict]:
+        return [reading(day, city) for city in cities for day in archives.days(date(2020, 1, 1), 91)]
+
+    feed = Feed(spark, tmp_path, DistinctReadings)
+    batch = archives.kept(spark, [reading("2020-02-03", "A", 1), reading("2020-02-04", "A", 2)])
+    for cities, stored_rows in (("A", 91), ("BCDEFGHIJ", 910)):
+        assert feed.deliver(*months_of(cities)).count() == stored_rows
+        met = feed.new_job().stored_for(batch)
+        assert met.count() == 2
+        assert len({Path(file).parent for file in met.inputFiles() if "/readings/" in file}) == 1
+
+
+@pytest.mark.parametrize("job", [WeeklySummary, LatestConditions, DistinctReadings, BaselineAlerts])
+def test_twenty_batches_leave_a_bounded_number_of_folders(spark, tmp_path, configure, job):
+    inbox, state = tmp_path / "inbox", tmp_path / "state"
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    scratch_before = set(shared.iterdir())
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "1")
+    inbox.mkdir()
+    for row in archives.numbered([reading("2020-01-01", "A", 50)] * 20):
+        pq.write_table(archives.to_table("observations", [row]), inbox / f"{row['obs_id']}.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS["observations"]).option("maxFilesPerTrigger", 1)
+    cities = [table(spark, "cities", ("A", 0, None))] if job is BaselineAlerts else []
+
+    job(reader.parquet(str(inbox)), str(state), *cities).catch_up()
+
+    assert (state / "checkpoint" / "commits" / "19").exists()
+    assert len(set(shared.iterdir()) - scratch_before) == len(cities)
+    assert len(list(state.glob("*/v*-*"))) <= 5
+
+
 def test_a_late_row_corrects_its_week_despite_a_far_future_date(spark, tmp_path):
     feed = Feed(spark, tmp_path, WeeklySummary)
     feed.deliver(reading("2021-01-03", "A", 10, 1), reading("2044-01-04", "A", NAN, INF))
