@@ -9,7 +9,7 @@ from skyledger.plans.bootstrap import bootstrap_input
 from skyledger.plans.input_checks import check_quality
 from skyledger.plans.summary_job import publish_readings
 from skyledger.session import small_frame
-from skyledger.sinks.snapshots import require_snapshot
+from skyledger.sinks.snapshots import ROWS_PER_FILE, require_snapshot
 from skyledger.sources.input_folder import InputFolder
 
 
@@ -35,11 +35,13 @@ def run_daily(
     output_path: str,
     execution_date: date,
     sample_cities: DataFrame | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> RunAudit:
     """Run the chain for one date and return its audit record.
 
     An error stops all later steps, and a retry leaves one complete snapshot. Quality issues only
     warn. A folder without input files is an error, unless ``sample_cities`` asks for sample data.
+    All steps share one listing, so a file that lands meanwhile is left for the next run.
     """
     folder = InputFolder(spark, input_path)
     if sample_cities is not None:
@@ -49,7 +51,8 @@ def run_daily(
         raise FileNotFoundError(f"There is no CSV file in {input_path}")
 
     quality = check_quality(folder)
-    counts = publish_readings(folder.readings(), output_path, execution_date)
+    readings = folder.readings()
+    counts = publish_readings(readings, output_path, execution_date, rows_per_file=rows_per_file)
     snapshot = require_snapshot(spark, output_path, execution_date)
     return RunAudit(
         execution_date,

@@ -9,6 +9,7 @@ from skyledger.operators.lookup import Lookup
 from skyledger.operators.summary import combine_partials, raw_partials
 from skyledger.plans.input_checks import check_quality
 from skyledger.plans.summary_job import RowCounts, publish_partials
+from skyledger.sinks.snapshots import ROWS_PER_FILE
 from skyledger.sources.by_name import read_by_name
 from skyledger.sources.input_folder import InputFolder
 
@@ -19,7 +20,11 @@ def held_files_path(output_path: str, execution_date: date) -> str:
 
 
 def run_gated_summary(
-    spark: SparkSession, input_path: str, output_path: str, execution_date: date
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    execution_date: date,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> RowCounts:
     """Hold back every file with an issue, list those beside the snapshot, and summarise the rest.
 
@@ -34,4 +39,5 @@ def run_gated_summary(
     verdicts = quality.files.withColumn("passes", F.size("issues") == 0).drop("issues")
     partials = raw_partials(read_by_name(folder), "file_name")
     passed = Lookup(verdicts, ["file_name"], "data_rows").attach(partials, "inner").where("passes")
-    return publish_partials(combine_partials(passed), output_path, execution_date)
+    combined = combine_partials(passed)
+    return publish_partials(combined, output_path, execution_date, rows_per_file=rows_per_file)

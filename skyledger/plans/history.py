@@ -12,7 +12,7 @@ from skyledger.functions.dates import moment
 from skyledger.operators.cleaning import keep_valid
 from skyledger.operators.summary import combine_partials, finish_summary, monthly_partials
 from skyledger.session import run_concurrently
-from skyledger.sinks.snapshots import files_for, write_snapshot
+from skyledger.sinks.snapshots import ROWS_PER_FILE, files_for, write_snapshot
 from skyledger.storage import cached
 
 
@@ -29,7 +29,12 @@ def list_runs(daily_runs: DataFrame) -> list[Run]:
     return [Run(row.execution_date, row.started_at) for row in rows]
 
 
-def replay_runs(observations: DataFrame, runs: Sequence[Run], output_path: str) -> None:
+def replay_runs(
+    observations: DataFrame,
+    runs: Sequence[Run],
+    output_path: str,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
     """Publish, for each run, the summary of the observations that had arrived when it started.
 
     The archive is scanned once, into partials that carry the first run to see them. Runs of one
@@ -47,7 +52,7 @@ def replay_runs(observations: DataFrame, runs: Sequence[Run], output_path: str)
 
     # Cached by city, the partials need no further shuffle to be combined and filled for a run.
     with cached(monthly_partials(kept, "first_run").repartition("city")) as partials:
-        files = files_for(combine_partials(partials).count())
+        files = files_for(combine_partials(partials).count(), rows_per_file)
 
         def publish(execution_date: date) -> None:
             for number in numbers_by_date[execution_date]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import total
 from skyledger.operators.summary import finish_summary, raw_partials
-from skyledger.sinks.snapshots import files_for, snapshot_path, write_snapshot
+from skyledger.sinks.snapshots import ROWS_PER_FILE, files_for, snapshot_path, write_snapshot
 from skyledger.sources.input_folder import InputFolder
 from skyledger.storage import cached
 
@@ -30,25 +30,35 @@ def run_summary_job(
     output_path: str,
     execution_date: date,
     files: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> RowCounts:
     """Summarise all input files, read by position. The date names the snapshot and filters nothing.
 
     ``files`` fixes the number of data files. By default there is one, and more only for a summary
-    too large for one task.
+    of over ``rows_per_file`` rows.
     """
     readings = InputFolder(spark, input_path).readings()
-    return publish_readings(readings, output_path, execution_date, files)
+    return publish_readings(readings, output_path, execution_date, files, rows_per_file)
 
 
 def publish_readings(
-    readings: DataFrame, output_path: str, execution_date: date, files: int | None = None
+    readings: DataFrame,
+    output_path: str,
+    execution_date: date,
+    files: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> RowCounts:
     """Publish the summary of raw readings, which are scanned once."""
-    return publish_partials(raw_partials(readings), output_path, execution_date, files)
+    partials = raw_partials(readings)
+    return publish_partials(partials, output_path, execution_date, files, rows_per_file)
 
 
 def publish_partials(
-    partials: DataFrame, output_path: str, execution_date: date, files: int | None = None
+    partials: DataFrame,
+    output_path: str,
+    execution_date: date,
+    files: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> RowCounts:
     """Publish the summary of those monthly partials that have a month and a city.
 
@@ -61,7 +71,7 @@ def publish_partials(
         sums = partials.agg(total(rows), total(F.when(is_kept, rows)), F.count_if(is_kept))
         counts = RowCounts(*sums.first())
         logger.info("Read %d rows and kept %d", counts.rows_read, counts.rows_kept)
-        files = files or files_for(counts.summary_rows)
+        files = files or files_for(counts.summary_rows, rows_per_file)
         write_snapshot(finish_summary(partials.where(is_kept)), output_path, execution_date, files)
     path = snapshot_path(output_path, execution_date)
     logger.info("Wrote %d rows to %s", counts.summary_rows, path)

@@ -1,5 +1,6 @@
 """Dated Parquet snapshots of the monthly summary: ``<output>/weather_summary_<execution date>``."""
 
+import logging
 import math
 import re
 from datetime import date, timedelta
@@ -16,6 +17,8 @@ from skyledger.functions.numbers import total
 from skyledger.operators.summary import FIGURES, MONTH_KEYS
 from skyledger.session import run_concurrently, small_frame
 
+logger = logging.getLogger(__name__)
+
 SNAPSHOT_PREFIX = "weather_summary_"
 
 # The summary's columns as consumers of a snapshot know them.
@@ -28,7 +31,7 @@ STORED_COLUMNS = {
     "AvgHumidity": "double",
 }
 
-# A snapshot is one file until it outgrows what one task should sort and write.
+# By default, a snapshot is one file until it outgrows what one task should sort and write.
 ROWS_PER_FILE = 10_000_000
 
 _STORED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in STORED_COLUMNS.items())
@@ -56,9 +59,14 @@ def snapshot_path(output_path: str, execution_date: date) -> str:
     return f"{output_path}/{SNAPSHOT_PREFIX}{execution_date.isoformat()}"
 
 
-def files_for(summary_rows: int) -> int:
-    """The number of data files that suits a snapshot of this size."""
-    return max(1, math.ceil(summary_rows / ROWS_PER_FILE))
+def files_for(summary_rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """The number of data files that suits a snapshot of this size. More than one is logged."""
+    if rows_per_file < 1:
+        raise ValueError("A file must hold at least one row")
+    files = max(1, math.ceil(summary_rows / rows_per_file))
+    if files > 1:
+        logger.warning("Splitting a snapshot of %d rows into %d sorted files", summary_rows, files)
+    return files
 
 
 def write_snapshot(summary: DataFrame, output_path: str, execution_date: date, files: int) -> None:

@@ -9,6 +9,7 @@ from skyledger.operators.summary import MONTH_KEYS, finish_summary, raw_partials
 from skyledger.plans.summary_job import RowCounts, publish_partials
 from skyledger.schema import MEASURES
 from skyledger.sinks.batch_log import BatchLog
+from skyledger.sinks.snapshots import ROWS_PER_FILE
 from skyledger.sources.input_folder import InputFolder
 from skyledger.storage import cached, make_folder, read_parquet
 from skyledger.streaming.job import StreamJob
@@ -35,10 +36,13 @@ class IncrementalSummary(StreamJob):
     def read(self) -> DataFrame:
         return finish_summary(drop_missing_keys(self._partials(), MONTH_KEYS))
 
-    def publish(self, output_path: str, execution_date: date) -> RowCounts:
+    def publish(
+        self, output_path: str, execution_date: date, rows_per_file: int = ROWS_PER_FILE
+    ) -> RowCounts:
         """Take in the new files, if there are any, and publish a full snapshot under this date."""
         self.catch_up()
-        return publish_partials(self._partials(), output_path, execution_date)
+        partials = self._partials()
+        return publish_partials(partials, output_path, execution_date, rows_per_file=rows_per_file)
 
     def _partials(self) -> DataFrame:
         return read_parquet(self.spark, self.stream.schema, self._path)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans import gated_summary
+from skyledger.plans import daily_run, gated_summary
 from skyledger.plans.daily_run import RunAudit, run_daily
 from skyledger.plans.gated_summary import held_files_path, run_gated_summary
 from skyledger.plans.history import Run, replay_runs
@@ -56,9 +56,9 @@ def test_a_snapshot_is_one_sorted_file_under_its_date(spark, tmp_path, output):
     assert stored_keys([file]) == SORTED_KEYS
 
 
-def test_a_large_snapshot_is_sorted_across_several_files(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(snapshots, "ROWS_PER_FILE", 2)
-    run_summary_job(spark, write_files(tmp_path, {"a.csv": UNSORTED}), output, DAY)
+def test_a_large_snapshot_is_sorted_across_several_files(spark, tmp_path, output, caplog):
+    run_summary_job(spark, write_files(tmp_path, {"a.csv": UNSORTED}), output, DAY, rows_per_file=2)
+    assert "5 rows into 3 sorted files" in caplog.text
     assert len(data_files(output)) == 3
     assert stored_keys(data_files(output)) == SORTED_KEYS
 
@@ -142,15 +142,25 @@ def test_held_files_are_listed_and_affect_no_mean(spark, tmp_path, output):
     ]
 
 
-def test_a_file_that_lands_after_the_check_is_not_loaded(spark, tmp_path, output, monkeypatch):
+@pytest.mark.parametrize(
+    ("module", "job", "outcome"),
+    [
+        (gated_summary, run_gated_summary, RowCounts(1, 1, 1)),
+        (daily_run, run_daily, RunAudit(DAY, 1, 1, 0, 1, 1, 1)),
+    ],
+    ids=["gated summary", "daily run"],
+)
+def test_a_file_that_lands_after_the_check_is_not_loaded(
+    spark, tmp_path, output, monkeypatch, module, job, outcome
+):
     def check_and_deliver(folder):
         report = check_quality(folder)
         write_files(tmp_path / "in", {"unchecked.csv": csv("2020,B,,,")})
         return report
 
-    monkeypatch.setattr(gated_summary, "check_quality", check_and_deliver)
+    monkeypatch.setattr(module, "check_quality", check_and_deliver)
     folder = write_files(tmp_path / "in", {"a.csv": csv("2020,A,1,2,3")})
-    run_gated_summary(spark, folder, output, DAY)
+    assert job(spark, folder, output, DAY) == outcome
     assert_rows(read_snapshot(spark, output, DAY), (2020, 1, "A", 1, 2, 3))
 
 
