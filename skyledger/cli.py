@@ -29,6 +29,8 @@ COMMANDS = (
     commands.reconcile,
     commands.export,
     commands.upsert,
+    commands.archive,
+    commands.compact,
     commands.apply_changes,
     commands.query,
 )
@@ -43,6 +45,8 @@ OPTIONS = {
     "state_path": {"help": "folder that keeps the job's tables and progress between runs"},
     "execution_date": {"type": date.fromisoformat, "help": "YYYY-MM-DD, names the snapshot"},
     "files": {"type": int, "help": "data files of the snapshot (default: one, unless it is huge)"},
+    "rows_per_file": {"type": int, "help": "split a larger snapshot (default: %(default)s)"},
+    "file_bytes": {"type": int, "help": "size to merge files towards (default: %(default)s)"},
     "max_missing_pct": {"type": float, "help": "share that may be missing (default: %(default)s)"},
     "bootstrap": {"action": "store_true", "help": "fill an empty input folder with sample data"},
     "first_day": {"type": date.fromisoformat, "help": "start of the sample (default: %(default)s)"},

@@ -20,10 +20,11 @@ from skyledger.plans.latest_readings import LatestReadings
 from skyledger.plans.quarantine import quarantine_damaged_lines, quarantine_dropped_rows
 from skyledger.plans.stored_summary import StoredSummary
 from skyledger.plans.summary_job import run_summary_job
+from skyledger.plans.yearly_archive import DEFAULT_FILE_BYTES, YearlyArchive
 from skyledger.queries.catalog import all_queries
 from skyledger.schema import DEFAULT_SEED, FIRST_DAY, LAST_DAY, MAX_MISSING_PCT
 from skyledger.sinks.csv_export import export_by_city
-from skyledger.sinks.snapshots import require_snapshot
+from skyledger.sinks.snapshots import ROWS_PER_FILE, require_snapshot
 from skyledger.sources.file_stream import observation_stream
 from skyledger.sources.input_folder import InputFolder
 from skyledger.sources.tables import TABLE_SCHEMAS, load_table
@@ -49,10 +50,12 @@ def daily_run(
     execution_date: date,
     bootstrap: bool = False,
     cities_path: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> dict:
     """Check the input, summarise it and check the snapshot."""
     cities = _cities(spark, cities_path) if bootstrap else None
-    return run_daily(spark, input_path, output_path, execution_date, cities)._asdict()
+    audit = run_daily(spark, input_path, output_path, execution_date, cities, rows_per_file)
+    return audit._asdict()
 
 
 def summary(
@@ -61,24 +64,36 @@ def summary(
     output_path: str,
     execution_date: date,
     files: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> dict:
     """Summarise a folder of CSV files into a dated snapshot."""
-    return run_summary_job(spark, input_path, output_path, execution_date, files)._asdict()
+    counts = run_summary_job(spark, input_path, output_path, execution_date, files, rows_per_file)
+    return counts._asdict()
 
 
 def gated_summary(
-    spark: SparkSession, input_path: str, output_path: str, execution_date: date
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    execution_date: date,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> dict:
     """Summarise only the files that pass the quality check."""
-    return run_gated_summary(spark, input_path, output_path, execution_date)._asdict()
+    counts = run_gated_summary(spark, input_path, output_path, execution_date, rows_per_file)
+    return counts._asdict()
 
 
 def refresh(
-    spark: SparkSession, input_path: str, output_path: str, execution_date: date, state_path: str
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    execution_date: date,
+    state_path: str,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> dict:
     """Publish a full snapshot, reading only the files that are new since the last refresh."""
     job = IncrementalSummary(InputFolder(spark, input_path), state_path)
-    return job.publish(output_path, execution_date)._asdict()
+    return job.publish(output_path, execution_date, rows_per_file)._asdict()
 
 
 def quality(
@@ -143,10 +158,12 @@ def baseline_alerts(
     return _run_stream(BaselineAlerts(stream, state_path, cities), every)
 
 
-def backfill(spark: SparkSession, data_dir: str, output_path: str) -> dict:
+def backfill(
+    spark: SparkSession, data_dir: str, output_path: str, rows_per_file: int = ROWS_PER_FILE
+) -> dict:
     """Rebuild the snapshots of the archive's daily runs, each as that run saw the data."""
     runs = list_runs(load_table(spark, data_dir, "daily_runs"))
-    replay_runs(load_table(spark, data_dir, "observations"), runs, output_path)
+    replay_runs(load_table(spark, data_dir, "observations"), runs, output_path, rows_per_file)
     return {"execution_dates": sorted({run.execution_date for run in runs})}
 
 
@@ -170,6 +187,19 @@ def upsert(spark: SparkSession, data_dir: str, state_path: str) -> dict:
     return {"rows": table.read().count()}
 
 
+def archive(spark: SparkSession, data_dir: str, state_path: str) -> dict:
+    """Append observations, uncleaned, to an archive that is divided by year."""
+    stored = YearlyArchive(spark, state_path)
+    stored.append(load_table(spark, data_dir, "observations"))
+    return {"rows": stored.read().count()}
+
+
+def compact(spark: SparkSession, state_path: str, file_bytes: int = DEFAULT_FILE_BYTES) -> dict:
+    """Merge the small files of each year of that archive, and name the folders left to expire."""
+    stored = YearlyArchive(spark, state_path)
+    return {"years": stored.compact(file_bytes), "superseded": stored.superseded_folders()}
+
+
 def apply_changes(spark: SparkSession, data_dir: str, state_path: str) -> dict:
     """Update a stored summary for overwritten and deleted files. The first call builds it."""
     stored = StoredSummary(spark, state_path)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.models.return_levels import estimate_return_levels
 from skyledger.operators import daily
 from skyledger.queries.common_sql import kept_sql, values_sql
 from skyledger.queries.inputs import kept_observations
@@ -100,3 +101,24 @@ FROM (SELECT *, obs_day - row_number() OVER (PARTITION BY city ORDER BY obs_day)
       FROM highs JOIN thresholds USING (city) WHERE high > threshold)
 GROUP BY city, threshold, run HAVING count(*) >= 3
 """
+
+
+def rainfall_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rainfall that each city sees once in 2, 10 and 50 years, for sizing its drains.
+
+    It is estimated from the wettest days of at least five years with 300 measured days each.
+    """
+    return estimate_return_levels(kept_observations(spark, data_dir))
+
+
+RAINFALL_RETURN_LEVELS_SQL = f"""
+WITH {kept_sql()},
+peaks AS (
+    SELECT city, max(rainfall) AS peak FROM kept WHERE isfinite(rainfall) AND rainfall >= 0
+    GROUP BY city, year HAVING count(DISTINCT obs_day) >= 300
+)
+SELECT city, years AS return_years, count(*)::INT AS year_count, max(peak) AS highest_peak,
+       avg(peak) - stddev_samp(peak) * sqrt(6) / pi() * (0.5772156649 + ln(ln(years / (years - 1))))
+           AS return_level
+FROM (SELECT *, unnest([2, 10, 50]) AS years FROM peaks) GROUP BY city, years HAVING count(*) >= 5
+"""

@@ -8,6 +8,7 @@ from skyledger.plans.history import Run, list_runs, replay_runs
 from skyledger.plans.latest_readings import LatestReadings
 from skyledger.plans.stored_summary import StoredSummary
 from skyledger.plans.summary_job import publish_readings, run_summary_job
+from skyledger.plans.yearly_archive import YearlyArchive
 from skyledger.queries.common_sql import (
     FOLDER_SQL,
     MEASURES_SQL,
@@ -155,6 +156,27 @@ QUALIFY row_number() OVER (PARTITION BY city, obs_day ORDER BY arrived_at DESC,
 """
 
 
+def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered row with its year, read back from the yearly archive after compaction.
+
+    Each delivery leaves a small file in every year that it has rows for. Compaction merges them and
+    changes no row.
+    """
+    archive = YearlyArchive(spark, scratch_folder(spark, "archive"))
+    for delivery in split_by_arrival(load_table(spark, data_dir, "observations")):
+        archive.append(delivery)
+    archive.compact()
+    return archive.read()
+
+
+COMPACT_ARCHIVE_SQL = f"""
+WITH {kept_sql()}
+SELECT obs_id, year(obs_day)::INT AS archive_year, obs_date, city, {MEASURES_SQL}, source_file,
+       arrived_at
+FROM dated
+"""
+
+
 def summary_after_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of the archive, brought up to date with overwritten and deleted files.
 

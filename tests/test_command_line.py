@@ -43,7 +43,7 @@ def run(spark, tmp_path, capsys):
     ("line", "outcome"),
     [
         (f"summary {RUN} --files 2", COUNTS),
-        (f"gated-summary {RUN}", {"rows_read": 2, "summary_rows": 1}),
+        (f"gated-summary {RUN} --rows_per_file 1", {"rows_read": 2, "summary_rows": 1}),
         (f"refresh {RUN} --state_path {{empty}}", COUNTS),
         ("quality --input_path {inbox} --report_path {new}", {"total_rows": 3, "issue_count": 1}),
         ("damage --input_path {inbox} --output_path {empty} --report_path {new}", {"bad_dates": 1}),
@@ -62,6 +62,8 @@ def run(spark, tmp_path, capsys):
         ),
         ("export --data_dir {archive} --output_path {new}", {"files": 1}),
         ("upsert --data_dir {archive} --state_path {new}", {"rows": 1}),
+        ("archive --data_dir {archive} --state_path {new}", {"rows": 3}),
+        ("compact --state_path {empty} --file_bytes 1000", {"years": 0, "superseded": []}),
         ("apply-changes --data_dir {archive} --state_path {new}", {"summary_rows": 1}),
         ("query --name parse_dates --data_dir {archive} --report_path {new}", {"rows": 3}),
     ],
