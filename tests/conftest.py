@@ -1,13 +1,14 @@
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.queries.catalog import Query
 from skyledger.session import session_builder
 from skyledger.storage import CHECKPOINT_DIR
-from tests.archives import awkward_tables, write_archive
+from tests.archives import awkward_tables, numbered, to_table, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -42,14 +43,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(key, value)
 
 
+def sample_archive(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the archive {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_archive("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +67,17 @@ def awkward_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def run_on(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a query over an archive of these readings, and of other tables given as tuples."""
+
+    def run(query: Query, *readings: dict, **tables: Iterable[tuple]) -> DataFrame:
+        records = {
+            name: [dict(zip(to_table(name, []).column_names, row)) for row in rows]
+            for name, rows in tables.items()
+        }
+        return query(spark, write_archive(tmp_path, observations=numbered(readings), **records))
+
+    return run
