@@ -68,15 +68,18 @@ def _first_positions(placed: DataFrame, shards: int, slack: float) -> list[int]:
     cut_rows = placed.select(
         F.col("group").alias("cut_group"),
         F.array(before, after).alias("row_ends"),
-        F.posexplode(F.slice(targets, passed + 1, reached - passed)).alias("nth", "target"),
+        F.explode(F.slice(targets, passed + 1, reached - passed)).alias("target"),
     )
+    is_cut = F.col("group").eqNullSafe(F.col("cut_group"))
     cuts = (
-        placed.join(F.broadcast(cut_rows), F.col("group").eqNullSafe(F.col("cut_group")))
-        .groupBy("target", "nth", "row_ends")
+        placed.join(F.broadcast(cut_rows), is_cut, "left_semi")
+        .groupBy("group")
         .agg(F.array(F.min(before), F.max(after)).alias("group_ends"))
+        .join(F.broadcast(cut_rows), is_cut)
+        .select("target", "row_ends", "group_ends")
     )
     positions = []
-    for target, _, row_ends, group_ends in sorted(cuts.collect()):
+    for target, row_ends, group_ends in sorted(cuts.collect()):
         close = [edge for edge in group_ends if abs(edge.offset - target) <= slack * size / shards]
         positions.append(min(close or row_ends, key=lambda e: abs(e.offset - target)).position)
     return list(accumulate(positions, max, initial=0))
