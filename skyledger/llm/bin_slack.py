@@ -43,7 +43,7 @@ def plan_windows(histogram: Mapping[int, int], capacity: int) -> Iterator[Patter
 def fullest_subset(ascending: Sequence[int], counts: Mapping[int, int], room: int) -> Counter[int]:
     """The multiset of lengths with the largest sum that fits into ``room``.
 
-    Bit ``s`` of ``sums`` says that the lengths tried so far can add up to ``s``. Long ones are tried
+    Bit ``s`` of ``sums`` says that the lengths tried so far can add up to ``s``. Long ones come
     first, which saves the short ones for the gaps that nothing else closes.
     """
     fits = (2 << room) - 1

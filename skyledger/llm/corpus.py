@@ -38,9 +38,9 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def sample_by_id(rows: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` rows, chosen by a hash of their ids so that reruns agree."""
-    return rows.orderBy(F.xxhash64("doc_id")).limit(count)
+def bounded_sample(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` rows, chosen and ordered by their hash so that reruns agree."""
+    return rows.orderBy(F.xxhash64(*rows.columns)).limit(count)
 
 
 def row_key(*columns: str) -> Column:

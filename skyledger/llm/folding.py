@@ -62,7 +62,8 @@ def fold(text: str) -> str:
 def spellings(folded: str) -> set[str]:
     """A term, and what it folds to when one or all of its l's are written as 1."""
     places = (match.start() for match in re.finditer("l", folded))
-    return {folded, folded.replace("l", "i"), *(f"{folded[:at]}i{folded[at + 1:]}" for at in places)}
+    with_one = (f"{folded[:at]}i{folded[at + 1 :]}" for at in places)
+    return {folded, folded.replace("l", "i"), *with_one}
 
 
 def _fold_character(character: str) -> str:

@@ -16,7 +16,8 @@ _SEED_TERMS = {
     "halfwit*, idiot*, imbecile*, jackass*, kill yourself, moron, moronic, morons, motherfuck*, "
     "piece of shit, scumbag*, slut, sluts, wanker*, whore*",
     0.8: "loser, losers, pathetic, scum, shit, shitty, shut up, stupid, worthless",
-    0.5: "clown, creep, disgusting, dumb, fool, freak, garbage, hate you, jerk, trash, ugly, vermin",
+    0.5: "clown, creep, disgusting, dumb, fool, freak, garbage, hate you, jerk, trash, ugly, "
+    "vermin",
 }
 SEED_WEIGHTS = {term: weight for weight, row in _SEED_TERMS.items() for term in row.split(", ")}
 
@@ -70,7 +71,7 @@ class Lexicon:
                 yield pd.DataFrame(found, columns=["words", "hits", "weight"])
 
         # Otherwise Spark would match each text again for every filter on the result.
-        return match.asNondeterministic()(text)
+        return match.asNondeterministic()(F.make_valid_utf8(text))
 
     def _automaton(self) -> ahocorasick.Automaton:
         """Each key's value is its length and its weight, which is ``None`` for an exception."""

@@ -1,4 +1,4 @@
-"""The notices by which texts commonly state their licence, in the wording that the licences ask for."""
+"""The notices by which texts commonly state their licence, in the licences' own wording."""
 
 from typing import NamedTuple
 

@@ -65,8 +65,8 @@ def cut_documents(
             for part in _bounded_parts(batch):
                 yield _pieces(part["doc_id"], own.encoder.encode(part["text"]), end_id, capacity)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
@@ -116,14 +116,14 @@ def _bounded_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
     text_tokens = ids.value_lengths().to_numpy().astype(np.int64)
-    stream = np.insert(ids.flatten().to_numpy(), text_tokens.cumsum(), end_id).astype(_ID, copy=False)
+    stream = np.insert(ids.flatten().to_numpy(), text_tokens.cumsum(), end_id)
     doc_tokens = text_tokens + 1
     counts = -(-doc_tokens // capacity)
     doc = np.repeat(np.arange(len(counts)), counts)
     start = (np.arange(len(doc)) - (counts.cumsum() - counts)[doc]) * capacity
     length = np.minimum(doc_tokens[doc] - start, capacity)
     edges = np.r_[0, length.cumsum() * _ID.itemsize]
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(stream)]
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(stream.astype(_ID, copy=False))]
     binary = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers).cast(pa.binary())
     columns = [doc_ids.take(doc), start, length, doc_tokens[doc], binary]
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])

@@ -5,6 +5,7 @@ So one small expression walks any number of trees.
 """
 
 from dataclasses import dataclass
+from operator import add
 from typing import TypedDict
 
 import numpy as np
@@ -47,7 +48,8 @@ class BoostedTrees:
 
         def add_trees(values: Column) -> Column:
             trees = constant(self.trees, _TREES)
-            return F.aggregate(trees, F.lit(0.0), lambda sum_, tree: sum_ + leaf_value(values, tree))
+            leaves = F.transform(trees, lambda tree: leaf_value(values, tree))
+            return F.aggregate(leaves, F.lit(0.0), add)
 
         return let(features, add_trees)
 

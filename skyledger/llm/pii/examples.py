@@ -77,7 +77,7 @@ _PERSONAL = [
 
 _HARMLESS = [
     (None, "|hosted |see it |this is ", "<a3-9> at <a4-8>.com|available at www.<a4-8>.org"),
-    (None, "", "<a3-9> at <a2-8>.<A1><a1-8>|<a3-9> at <d1-2>.<d2>|<a3-9> at <n1><d1>.<d2>.<d2>.<d1>"),
+    (None, "", "<a3-9> at <a2-8>.<A1><a1-8>|<a3-9> at <d1-2>.<d2>"),
     (None, "|at |time ", "1<d1>:<d2>:<d2>|<x1-3>::<x1-3>|<d1>:<d2>:<d2>:<d2>"),
     (None, "|build ", "<d1>.<d1-2>.9<d2>.<d1-3>|<d1>.<d1>.<d1>.<d1>.<d1-2>.<d1>"),
     (None, "|version |release |section ", "<d1>.<d1-2>|<d1>.<d2>.<d2-4>"),

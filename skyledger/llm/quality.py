@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import total
-from skyledger.llm.corpus import agreed_labels, sample_by_id
+from skyledger.llm.corpus import agreed_labels, bounded_sample
 from skyledger.llm.expressions import count_matches, let, whole_text, words
 from skyledger.llm.logistic import Logistic, fit_logistic, sigmoid
 from skyledger.operators.lookup import Lookup
@@ -130,7 +130,7 @@ def _shape_features(text: Column) -> Column:
 
 def _fit_evidence(labelled: DataFrame, limit: int) -> Logistic:
     """A classifier less the log odds of its sample, which the sites' priors replace."""
-    sample = sorted(sample_by_id(labelled, limit).select("features", "label").collect())
+    sample = bounded_sample(labelled.select("doc_id", "features", "label"), limit).collect()
     features = np.array([row.features for row in sample], float).reshape(-1, _FEATURES)
     labels = np.array([row.label for row in sample], float)
     fitted = fit_logistic(features, labels, ridge=1.0)

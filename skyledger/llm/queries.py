@@ -43,7 +43,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda one: one.kind == kind)).cast("bigint").alias(f"n_{kind}")
+        of_kind = F.filter(base, lambda one: one.kind == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
 
     found = find_personal_data(load_documents(spark, data_dir), default_model(spark))
     base = F.filter("spans", lambda one: one.is_base)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import total
-from skyledger.llm.corpus import agreed_labels, sample_by_id
+from skyledger.llm.corpus import agreed_labels, bounded_sample
 from skyledger.llm.expressions import shingles, whole_text, words
 from skyledger.llm.folding import fold
 from skyledger.llm.lexicon import SEED_WEIGHTS, Lexicon
@@ -54,14 +54,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn up to ``max_terms`` words and stems, and the curve, from ``doc_id`` and ``label``.
 
-    At most ``training_rows`` labelled documents are used, chosen by a hash of the id. Null and
+    At most ``training_rows`` labelled documents are used, chosen by a hash. Null and
     contradictory labels are ignored. If the labels show no rise of toxicity with the lexicon's
     weight, as when there are none, the default curve stays.
     """
     examples = _training_examples(docs, labels, training_rows)
     lexicon = Lexicon({**seed.weights, **_learn_terms(examples, max_terms)}, seed.exceptions)
     found = examples.select("label", lexicon.measure(F.col("folded")).alias("found"))
-    rows = sorted(found.select("label", "found.words", "found.weight").collect())
+    measures = found.select("label", "found.words", "found.weight")
+    rows = bounded_sample(measures, training_rows).collect()
     label, length, weight = np.array(rows, float).reshape(-1, 3).T
 
     def fit(padding: int) -> tuple[float, int, Logistic]:
@@ -106,13 +107,14 @@ def _score(found: Column, model: ToxicityModel) -> Column:
 def _training_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """Folded texts with labels. Near copies count once, or all their words would look telling."""
     present = agreed_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample_by_id(present, limit)), "doc_id")
+    chosen = F.broadcast(bounded_sample(present, limit))
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
 
     @F.pandas_udf("string")
     def fold_all(texts: pd.Series) -> pd.Series:
         return texts.map(fold)
 
-    folded = labelled.select("label", fold_all(whole_text()).alias("folded"))
+    folded = labelled.select("label", fold_all(F.make_valid_utf8(whole_text())).alias("folded"))
     hashes = F.transform(shingles(words(F.col("folded")), 5), lambda run: F.xxhash64(run))
     distinct = folded.groupBy("label", F.array_min(hashes)).agg(F.min("folded").alias("folded"))
     return materialize(distinct.select("label", "folded"), "examples")
@@ -130,7 +132,8 @@ def _learn_terms(examples: DataFrame, limit: int) -> dict[str, float]:
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     )
     vocabulary = materialize(vocabulary, "vocabulary")
-    size, all_toxic, all_clean = vocabulary.agg(F.count("*"), total("toxic"), total("clean")).first()
+    totals = vocabulary.agg(F.count("*"), total("toxic"), total("clean"))
+    size, all_toxic, all_clean = totals.first()
     if not all_toxic or not all_clean:
         return {}
 
