@@ -2,18 +2,23 @@
 
 Each stage takes the documents that the one before it kept, and its result is stored before the next
 one starts. So a lost executor costs only part of one stage.
+
+    spark-submit corpus_pipeline.py --data_dir /data/corpus --output_path /data/sequences
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.corpus import load_documents, load_training_labels
 from skyledger.llm.exact_dedup import drop_exact_copies
 from skyledger.llm.mixing import mix_documents
 from skyledger.llm.near_dedup import drop_near_copies
-from skyledger.llm.packing import pack_pieces
-from skyledger.llm.queries import SOURCE_WEIGHTS, production_pieces
+from skyledger.llm.packing import assemble_sequences, pack_pieces
+from skyledger.llm.queries import END_OF_DOCUMENT_ID, SOURCE_WEIGHTS, production_pieces
 from skyledger.llm.toxicity import drop_toxic, fit_toxicity
-from skyledger.storage import materialize
+from skyledger.session import session_builder
+from skyledger.storage import read_parquet, scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +59,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder that also holds their ``labels``."""
     docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        table = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(table)
+        docs = read_parquet(spark, result.schema, table)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline, and write its sequences, padded with the end-of-document id, as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data_dir", required=True, help="folder of the documents and labels")
+    parser.add_argument("--output_path", required=True, help="new folder for the sequences")
+    options = parser.parse_args(argv)
+    packed = run(session_builder().getOrCreate(), options.data_dir)
+    assemble_sequences(packed, END_OF_DOCUMENT_ID).write.parquet(options.output_path)
+
+
+if __name__ == "__main__":
+    main()
