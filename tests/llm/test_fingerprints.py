@@ -35,7 +35,7 @@ def test_fingerprints_equal_brute_force(spark, rows):
     expected = [(doc_id, weighted_simhash(text)) for doc_id, text in {row[:2] for row in rows}]
     fingerprinted = fingerprint_texts(odd_corpus(spark, rows))
     assert_rows(fingerprinted, *expected)
-    links = [(n, sum(distance(own, other) <= 3 for _, other in expected) - 1) for n, own in expected]
+    links = [(n, sum(distance(own, bits) <= 3 for _, bits in expected) - 1) for n, own in expected]
     assert_rows(find_neighbours(fingerprinted).select("doc_id", "n_links"), *links)
 
 

@@ -28,8 +28,8 @@ def licenses_in(spark, texts) -> list[list[str]]:
 
 
 def test_every_notice_is_found_at_any_offset_and_told_from_its_family(spark):
-    cases = [(template, before) for template in TEMPLATES for before in (0, 7, 8, 9)]
-    texts = [f"{prose(n, before)} {t.text} {prose(n, n % 3)}" for n, (t, before) in enumerate(cases)]
+    cases = [(template, lead) for template in TEMPLATES for lead in (0, 7, 8, 9)]
+    texts = [f"{prose(n, lead)} {t.text} {prose(n, n % 3)}" for n, (t, lead) in enumerate(cases)]
     assert licenses_in(spark, texts) == [[template.license] for template, _ in cases]
 
 

@@ -28,12 +28,12 @@ def tilted_rates(sizes: np.ndarray, target: float) -> np.ndarray:
 def skewed(spark):
     rng = random.Random(0)
     counts = {"a": 150, "b": 60, "hot": 700, "tiny": 4, None: 200}
-    sizes = {name: [int(rng.lognormvariate(3, 1.3)) for _ in range(n)] for name, n in counts.items()}
+    sizes = {key: [int(rng.lognormvariate(3, 1.3)) for _ in range(n)] for key, n in counts.items()}
     return of_sizes(spark, sizes)
 
 
 def test_the_excess_over_a_ceiling_is_shared_until_none_is_left(spark):
-    # By code point: B 5, a 2, é 1, null 5. B is full at once, and the null source through its excess.
+    # By code point: B 5, a 2, é 1, null 5. B is full at once, and null through its excess.
     docs = of_sizes(spark, {"a": [40], "B": [2], None: [14], "é": [44]})
     targets = plan_mix(docs, (5, 2, 1)).select("source_size", "target")
     assert_rows(targets, (2, 6), (14, 42), (40, 52 * 2 / 3), (44, 52 / 3))

@@ -40,7 +40,8 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(spark, rows):
     prints = [(row[0], simhash(row[1])) for row in rows]
     groups = true_groups([bits for _, bits in prints], 2)
     leaders = {group: least_id(n for n, bits in prints if bits in group) for group in groups}
-    expected = [(n, bits, leaders[group]) for n, bits in prints for group in groups if bits in group]
+    leader_of = {bits: leaders[group] for group in groups for bits in group}
+    expected = [(doc_id, bits, leader_of[bits]) for doc_id, bits in prints]
     assert not rows or max(map(len, groups)) > 5
 
     docs = odd_corpus(spark, rows)

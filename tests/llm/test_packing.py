@@ -80,7 +80,11 @@ def test_a_full_memory_of_words_changes_no_id(encoders, monkeypatch):
 
 @pytest.mark.parametrize(
     ("file", "by_word", "rows"),
-    [(TOKENIZER_FILE, True, ODD_ROWS), ("byte_bpe_50k.json", False, ODD_ROWS), (TOKENIZER_FILE, True, [])],
+    [
+        (TOKENIZER_FILE, True, ODD_ROWS),
+        ("byte_bpe_50k.json", False, ODD_ROWS),
+        (TOKENIZER_FILE, True, []),
+    ],
     ids=["by word", "whole texts", "empty"],
 )
 def test_every_id_can_be_read_back_from_its_sequence(spark, word_tokenizer, file, by_word, rows):
@@ -116,4 +120,5 @@ def test_windows_are_filled_where_first_fit_would_leave_gaps(spark, word_tokeniz
 def test_a_sequence_is_padded_unless_it_is_a_power_of_two(spark, word_tokenizer, length, padding):
     pieces = cut_documents(of_texts(spark, ["a " * (length - 1)]), str(word_tokenizer), END_ID, 16)
     (sequence,) = assemble_sequences(pack_pieces(pieces, 16), PAD_ID, 16).collect()
-    assert np.frombuffer(sequence.ids, "<u4")[length - 1 :].tolist() == [END_ID] + [PAD_ID] * padding
+    ids = np.frombuffer(sequence.ids, "<u4").tolist()
+    assert ids[length - 1 :] == [END_ID] + [PAD_ID] * padding

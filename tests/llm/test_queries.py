@@ -18,7 +18,12 @@ from skyledger.storage import materialize
 from tests.compare import assert_rows, assert_same_rows, plan_of
 from tests.llm.corpora import ODD_ROWS, corpus, odd_corpus, prose
 
-NATIVE = [queries.personal_data_spans, queries.source_mix, queries.license_report, queries.exact_copies]
+WITHOUT_PYTHON = [
+    queries.personal_data_spans,
+    queries.source_mix,
+    queries.license_report,
+    queries.exact_copies,
+]
 
 
 def write_corpus(folder, docs, labels=()) -> str:
@@ -52,7 +57,7 @@ def test_no_held_out_label_is_offered_for_training(spark, tmp_path):
     assert corpus(spark, [(None,)]).select(is_held_out()).first()[0] is False
 
 
-@pytest.mark.parametrize("query", NATIVE)
+@pytest.mark.parametrize("query", WITHOUT_PYTHON)
 def test_no_step_runs_python_or_a_cross_join(spark, small_archive, monkeypatch, query):
     plans, write = [], DataFrameWriter.parquet
 
@@ -98,3 +103,13 @@ def test_the_pipeline_runs_through(spark, tmp_path, rows):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, odd_corpus(spark, rows)))
     expected = {None, -7, 1, 4, 5, 2**63 - 1} if rows else set()
     assert {piece.doc_id for piece in packed.collect()} == expected
+
+
+def test_the_command_writes_padded_sequences_even_from_broken_bytes(spark, tmp_path):
+    # Text that is not valid UTF-8, made up for the test.
+    broken = F.concat("text", F.unhex(F.lit("C328FF")).cast("string"))
+    docs = corpus(spark, [(number, prose(number, 50)) for number in range(3)])
+    folder = write_corpus(tmp_path, docs.withColumn("text", broken))
+    corpus_pipeline.main(["--data_dir", folder, "--output_path", f"{folder}/sequences"])
+    (sequence,) = pq.read_table(f"{folder}/sequences").to_pylist()
+    assert len(sequence["ids"]) == 4 * 4096 and sequence["length"] > 150

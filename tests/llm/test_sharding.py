@@ -43,7 +43,9 @@ def test_shards_do_not_depend_on_the_partitions(spark, configure):
     assert_same_frames(assign_shards(docs.repartition(7)), first)
 
 
-@pytest.mark.parametrize(("rows", "shards"), [(ODD_ROWS, 8), (ODD_ROWS, 1), (ODD_ROWS[:1], 8), ([], 8)])
+@pytest.mark.parametrize(
+    ("rows", "shards"), [(ODD_ROWS, 8), (ODD_ROWS, 1), (ODD_ROWS[:1], 8), ([], 8)]
+)
 def test_every_odd_row_takes_one_slot(spark, rows, shards):
     placed = sharded(odd_corpus(spark, rows), shards)
     assert sorted(placed["size"]) == sorted(len((row[1] or "").encode()) + 1 for row in rows)
