@@ -43,7 +43,8 @@ def split_fields(line: Column) -> Column:
 
 def fields_of(line: str) -> list[str]:
     """:func:`split_fields` for a single line in Python."""
-    return [(quoted or plain).replace('""', '"') for quoted, plain in re.findall(_FIELD, f",{line}")]
+    fields = re.findall(_FIELD, f",{line}")
+    return [(quoted or plain).replace('""', '"') for quoted, plain in fields]
 
 
 def is_missing(field: Column) -> Column:

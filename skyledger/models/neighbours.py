@@ -151,7 +151,9 @@ class Search:
         return self.home_matches.unionByName(abroad)
 
 
-def plan_search(candidates: DataFrame, wanted: int, cell_cities: int, shift_visitors: int) -> Search:
+def plan_search(
+    candidates: DataFrame, wanted: int, cell_cities: int, shift_visitors: int
+) -> Search:
     """Match each city within its own part of a cell, and arrange its visits to the others."""
     cells = _fit_cells(candidates, cell_cities)
 

@@ -17,7 +17,9 @@ MIN_MEASURED_DAYS = 300
 MIN_PEAKS = 5
 
 
-def estimate_return_levels(kept: DataFrame, return_years: Sequence[int] = RETURN_YEARS) -> DataFrame:
+def estimate_return_levels(
+    kept: DataFrame, return_years: Sequence[int] = RETURN_YEARS
+) -> DataFrame:
     """Per city, the daily rainfall that is exceeded once in each of ``return_years``.
 
     A day is measured if it has a finite rainfall of at least 0. Days are counted as the bits of a

@@ -48,7 +48,8 @@ class YearlyArchive(IndexedTable):
         for part, folders in folders_by_part(index).items():
             if small := self._worth_merging(folders, index, file_bytes):
                 replaced += small
-                files[part.removeprefix(f"{PART}=")] = max(1, round(sum(small.values()) / file_bytes))
+                year = part.removeprefix(f"{PART}=")
+                files[year] = max(1, round(sum(small.values()) / file_bytes))
         if not files:
             return 0
 
@@ -72,7 +73,9 @@ class YearlyArchive(IndexedTable):
             count, size = storage.folder_size(self.spark, f"{self.path}/{folder}")
             if size < count * file_bytes / 2:
                 small[folder] = size
-                loose_files += 1 if index[folder] == _COMPACTED and size >= file_bytes / 2 else count
+                # Files shrink when they are merged, which is no reason to merge them again.
+                is_settled = index[folder] == _COMPACTED and size >= file_bytes / 2
+                loose_files += 1 if is_settled else count
         return small if loose_files > 1 else {}
 
 

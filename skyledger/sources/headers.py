@@ -1,7 +1,7 @@
 """The headers of CSV files, found within the tasks and without a shuffle.
 
 Spark's readers cannot stop after a line, and a task that reads the middle of a file never sees its
-start. So tasks open the file through Arrow, and read just as far as its first line that is not blank.
+start. So tasks open the file through Arrow, and read no further than its header.
 """
 
 from collections.abc import Iterator

@@ -40,8 +40,9 @@ class WeeklySummary(StreamJob):
             )
         )
         super().__init__(weeks, folder)
-        month = month_number("week_start")
-        self._weeks = LayeredTable(self.spark, f"{folder}/weeks", weeks.schema, month, self._fullest)
+        self._weeks = LayeredTable(
+            self.spark, f"{folder}/weeks", weeks.schema, month_number("week_start"), self._fullest
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with storage.cached(batch):

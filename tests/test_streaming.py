@@ -135,7 +135,8 @@ def test_a_repeat_is_dropped_after_any_delay(spark, tmp_path):
 
 def test_a_batch_meets_no_more_stored_rows_when_the_table_has_grown_tenfold(spark, tmp_path):
     def months_of(cities: str) -> list[dict]:
-        return [reading(day, city) for city in cities for day in archives.days(date(2020, 1, 1), 91)]
+        quarter = archives.days(date(2020, 1, 1), 91)
+        return [reading(day, city) for city in cities for day in quarter]
 
     feed = Feed(spark, tmp_path, DistinctReadings)
     batch = archives.kept(spark, [reading("2020-02-03", "A", 1), reading("2020-02-04", "A", 2)])
