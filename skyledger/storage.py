@@ -84,7 +84,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _resolve(spark, path)
     with closing(filesystem.open(location)) as stream:
-        return stream.readAllBytes().decode()
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:

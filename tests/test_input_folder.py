@@ -97,6 +97,12 @@ def test_split_files_bind_like_whole_ones(spark, tmp_path, configure):
     assert_same_rows(read_by_name(folder).toArrow(), whole)
 
 
+def test_a_filter_that_rejects_the_header_costs_no_data_row(spark, tmp_path):
+    folder = InputFolder(spark, write_files(tmp_path, {"a.csv": csv(SOUND), "b.csv": csv(SOUND)}))
+    for rows in (folder.readings(), read_by_name(folder)):
+        assert_rows(rows.where("city = 'A'").limit(2).select("file_name"), ("a.csv",), ("b.csv",))
+
+
 def test_damaged_lines_load_by_position_as_the_check_counts_them(damaged_folder):
     assert_rows(damaged_folder.readings(), *BY_POSITION)
     counts = [(name, len(rows)) for name, (_, rows) in DAMAGED_FILES.items()]
