@@ -1,7 +1,9 @@
 """A weighted list of abusive terms, and its matching by the automaton of Aho and Corasick."""
 
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import ahocorasick
 import pandas as pd
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.folding import fold, spellings
 
+PASSAGE_WORDS = 300
+
 # English abuse, weighted by how seldom it is meant harmlessly. A star stands for any ending.
 _SEED_TERMS = {
     1.0: "asshole*, bastard*, bitch*, cretin*, dickhead*, dimwit*, dumbass*, fuck*, go to hell, "
@@ -58,17 +62,18 @@ class Lexicon:
     exceptions: Sequence[str] = EXCEPTIONS
 
     def measure(self, text: Column) -> Column:
-        """A struct of a text's ``words``, its ``hits`` and their total ``weight``.
+        """A struct of a text's ``words``, its ``hits``, their total ``weight`` and its ``peak``.
 
-        Of the entries that start at the same word, only the longest counts. Null is empty.
+        The peak is the most weight in any passage of ``PASSAGE_WORDS``. Of the entries that start
+        at the same word, only the longest counts. Null is empty.
         """
 
-        @F.pandas_udf("words bigint, hits bigint, weight double")
+        @F.pandas_udf("words bigint, hits bigint, weight double, peak double")
         def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             automaton = self._automaton()
             for texts in batches:
                 found = [_match(automaton, fold(text or "")) for text in texts]
-                yield pd.DataFrame(found, columns=["words", "hits", "weight"])
+                yield pd.DataFrame(found, columns=["words", "hits", "weight", "peak"])
 
         # Otherwise Spark would match each text again for every filter on the result.
         return match.asNondeterministic()(F.make_valid_utf8(text))
@@ -89,7 +94,7 @@ class Lexicon:
         return automaton
 
 
-def _match(automaton: ahocorasick.Automaton, folded: str) -> tuple[int, int, float]:
+def _match(automaton: ahocorasick.Automaton, folded: str) -> tuple[int, int, float, float]:
     by_start, excused = {}, set()
     # Matches come in the order of their ends, so a longer one replaces a shorter at its start.
     for last, (length, weight) in automaton.iter(folded) if len(automaton) else ():
@@ -98,5 +103,9 @@ def _match(automaton: ahocorasick.Automaton, folded: str) -> tuple[int, int, flo
             excused.update(range(start, last))
         else:
             by_start[start] = weight
-    hits = [weight for start, weight in by_start.items() if weight and start not in excused]
-    return folded.count(" ") - 1, len(hits), float(sum(hits))
+    starts = sorted(start for start in by_start.keys() - excused if by_start[start])
+    places = list(accumulate(folded.count(" ", *gap) for gap in pairwise([0, *starts])))
+    sums = list(accumulate(map(by_start.get, starts), initial=0.0))
+    ends = (bisect_left(places, place + PASSAGE_WORDS) for place in places)
+    peak = max((sums[end] - sums[first] for first, end in enumerate(ends)), default=0.0)
+    return folded.count(" ") - 1, len(starts), sums[-1], peak

@@ -5,7 +5,8 @@ the score. A score depends on nothing but the model and the text.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from skyledger.functions.numbers import total
 from skyledger.llm.corpus import agreed_labels, bounded_sample
 from skyledger.llm.expressions import shingles, whole_text, words
 from skyledger.llm.folding import fold
-from skyledger.llm.lexicon import SEED_WEIGHTS, Lexicon
+from skyledger.llm.lexicon import PASSAGE_WORDS, SEED_WEIGHTS, Lexicon
 from skyledger.llm.logistic import Logistic, fit_logistic, sigmoid
 from skyledger.storage import materialize
 
@@ -30,6 +31,7 @@ _STEM_LENGTHS = (4, 12)
 # A stem is only learnt where words part: no single next letter may have more of its uses than this.
 _MAX_BRANCH_SHARE = 0.7
 _PADDING_CHOICES = (10, 25, 50, 100, 150, 200, 400)
+_PEAK_SHARE_CHOICES = (0.25, 0.5, 0.75)
 
 
 @dataclass(frozen=True)
@@ -37,13 +39,25 @@ class ToxicityModel:
     """A lexicon, and the curve from a text's weight per word to its score.
 
     ``padding`` is added to the number of words, so that one hit does not condemn a short text. The
-    default curve reaches 0.3 at about one strong term in a hundred words.
+    worst passage counts for ``peak_share``, so that a long text does not hide it. The default curve
+    reaches 0.3 at about one strong term in a hundred words.
     """
 
     lexicon: Lexicon = Lexicon(SEED_WEIGHTS)
     padding: int = 50
+    peak_share: float = 0.5
     curve: Logistic = Logistic(-4.0, (320.0,))
 
+    def density(self, found: Column) -> Column:
+        """The weight per word, from what :meth:`Lexicon.measure` has found."""
+        overall = found["weight"] / (found["words"] + self.padding)
+        at_peak = found["peak"] / (F.least(found["words"], F.lit(PASSAGE_WORDS)) + self.padding)
+        return overall * (1 - self.peak_share) + at_peak * self.peak_share
+
+    def score(self, found: Column) -> Column:
+        """The chance that a text is toxic."""
+        return sigmoid(self.curve.log_odds([self.density(found)]))
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -61,19 +75,18 @@ def fit_toxicity(
     examples = _training_examples(docs, labels, training_rows)
     lexicon = Lexicon({**seed.weights, **_learn_terms(examples, max_terms)}, seed.exceptions)
     found = examples.select("label", lexicon.measure(F.col("folded")).alias("found"))
-    measures = found.select("label", "found.words", "found.weight")
-    rows = bounded_sample(measures, training_rows).collect()
-    label, length, weight = np.array(rows, float).reshape(-1, 3).T
+    choices = product(_PADDING_CHOICES, _PEAK_SHARE_CHOICES)
+    variants = [ToxicityModel(lexicon, *choice) for choice in choices]
+    densities = [variant.density(F.col("found")) for variant in variants]
+    rows = bounded_sample(found, training_rows).select("label", *densities).collect()
+    label, *columns = np.array(rows, float).reshape(-1, 1 + len(variants)).T
 
-    def fit(padding: int) -> tuple[float, int, Logistic]:
-        density = (weight / (length + padding))[:, None]
-        curve = fit_logistic(density, label)
-        return curve.loss(density, label), padding, curve
+    def calibrate(variant: ToxicityModel, density: np.ndarray) -> tuple[float, ToxicityModel]:
+        curve = fit_logistic(density[:, None], label)
+        return curve.loss(density[:, None], label), replace(variant, curve=curve)
 
-    _, padding, curve = min(map(fit, _PADDING_CHOICES))
-    if len(set(label)) < 2 or curve.slopes[0] <= 0:
-        return ToxicityModel(lexicon)
-    return ToxicityModel(lexicon, padding, curve)
+    _, best = min(map(calibrate, variants, columns), key=lambda fitted: fitted[0])
+    return best if len(set(label)) == 2 and best.curve.slopes[0] > 0 else ToxicityModel(lexicon)
 
 
 def score_toxicity(
@@ -86,7 +99,7 @@ def score_toxicity(
     alike, other columns are ignored, and no rows give no rows.
     """
     found = docs.select("doc_id", model.lexicon.measure(F.col("text")).alias("found"))
-    score = _score(F.col("found"), model)
+    score = model.score(F.col("found"))
     predicted = (score >= threshold).cast("int").alias("predicted")
     return found.select("doc_id", score.alias("score"), predicted, "found.hits", "found.words")
 
@@ -97,11 +110,7 @@ def drop_toxic(
     """The rows that :func:`score_toxicity` predicts to be clean, with their columns unchanged."""
     found = model.lexicon.measure(F.col("text")).alias("found")
     scored = docs.select(F.struct("*").alias("row"), found)
-    return scored.where(_score(F.col("found"), model) < threshold).select("row.*")
-
-
-def _score(found: Column, model: ToxicityModel) -> Column:
-    return sigmoid(model.curve.log_odds([found["weight"] / (found["words"] + model.padding)]))
+    return scored.where(model.score(F.col("found")) < threshold).select("row.*")
 
 
 def _training_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

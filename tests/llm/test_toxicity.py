@@ -37,7 +37,8 @@ def test_entries_match_whole_words_outside_exceptions(spark):
         None: (0, 0, 0),
     }
     found = of_texts(spark, cases).select("text", lexicon.measure(F.col("text")).alias("found"))
-    assert_rows(found.select("text", "found.*"), *((text, *row) for text, row in cases.items()))
+    measures = found.select("text", "found.words", "found.hits", "found.weight")
+    assert_rows(measures, *((text, *row) for text, row in cases.items()))
 
 
 def test_the_same_abuse_weighs_less_in_a_longer_text_and_counts_at_its_very_end(spark):
@@ -47,6 +48,15 @@ def test_the_same_abuse_weighs_less_in_a_longer_text_and_counts_at_its_very_end(
     assert_rows(scores.select("doc_id", "predicted", "hits"), (0, 1, 2), (1, 0, 2), (2, 1, 1000))
 
 
+def test_a_long_text_hides_scattered_hits_but_no_abusive_passage(spark):
+    scattered = " moron ".join(prose(number, 299) for number in range(11))
+    together = f"{prose(0, 3289)}{' moron' * 10}"
+    docs = of_texts(spark, [scattered, together])
+    assert_rows(score_toxicity(docs).drop("score"), (0, 0, 10, 3299), (1, 1, 10, 3299))
+    peak = ToxicityModel().lexicon.measure(F.col("text"))["peak"]
+    assert_rows(docs.select("doc_id", peak), (0, 1), (1, 10))
+
+
 def test_learnt_stems_find_unseen_words_in_held_out_texts(spark):
     def text(number: int) -> str:
         words = random.Random(number).randint(30, 400)
