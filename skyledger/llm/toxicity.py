@@ -114,7 +114,7 @@ def drop_toxic(
 
 
 def _training_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Folded texts with labels. Near copies count once, or all their words would look telling."""
+    """Folded texts with labels. Near copies count once, or one text could bend the curve."""
     present = agreed_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = F.broadcast(bounded_sample(present, limit))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
@@ -134,13 +134,7 @@ def _learn_terms(examples: DataFrame, limit: int) -> dict[str, float]:
 
     A term's weight is the share of its uses in toxic texts that clean writing would not explain.
     """
-    uses = examples.select(
-        "label", F.explode(F.array_distinct(words(F.col("folded")))).alias("term")
-    )
-    vocabulary = uses.groupBy("term").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
-    )
-    vocabulary = materialize(vocabulary, "vocabulary")
+    vocabulary = materialize(_count_words(examples), "vocabulary")
     totals = vocabulary.agg(F.count("*"), total("toxic"), total("clean"))
     size, all_toxic, all_clean = totals.first()
     if not all_toxic or not all_clean:
@@ -152,21 +146,51 @@ def _learn_terms(examples: DataFrame, limit: int) -> dict[str, float]:
         F.when(seen > 0, seen * F.log(seen / (share * overall))).otherwise(0.0)
         for seen, overall in ((toxic, all_toxic), (clean, all_clean))
     )
-    lift = (toxic / all_toxic) / ((clean + 0.5) / all_clean)
+    lift = (toxic / all_toxic) / ((clean + 1) / all_clean)
     telling = (
         vocabulary.unionByName(_stems(vocabulary))
         .where((lift >= _LEAST_LIFT) & (log_likelihood_ratio >= math.log(size)))
+        .where(F.col("first") != F.col("last"))
         .orderBy(log_likelihood_ratio.desc(), "term")
         .limit(limit)
     )
     return dict(telling.select("term", 1 - 1 / lift).collect())
 
 
+def _count_words(examples: DataFrame) -> DataFrame:
+    """In how many ``toxic`` and ``clean`` texts each ``term`` occurs.
+
+    A term counts as toxic no more often than it has different continuations. Otherwise every word
+    of a passage that toxic texts share would look telling. ``first`` and ``last`` are the least and
+    the greatest hash of its toxic texts, and differ if it does not rest on a single one.
+    """
+    folded, label = F.col("folded"), F.col("label")
+    marked = examples.withColumn("mark", F.when(label == 1, F.xxhash64(folded)))
+    uses = marked.select(label, "mark", F.explode(F.array_distinct(words(folded))).alias("term"))
+    phrases = (
+        examples.where(label == 1)
+        .select(F.explode(shingles(words(F.concat(folded, F.lit(". ."))), 3)).alias("phrase"))
+        .distinct()
+        .withColumn("term", F.substring_index("phrase", " ", 1))
+    )
+    return (
+        uses.unionByName(phrases, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(
+            F.least(total(label), F.count("phrase")).alias("toxic"),
+            total(1 - label).alias("clean"),
+            F.min("mark").alias("first"),
+            F.max("mark").alias("last"),
+        )
+    )
+
+
 def _stems(vocabulary: DataFrame) -> DataFrame:
     """Counts of the beginnings that several words share, which catch inflections never seen."""
     shortest, longest = _STEM_LENGTHS
     term, toxic = F.col("term"), F.sum("toxic")
-    counts = toxic.alias("toxic"), F.sum("clean").alias("clean")
+    merges = {"toxic": F.sum, "clean": F.sum, "first": F.min, "last": F.max}
+    counts = [merge(name).alias(name) for name, merge in merges.items()]
     lengths = F.sequence(F.lit(shortest), F.least(F.length(term), F.lit(longest)))
     return (
         vocabulary.where(F.length(term) >= shortest)

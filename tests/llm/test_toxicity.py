@@ -63,8 +63,10 @@ def test_learnt_stems_find_unseen_words_in_held_out_texts(spark):
         slurs = (f"zorg{prose(1000 * number + nth, 1)}" for nth in range(2 + words // 60))
         return " ".join([prose(number, words), *(slurs if number % 5 == 0 else [])])
 
-    # Many copies of one toxic text must not make its harmless words look telling.
-    texts = [*map(text, range(400)), *[text(5)] * 100]
+    # Copies, a shared passage and a lone foreign text must not make harmless words look telling.
+    foreign = f"{text(10)} xyzzy{prose(0, 300).replace(' ', ' xyzzy')}"
+    signed = (f"{text(number)} sent from my old phone" for number in range(1000, 1250, 5))
+    texts = [*map(text, range(400)), *[text(5)] * 49, *signed, foreign]
     training = [(number, int("zorg" in texts[number])) for number in range(100, 500)]
     docs = of_texts(spark, texts)
 
