@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from skyledger.llm.expressions import count_at_most, let
+from skyledger.llm.expressions import constant, count_at_most, let
 from skyledger.session import shuffle_partitions
 
 # A task takes several ranges from all over the order, which evens out rows of different widths.
@@ -65,9 +66,12 @@ def with_prefix_sums(
     group = F.col(restart) if restart else F.lit(0)
     parts = [group, *(F.col(part) if isinstance(part, str) else part for part in order)]
     key = F.struct(*(part.alias(f"part{at}") for at, part in enumerate(parts)))
-    number = Splitters.sample(frame, key).range_of(key)
-    ranged = frame.withColumns({"_group": group, "_range": number})
+    splitters = Splitters.sample(frame, key)
+    ranged = frame.withColumns({"_group": group, "_range": splitters.range_of(key)})
 
+    # Only the group that a range opens with can have rows in earlier ranges.
+    opens_range = F.col("_group") == F.get(splitters.keys, F.col("_range") - 1)["part0"]
+    carried = constant(_carried_totals(ranged, amounts), "array<array<bigint>>")[F.col("_range")]
     earlier = (
         Window.partitionBy("_range", "_group")
         .orderBy(*order)
@@ -75,27 +79,25 @@ def with_prefix_sums(
     )
     sums = {
         name: F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-        + F.coalesce(F.col("_carried")[name], F.lit(0))
-        for name, amount in amounts.items()
+        + F.when(opens_range, carried[at]).otherwise(0)
+        for at, (name, amount) in enumerate(amounts.items())
     }
-    return (
-        deal_ranges(ranged, "_range")
-        .join(F.broadcast(_carried_totals(ranged, amounts)), ["_range", "_group"], "left")
-        .withColumns(sums)
-        .drop("_range", "_group", "_carried")
-    )
+    return deal_ranges(ranged, "_range").withColumns(sums).drop("_range", "_group")
 
 
-def _carried_totals(ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-    """What a group brings into a range. At most one row per range: only its first group can."""
-    totals = ranged.groupBy("_group", "_range").agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items())
-    )
-    in_order = Window.partitionBy("_group").orderBy("_range")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
-    return (
-        totals.withColumns({"_carried": carried, "_place": F.row_number().over(in_order)})
-        .where(F.col("_place") > 1)
-        .select("_range", "_group", "_carried")
+def _carried_totals(ranged: DataFrame, amounts: Mapping[str, Column]) -> list[list[int]]:
+    """What each range's first group brings along. One row per range is collected."""
+    totals = F.array(*map(F.sum, amounts.values())).alias("totals")
+    ends = (
+        ranged.groupBy("_range", "_group")
+        .agg(totals)
+        .groupBy("_range")
+        .agg(F.min("_group"), F.max("_group"), F.max_by("totals", "_group"))
     )
+    nothing = [0] * len(amounts)
+    carried, open_group, open_totals = {}, None, nothing
+    for number, first_group, last_group, last_totals in sorted(ends.collect()):
+        carried[number] = open_totals if first_group == open_group else nothing
+        brought = carried[number] if first_group == last_group else nothing
+        open_group, open_totals = last_group, list(map(add, brought, last_totals))
+    return [carried.get(number, nothing) for number in range(max(carried, default=0) + 1)]
