@@ -1,8 +1,11 @@
 """The tables of a corpus, its split into training and held-out rows, and the identity of a row."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.draws import row_seed, uniform
 from skyledger.storage import escape_glob
 
 _FOLDS = 4
@@ -39,8 +42,14 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` rows, chosen and ordered by their hash so that reruns agree."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(count)
+    """At most ``count`` rows, chosen and ordered by their hash so that reruns agree.
+
+    Each task would send in its own first ``count`` rows. So a filter first thins out the whole
+    table to a little more than that.
+    """
+    draw = uniform(row_seed(0, *rows.columns), "sample")
+    share = (count + 10 * math.sqrt(count)) / max(rows.count(), 1)
+    return rows.where(draw < share).orderBy(draw).limit(count)
 
 
 def row_key(*columns: str) -> Column:

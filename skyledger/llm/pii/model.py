@@ -7,12 +7,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.corpus import bounded_sample
 from skyledger.llm.expressions import constant, constant_frame, whole_text
 from skyledger.llm.logistic import Logistic, fit_logistic, sigmoid
 from skyledger.llm.pii.boosting import BoostedTrees, fit_trees
 from skyledger.llm.pii.examples import annotated_examples
 from skyledger.llm.pii.features import describe
 from skyledger.llm.pii.patterns import KINDS, candidate_matches
+from skyledger.storage import materialize
 
 DEFAULT_TRAINING_ROWS = 50_000
 DEFAULT_EXAMPLES = 5000
@@ -60,18 +62,13 @@ def fit_span_model(
     """
     match = F.col("match")
     span = F.struct(match["kind"], match["start"], match["end"])
-    sample = (
-        annotated.select(
-            F.xxhash64("text").alias("draw"),
-            "spans",
-            F.explode(candidate_matches(whole_text())).alias("match"),
-        )
-        .select("draw", "match", F.array_contains("spans", span).eqNullSafe(True).alias("label"))
-        .orderBy("draw", "match")
-        .limit(training_rows)
-        .select("draw", "match.kind", "label", describe(match))
-        .collect()
+    candidates = annotated.withColumn("match", F.explode(candidate_matches(whole_text()))).select(
+        F.xxhash64("text").alias("draw"),
+        F.array_contains("spans", span).eqNullSafe(True).alias("label"),
+        "match",
     )
+    chosen = bounded_sample(materialize(candidates, "candidates"), training_rows)
+    sample = chosen.select("draw", "match.kind", "label", describe(match)).collect()
     if not sample:
         raise ValueError("The annotated texts hold no candidate to learn from")
     draws, kinds, labels, features = map(np.array, zip(*sample))
