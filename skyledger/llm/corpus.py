@@ -64,7 +64,9 @@ def take_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     documents that share a key, the one whose other columns sort first stands for all.
     """
     copies = wanted.groupBy("row_key").agg(F.sum("copies").cast("int").alias("copies"))
-    rows = docs.select(key.alias("row_key"), F.struct("*").alias("row"))
+    # If the join had to cast the key, even to nullable fields, it would shuffle the texts again.
+    typed_key = key.cast(wanted.schema["row_key"].dataType)
+    rows = docs.select(typed_key.alias("row_key"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("row_key").orderBy(F.col("row").dropFields("text").cast("string"))
     return (
         rows.withColumn("repeat", F.row_number().over(repeats))

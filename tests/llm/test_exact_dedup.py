@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.llm.exact_dedup import drop_exact_copies, find_exact_copies
-from tests.compare import assert_rows, assert_same_frames
+from tests.compare import assert_rows, assert_same_frames, plan_of
 from tests.llm.corpora import ODD_ROWS, corpus, least_id, odd_corpus, prose
 
 
@@ -33,6 +33,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     )
 
 
+def test_dropping_shuffles_the_documents_once(spark):
+    plan = plan_of(drop_exact_copies(odd_corpus(spark)))
+    assert len(re.findall(r"Exchange\nInput.* row#", plan)) == 1
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_hot_texts_with_one_checksum_are_spread_and_still_told_apart(
     spark, configure, broadcast_limit
