@@ -27,7 +27,7 @@ from skyledger.storage import materialize
 DEFAULT_CAPACITY = 4096
 
 _ID = np.dtype("<u4")
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOTS = (
     "slot_length bigint, first_rank bigint, last_rank bigint, per_window bigint, "
@@ -64,6 +64,7 @@ def cut_documents(
         for batch in batches:
             for part in _bounded_parts(batch):
                 yield _pieces(part["doc_id"], own.encoder.encode(part["text"]), end_id, capacity)
+                pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(whole_text()).alias("text")
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(cut, _PIECES)
