@@ -35,9 +35,7 @@ class Splitters:
         wanted = shuffle_partitions(frame.sparkSession) * RANGES_PER_TASK * SAMPLES_PER_RANGE
         fraction = min(1.0, wanted / max(frame.count(), 1))
         sample = frame.sample(fraction, seed=0).select(key.alias("key"))
-        ascending = F.sort_array(F.collect_list("key"))
-        spaced = F.filter(ascending, lambda _, at: (at + 1) % SAMPLES_PER_RANGE == 0)
-        chosen = sample.agg(F.array_distinct(spaced).alias("keys"))
+        chosen = sample.agg(let(F.sort_array(F.collect_list("key")), _evenly_spaced).alias("keys"))
         as_json, count = chosen.select(F.to_json("keys"), F.size("keys")).first()
         return cls(F.from_json(F.lit(as_json), ArrayType(sample.schema["key"].dataType)), count)
 
@@ -85,6 +83,16 @@ def with_prefix_sums(
     return deal_ranges(ranged, "_range").withColumns(sums).drop("_range", "_group")
 
 
+def _evenly_spaced(ascending: Column) -> Column:
+    """Every ``SAMPLES_PER_RANGE``-th key, without repeats."""
+
+    def is_chosen(key: Column, at: Column) -> Column:
+        previous = F.get(ascending, at - SAMPLES_PER_RANGE)
+        return ((at + 1) % SAMPLES_PER_RANGE == 0) & ~key.eqNullSafe(previous)
+
+    return F.filter(ascending, is_chosen)
+
+
 def _carried_totals(ranged: DataFrame, amounts: Mapping[str, Column]) -> list[list[int]]:
     """What each range's first group brings along. One row per range is collected."""
     totals = F.array(*map(F.sum, amounts.values())).alias("totals")

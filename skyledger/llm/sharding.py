@@ -18,7 +18,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     """Add ``size``, the text's UTF-8 bytes and one for a separator, and the text's ``group``.
 
     Equal texts share a group, and a null text counts as empty. The group is a hash, so each shard
-    gets its share of every source, however the ids were given out.
+    gets its share of every source, however the ids were given out. Columns that have the two names
+    already are replaced.
     """
     size = F.octet_length(whole_text()).cast("bigint") + 1
     return docs.withColumns({"size": size, "group": F.xxhash64(whole_text())})
