@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept, and its result is stored before the next
 one starts. So a lost executor costs only part of one stage.
 
+Every stage takes a null text as empty, reads long texts whole, and gives no rows for no rows. Ties
+between copies go to the smallest id, a null id loses, and one of repeated rows stays. Further
+columns, whatever their names, pass unchanged through all stages but the last.
+
     spark-submit corpus_pipeline.py --data_dir /data/corpus --output_path /data/sequences
 """
 
