@@ -36,7 +36,8 @@ def fingerprint_texts(rows: DataFrame, keep: Sequence[str] = ("doc_id",)) -> Dat
     be compared with those of another corpus or another day.
 
     A null text, like any without letters or digits, has fingerprint 0. Rows that are equal in text
-    and kept columns give one row, and these columns may be null. No rows give no rows.
+    and kept columns give one row, and these columns may be null. Other columns are ignored, and no
+    rows give no rows.
     """
     kept = [name for name in keep if name != "fingerprint"]
     keys = [f"key{at}" for at in range(len(kept))]

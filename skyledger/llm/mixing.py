@@ -54,8 +54,9 @@ def plan_mix(
     ``rate``, ``copies`` and ``row_key``. The result does not depend on partitioning.
 
     The null source is a source of its own and comes last. A null or blank text has size 0 and is
-    taken once, unless its source's target is 0. Repeated rows and null ids count like any others,
-    and a hash with ``seed`` breaks ties. Other columns are ignored, and no rows give no rows.
+    taken once, unless its source's target is 0. A long text is taken whole or not at all. Repeated
+    rows and null ids count like any others, and a hash with ``seed`` breaks ties. Other columns are
+    ignored, and no rows give no rows.
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("The budget must not be negative, and max_copies must be at least 1")

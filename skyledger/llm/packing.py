@@ -48,8 +48,9 @@ def cut_documents(
     ``doc_tokens`` and the ``ids`` as little-endian unsigned 32-bit numbers. ``by_word`` chooses the
     faster :class:`WordEncoder`. The tokenizer's file is read where the job starts.
 
-    A null or empty text is one piece that holds only ``end_id``. Each of repeated rows gives its
-    own pieces, a null id stays null, other columns are ignored, and no rows give no rows.
+    A null or empty text is one piece that holds only ``end_id``, and a long one loses no id. Each
+    of repeated rows gives its own pieces, a null id stays null, other columns are ignored, and no
+    rows give no rows.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
@@ -76,7 +77,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
     Pieces need ``doc_id``, ``start`` and a ``length`` of at most ``capacity``. Other columns pass
     through, except those with the new names. Pieces of one length, repeated ones too, take their
     places in the order of a hash of their id. Only the count of each length is collected, and the
-    plan that is broadcast has a few rows for each.
+    plan that is broadcast has a few rows for each. No rows give no rows.
     """
     packed = pieces.select("doc_id", "start", "length", F.struct("*").alias("piece"))
     stored = materialize(packed, "pieces")
