@@ -36,7 +36,7 @@ ODD_ROWS = [
     (6, "Twice  the\nsame row", "en", "a", 19),
     (None, "one", "en", "a", 3),
     (None, "No id at all", None, "a", 12),
-    (-7, "É 北京 \U0001f327 é \x00\x01 <|endoftext|> İΣ it's", "fr", "\U0001f327", 1),
+    (-7, "É 北京 \U0001f327 e\u0301 \x00\x01 <|endoftext|> İΣ it's", "fr", "\U0001f327", 1),
     (2**63 - 1, prose(0, 30_000), "en", None, None),
 ]
 

@@ -3,7 +3,6 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.llm.logistic import fit_logistic
 from skyledger.llm.quality import score_quality, url_host, url_section

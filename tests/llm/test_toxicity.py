@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_ROWS, labels_of, odd_corpus, of_texts, prose
         ("You, IDIOT!!", " you idiot "),
         ("1d10t st00p!d $cum tr@sh a$$", " idiot stoopid scum trash ass "),
         ("іdіоt ΜΟRON ｌｏｓｅｒ", " idiot moron loser "),
-        ("íd​íot Straße", " idiot strasse "),
+        ("íd\u200bíot Straße", " idiot strasse "),
         ("@name 455 $20 trash$$$", " name 455 20 trash "),
         ("", " "),
     ],
