@@ -19,7 +19,6 @@ from skyledger.models.robust_means import clipped_means
 from skyledger.models.trend import median_slope
 from skyledger.models.zones import assign_zones
 from skyledger.queries import models
-from skyledger.queries.inputs import kept_observations
 from skyledger.session import small_frame
 from tests.archives import kept, reading
 from tests.compare import assert_rows, kept_rows
