@@ -47,16 +47,16 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return take_rows(docs, row_key("text"), kept)
 
 
-def _range_key(content: Column) -> Column:
-    """A key of bounded width under which equal texts are neighbours.
+def _text_key(content: Column) -> Column:
+    """A stand-in of bounded width for a text. The checksum spreads texts that open alike."""
+    opening = F.substring(content, 1, _SPLITTER_BYTES)
+    return F.struct(opening.alias("opening"), F.crc32(content).alias("checksum"))
 
-    The checksum spreads texts that open alike, and the id spreads the copies of a single text.
-    """
-    return F.struct(
-        F.substring(content, 1, _SPLITTER_BYTES).alias("opening"),
-        F.crc32(content).alias("checksum"),
-        F.col("doc_id"),
-    )
+
+def _range_key(content: Column) -> Column:
+    """Equal texts are neighbours, and ids and input partitions spread them over adjacent ranges."""
+    origin = F.spark_partition_id().alias("origin")
+    return F.struct(_text_key(content).alias("text"), F.col("doc_id"), origin)
 
 
 def _sorted_runs(docs: DataFrame) -> DataFrame:
@@ -64,15 +64,12 @@ def _sorted_runs(docs: DataFrame) -> DataFrame:
     normalised = F.regexp_replace(whole_text(), _UNUSUAL_GAP, " ").cast("binary")
     splitters = Splitters.sample(docs, _range_key(normalised))
     content = F.col("content")
-    key = _range_key(content)
     ranged = docs.select(
         "doc_id", row_key("text").alias("row_key"), normalised.alias("content")
-    ).withColumn("range", splitters.range_of(key))
+    ).withColumn("range", splitters.range_of(_range_key(content)))
 
     def borders(splitter: Column) -> Column:
-        return F.get(splitters.keys, splitter).dropFields("doc_id").eqNullSafe(
-            key.dropFields("doc_id")
-        )
+        return F.get(splitters.keys, splitter)["text"].eqNullSafe(_text_key(content))
 
     in_order = Window.partitionBy("range").orderBy(content, F.asc_nulls_last("doc_id"), "row_key")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -38,9 +38,9 @@ def test_dropping_shuffles_the_documents_once(spark):
     assert len(re.findall(r"Exchange\nInput.* row#", plan)) == 1
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize(("broadcast_limit", "ids"), [("10m", 3000), ("-1", 3000), ("10m", 1)])
 def test_hot_texts_with_one_checksum_are_spread_and_still_told_apart(
-    spark, configure, broadcast_limit
+    spark, configure, broadcast_limit, ids
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     opening = "An opening that is longer than a splitter "
@@ -52,7 +52,7 @@ def test_hot_texts_with_one_checksum_are_spread_and_still_told_apart(
     )
     assert zlib.crc32(pair[0].encode()) == zlib.crc32(pair[1].encode())
     texts = [pair[n % 3] if n % 3 < 2 else opening + prose(n % 900, 5) for n in range(3000)]
-    rows = list(enumerate(texts))
+    rows = [(number % ids, text) for number, text in enumerate(texts)]
 
     groups = find_exact_copies(corpus(spark, rows))
 

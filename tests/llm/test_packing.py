@@ -60,7 +60,7 @@ def test_a_plan_for_billions_of_pieces_stays_small_and_full():
     assert filled / (1024 * sum(pattern.windows for pattern in plan)) > 0.999
 
 
-TRICKY = ["\x01", " ", "\n", "\x0b", "\x1c", "\x85", "\u0301", "'s", "Σ", "<|endoftext|>", "word"]
+TRICKY = ["\x01", " ", "\n", "\x0b", "\x1c", "\x85", "\u0301", "'s", "Σ", "<|endoftext|>", "a"]
 
 
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=5)).map("".join), min_size=1))
