@@ -22,7 +22,7 @@ from skyledger.llm.packing import assemble_sequences, pack_pieces
 from skyledger.llm.queries import END_OF_DOCUMENT_ID, SOURCE_WEIGHTS, production_pieces
 from skyledger.llm.toxicity import drop_toxic, fit_toxicity
 from skyledger.session import session_builder
-from skyledger.storage import read_parquet, scratch_folder, scratch_scope
+from skyledger.storage import OwnFolder, read_parquet, scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,14 +60,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder that also holds their ``labels``."""
-    docs = load_documents(spark, sf_dir)
+    """Apply all stages to the ``documents`` table of a folder that also holds their ``labels``.
+
+    A stage's table is removed once the next one is stored, so at most two exist at a time.
+    """
+    docs, scratch, previous = load_documents(spark, sf_dir), scratch_folder(spark, "pipeline"), None
     for name, stage in STAGES:
-        table = f"{scratch_folder(spark, name)}/rows"
+        table = OwnFolder(spark, scratch, name)
         with scratch_scope():
             result = stage(spark, docs, sf_dir)
-            result.write.parquet(table)
-        docs = read_parquet(spark, result.schema, table)
+            result.write.parquet(table.path)
+        if previous:
+            previous.remove()
+        docs, previous = read_parquet(spark, result.schema, table.path), table
     return docs
 
 
