@@ -27,6 +27,8 @@ DEFAULT_MAX_TERMS = 20_000
 
 # A learnt term is at least this many times as frequent in toxic texts as in clean ones.
 _LEAST_LIFT = 10
+# A word that begins with a learnt stem is excused if one more toxic use would leave it below this.
+_HARMLESS_LIFT = 5
 _STEM_LENGTHS = (4, 12)
 # A stem is only learnt where words part: no single next letter may have more of its uses than this.
 _MAX_BRANCH_SHARE = 0.7
@@ -66,14 +68,15 @@ def fit_toxicity(
     training_rows: int = DEFAULT_TRAINING_ROWS,
     max_terms: int = DEFAULT_MAX_TERMS,
 ) -> ToxicityModel:
-    """Learn up to ``max_terms`` words and stems, and the curve, from ``doc_id`` and ``label``.
+    """Learn words, stems, exceptions to the stems, and the curve, from ``doc_id`` and ``label``.
 
-    At most ``training_rows`` labelled documents are used, chosen by a hash. Null and
-    contradictory labels are ignored. If the labels show no rise of toxicity with the lexicon's
-    weight, as when there are none, the default curve stays.
+    At most ``training_rows`` labelled documents are used, chosen by a hash, to learn at most
+    ``max_terms`` terms and as many exceptions. Null and contradictory labels are ignored. If the
+    labels show no rise of toxicity with the lexicon's weight, as when there are none, the default
+    curve stays.
     """
     examples = _training_examples(docs, labels, training_rows)
-    lexicon = Lexicon({**seed.weights, **_learn_terms(examples, max_terms)}, seed.exceptions)
+    lexicon = _extend_lexicon(seed, examples, max_terms)
     found = examples.select("label", lexicon.measure(F.col("folded")).alias("found"))
     choices = product(_PADDING_CHOICES, _PEAK_SHARE_CHOICES)
     variants = [ToxicityModel(lexicon, *choice) for choice in choices]
@@ -129,16 +132,17 @@ def _training_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFr
     return materialize(distinct.select("label", "folded"), "examples")
 
 
-def _learn_terms(examples: DataFrame, limit: int) -> dict[str, float]:
-    """Weigh the words and stems whose excess in toxic texts is too large to be chance.
+def _extend_lexicon(seed: Lexicon, examples: DataFrame, limit: int) -> Lexicon:
+    """Add the words and stems whose excess in toxic texts is too large to be chance.
 
     A term's weight is the share of its uses in toxic texts that clean writing would not explain.
+    Everyday words that merely begin like a stem become exceptions, unless the seed lists them.
     """
     vocabulary = materialize(_count_words(examples), "vocabulary")
     totals = vocabulary.agg(F.count("*"), total("toxic"), total("clean"))
     size, all_toxic, all_clean = totals.first()
     if not all_toxic or not all_clean:
-        return {}
+        return seed
 
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (all_toxic + all_clean)
@@ -147,14 +151,27 @@ def _learn_terms(examples: DataFrame, limit: int) -> dict[str, float]:
         for seen, overall in ((toxic, all_toxic), (clean, all_clean))
     )
     lift = (toxic / all_toxic) / ((clean + 1) / all_clean)
+    is_harmless = (toxic + 1) / all_toxic < _HARMLESS_LIFT * clean / all_clean
     telling = (
-        vocabulary.unionByName(_stems(vocabulary))
+        vocabulary.unionByName(_stems(vocabulary, is_harmless))
         .where((lift >= _LEAST_LIFT) & (log_likelihood_ratio >= math.log(size)))
         .where(F.col("first") != F.col("last"))
         .orderBy(log_likelihood_ratio.desc(), "term")
         .limit(limit)
     )
-    return dict(telling.select("term", 1 - 1 / lift).collect())
+    telling = materialize(telling.select("term", (1 - 1 / lift).alias("weight")), "terms")
+
+    harmless = (
+        _with_stems(vocabulary.where(is_harmless))
+        .join(F.broadcast(telling.select(F.col("term").alias("stem"))), "stem", "left_semi")
+        .select("term", "clean")
+        .distinct()
+        .orderBy(clean.desc(), "term")
+        .limit(limit)
+    )
+    excused = (term for term, _ in harmless.collect() if term not in seed.weights)
+    weights = {**seed.weights, **dict(sorted(telling.collect()))}
+    return Lexicon(weights, (*seed.exceptions, *excused))
 
 
 def _count_words(examples: DataFrame) -> DataFrame:
@@ -185,20 +202,33 @@ def _count_words(examples: DataFrame) -> DataFrame:
     )
 
 
-def _stems(vocabulary: DataFrame) -> DataFrame:
-    """Counts of the beginnings that several words share, which catch inflections never seen."""
+def _with_stems(vocabulary: DataFrame) -> DataFrame:
+    """A row for each ``stem`` that would match a term, spelt with its star."""
     shortest, longest = _STEM_LENGTHS
-    term, toxic = F.col("term"), F.sum("toxic")
+    term = F.col("term")
+    lengths = F.sequence(F.lit(shortest), F.least(F.length(term), F.lit(longest)))
+    stems = F.transform(lengths, lambda length: F.concat(F.left(term, length), F.lit("*")))
+    return vocabulary.where(F.length(term) >= shortest).withColumn("stem", F.explode(stems))
+
+
+def _stems(vocabulary: DataFrame, is_harmless: Column) -> DataFrame:
+    """Counts of the beginnings that several words share, which catch inflections never seen.
+
+    A stem that is a word by itself may be a harmless one, so only longer words count for it. It is
+    too short if a third of its next letters lead to harmless words.
+    """
+    term, stem, toxic = F.col("term"), F.col("stem"), F.sum("toxic")
     merges = {"toxic": F.sum, "clean": F.sum, "first": F.min, "last": F.max}
     counts = [merge(name).alias(name) for name, merge in merges.items()]
-    lengths = F.sequence(F.lit(shortest), F.least(F.length(term), F.lit(longest)))
+    branches = F.max("toxic") < toxic * _MAX_BRANCH_SHARE
+    is_specific = 3 * F.count_if(is_harmless) < F.count("*")
     return (
-        vocabulary.where(F.length(term) >= shortest)
-        .withColumn("length", F.explode(lengths))
-        .groupBy(F.left(term, "length").alias("stem"), F.substring(term, F.col("length") + 1, 1))
+        _with_stems(vocabulary)
+        .where(F.length(term) >= F.length(stem))
+        .groupBy(stem, F.substring(term, F.length(stem), 1))
         .agg(*counts)
-        .groupBy(F.concat("stem", F.lit("*")).alias("term"))
-        .agg(*counts, (F.max("toxic") < toxic * _MAX_BRANCH_SHARE).alias("branches"))
-        .where("branches")
-        .drop("branches")
+        .groupBy(stem.alias("term"))
+        .agg(*counts, (branches & is_specific).alias("is_stem"))
+        .where("is_stem")
+        .drop("is_stem")
     )

@@ -78,6 +78,21 @@ def test_learnt_stems_find_unseen_words_in_held_out_texts(spark):
     assert_rows(held_out, *((number, int(number % 5 == 0)) for number in range(100)))
 
 
+def test_everyday_words_that_begin_like_a_learnt_stem_are_excused(spark):
+    def text(number: int) -> str:
+        slurs = (f"zorg{prose(1000 * number + nth, 1)}" for nth in range(6))
+        everyday = ["zorg"] * (number % 2) + ["zorghum"] * (number % 7 == 1)
+        return " ".join([prose(number, 100), *everyday, *(slurs if number % 5 == 0 else [])])
+
+    labels = labels_of(spark, [(number, int(number % 5 == 0)) for number in range(300)])
+    model = fit_toxicity(of_texts(spark, map(text, range(300))), labels, seed=Lexicon({}, ()))
+
+    assert set(model.lexicon.exceptions) == {"zorg", "zorghum"}
+    unseen = of_texts(spark, [prose(1, 100) + words * 6 for words in (" zorg zorghum", " zorgly")])
+    scores = score_toxicity(unseen, model)
+    assert_rows(scores.select("doc_id", "predicted", "hits"), (0, 0, 0), (1, 1, 6))
+
+
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (None, "idiot moron")], []], ids=["odd", "empty"])
 def test_useless_labels_leave_the_default_model_for_odd_rows(spark, rows):
     docs = odd_corpus(spark, rows)
