@@ -18,8 +18,8 @@ from skyledger.llm.corpus import load_documents, load_training_labels
 from skyledger.llm.exact_dedup import drop_exact_copies
 from skyledger.llm.mixing import mix_documents
 from skyledger.llm.near_dedup import drop_near_copies
-from skyledger.llm.packing import assemble_sequences, pack_pieces
-from skyledger.llm.queries import END_OF_DOCUMENT_ID, SOURCE_WEIGHTS, production_pieces
+from skyledger.llm.packing import assemble_sequences
+from skyledger.llm.queries import END_OF_DOCUMENT_ID, SOURCE_WEIGHTS, pack_documents
 from skyledger.llm.toxicity import drop_toxic, fit_toxicity
 from skyledger.session import session_builder
 from skyledger.storage import OwnFolder, read_parquet, scratch_folder, scratch_scope
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every copy of every document, and place its pieces, ids included, in sequences."""
-    return pack_pieces(production_pieces(docs))
+    return pack_documents(docs)
 
 
 STAGES = [

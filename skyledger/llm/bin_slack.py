@@ -3,6 +3,7 @@
 The work depends on the capacity and hardly on the counts, so one plan serves any number of pieces.
 """
 
+import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -16,6 +17,37 @@ class Pattern(NamedTuple):
     windows: int
 
 
+class Plan(NamedTuple):
+    """The parts into which pieces of some lengths are cut, and the patterns for what results."""
+
+    cuts: dict[int, list[int]]
+    patterns: list[Pattern]
+
+
+def plan_with_cuts(histogram: Mapping[int, int], capacity: int, max_padding: float) -> Plan:
+    """A plan whose padding, but for its last window, is at most ``max_padding`` of the tokens.
+
+    Nothing is cut if whole pieces meet that. Otherwise the longest length of each loose window
+    gives up a part of just that window's slack, and the windows are planned again.
+    """
+    if not 0 <= max_padding < math.inf:
+        raise ValueError("The padding must be a finite share that is not negative")
+    tokens = sum(length * count for length, count in histogram.items())
+    allowed = math.ceil(tokens * (1 + max_padding) / capacity)
+    parts = {length: [length] for length in histogram}
+    while True:
+        counts = Counter()
+        for length, count in histogram.items():
+            for part in parts[length]:
+                counts[part] += count
+        patterns = list(plan_windows(counts, capacity))
+        splits = dict(_closing_splits(patterns, capacity, max_padding))
+        if not splits or sum(pattern.windows for pattern in patterns) <= allowed:
+            return Plan({length: cut for length, cut in parts.items() if len(cut) > 1}, patterns)
+        for length, cut in parts.items():
+            parts[length] = [half for part in cut for half in splits.get(part, [part])]
+
+
 def plan_windows(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
     """Use up all pieces, given as counts per length, in windows that are as full as can be.
 
@@ -62,3 +94,13 @@ def fullest_subset(ascending: Sequence[int], counts: Mapping[int, int], room: in
             chosen[length] += 1
             missing -= length
     return chosen
+
+
+def _closing_splits(
+    patterns: Sequence[Pattern], capacity: int, max_padding: float
+) -> Iterator[tuple[int, list[int]]]:
+    for pieces, _ in patterns:
+        filled = sum(length * count for length, count in pieces.items())
+        slack, longest = capacity - filled, max(pieces)
+        if filled * max_padding < slack < longest:
+            yield longest, [slack, longest - slack]

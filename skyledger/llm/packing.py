@@ -1,24 +1,24 @@
 """Pack tokenised documents into training sequences with almost no padding.
 
-Only documents longer than a sequence are cut. The pieces' lengths are counted over the whole
-corpus, minimum bin slack turns the counts into patterns, and each piece finds its place in them
-from its rank among the pieces of its length.
+Documents longer than a sequence are cut, and others only if the padding calls for it. The pieces'
+lengths are counted over the whole corpus, minimum bin slack turns the counts into patterns, and
+each piece finds its place in them from its rank among the pieces of its length.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.bin_slack import Pattern, plan_windows
-from skyledger.llm.expressions import whole_text
+from skyledger.llm.bin_slack import Pattern, plan_windows, plan_with_cuts
+from skyledger.llm.expressions import constant, whole_text
 from skyledger.llm.ranges import with_prefix_sums
 from skyledger.llm.tokens import TextEncoder, WordEncoder
 from skyledger.session import small_frame
@@ -71,18 +71,37 @@ def cut_documents(
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(cut, _PIECES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = DEFAULT_CAPACITY,
+    max_padding: float | None = None,
+    carry: Sequence[Column | str] = ("*",),
+) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    Pieces need ``doc_id``, ``start`` and a ``length`` of at most ``capacity``. Other columns pass
-    through, except those with the new names. Pieces of one length, repeated ones too, take their
-    places in the order of a hash of their id. Only the count of each length is collected, and the
-    plan that is broadcast has a few rows for each. No rows give no rows.
+    Pieces need ``doc_id``, ``start`` and a ``length`` of at most ``capacity``. Given
+    ``max_padding``, as a share of the tokens, they also need ``ids``, and are read again and cut
+    further if whole ones would leave more. The columns in ``carry`` are computed from the final
+    pieces and pass through, except those with the new names.
+
+    Pieces of one length, repeated ones too, take their places in the order of a hash of their id.
+    Only the count of each length is collected, and the plan that is broadcast has a few rows for
+    each. No rows give no rows.
     """
-    packed = pieces.select("doc_id", "start", "length", F.struct("*").alias("piece"))
-    stored = materialize(packed, "pieces")
+
+    def store(rows: DataFrame) -> DataFrame:
+        packed = rows.select("doc_id", "start", "length", F.struct(*carry).alias("piece"))
+        return materialize(packed, "pieces")
+
+    stored = store(pieces)
     histogram = dict(stored.groupBy("length").count().collect())
-    slots = small_frame(pieces.sparkSession, _slots(plan_windows(histogram, capacity)), _SLOTS)
+    if max_padding is None:
+        patterns = plan_windows(histogram, capacity)
+    else:
+        cuts, patterns = plan_with_cuts(histogram, capacity, max_padding)
+        if cuts:
+            stored = store(_cut_further(pieces, cuts, capacity))
+    slots = small_frame(pieces.sparkSession, _slots(patterns), _SLOTS)
 
     order = [F.xxhash64("doc_id", "start")]
     ranked = with_prefix_sums(stored, order, {"rank": F.lit(1)}, restart="length")
@@ -131,6 +150,25 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, capacity: int) ->
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
+def _cut_further(pieces: DataFrame, cuts: Mapping[int, list[int]], capacity: int) -> DataFrame:
+    """Replace each piece whose length is in ``cuts`` by its parts."""
+
+    def spans(length: int) -> list[tuple[int, int]]:
+        parts = cuts.get(length, [length])
+        return list(zip(accumulate(parts, initial=0), parts))
+
+    by_length = constant(list(map(spans, range(capacity + 1))), "array<array<array<bigint>>>")
+    span = F.explode(by_length[F.col("length").cast("int")]).alias("span")
+    whole, skipped, length = F.col("whole"), F.col("span")[0], F.col("span")[1]
+    ids = F.substring(whole["ids"], skipped * _ID.itemsize + 1, length * _ID.itemsize)
+    part = whole.withField("start", whole["start"] + skipped).withField("length", length)
+    return (
+        pieces.select(F.struct("*").alias("whole"), span)
+        .select(part.withField("ids", ids).alias("part"))
+        .select("part.*")
+    )
+
+
 def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern, the ranks of the pieces that it takes and where they go."""
     used, sequence = Counter(), 0

@@ -26,6 +26,7 @@ from skyledger.storage import materialize
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
+MAX_PADDING = 0.02
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,15 +123,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell where each piece of each document lies in the sequences, with a checksum of its ids."""
-    return pack_pieces(production_pieces(load_documents(spark, data_dir)).drop("ids"))
+    return pack_documents(load_documents(spark, data_dir), keep_ids=False)
 
 
-def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces with their ids and a checksum. The folder defaults to ``$TOKENIZER_DIR``."""
+def pack_documents(
+    docs: DataFrame, keep_ids: bool = True, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Placed pieces with a checksum of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_documents(docs, path, END_OF_DOCUMENT_ID, by_word=True)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    facts = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    carry = [*facts, "ids"] if keep_ids else facts
+    return pack_pieces(pieces, max_padding=MAX_PADDING, carry=carry)
 
 
 def _with_held_out(scores: DataFrame) -> DataFrame:
