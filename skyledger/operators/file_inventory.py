@@ -26,7 +26,7 @@ def take_inventory(files: DataFrame) -> DataFrame:
     described = files.select(
         "file_name",
         "modified_at",
-        _unread_reason(F.col("file_name")).alias("reason"),
+        unread_reason(F.col("file_name")).alias("reason"),
         F.greatest(F.size(split_lines(text)) - 1, F.lit(0)).cast("bigint").alias("data_rows"),
         F.sha2(text, 256).alias("digest"),
     )
@@ -62,8 +62,8 @@ def find_unread(inventory: DataFrame, stale_after: timedelta = STALE_AFTER) -> D
     )
 
 
-def _unread_reason(name: Column) -> Column:
-    """Null for an input file."""
+def unread_reason(name: Column) -> Column:
+    """Why no job reads a file of this name. Null for an input file."""
     return (
         F.when(name.startswith("_") | name.startswith("."), "hidden")
         .when(name.endswith(".csv"), None)

@@ -9,6 +9,7 @@ from skyledger.queries import (
     audits,
     cleaning,
     daily,
+    feeds,
     files,
     filling,
     models,
@@ -20,7 +21,19 @@ from skyledger.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (publishing, files, cleaning, summaries, audits, filling, daily, samples, models, streams)
+MODULES = (
+    publishing,
+    files,
+    cleaning,
+    summaries,
+    audits,
+    feeds,
+    filling,
+    daily,
+    samples,
+    models,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

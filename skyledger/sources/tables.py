@@ -6,12 +6,20 @@ from skyledger.schema import MEASURES
 from skyledger.storage import read_parquet
 
 _READING = "obs_date string, city string, " + ", ".join(f"{name} double" for name in MEASURES)
+_OBSERVATION = f"obs_id bigint, {_READING}, source_file string, arrived_at timestamp_ntz"
+_FILE = "file_name string, modified_at timestamp_ntz, file_text string"
 
 TABLE_SCHEMAS = {
     # Every delivered row, typed but not cleaned.
-    "observations": f"obs_id bigint, {_READING}, source_file string, arrived_at timestamp_ntz",
+    "observations": _OBSERVATION,
+    # The same from partner networks, which is no part of the summaries.
+    "partner_observations": _OBSERVATION,
+    # Which feed, one station's series of deliveries, sent which source file.
+    "feed_files": "source_file string, feed_id bigint",
     # An input folder, one row per file.
-    "raw_files": "file_name string, modified_at timestamp_ntz, file_text string",
+    "raw_files": _FILE,
+    # The next batch for that folder. A name that is there already overwrites its file.
+    "later_files": _FILE,
     # Notices that a source file was overwritten or deleted.
     "file_changes": (
         "change_id bigint, source_file string, changed_at timestamp_ntz, is_deleted boolean"

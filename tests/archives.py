@@ -130,7 +130,9 @@ def awkward_tables() -> dict[str, Sequence[Mapping]]:
             {"run_id": number, "execution_date": day, "started_at": start}
             for number, (day, start) in enumerate(runs)
         ],
+        "later_files": list(_later_files()),
         **_changes(),
+        **_partners(rows),
     }
 
 
@@ -199,6 +201,31 @@ def _odd_rows(rng: random.Random) -> Iterator[dict]:
         yield reading(text, city, *values, source_file=rng.choice(["", "odd.csv", "ODD.csv"]))
 
 
+def _later_files() -> Iterator[dict]:
+    for number, (name, text) in enumerate(awkward_files().items()):
+        names = (name, f"again {name}", f"{name}.part")
+        texts = (text, text[: len(text) // 2], f"{text}\n2021,Elm\n2021,Elm\r\n2022,{number}", "")
+        at = ARRIVAL - timedelta(days=number % 5)
+        yield {"file_name": names[number % 3], "modified_at": at, "file_text": texts[number % 4]}
+
+
+def _partners(rows: Sequence[Mapping]) -> dict[str, list[dict]]:
+    """Partners in Alder and Birch that read three degrees high. Cedar's feed is not registered."""
+    twins = (row for row in rows if row["source_file"].startswith(("feed0", "feed3")))
+    partners = [
+        {**row, "temperature": row["temperature"] + 3, "source_file": f"p{row['source_file']}"}
+        for row in twins
+        if row["temperature"] is not None
+    ]
+    feeds = ["feed0", "feed1", "feed2", "feed3", "feed5", "pfeed0", "pfeed3", "odd.csv"]
+    register = [
+        {"source_file": file, "feed_id": feeds.index(feed)}
+        for file in sorted({row["source_file"] for row in (*rows, *partners)})
+        if (feed := file.partition("_")[0]) in feeds
+    ]
+    return {"partner_observations": numbered(partners), "feed_files": register}
+
+
 def _changes() -> dict[str, list[dict]]:
     notices = [
         (1, "odd.csv", 0, True),

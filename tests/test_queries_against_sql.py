@@ -35,13 +35,16 @@ SCENARIOS = {
     "no_broadcast": Scenario(
         "awkward_archive",
         (
+            "batch_preview",
             "clean_observations",
             "copied_files",
+            "feed_calibration",
             "feed_disagreement",
             "fill_nulls",
             "imputation_backtest",
             "impute_seasonal_mean",
             "lookup_key_offset",
+            "merged_daily_temperature",
             "outlier_readings",
             "quality_gated_summary",
             "robust_city_means",
