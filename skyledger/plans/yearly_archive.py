@@ -1,7 +1,6 @@
 """All delivered rows, uncleaned, in a Parquet archive that is divided by year."""
 
-from collections.abc import Iterable
-from itertools import accumulate
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from skyledger import storage
 from skyledger.functions.dates import parse_day
-from skyledger.sinks.indexed_table import PART, Index, IndexedTable, folders_by_part
+from skyledger.session import batched_listing, run_concurrently
+from skyledger.sinks.indexed_table import PART, Index, IndexedTable, folders_by_part, part_of
 from skyledger.sources.tables import TABLE_SCHEMAS
 
 DEFAULT_FILE_BYTES = 256 << 20
@@ -37,34 +37,34 @@ class YearlyArchive(IndexedTable):
         self._publish(self._index(version) | written, version + 1)
 
     def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> int:
-        """Merge each year's small files into files of about ``file_bytes``, all in one job.
+        """Merge each year's small files into files of about ``file_bytes``.
+
+        Nothing is shuffled: a task reads just the small files that make up the one it writes.
 
         Returns the number of years rewritten, which is 0 for a second call. No row changes, and a
         compaction that stops halfway leaves the archive as it was.
         """
         version = self.version
         index = self._index(version)
-        replaced, files = [], {}
-        for part, folders in folders_by_part(index).items():
-            if small := self._worth_merging(folders, index, file_bytes):
-                replaced += small
-                year = part.removeprefix(f"{PART}=")
-                files[year] = max(1, round(sum(small.values()) / file_bytes))
-        if not files:
+        years = [
+            small
+            for folders in folders_by_part(index).values()
+            if (small := self._worth_merging(folders, index, file_bytes))
+        ]
+        if not years:
             return 0
 
-        def of_year(numbers: Iterable[int]) -> Column:
-            return F.map_from_arrays(F.lit(list(files)), F.lit(list(numbers)))[F.col(PART)]
+        def merge(small: dict[str, int]) -> list[str]:
+            files = max(1, round(sum(small.values()) / file_bytes))
+            rows = self._read(small).coalesce(files)
+            return self._write_part(rows, part_of(next(iter(small))), version + 1)
 
-        # Each file to be written gets a task of its own.
-        nth_file = F.pmod(F.xxhash64("obs_id"), of_year(files.values()))
-        task = (of_year(accumulate(files.values())) - 1 - nth_file).cast("int")
-        rows = self._read(replaced).withColumn(PART, _division())
-        written = self._write(rows.repartitionById(sum(files.values()), task), version + 1)
-        for folder in replaced:
+        with batched_listing(self.spark):
+            written = chain.from_iterable(run_concurrently(self.spark, merge, years))
+        for folder in chain.from_iterable(years):
             del index[folder]
         self._publish(index | dict.fromkeys(written, _COMPACTED), version + 1, kept_versions=1)
-        return len(files)
+        return len(years)
 
     def _worth_merging(self, folders: list[str], index: Index, file_bytes: int) -> dict[str, int]:
         """The bytes of a year's folders whose files are under half the target, if merging helps."""

@@ -73,6 +73,15 @@ class IndexedTable:
         """Store rows by their column ``PART``, and name the new folders."""
         own = storage.OwnFolder(self.spark, self.path, f"v{version}")
         rows.select(*self.schema.names, PART).write.partitionBy(PART).parquet(own.path)
+        return self._record(own)
+
+    def _write_part(self, rows: DataFrame, part: str, version: int) -> list[str]:
+        """Like :meth:`_write` for the rows of a single part, which need not be sorted by it."""
+        own = storage.OwnFolder(self.spark, self.path, f"v{version}")
+        rows.select(*self.schema.names).write.parquet(f"{own.path}/{part}")
+        return self._record(own)
+
+    def _record(self, own: storage.OwnFolder) -> list[str]:
         folders = self._folders_in(own.name)
         self._written[own] = set(folders)
         return folders
