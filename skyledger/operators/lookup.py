@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from skyledger.functions.numbers import total
+from skyledger.partitioning import spread_by
 from skyledger.session import shuffle_partitions
 from skyledger.storage import materialize
 
@@ -52,7 +53,9 @@ class Lookup:
         return joined.unionByName(rows.where(~needed), allowMissingColumns=True)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = F.broadcast(self._hot_keys(rows))
+        counts = self._key_counts(rows)
+        row_count = counts.agg(total("count")).first()[0]
+        hot_keys = F.broadcast(self._hot_keys(counts, row_count))
         ways = F.coalesce("_ways", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -61,16 +64,20 @@ class Lookup:
         # The partition number separates even identical rows, and is the same when a task is rerun.
         spread = salted(rows, F.spark_partition_id() % ways)
         copies = salted(self.table, F.explode(F.sequence(F.lit(0), ways - 1)))
-        return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        keys = [*self.keys, "_salt"]
+        # Weights leave out the rows without a match, so only a count can size the tasks.
+        if not self.weight:
+            spread, copies = (spread_by(side, keys, row_count) for side in (spread, copies))
+        return spread.join(copies.hint("merge"), keys, how).drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """Keys above one partition's share, of which there are fewer than shuffle partitions."""
+    def _key_counts(self, rows: DataFrame) -> DataFrame:
         if self.weight:
-            counts = self.table.select(*self.keys, F.col(self.weight).alias("count"))
-        else:
-            counts = materialize(rows.groupBy(*self.keys).count(), "key-counts")
-        partitions = shuffle_partitions(rows.sparkSession)
-        share = max(counts.agg(total("count")).first()[0] / partitions, 1.0)
+            return self.table.select(*self.keys, F.col(self.weight).alias("count"))
+        return materialize(rows.groupBy(*self.keys).count(), "key-counts")
+
+    def _hot_keys(self, counts: DataFrame, row_count: int) -> DataFrame:
+        """Keys above one partition's share, of which there are fewer than shuffle partitions."""
+        share = max(row_count / shuffle_partitions(counts.sparkSession), 1.0)
         ways = F.ceil(F.col("count") / share).cast("int")
         return counts.where(F.col("count") > share).select(*self.keys, ways.alias("_ways"))
 
