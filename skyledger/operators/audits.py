@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import month_number
 from skyledger.functions.numbers import finite, total
 from skyledger.operators.cleaning import DROP_REASONS, drop_reason
+from skyledger.partitioning import GATHERED_DAY, CityWeeks
 from skyledger.schema import MEASURES
 
 # A row is late when it arrives this many calendar months after its own month, or later.
@@ -38,23 +39,28 @@ def reconcile_rows(observations: DataFrame) -> DataFrame:
 def find_duplicates(kept: DataFrame) -> DataFrame:
     """City days with several rows. ``versions`` is 1 for plain repeats, and more for conflicts.
 
-    Distinct versions and files are found as groups of their own, so a crowded day is spread over
-    the cluster like any other.
+    Distinct versions and files are counted by ranking a day's rows, so no set of them is held.
     """
-    day = ("city", "obs_day")
-    variants = kept.groupingSets(
-        [(*day, *MEASURES), (*day, "source_file")], *day, *MEASURES, "source_file"
-    ).agg(F.count("*").alias("rows"), (F.grouping("source_file") == 1).alias("is_version"))
-
-    is_version = F.col("is_version")
+    same_day = Window.partitionBy(*GATHERED_DAY)
+    by_measures = same_day.orderBy(*MEASURES)
+    whole_day = by_measures.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeated = (
+        CityWeeks(kept)
+        .gather(kept.select("city", "obs_day", "source_file", *MEASURES))
+        .withColumns(
+            {"rows": F.sum("copies").over(whole_day), "version": F.dense_rank().over(by_measures)}
+        )
+        .where(F.col("rows") > 1)
+        .withColumn("file", F.dense_rank().over(same_day.orderBy("source_file")))
+    )
     spread = F.max(finite("temperature")) - F.min(finite("temperature"))
-    days = variants.groupBy(*day).agg(
-        F.sum(F.when(is_version, F.col("rows"))).alias("row_count"),
-        F.count_if(is_version).alias("versions"),
-        F.count_if(~is_version).alias("source_files"),
+    days = repeated.groupBy(*GATHERED_DAY).agg(
+        F.sum("copies").alias("row_count"),
+        F.max("version").cast("bigint").alias("versions"),
+        F.max("file").cast("bigint").alias("source_files"),
         spread.alias("temperature_spread"),
     )
-    return days.where(F.col("row_count") > 1)
+    return days.drop("obs_week")
 
 
 def audit_spellings(readings: DataFrame, cities: DataFrame) -> DataFrame:
