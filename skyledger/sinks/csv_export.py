@@ -1,11 +1,17 @@
 """Raw readings as CSV, one folder per lower-cased city, such that every value reads back."""
 
+import operator
+import uuid
+from contextlib import AbstractContextManager
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schema import CSV_HEADER, EXPORT_FOLDER_KEY, MEASURES, READING_COLUMNS
 from skyledger.session import batched_listing
-from skyledger.storage import escape_glob
+from skyledger.sinks import line_files
+from skyledger.storage import escape_glob, exists, rename
 
 # The folder that an export gets within an output folder, and the start of its subfolders' keys.
 EXPORT_NAME = "readings_by_city"
@@ -32,11 +38,23 @@ _DIALECT = {
 def export_by_city(readings: DataFrame, output_path: str) -> str:
     """Export the rows that have a city and return the export's path. A rerun replaces it whole.
 
-    Rebalancing gives a small city one file, and splits a large one between tasks.
+    Rebalancing gives a small city one file, and splits a large one between tasks. On a mounted
+    disk, an earlier export stays in place until the new one is written, and is then kept beside it
+    as ``_superseded-<id>``.
     """
-    path = f"{output_path}/{EXPORT_NAME}"
-    balanced = _export_rows(with_city_folder(readings)).hint("rebalance", EXPORT_FOLDER_KEY)
-    _writer(balanced).option("partitionOverwriteMode", "static").csv(path, mode="overwrite")
+    spark, path = readings.sparkSession, f"{output_path}/{EXPORT_NAME}"
+    keyed = readings.where(F.col("city").isNotNull()).withColumn("file_key", F.lower("city"))
+    balanced = keyed.select(*READING_COLUMNS, "file_key").hint("rebalance", "file_key")
+    folder = {EXPORT_FOLDER_KEY: _folder_name(F.col("file_key"))}
+    if not line_files.is_mounted(spark, path):
+        writer = _writer(_export_rows(balanced.withColumns(folder)))
+        writer.option("partitionOverwriteMode", "static").csv(path, mode="overwrite")
+        return path
+    by_city = balanced.sortWithinPartitions("file_key").withColumns(folder)
+    with _drafted(_export_rows(by_city), output_path) as drafts:
+        if exists(spark, path):
+            rename(spark, path, f"{output_path}/_superseded-{uuid.uuid4().hex}")
+        line_files.publish(drafts, path)
     return path
 
 
@@ -79,12 +97,32 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return by_city.options(maxRecordsPerFile=ROWS_PER_FILE, emptyValue="", **_DIALECT)
 
 
+def _drafted(rows: DataFrame, parent: str) -> AbstractContextManager[DataFrame]:
+    """The files that :func:`_writer` would write, as drafts."""
+    fields = [
+        F.coalesce(F.col(name).cast("string") if column in MEASURES else _quoted(name), F.lit(""))
+        for name, column in zip(CSV_HEADER, READING_COLUMNS)
+    ]
+    line = F.concat(F.concat_ws(",", *fields), F.lit("\n")).cast("binary")
+    folder = F.concat(F.lit(f"{EXPORT_FOLDER_KEY}="), EXPORT_FOLDER_KEY)
+    lines = rows.select(folder.alias("folder"), line.alias("line"))
+    return line_files.drafted(lines, parent, ",".join(CSV_HEADER) + "\n", ROWS_PER_FILE)
+
+
+def _quoted(name: str) -> Column:
+    text, quote = F.col(name).cast("string"), F.lit('"')
+    needs_quotes = reduce(operator.or_, map(text.contains, ',"\r\n'))
+    doubled = F.replace(text, quote, F.lit('""'))
+    return F.when(needs_quotes, F.concat(quote, doubled, quote)).otherwise(text)
+
+
 def _folder_name(key: Column) -> Column:
     """A portable name that no other key has: the URL-escaped key or, if too long, its digest.
 
     The escape character is ~, because Spark would escape a % once more.
     """
-    escaped = F.replace(F.translate(F.url_encode(key), "%", "~"), F.lit("*"), F.lit("~2A"))
+    encoded = F.replace(F.url_encode(key), F.lit("*"), F.lit("%2A"))
+    escaped = F.replace(encoded, F.lit("%"), F.lit("~"))
     digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(key, 256))
     fits = F.octet_length(key) * 3 <= _MAX_ESCAPED_LENGTH
     return F.concat(F.lit(FOLDER_PREFIX), F.when(fits, escaped).otherwise(digest))
@@ -94,5 +132,5 @@ def _file_key(folder_name: Column, city: Column) -> Column:
     """Undo :func:`_folder_name`. A digest stands for the row's own key, if it is that key's."""
     escaped = F.substr(folder_name, F.lit(len(FOLDER_PREFIX) + 1))
     return F.when(
-        ~escaped.startswith(_DIGEST_MARK), F.url_decode(F.translate(escaped, "~", "%"))
+        ~escaped.startswith(_DIGEST_MARK), F.url_decode(F.replace(escaped, F.lit("~"), F.lit("%")))
     ).when(folder_name == _folder_name(F.lower(city)), F.lower(city))
