@@ -35,16 +35,13 @@ def land_observations(
 ) -> Iterator[int]:
     """Put one delivery after the other into ``inbox`` as Parquet, and yield its number.
 
-    All deliveries are written in one pass to a folder that streams do not see, and land by rename.
+    A delivery is written to a folder that streams do not see, and lands by rename. Each takes a
+    pass of its own, since a task that wrote them all would first sort its whole input.
     """
-    spark = observations.sparkSession
-    waiting = f"{inbox}/_waiting"
-    numbered = observations.withColumn("delivery", _delivery_by_arrival(observations, deliveries))
-    numbered.write.partitionBy("delivery").parquet(waiting)
-    for delivery in range(deliveries):
-        source = f"{waiting}/delivery={delivery}"
-        if storage.exists(spark, source):
-            storage.rename(spark, source, f"{inbox}/delivery-{delivery}")
+    for delivery, rows in enumerate(split_by_arrival(observations, deliveries)):
+        waiting = f"{inbox}/_waiting/delivery-{delivery}"
+        rows.write.parquet(waiting)
+        storage.rename(observations.sparkSession, waiting, f"{inbox}/delivery-{delivery}")
         yield delivery
 
 

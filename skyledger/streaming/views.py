@@ -11,9 +11,10 @@ from skyledger import storage
 from skyledger.functions.dates import month_number, week_start
 from skyledger.functions.numbers import finite, is_finite
 from skyledger.operators.cleaning import keep_valid
-from skyledger.operators.daily import DAY_KEYS
+from skyledger.operators.daily import DAY_KEYS, per_day
 from skyledger.operators.lookup import Lookup
 from skyledger.operators.reshape import by_measure
+from skyledger.partitioning import CityWeeks
 from skyledger.schema import MEASURES
 from skyledger.session import batched_listing
 from skyledger.sinks.indexed_table import PART, bounded_part
@@ -107,12 +108,12 @@ class DistinctReadings(StreamJob):
         storage.make_folder(self.spark, self._path)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self.stored_for(batch).withColumn("is_new", F.lit(False))
         # One grouping drops the repeats within the batch too, and takes null and NaN as values.
         new = (
-            self.stored_for(batch)
-            .withColumn("is_new", F.lit(False))
-            .unionByName(batch.withColumn("is_new", F.lit(True)))
-            .groupBy(*batch.columns)
+            CityWeeks(batch)
+            .gather(stored.unionByName(batch.withColumn("is_new", F.lit(True))))
+            .groupBy("obs_week", *batch.columns)
             .agg(F.every("is_new").alias("is_new"))
             .where("is_new")
             .select(*batch.columns, self._month.alias(PART))
@@ -121,7 +122,7 @@ class DistinctReadings(StreamJob):
 
     def stored_for(self, batch: DataFrame) -> DataFrame:
         """The stored readings of a batch's city days. No other month is listed or read."""
-        days = Lookup(batch.groupBy(*DAY_KEYS).count(), DAY_KEYS, weight="count")
+        days = Lookup(per_day(batch, count=F.count("*")), DAY_KEYS, weight="count")
         numbers = days.table.agg(F.collect_set(self._month)).first()[0]
         wanted = {f"{PART}={number}" for number in numbers}
         months = wanted.intersection(storage.list_names(self.spark, self._path))
