@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import finite, plausible
@@ -15,8 +15,8 @@ from skyledger.operators.daily import (
 )
 from skyledger.operators.lookup import Lookup
 from skyledger.operators.reshape import by_measure
+from skyledger.partitioning import GATHERED_DAY, CityWeeks
 from skyledger.schema import SYMMETRIC_MEASURES
-from skyledger.storage import materialize
 
 # Rainfall and wind may well be zero for days on end. These measures should never stand still.
 RESTLESS_MEASURES = ("temperature", "humidity", "pressure")
@@ -79,21 +79,21 @@ def compare_feeds(kept: DataFrame) -> DataFrame:
     """Per source file and city, how far its daily temperatures are from those of the other files.
 
     Only days that several files report count. The mean of the others follows from the day's sum,
-    so files are never paired with each other.
+    so files are never paired with each other, and the readings are shuffled once.
     """
-    own = F.col("temperature")
-    file_days = materialize(
-        kept.where(plausible("temperature").isNotNull())
-        .groupBy(*DAY_KEYS, "source_file")
-        .agg(F.avg(own).alias("temperature")),
-        "file-days",
+    own, same_day = F.col("temperature"), Window.partitionBy(*GATHERED_DAY)
+    readings = kept.where(plausible("temperature").isNotNull())
+    file_days = (
+        CityWeeks(readings)
+        .gather(readings.select(*DAY_KEYS, "source_file", own))
+        .groupBy(*GATHERED_DAY, "source_file")
+        .agg((F.sum(own * F.col("copies")) / F.sum("copies")).alias("temperature"))
+        .withColumns({"files": F.count("*").over(same_day), "sum": F.sum(own).over(same_day)})
     )
-    days = file_days.groupBy(*DAY_KEYS).agg(F.count("*").alias("files"), F.sum(own).alias("sum"))
-    shared_days = Lookup(days.where(F.col("files") > 1), DAY_KEYS, weight="files")
 
     difference = own - (F.col("sum") - own) / (F.col("files") - 1)
     return (
-        shared_days.attach(file_days, "inner")
+        file_days.where(F.col("files") > 1)
         .groupBy("source_file", "city")
         .agg(
             F.count("*").alias("shared_days"),
