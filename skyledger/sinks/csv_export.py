@@ -68,7 +68,11 @@ def add_city_folders(readings: DataFrame, folder: str) -> None:
 
     The readings come :func:`with_city_folder`, and partitioned by city since there is no shuffle.
     """
-    _writer(_export_rows(readings)).csv(folder, mode="append")
+    if not line_files.is_mounted(readings.sparkSession, folder):
+        _writer(_export_rows(readings)).csv(folder, mode="append")
+        return
+    with _drafted(_export_rows(readings), folder) as drafts:
+        line_files.publish(drafts, folder)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
