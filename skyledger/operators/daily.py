@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.masks import MASK_BITS, mask_bit, mask_text
 from skyledger.functions.numbers import finite, is_finite
+from skyledger.partitioning import CityWeeks
 
 DAY_KEYS = ("city", "obs_day")
 
@@ -20,7 +21,8 @@ _MASKS_PER_YEAR = 6
 
 def per_day(kept: DataFrame, **aggregates: Column) -> DataFrame:
     """One row per city and day, with the given aggregates."""
-    return kept.groupBy(*DAY_KEYS).agg(*(value.alias(name) for name, value in aggregates.items()))
+    named = (value.alias(name) for name, value in aggregates.items())
+    return CityWeeks(kept).aggregate(kept, *named)
 
 
 def latest_per_day(kept: DataFrame) -> DataFrame:
