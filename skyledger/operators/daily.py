@@ -4,11 +4,15 @@ Readings are reduced to one row per city and day before any window is applied. A
 holds no more rows than the calendar has days, however many feeds a city has.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.masks import MASK_BITS, mask_bit, mask_text
 from skyledger.functions.numbers import finite, is_finite
+from skyledger.operators.lookup import Lookup
 from skyledger.partitioning import CityWeeks
 
 DAY_KEYS = ("city", "obs_day")
@@ -91,7 +95,7 @@ def record_days(kept: DataFrame, places: int = 5) -> DataFrame:
     mildness = F.when(F.col("kind") == "coldest", reading).otherwise(-reading)
     place = F.row_number().over(Window.partitionBy("city", "kind").orderBy(mildness, "obs_day"))
     return (
-        per_day(kept, **kinds)
+        per_day(_record_candidates(kept, places), **kinds)
         .unpivot(list(DAY_KEYS), list(kinds), "kind", "reading")
         .where(reading.isNotNull())
         .select("city", "kind", place.alias("place"), "obs_day", "reading")
@@ -99,6 +103,34 @@ def record_days(kept: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
+def _record_candidates(kept: DataFrame, places: int) -> DataFrame:
+    """Leave out the rows that ``places`` days of their city beat in every kind of record.
+
+    A city's days are dealt into a few groups. The groups' peaks fall on different days, so a
+    reading that is milder than ``places`` of them is no record. With fewer peaks, none is left out.
+    """
+    strengths = {
+        "heat": finite("temperature"),
+        "cold": -finite("temperature"),
+        "rain": finite("rainfall"),
+        "wind": finite("wind_speed"),
+    }
+    group = F.pmod(F.unix_date("obs_day"), F.lit(2 * places + 1))
+    peaks = kept.groupBy("city", group).agg(
+        F.count("*").alias("rows"), *(F.max(value).alias(name) for name, value in strengths.items())
+    )
+    bars = peaks.groupBy("city").agg(
+        F.sum("rows").alias("rows"),
+        *(
+            F.get(F.sort_array(F.collect_list(name), asc=False), places - 1).alias(name)
+            for name in strengths
+        ),
+    )
+    reaches_bar = (value >= F.coalesce(name, value) for name, value in strengths.items())
+    readings = kept.select(*DAY_KEYS, "temperature", "rainfall", "wind_speed")
+    return Lookup(bars, ["city"], "rows").attach(readings).where(reduce(operator.or_, reaches_bar))
+
+
 def find_heat_waves(kept: DataFrame, percentile: int = 90, min_days: int = 3) -> DataFrame:
     """Runs of days whose high is above the exact ``percentile`` of the city's daily highs."""
     highs = per_day(kept.where(is_finite("temperature")), high=F.max("temperature"))
