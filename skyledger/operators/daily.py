@@ -5,6 +5,7 @@ holds no more rows than the calendar has days, however many feeds a city has.
 """
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -29,12 +30,13 @@ def per_day(kept: DataFrame, **aggregates: Column) -> DataFrame:
     return CityWeeks(kept).aggregate(kept, *named)
 
 
-def latest_per_day(kept: DataFrame) -> DataFrame:
+def latest_per_day(kept: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame:
     """The row of each city and day that arrived last. On a tie, the greatest ``obs_id`` wins.
 
     Spark applies the limit before the shuffle too, so a task sends one row per day at most.
+    ``keys`` may add a column by which the days are partitioned already, which saves the shuffle.
     """
-    newest_first = Window.partitionBy(*DAY_KEYS).orderBy(F.desc("arrived_at"), F.desc("obs_id"))
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("arrived_at"), F.desc("obs_id"))
     ranked = kept.withColumn("_place", F.row_number().over(newest_first))
     return ranked.where(F.col("_place") == 1).drop("_place")
 

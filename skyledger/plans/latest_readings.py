@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.dates import month_number
 from skyledger.operators.cleaning import keep_valid
-from skyledger.operators.daily import latest_per_day
+from skyledger.operators.daily import DAY_KEYS, latest_per_day
 from skyledger.schema import MEASURES
 from skyledger.sinks.merge_table import LayeredTable
 
@@ -24,7 +24,8 @@ class LatestReadings:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType.fromDDL(_SCHEMA)
-        self._table = LayeredTable(spark, path, schema, month_number("obs_day"), latest_per_day)
+        month = month_number("obs_day")
+        self._table = LayeredTable(spark, path, schema, month, DAY_KEYS, latest_per_day)
 
     def merge(self, observations: DataFrame) -> None:
         """Insert the new city days of a delivery, and replace the rows that it outdates."""

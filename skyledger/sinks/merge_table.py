@@ -1,14 +1,20 @@
 """Parquet tables that take changes: by rewriting the parts they touch, or as layers on top."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import storage
+from skyledger.partitioning import task_count
 from skyledger.sinks.indexed_table import PART, IndexedTable, bounded_part, folders_by_part, part_of
 
+# Fewer rows than this are not worth a task, and so a file, of their own.
+MIN_TASK_ROWS = 20_000
+
 
 class MergeTable(IndexedTable):
     """A table whose rows are grouped into parts by the integer expression ``part``.
@@ -74,8 +80,8 @@ class LayeredTable(IndexedTable):
     below only while they are at most twice its size (Bentley and Saxe, 1980). So a part has a
     logarithmic number of layers, and a row is rewritten as often.
 
-    ``winners`` reduces rows to one per key, by their values alone. Thus neither the order of
-    deliveries nor a repeated one matters.
+    ``winners(rows, keys)`` reduces rows to one per key, by their values alone. Thus neither the
+    order of deliveries nor a repeated one matters. Rows with equal ``keys`` must share a part.
     """
 
     def __init__(
@@ -84,10 +90,12 @@ class LayeredTable(IndexedTable):
         path: str,
         schema: StructType,
         part: Column,
-        winners: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        winners: Callable[[DataFrame, Sequence[str]], DataFrame],
     ) -> None:
         super().__init__(spark, path, schema)
         self._part = bounded_part(part)
+        self._keys = keys
         self._winners = winners
 
     def upsert(self, rows: DataFrame) -> None:
@@ -103,13 +111,37 @@ class LayeredTable(IndexedTable):
             while layers and index[layers[-1]] <= 2 * sizes.get(part, 0):
                 taken_in.append(layers.pop())
                 sizes[part] += index.pop(taken_in[-1])
-        merged = self._winners(self._read(taken_in).unionByName(rows.select(*self.schema.names)))
-        parted = merged.withColumn(PART, self._part).hint("rebalance", PART)
+        merged = self._read(taken_in).unionByName(rows.select(*self.schema.names))
+        parted = self._reduce(merged, sizes)
         written = {folder: sizes[part_of(folder)] for folder in self._write(parted, version + 1)}
         self._publish(index | written, version + 1)
 
     def read(self) -> DataFrame:
         """The winners as of the last completed upsert. Parts of one layer need no shuffle."""
         index = self._index(self.version)
-        settled = [layers[0] for layers in folders_by_part(index).values() if len(layers) == 1]
-        return self._read(settled).unionByName(self._winners(self._read(index.keys() - settled)))
+        parts = folders_by_part(index)
+        settled = [layers[0] for layers in parts.values() if len(layers) == 1]
+        sizes = {part: sum(map(index.get, parts[part])) for part in parts if len(parts[part]) > 1}
+        if not sizes:
+            return self._read(settled)
+        layered = self._reduce(self._read(index.keys() - settled), sizes)
+        return self._read(settled).unionByName(layered.drop(PART))
+
+    def _reduce(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+        """The winners with their ``PART``. One shuffle serves both to find and to write them.
+
+        The parts are laid end to end by their ``sizes`` and cut into equal tasks. So small parts
+        share a task, and the keys of a large one are spread over several.
+        """
+        *starts, total = accumulate(sizes.values(), initial=0)
+        task_rows = max(math.ceil(total / task_count(self.spark, total)), MIN_TASK_ROWS)
+        numbers = F.lit([int(part.removeprefix(f"{PART}=")) for part in sizes])
+        start = F.map_from_arrays(numbers, F.lit(starts))[F.col(PART)]
+        size = F.map_from_arrays(numbers, F.lit(list(sizes.values())))[F.col(PART)]
+        task = ((start + F.pmod(F.xxhash64(*self._keys), size)) / task_rows).cast("int")
+        dealt = (
+            rows.withColumn(PART, self._part)
+            .withColumn("_task", task)
+            .repartitionById(math.ceil(total / task_rows), "_task")
+        )
+        return self._winners(dealt, (PART, "_task", *self._keys)).drop("_task")

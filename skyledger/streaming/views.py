@@ -4,6 +4,8 @@ None of them sets a watermark: rows come months late, and one far-future date wo
 window at once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +43,9 @@ class WeeklySummary(StreamJob):
             )
         )
         super().__init__(weeks, folder)
+        month, keys = month_number("week_start"), ("city", "week_start")
         self._weeks = LayeredTable(
-            self.spark, f"{folder}/weeks", weeks.schema, month_number("week_start"), self._fullest
+            self.spark, f"{folder}/weeks", weeks.schema, month, keys, self._fullest
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -53,9 +56,9 @@ class WeeklySummary(StreamJob):
         return self._weeks.read()
 
     @staticmethod
-    def _fullest(weeks: DataFrame) -> DataFrame:
+    def _fullest(weeks: DataFrame, keys: Sequence[str]) -> DataFrame:
         """A week only ever gains rows, so its version with the most is the latest."""
-        fullest_first = Window.partitionBy("city", "week_start").orderBy(F.desc("kept_rows"))
+        fullest_first = Window.partitionBy(*keys).orderBy(F.desc("kept_rows"))
         ranked = weeks.withColumn("place", F.row_number().over(fullest_first))
         return ranked.where(F.col("place") == 1).drop("place")
 
