@@ -78,7 +78,10 @@ class IndexedTable:
     def _write_part(self, rows: DataFrame, part: str, version: int) -> list[str]:
         """Like :meth:`_write` for the rows of a single part, which need not be sorted by it."""
         own = storage.OwnFolder(self.spark, self.path, f"v{version}")
-        rows.select(*self.schema.names).write.parquet(f"{own.path}/{part}")
+        writer = rows.select(*self.schema.names).write
+        # A marker of success would count as one of the part's files.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(f"{own.path}/{part}")
         return self._record(own)
 
     def _record(self, own: storage.OwnFolder) -> list[str]:
