@@ -12,6 +12,7 @@ from skyledger.llm.corpus import row_key, take_rows
 from skyledger.llm.expressions import whole_text
 from skyledger.llm.ranges import Splitters, deal_ranges
 from skyledger.operators.lookup import Lookup
+from skyledger.session import shuffle_partitions
 from skyledger.storage import materialize
 
 # Every run of ASCII white space but a lone space, which needs no replacing.
@@ -71,11 +72,13 @@ def _sorted_runs(docs: DataFrame) -> DataFrame:
     def borders(splitter: Column) -> Column:
         return F.get(splitters.keys, splitter)["text"].eqNullSafe(_text_key(content))
 
-    in_order = Window.partitionBy("range").orderBy(content, F.asc_nulls_last("doc_id"), "row_key")
+    task = splitters.task_of(F.col("range"), shuffle_partitions(docs.sparkSession))
+    order = (content, F.asc_nulls_last("doc_id"), "row_key")
+    in_order = Window.partitionBy("range", "task").orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_run = Window.partitionBy("range", "run")
+    whole_run = Window.partitionBy("range", "task", "run")
     return (
-        deal_ranges(ranged, "range")
+        deal_ranges(ranged.withColumn("task", task), "task")
         .withColumn("is_first", ~content.eqNullSafe(F.lag(content).over(in_order)))
         .withColumn("run", F.count_if("is_first").over(so_far))
         .withColumn("at_border", borders(F.col("range") - 1) | borders(F.col("range")))
@@ -83,6 +86,7 @@ def _sorted_runs(docs: DataFrame) -> DataFrame:
         .withColumn("content", F.when(F.col("is_first") & F.col("at_border"), content))
         .withColumn("first_id", F.min("doc_id").over(whole_run))
         .withColumn("size", F.count("*").over(whole_run))
+        .drop("task")
     )
 
 

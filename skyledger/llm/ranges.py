@@ -1,7 +1,9 @@
 """A total order over a table of any size, as sorted ranges between sampled splitters."""
 
+import heapq
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,10 +23,12 @@ class Splitters:
     """Ascending keys that divide an order into ranges. Each is the first key of its range.
 
     They are literals, so a task that is run again sends every row where it went before.
+    ``sizes`` counts the sampled rows of each range.
     """
 
     keys: Column
     count: int
+    sizes: Sequence[int]
 
     @classmethod
     def sample(cls, frame: DataFrame, key: Column) -> "Splitters":
@@ -35,14 +39,34 @@ class Splitters:
         wanted = shuffle_partitions(frame.sparkSession) * RANGES_PER_TASK * SAMPLES_PER_RANGE
         fraction = min(1.0, wanted / max(frame.count(), 1))
         sample = frame.sample(fraction, seed=0).select(key.alias("key"))
-        chosen = sample.agg(let(F.sort_array(F.collect_list("key")), _evenly_spaced).alias("keys"))
-        as_json, count = chosen.select(F.to_json("keys"), F.size("keys")).first()
-        return cls(F.from_json(F.lit(as_json), ArrayType(sample.schema["key"].dataType)), count)
+        ascending, places = F.col("ascending"), F.col("places")
+        as_json, starts, sampled = (
+            sample.agg(F.sort_array(F.collect_list("key")).alias("ascending"))
+            .withColumn("places", _evenly_spaced(ascending))
+            .select(
+                F.to_json(F.transform(places, lambda at: ascending[at])), places, F.size(ascending)
+            )
+            .first()
+        )
+        keys = F.from_json(F.lit(as_json), ArrayType(sample.schema["key"].dataType))
+        sizes = [end - start for start, end in pairwise([0, *starts, sampled])]
+        return cls(keys, len(starts), sizes)
 
     def range_of(self, key: Column) -> Column:
         """The number of a key's range, from 0 to ``count``."""
         return let(key, lambda bound: count_at_most(self.keys, self.count, bound))
 
+    def task_of(self, number: Column, tasks: int) -> Column:
+        """The task for a numbered range. Largest first, each goes to the least loaded one.
+
+        A frequent key cannot be cut, so dealing in turn could give one task several large ranges.
+        """
+        loads, chosen = [(0, task) for task in range(tasks)], [0] * len(self.sizes)
+        for at, size in sorted(enumerate(self.sizes), key=lambda entry: -entry[1]):
+            load, chosen[at] = loads[0]
+            heapq.heapreplace(loads, (load + size, chosen[at]))
+        return constant(chosen, "array<int>")[number]
+
 
 def deal_ranges(frame: DataFrame, column: str) -> DataFrame:
     """Shuffle rows so that the numbered ranges in ``column`` go to the tasks in turn."""
@@ -84,13 +108,13 @@ def with_prefix_sums(
 
 
 def _evenly_spaced(ascending: Column) -> Column:
-    """Every ``SAMPLES_PER_RANGE``-th key, without repeats."""
+    """The place of every ``SAMPLES_PER_RANGE``-th key, without repeats."""
 
-    def is_chosen(key: Column, at: Column) -> Column:
+    def is_chosen(at: Column) -> Column:
         previous = F.get(ascending, at - SAMPLES_PER_RANGE)
-        return ((at + 1) % SAMPLES_PER_RANGE == 0) & ~key.eqNullSafe(previous)
+        return ((at + 1) % SAMPLES_PER_RANGE == 0) & ~ascending[at].eqNullSafe(previous)
 
-    return F.filter(ascending, is_chosen)
+    return F.filter(F.transform(ascending, lambda _, at: at), is_chosen)
 
 
 def _carried_totals(ranged: DataFrame, amounts: Mapping[str, Column]) -> list[list[int]]:
