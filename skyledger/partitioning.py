@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import week_start
+from skyledger.functions.dates import month_number, week_start
 from skyledger.session import shuffle_partitions
 
 ROWS_PER_TASK = 1_000_000
@@ -18,7 +18,10 @@ ROWS_PER_TASK = 1_000_000
 # A city's day, for groupings and windows that follow :func:`gather_days` without a second shuffle.
 GATHERED_DAY = ("city", "obs_week", "obs_day")
 
-# Weeks are counted in this many buckets, which bounds what is collected.
+# The columns by which days can be gathered, and how each follows from the day.
+_PERIODS = {"obs_week": week_start, "obs_month": month_number}
+
+# Periods are counted in this many buckets, which bounds what is collected.
 _BUCKETS = 1024
 
 
@@ -34,25 +37,31 @@ def spread_by(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, count), *keys)
 
 
-def gather_days(rows: DataFrame, count: int) -> DataFrame:
-    """Bring about ``count`` distinct rows together by city and ``obs_week``.
+def gather_days(rows: DataFrame, count: int, period: str = "obs_week") -> DataFrame:
+    """Bring about ``count`` distinct rows together by city and the added column ``period``.
 
     Most days have one row, so grouping them ahead of the shuffle would hold a task's whole input
     and save little. Weeks still spread a large city, and compress better than single days.
     """
-    dated = rows.withColumn("obs_week", week_start("obs_day"))
-    return spread_by(dated, ("city", "obs_week"), count)
+    dated = rows.withColumn(period, _PERIODS[period]("obs_day"))
+    return spread_by(dated, ("city", period), count)
 
 
 class CityWeeks:
     """The sizes of the weeks in some readings, to gather rows that may come any number of times.
 
     A week is crowded if it alone would fill a task. Only such weeks are reduced before the shuffle.
+    With ``obs_month`` as the ``period``, months take the place of weeks. ``weight`` may name a
+    column that counts the readings for which a row stands, which saves a pass over them.
     """
 
-    def __init__(self, readings: DataFrame) -> None:
-        bucket = F.pmod(F.xxhash64("city", week_start("obs_day")), F.lit(_BUCKETS))
-        sizes = dict(readings.groupBy(bucket).count().collect())
+    def __init__(
+        self, readings: DataFrame, period: str = "obs_week", weight: str | None = None
+    ) -> None:
+        bucket = F.pmod(F.xxhash64("city", _PERIODS[period]("obs_day")), F.lit(_BUCKETS))
+        count = F.sum(weight) if weight else F.count("*")
+        sizes = dict(readings.groupBy(bucket).agg(count).collect())
+        self._period = period
         self._count = sum(sizes.values())
         limit = ROWS_PER_TASK + self._count / _BUCKETS
         crowded = [number for number, size in sizes.items() if size > limit]
@@ -64,13 +73,13 @@ class CityWeeks:
         if self._is_crowded is not None:
             repeats = rows.where(self._is_crowded).groupBy(*rows.columns).count()
             counted = counted.where(~self._is_crowded).union(repeats)
-        return gather_days(counted, self._count)
+        return gather_days(counted, self._count, self._period)
 
     def aggregate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per city and day, with the given aggregates."""
         ordinary = rows if self._is_crowded is None else rows.where(~self._is_crowded)
-        gathered = gather_days(ordinary, self._count)
-        days = gathered.groupBy(*GATHERED_DAY).agg(*aggregates).drop("obs_week")
+        gathered = gather_days(ordinary, self._count, self._period)
+        days = gathered.groupBy("city", self._period, "obs_day").agg(*aggregates).drop(self._period)
         if self._is_crowded is None:
             return days
         return days.union(rows.where(self._is_crowded).groupBy("city", "obs_day").agg(*aggregates))

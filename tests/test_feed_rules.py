@@ -50,6 +50,18 @@ def test_a_bias_is_removed_even_where_its_feed_reports_alone(run_on):
     )
 
 
+def test_a_file_keeps_its_feeds_in_every_city_and_month(run_on):
+    mixed = [*feed(1, "A", 20.0, 70), *feed(1, "B", 5.0, 40)]
+    readings = [*mixed, *feed(2, "B", 7.0, 35), *feed(99, "A", 50.0, 70)]
+    register = [("1.csv", 1), ("2.csv", 2), ("2.csv", 3), ("no rows.csv", 4)]
+    assert_rows(
+        run_on(feed_calibration, *readings, feed_files=register),
+        (1, 110, 35, -2.0, 0, None, "miscalibrated"),
+        (2, 35, 35, 0.0, 0, None, "sound"),
+        (3, 35, 35, 0.0, 0, None, "sound"),
+    )
+
+
 def test_a_preview_sees_through_names_headers_order_and_line_ends(run_on):
     folder = {"a.csv": csv("1,A", "2,A"), "b.csv": csv("1,B", "1,B", "2,B"), "c.txt": csv("1,C")}
     batch = {
