stream_drop_repeats: look up stored readings with fewer scans

Symptom: Each batch was read four times, and a table of all its city days was written and read four times more, even when nothing stored could match.
Evidence: On 8.3 million readings the run read 105.5 million rows, 33.2 million of them from the batches and 28.8 million from their day tables. The same count of city weeks ran twice per batch.
Fix: The lookup reuses the batch's one count and takes only days of months that are already stored, so an empty table needs no lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1730 -> 1138 s, shuffle 7.61 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 4.72 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7364 -> 5520 s, shuffle 45.89 -> 35.21 GB, spill 0.00 -> 0.00 GB, read 36.79 -> 28.81 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1615 -> 1162 s, shuffle 7.42 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 4.95 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -24,10 +24,13 @@ WET_DAY_RAINFALL = 1.0
 _MASKS_PER_YEAR = 6
 
 
-def per_day(kept: DataFrame, **aggregates: Column) -> DataFrame:
-    """One row per city and day, with the given aggregates."""
+def per_day(kept: DataFrame, weeks: CityWeeks | None = None, /, **aggregates: Column) -> DataFrame:
+    """One row per city and day, with the given aggregates.
+
+    ``weeks`` may hold the sizes of these rows or of more, which saves the pass that counts them.
+    """
     named = (value.alias(name) for name, value in aggregates.items())
-    return CityWeeks(kept).aggregate(kept, *named)
+    return (weeks or CityWeeks(kept)).aggregate(kept, *named)
 
 
 def latest_per_day(kept: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame:

@@ -19,7 +19,7 @@ from skyledger.operators.reshape import by_measure
 from skyledger.partitioning import CityWeeks
 from skyledger.schema import MEASURES
 from skyledger.session import batched_listing
-from skyledger.sinks.indexed_table import PART, bounded_part
+from skyledger.sinks.indexed_table import MAX_PARTS, PART, bounded_part
 from skyledger.sinks.merge_table import LayeredTable, MergeTable
 from skyledger.streaming.job import StreamJob
 
@@ -111,11 +111,11 @@ class DistinctReadings(StreamJob):
         storage.make_folder(self.spark, self._path)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.stored_for(batch).withColumn("is_new", F.lit(False))
+        weeks = CityWeeks(batch)
+        stored = self.stored_for(batch, weeks).withColumn("is_new", F.lit(False))
         # One grouping drops the repeats within the batch too, and takes null and NaN as values.
         new = (
-            CityWeeks(batch)
-            .gather(stored.unionByName(batch.withColumn("is_new", F.lit(True))))
+            weeks.gather(stored.unionByName(batch.withColumn("is_new", F.lit(True))))
             .groupBy("obs_week", *batch.columns)
             .agg(F.every("is_new").alias("is_new"))
             .where("is_new")
@@ -123,17 +123,28 @@ class DistinctReadings(StreamJob):
         )
         new.hint("rebalance", PART).write.partitionBy(PART).parquet(self._path, mode="append")
 
-    def stored_for(self, batch: DataFrame) -> DataFrame:
-        """The stored readings of a batch's city days. No other month is listed or read."""
-        days = Lookup(per_day(batch, count=F.count("*")), DAY_KEYS, weight="count")
+    def stored_for(self, batch: DataFrame, weeks: CityWeeks | None = None) -> DataFrame:
+        """The stored readings of a batch's city days. No other month is listed or read.
+
+        Days of a month that is not stored yet can match nothing, so they are not looked up.
+        ``weeks`` may hold the batch's sizes, which saves counting it again.
+        """
+        months = self._stored_months()
+        if not months:
+            return self._read()
+        candidates = batch.where(self._month.isin(months))
+        days = Lookup(per_day(candidates, weeks, count=F.count("*")), DAY_KEYS, weight="count")
         numbers = days.table.agg(F.collect_set(self._month)).first()[0]
-        wanted = {f"{PART}={number}" for number in numbers}
-        months = wanted.intersection(storage.list_names(self.spark, self._path))
-        return days.attach(self._read(*(f"{self._path}/{name}" for name in months)), "left_semi")
+        folders = (f"{self._path}/{PART}={number}" for number in numbers)
+        return days.attach(self._read(*folders), "left_semi")
 
     def read(self) -> DataFrame:
         return self._read(self._path)
 
+    def _stored_months(self) -> list[int]:
+        names = set(storage.list_names(self.spark, self._path))
+        return [number for number in range(MAX_PARTS) if f"{PART}={number}" in names]
+
     def _read(self, *folders: str) -> DataFrame:
         with batched_listing(self.spark):
             stored = storage.read_parquet(self.spark, self.stream.schema, *folders)

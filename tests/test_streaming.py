@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger import partitioning
+from skyledger.operators.lookup import Lookup
 from skyledger.sinks.batch_log import BatchLog
 from skyledger.sinks.snapshots import read_history
 from skyledger.sources.file_stream import observation_stream
@@ -147,6 +149,68 @@ def test_a_batch_meets_no_more_stored_rows_when_the_table_has_grown_tenfold(spar
         assert len({Path(file).parent for file in met.inputFiles() if "/readings/" in file}) == 1
 
 
+def test_a_batch_is_read_twice_and_once_more_to_look_up_stored_readings(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = DistinctReadings(observation_stream(spark, str(inbox)), str(tmp_path / "state"))
+    rows = archives.numbered(reading(day, "A") for day in archives.days(date(2020, 1, 1), 10))
+
+    rows_read = []
+    for name in ("first", "again"):
+        pq.write_table(archives.to_table("observations", rows), inbox / f"{name}.parquet")
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+        rows_read.append(query.lastProgress.numInputRows)
+
+    assert rows_read == [20, 30]
+    assert job.read().count() == 10
+
+
+def test_only_days_of_stored_months_are_looked_up(spark, tmp_path, monkeypatch):
+    looked_up, attach = [], Lookup.attach
+
+    def noting(lookup: Lookup, *args) -> DataFrame:
+        looked_up.append([row.obs_day for row in lookup.table.collect()])
+        return attach(lookup, *args)
+
+    monkeypatch.setattr(Lookup, "attach", noting)
+    feed = Feed(spark, tmp_path, DistinctReadings)
+    feed.deliver(reading("2020-01-31", "A"))
+    stored = feed.deliver(*(reading(day, "A") for day in archives.days(date(2020, 1, 31), 40)))
+
+    assert looked_up == [[date(2020, 1, 31)]]
+    assert stored.count() == 40
+
+
+@pytest.mark.parametrize(("broadcast_limit", "task_rows"), [("10m", 1000), ("-1", 4)])
+def test_odd_rows_are_stored_once_in_new_and_known_months(
+    spark, tmp_path, configure, monkeypatch, broadcast_limit, task_rows
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", task_rows)
+    # These damaged rows are made up for the test.
+    keyless = [reading(None, "A", 1), reading("junk", "A", 1), reading("2020", None, 1)]
+    january = [*[reading("2020", "A", NAN, obs_id=1)] * 6, reading("2020", "", None, obs_id=1)]
+    # 4,096 months later, and so in the same folder.
+    far_off = reading("2361-05", "A", NAN)
+    feed = Feed(spark, tmp_path, DistinctReadings)
+
+    assert_rows(feed.deliver(*keyless))
+    feed.deliver(*january, *keyless)
+    feed.deliver()
+    feed.deliver(*[reading("2020-02", "A", 1)] * 2)
+    stored = feed.deliver(*january, *keyless, far_off, reading("2020", "A", 2, obs_id=1))
+
+    assert_rows(
+        stored.select("city", "obs_day", "temperature"),
+        ("A", date(2020, 1, 1), NAN),
+        ("A", date(2020, 1, 1), 2),
+        ("", date(2020, 1, 1), None),
+        ("A", date(2020, 2, 1), 1),
+        ("A", date(2361, 5, 1), NAN),
+    )
+
+
 @pytest.mark.parametrize("job", [WeeklySummary, LatestConditions, DistinctReadings, BaselineAlerts])
 def test_twenty_batches_leave_a_bounded_number_of_folders(spark, tmp_path, configure, job):
     inbox, state = tmp_path / "inbox", tmp_path / "state"
