@@ -26,6 +26,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    state_settings = STATE_SETTINGS
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self.spark = stream.sparkSession
@@ -42,7 +43,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background under a trigger such as ``processingTime="1 minute"``."""
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, self.state_settings):
             return (
                 self.stream.writeStream.outputMode(self.output_mode)
                 .foreachBatch(self._store_and_tidy)

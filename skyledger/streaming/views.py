@@ -21,7 +21,7 @@ from skyledger.schema import MEASURES
 from skyledger.session import batched_listing
 from skyledger.sinks.indexed_table import MAX_PARTS, PART, bounded_part
 from skyledger.sinks.merge_table import LayeredTable, MergeTable
-from skyledger.streaming.job import StreamJob
+from skyledger.streaming.job import STATE_SETTINGS, StreamJob
 
 
 class WeeklySummary(StreamJob):
@@ -29,6 +29,12 @@ class WeeklySummary(StreamJob):
 
     output_mode = "update"
 
+    # To count its rows, RocksDB would look a week up again before each write, and once more for
+    # every change that a restart replays. Only progress reports use that count.
+    state_settings = STATE_SETTINGS | {
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"
+    }
+
     def __init__(self, observations: DataFrame, folder: str) -> None:
         temperature = finite("temperature")
         weeks = (

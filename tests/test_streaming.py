@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import partitioning
 from skyledger.operators.lookup import Lookup
+from skyledger.session import default_settings
 from skyledger.sinks.batch_log import BatchLog
 from skyledger.sinks.snapshots import read_history
 from skyledger.sources.file_stream import observation_stream
@@ -242,6 +243,42 @@ def test_a_late_row_corrects_its_week_despite_a_far_future_date(spark, tmp_path)
     )
 
 
+def test_a_batch_looks_up_the_state_of_each_week_once(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    rows = archives.numbered(reading(day, "A") for day in archives.days(date(2021, 1, 4), 70))
+    pq.write_table(archives.to_table("observations", rows), inbox / "ten-weeks.parquet")
+    job = WeeklySummary(observation_stream(spark, str(inbox)), str(tmp_path / "state"))
+
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert query.lastProgress.numInputRows == 70
+    assert state.customMetrics["rocksdbGetCount"] == state.numRowsUpdated == 10
+
+
+def test_weeks_carry_on_whether_or_not_state_rows_were_counted(spark, tmp_path):
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    # These damaged rows are made up for the test.
+    keyless = [reading(None, "A", 9), reading("junk", "A", 9), reading("2021-01-04", None, 9)]
+    rows = [*[reading("2021-01-05", "A", 3, 1, obs_id=1)] * 2, reading("2021-01-06", "", NAN)]
+    feed = Feed(spark, tmp_path, WeeklySummary)
+
+    with default_settings(spark, counting):
+        feed.deliver(*rows)
+    feed.deliver(*rows, *keyless)
+    feed.deliver()
+    with default_settings(spark, counting):
+        weeks = feed.deliver(*rows)
+
+    assert_rows(
+        weeks,
+        ("A", date(2021, 1, 4), 6, 3, 3, 3, 6),
+        ("", date(2021, 1, 4), 3, None, None, None, None),
+    )
+
+
 def test_only_a_newer_finite_value_replaces_the_current_one(spark, tmp_path):
     feed = Feed(spark, tmp_path, LatestConditions)
     feed.deliver(reading("2020-06", "A", 1, 1))
